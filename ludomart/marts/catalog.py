@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ class Mart:
         order: the order of the stored rows; a leading minus means descending.
         additive: the columns that are sums of what each user contributes. The first is positive
             in every row. A mart that has them can be updated from the changed users alone.
+        derived: further columns, as expressions over the additive ones.
     """
 
     name: str
@@ -36,6 +37,7 @@ class Mart:
     reads: tuple[str, ...] = (EVENTS, USERS)
     order: tuple[str, ...] = ()
     additive: tuple[str, ...] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     def rows(self, read: Callable[[str], DataFrame], scope: Scope) -> DataFrame:
         """The mart's rows, from the tables that ``read`` returns by name."""
@@ -83,7 +85,13 @@ MARTS = (
         reads=("dau_dashboard", "mau_dashboard"),
         order=("-date",),
     ),
-    Mart("retention_dashboard", retention.retention_dashboard, "cohort_size", additive=("retained_users",)),
+    Mart(
+        "retention_dashboard",
+        retention.retention_dashboard,
+        "cohort_size",
+        additive=("retained_users",),
+        derived={"cohort_size": retention.COHORT_SIZE},
+    ),
     Mart(
         "hourly_tech_monitor",
         activity.hourly_tech_monitor,

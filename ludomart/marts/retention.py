@@ -9,11 +9,10 @@ from ludomart.functions.times import days_since_install, hour_start
 from ludomart.marts.users import profiles
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
-COHORT = ("install_date", "utm_campaign")
-CELL = ("install_date", "day", "platform", "country", "app_version", "utm_campaign")
+_CELL = ("install_date", "day", "platform", "country", "app_version", "utm_campaign")
 
 # What the dashboard divides by: the cohort's largest cell, which is not the sum of its users.
-COHORT_SIZE = f"max(retained_users) OVER (PARTITION BY {', '.join(COHORT)})"
+COHORT_SIZE = "max(retained_users) OVER (PARTITION BY install_date, utm_campaign)"
 
 
 def retention_dashboard(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -26,7 +25,7 @@ def retention_dashboard(events: DataFrame, users: DataFrame, scope: Scope = DEFA
     )
     return (
         active_days.join(profiles(users), "user_id")
-        .groupBy(*CELL)
+        .groupBy(*_CELL)
         .agg(*named(retained_users="count(*)"))
-        .select(*CELL, *named(cohort_size=COHORT_SIZE), "retained_users")
+        .select(*_CELL, *named(cohort_size=COHORT_SIZE), "retained_users")
     )

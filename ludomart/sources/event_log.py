@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.sources.payload import with_payload_fields
-from ludomart.sources.table import Table
+from ludomart.sources.table import Table, Warehouse
 
 LOG_SCHEMA = (
     "event_id BIGINT, user_id BIGINT, event_time TIMESTAMP_NTZ, event_name STRING, "
@@ -34,6 +34,14 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_log(spark, log_path(data_dir))
 
 
+def stored_log(warehouse: Warehouse, data_dir: str) -> Table:
+    """The warehouse's own log, which can be appended to; at first use a copy of the data folder's."""
+    table = warehouse.table("game_events")
+    if not table.exists():
+        table.replace(read_log(warehouse.spark, data_dir))
+    return table
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of a data folder with typed payload fields: the ``events`` that all reports take."""
     return with_payload_fields(read_log(spark, data_dir))

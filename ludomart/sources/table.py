@@ -69,12 +69,17 @@ class Table:
             raise FileNotFoundError(f"no table has been stored in {self.path}")
         return self._rows(version)
 
+    def only_grew_since(self, number: int) -> bool:
+        """Whether all writes after that version were appends."""
+        then, now = self.version(number), self.version()
+        return not now.changes and now.folders[: len(then.folders)] == then.folders
+
     def appended_since(self, number: int) -> DataFrame:
         """The rows appended after that version."""
-        then, now = self.version(number), self.version()
-        if now.changes or now.folders[: len(then.folders)] != then.folders:
-            raise ValueError(f"{self.path} has not merely grown since version {number}")
-        return self._scan(now, now.folders[len(then.folders) :])
+        if not self.only_grew_since(number):
+            raise ValueError(f"{self.path} has been rewritten since version {number}")
+        now = self.version()
+        return self._scan(now, now.folders[len(self.version(number).folders) :])
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole table. Files in name order hold the rows in their order."""
