@@ -29,6 +29,11 @@ def money_sum(amount: str) -> str:
 REVENUE = money_sum(f"IF({IS_PAYMENT}, amount, NULL)")
 
 
+def is_one_of(*event_names: str) -> str:
+    """The condition that an event has one of these names."""
+    return f"event_name IN ({', '.join(map(quoted, event_names))})"
+
+
 def count_of(event_name: str) -> str:
     """Aggregate: the events with exactly that name."""
     return f"count_if(event_name = {quoted(event_name)})"

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ludomart.functions import named, quoted
-from ludomart.functions.measures import IS_WIN, TUTORIAL_STEP, sums
+from ludomart.functions import named
+from ludomart.functions.measures import IS_WIN, TUTORIAL_STEP, is_one_of, sums
 from ludomart.functions.times import seconds_between
 from ludomart.marts.users import DIMENSIONS, profiles, registered
 from ludomart.operators.running import max_before, running_count, with_running
@@ -22,7 +22,7 @@ def tutorial(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE)
     """Registrations (step -1) and tutorial events per step; a step without a number is null."""
     return (
         scope.in_window(events)
-        .where("event_name IN ('registered', 'tutorial')")
+        .where(is_one_of("registered", "tutorial"))
         .groupBy("user_id", *named(step_name="event_name", step=TUTORIAL_STEP))
         .count()
         .join(profiles(registered(users)), "user_id")
@@ -45,7 +45,7 @@ def _unlock_progression(
     events: DataFrame, users: DataFrame, unlock_event: str, number: str, dimensions: Sequence[str]
 ) -> DataFrame:
     """Cut each user's wins and unlocks into stages that begin with an unlock; earlier wins are stage 0."""
-    candidates = events.where(f"event_name IN ('battle_finish', {quoted(unlock_event)})").select(
+    candidates = events.where(is_one_of("battle_finish", unlock_event)).select(
         "user_id", "event_time", "event_id", *named(unlocks="event_name != 'battle_finish'", won=IS_WIN)
     )
     staged = with_running(

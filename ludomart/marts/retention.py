@@ -17,15 +17,20 @@ COHORT_SIZE = "max(retained_users) OVER (PARTITION BY install_date, utm_campaign
 
 def retention_dashboard(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Users active on each ``day`` after their install, in spans of 24 hours from its full hour."""
-    active_hours = scope.apply(events).select("user_id", *named(hour=hour_start())).distinct()
-    active_days = (
-        active_hours.selectExpr("*", "min(hour) OVER (PARTITION BY user_id) AS install_time")
-        .select("user_id", *named(day=days_since_install("hour")))
-        .distinct()
-    )
     return (
-        active_days.join(profiles(users), "user_id")
+        active_days(events, scope)
+        .join(profiles(users), "user_id")
         .groupBy(*_CELL)
         .agg(*named(retained_users="count(*)"))
         .select(*_CELL, *named(cohort_size=COHORT_SIZE), "retained_users")
     )
+
+
+def active_days(events: DataFrame, scope: Scope) -> DataFrame:
+    """Each user with each ``day`` since their install on which they were active."""
+    active_hours = scope.apply(events).select("user_id", *named(hour=hour_start())).distinct()
+    return (
+        active_hours.selectExpr("*", "min(hour) OVER (PARTITION BY user_id) AS install_time")
+        .select("user_id", *named(day=days_since_install("hour")))
+        .distinct()
+    )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named
-from ludomart.operators.running import running_sum, with_running
+from ludomart.operators.running import grand_total, running_sum, with_running
 
 _VALUES_PER_SLICE = 1 << 16
 
@@ -24,11 +24,10 @@ def exact_percentiles(
     histogram = rows.groupBy(*keys, value).agg(*named(occurrences="count(*)"))
     ranked = with_running(
         histogram,
-        {"last_rank": running_sum("occurrences")},
+        {"last_rank": running_sum("occurrences"), "size": grand_total("occurrences")},
         keys=keys,
         order=[value],
         slice_by=f"floor({value} / {_VALUES_PER_SLICE})",
-        lookup=histogram.groupBy(*keys).agg(*named(size="sum(occurrences)")),
     )
     percentiles = {
         name: f"min(IF(last_rank * 100 >= {percent} * size, {value}, NULL))"

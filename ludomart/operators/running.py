@@ -52,6 +52,12 @@ def running_count(condition: str = "true") -> Running:
     return running_sum(f"IF({condition}, 1, 0)")
 
 
+def grand_total(value: str) -> Running:
+    """The sum of ``value`` over all rows of the key."""
+    whole = "sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return Running(value, inside="NULL", summary="sum({value})", carried=whole, combined="{carried}")
+
+
 def max_before(value: str) -> Running:
     """The greatest ``value`` of the earlier rows. For the order column, that is the previous row's."""
     earlier = "max({value}) OVER ({window} " + _BEFORE + ")"

@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ludomart.functions import json_values, quoted
+from ludomart.functions import json_values
+from ludomart.functions.measures import is_one_of
 
 
 class PayloadField(NamedTuple):
@@ -74,7 +75,7 @@ def _parse(sent_by: tuple[str, ...]) -> str:
     document = json_values.parse_document("parameters")
     if sent_by == ANY_EVENT:
         return document
-    return f"IF(event_name IN ({', '.join(map(quoted, sent_by))}), {document}, NULL)"
+    return f"IF({is_one_of(*sent_by)}, {document}, NULL)"
 
 
 def parsed_once(rows: DataFrame) -> DataFrame:
