@@ -17,5 +17,9 @@ def definition(name: str) -> str:
     files = list(Path(__file__).parent.glob(f"*/sql/{name}.sql"))
     if len(files) != 1:
         raise LookupError(f"expected one {name}.sql, found {len(files)}")
-    text = files[0].read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda include: f"(\n{definition(include[1])})", text)
+    return with_includes(files[0].read_text(encoding="utf-8"))
+
+
+def with_includes(statement: str) -> str:
+    """``statement`` with every ``{{name}}`` replaced by that definition as a subquery."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda include: f"(\n{definition(include[1])})", statement)

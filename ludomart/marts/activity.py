@@ -94,19 +94,18 @@ def sticky_factor_dashboard(daily: DataFrame, monthly: DataFrame) -> DataFrame:
 
 def hourly_tech_monitor(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Users, payers, revenue and a count of each main event per hour, platform and version in use."""
-    return roll_up_user_hours(user_hours(events, scope), users)
-
-
-def user_hours(events: DataFrame, scope: Scope) -> DataFrame:
-    """The totals of the hourly mart for each user, hour and version."""
     hours = scope.apply(events).groupBy("user_id", "app_version", *named(time=hour_start()))
-    return hours.agg(*named(**HOURLY_TOTALS))
+    return roll_up_user_hours(hours.agg(*named(**HOURLY_TOTALS)), users, active="true", paying="payments > 0")
 
 
-def roll_up_user_hours(hours: DataFrame, users: DataFrame) -> DataFrame:
-    """The hourly mart from :func:`user_hours`. Users that ``users`` lacks get an empty platform."""
+def roll_up_user_hours(hours: DataFrame, users: DataFrame, active: str, paying: str) -> DataFrame:
+    """The hourly mart from its totals per user, hour and version.
+
+    The two conditions tell which rows count as an active and as a paying user. Users that
+    ``users`` lacks get an empty platform.
+    """
     return (
         hours.join(users.select("user_id", "platform"), "user_id", "left")
         .groupBy("time", *named(platform="coalesce(platform, '')"), "app_version")
-        .agg(*named(active_users="count(*)", paying_users="count_if(payments > 0)", **sums(*HOURLY_TOTALS)))
+        .agg(*named(active_users=f"count_if({active})", paying_users=f"count_if({paying})", **sums(*HOURLY_TOTALS)))
     )

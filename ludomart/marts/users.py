@@ -14,9 +14,9 @@ from ludomart.scope import DEFAULT_SCOPE, Scope
 DIMENSIONS = ("utm_campaign", "platform", "country", "app_version")
 
 # Attributes and the event columns that they come from.
-_COMMONEST = {"platform": "platform", "country": "country"}
-_AT_REGISTRATION = {"utm_campaign": "utm_campaign", "ab_jockers": "no_jokers", "app_version": "app_version"}
-ATTRIBUTES = (*_COMMONEST, *_AT_REGISTRATION)
+COMMONEST = {"platform": "platform", "country": "country"}
+AT_REGISTRATION = {"utm_campaign": "utm_campaign", "ab_jockers": "no_jokers", "app_version": "app_version"}
+ATTRIBUTES = (*COMMONEST, *AT_REGISTRATION)
 
 _WHEN_UNKNOWN = dict.fromkeys(ATTRIBUTES, "other") | {"app_version": ""}
 _VOTE_KEY = ("user_id", "attribute", "value", "registered_at")
@@ -38,16 +38,16 @@ def attribute_votes(events: DataFrame, scope: Scope, attributes: Sequence[str] =
     """How often, and when first, each user sent each value of each attribute.
 
     Counting values as rows keeps the aggregation in Spark's fast fixed-width hash table, whereas
-    ``mode`` would hold a map per user. Votes from different parts of the log can be merged.
+    ``mode`` would hold a map per user.
     """
 
     def ballot(name: str, value: str, registered_at: str) -> str:
         return f"struct({ATTRIBUTES.index(name)} AS attribute, {value} AS value, {registered_at} AS registered_at)"
 
     never = "CAST(NULL AS TIMESTAMP_NTZ)"
-    always = [ballot(name, _COMMONEST[name], never) for name in attributes if name in _COMMONEST]
+    always = [ballot(name, COMMONEST[name], never) for name in attributes if name in COMMONEST]
     on_registration = [
-        ballot(name, _AT_REGISTRATION[name], "event_time") for name in attributes if name in _AT_REGISTRATION
+        ballot(name, AT_REGISTRATION[name], "event_time") for name in attributes if name in AT_REGISTRATION
     ]
     ballots = (
         f"IF(event_name = 'registered', array({', '.join(always + on_registration)}), "
@@ -61,25 +61,23 @@ def attribute_votes(events: DataFrame, scope: Scope, attributes: Sequence[str] =
     )
 
 
-def merge_votes(votes: DataFrame) -> DataFrame:
-    """Add up the :func:`attribute_votes` of several parts of the log."""
-    totals = named(votes="sum(votes)", first_time="min(first_time)", first_id="min(first_id)")
-    return votes.groupBy(*_VOTE_KEY).agg(*totals)
-
-
 def elect_attributes(votes: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """The user table from merged :func:`attribute_votes`."""
+    """The user table from :func:`attribute_votes`."""
 
     def winner(name: str) -> str:
-        precedence = "-votes" if name in _COMMONEST else "registered_at, first_id"
+        precedence = "-votes" if name in COMMONEST else "registered_at, first_id"
         stands = f"attribute = {ATTRIBUTES.index(name)} AND value IS NOT NULL"
-        value = f"min(IF({stands}, struct({precedence}, value), NULL)).value"
-        return f"IF({value} != '', {value}, '{_WHEN_UNKNOWN[name]}')"
+        return or_unknown(name, f"min(IF({stands}, struct({precedence}, value), NULL)).value")
 
     winners = {name: winner(name) for name in attributes}
     return votes.groupBy("user_id").agg(*named(install_time="min(first_time)", **winners))
 
 
+def or_unknown(attribute: str, value: str) -> str:
+    """``value``, or what the dashboards show for that attribute if it is missing or empty."""
+    return f"IF({value} != '', {value}, '{_WHEN_UNKNOWN[attribute]}')"
+
+
 def profiles(users: DataFrame) -> DataFrame:
     """Each user's ``install_date`` and dashboard dimensions."""
     return users.selectExpr("user_id", f"{date_of('install_time')} AS install_date", *DIMENSIONS)

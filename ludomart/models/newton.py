@@ -1,0 +1,64 @@
+"""Minimising a convex loss of which every evaluation is a pass over the data."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+MAX_PASSES = 500
+TOLERANCE = 1e-8
+
+_REMEMBERED_STEPS = 20
+_ROUNDING = 1e-11
+
+
+class Slope(NamedTuple):
+    """A loss at one point: its gradient, its curvature's diagonal, and the whole ``block`` for the first unknowns."""
+
+    loss: float
+    gradient: np.ndarray
+    diagonal: np.ndarray
+    block: np.ndarray
+
+    def flattened(self) -> np.ndarray:
+        """All numbers in one vector, so that the slopes of several parts of the data can be added."""
+        return np.concatenate([np.ravel(part) for part in self])
+
+    @classmethod
+    def from_flat(cls, numbers: np.ndarray, size: int, block_size: int) -> Slope:
+        """The inverse of :meth:`flattened`."""
+        (loss,), gradient, diagonal, block = np.split(numbers, [1, 1 + size, 1 + 2 * size])
+        return cls(loss, gradient, diagonal, block.reshape(block_size, block_size))
+
+
+def minimise(slope_at: Callable[[np.ndarray], Slope], size: int) -> np.ndarray:
+    """The lowest point. If the block covers all unknowns this is Newton's method, otherwise L-BFGS on top of it."""
+    point = np.zeros(size)
+    slope = slope_at(point)
+    history: list[tuple[np.ndarray, np.ndarray]] = []
+    step = -_divide_by_curvature(slope.gradient, slope, history)
+    for _ in range(MAX_PASSES):
+        if np.abs(step).max(initial=0) < TOLERANCE:
+            return point + step
+        trial = slope_at(point + step)
+        if trial.loss > slope.loss * (1 + _ROUNDING):
+            step = step / 2
+            continue
+        if len(slope.block) < size:
+            history = [*history, (step, trial.gradient - slope.gradient)][-_REMEMBERED_STEPS:]
+        point, slope = point + step, trial
+        step = -_divide_by_curvature(slope.gradient, slope, history)
+    raise ArithmeticError(f"no minimum found in {MAX_PASSES} passes")
+
+
+def _divide_by_curvature(vector: np.ndarray, slope: Slope, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Use the known curvature, corrected by how the gradient changed along the steps in ``history``."""
+    if not history:
+        known = len(slope.block)
+        return np.concatenate([np.linalg.solve(slope.block, vector[:known]), vector[known:] / slope.diagonal[known:]])
+    step, change = history[-1]
+    along = step @ vector / (step @ change)
+    rest = _divide_by_curvature(vector - along * change, slope, history[:-1])
+    return rest + (along - change @ rest / (step @ change)) * step

@@ -1,7 +1,10 @@
-"""The Spark session of the command line."""
+"""Spark settings: those of the command line, and those that single jobs prefer."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # No result depends on these; they only make the jobs faster or quieter.
@@ -19,3 +22,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """A session with the recommended settings; ``master`` is left to spark-submit unless given."""
     builder = SparkSession.builder.appName("ludomart").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Use ``settings`` for a while, except those that the session has a value of its own for."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -15,6 +15,7 @@ LOG_SCHEMA = (
     "event_id BIGINT, user_id BIGINT, event_time TIMESTAMP_NTZ, event_name STRING, "
     "app_version STRING, parameters STRING, received_at TIMESTAMP_NTZ"
 )
+LOG_COLUMNS = tuple(column.split()[0] for column in LOG_SCHEMA.split(","))
 LINES_SCHEMA = "line_id BIGINT, file_name STRING, line STRING"
 
 

@@ -111,6 +111,12 @@ class Table:
         cleared = keys.selectExpr("*", f"true AS {DELETED}")
         self.merge(rows.unionByName(cleared, allowMissingColumns=True), keys.columns, **notes)
 
+    def combine_newest(self, count: int) -> None:
+        """Rewrite the rows of the last ``count`` appends as one folder of larger files."""
+        current = self.version()
+        combined = self._write(self._scan(current, current.folders[-count:]))
+        self._commit(replace(current, folders=[*current.folders[:-count], combined]), {})
+
     def superseded_folders(self) -> list[str]:
         """The folders that the current version does not use: older states and unfinished writes."""
         current = self.version()
