@@ -88,7 +88,8 @@ def cohort_lifetime_value(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Da
     return (
         active.select("*", *so_far)
         .selectExpr("*", "explode(sequence(age, quiet_until)) AS day")
-        .select(*cohort, "day", "cohort_users", "payers", *named(revenue="IF(day = age, revenue, 0)"), "cumulative_revenue")
+        .withColumn("revenue", F.expr("IF(day = age, revenue, 0)"))
+        .select(*cohort, "day", "cohort_users", "payers", "revenue", "cumulative_revenue")
         .select("*", *named(ltv=ratio("cumulative_revenue", "cohort_users")))
     )
 

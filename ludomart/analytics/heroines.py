@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from ludomart.functions import named
 from ludomart.functions.measures import IS_WIN, TEAM, is_one_of, or_nobody, ratio
 from ludomart.functions.times import seconds_between
-from ludomart.ingest.repeats import each_once
+from ludomart.operators.fence import fenced
 from ludomart.operators.itemsets import frequent_itemsets
-from ludomart.operators.running import last_before, next_value, with_running
+from ludomart.operators.running import event_steps, last_before, next_value, with_running
 from ludomart.scope import DEFAULT_SCOPE, Scope
-from ludomart.sources.payload import parsed_once
 
 MIN_LINEUP_SUPPORT = Fraction(1, 500)
 
@@ -25,15 +24,15 @@ def started_battles(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
     A finish belongs to a start only if it is the user's very next battle event, however much
     later. For a start without one, ``finish_time`` and ``won`` are null.
     """
-    rows = each_once(
+    rows = event_steps(
         scope.apply(events).where(is_one_of("battle_start", "battle_finish")),
-        app_version="app_version",
+        "app_version",
         starts="event_name = 'battle_start'",
         team=TEAM,
         won=f"IF(event_name = 'battle_finish', {IS_WIN}, NULL)",
     )
     outcome = next_value("struct(IF(starts, NULL, event_time) AS finish_time, won)")
-    starts = with_running(rows, {"outcome": outcome}).where("starts")
+    starts = with_running(rows, {"outcome": outcome}, distinct=True).where("starts")
     return starts.select("user_id", "event_time", "event_id", "app_version", "team", "outcome.*")
 
 
@@ -63,9 +62,9 @@ def heroine_win_rates(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFr
 def fielded_heroines(battles: DataFrame, events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """One row per battle and ``heroine`` of its team, with the ``level`` of her latest upgrade before it."""
     upgrades = scope.apply(events).where("event_name = 'heroine_upgrade'")
-    upgrades = upgrades.selectExpr("user_id", "event_time", "event_id", "item_id AS heroine", "final_level")
+    upgrades = fenced(event_steps(upgrades, "final_level", heroine="item_id")).dropna()
     picks = battles.selectExpr("*", "explode(team) AS heroine").drop("team")
-    timeline = picks.unionByName(parsed_once(upgrades).dropna(), allowMissingColumns=True)
+    timeline = picks.unionByName(upgrades, allowMissingColumns=True)
     levelled = with_running(timeline, {"level": last_before("final_level")}, keys=["user_id", "heroine"])
     return levelled.where("final_level IS NULL").drop("final_level")
 

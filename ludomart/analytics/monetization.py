@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from ludomart.functions import named, quoted
 from ludomart.functions.measures import IS_PAYMENT, REVENUE, is_one_of, ratio
 from ludomart.functions.times import HOUR, MINUTE, WEEK, date_of, epoch_seconds, month_start, seconds_between
-from ludomart.ingest.repeats import each_once
 from ludomart.marts.users import user_data
+from ludomart.operators.fence import fenced
 from ludomart.operators.funnel import ordered_funnel
-from ludomart.operators.slices import with_overlapping_slices
+from ludomart.operators.running import event_steps
+from ludomart.operators.slices import each_once, with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 PURCHASE_STAGES = ("registered", "tutorial", "battle_finish", "scene_unlock", "payment_started", "payment_completed")
@@ -41,7 +42,7 @@ def payment_conversion(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataF
     """
     payments = scope.apply(events).where(is_one_of("payment_started", "payment_completed"))
     sliced = with_overlapping_slices(
-        each_once(payments, completes=IS_PAYMENT),
+        event_steps(payments, completes=IS_PAYMENT),
         epoch_seconds(),
         width=4 * HOUR,
         look_back=PAYMENT_TIMEOUT,
@@ -51,7 +52,8 @@ def payment_conversion(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataF
     until_next = seconds_between("event_time", f"lead(event_time) {in_order}")
     converts = f"NOT completes AND lead(completes) {in_order} AND {until_next} <= {PAYMENT_TIMEOUT}"
     per_user = (
-        sliced.select("*", *named(took=f"IF({converts}, {until_next}, NULL)"))
+        each_once(sliced)
+        .select("*", *named(took=f"IF({converts}, {until_next}, NULL)"))
         .select("*", *named(stray=f"completes AND lag(took) {in_order} IS NULL"))
         .where("owned")
         .groupBy("user_id", *named(date=date_of()))
@@ -75,13 +77,13 @@ def payment_conversion(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataF
 def top_payers(events: DataFrame, scope: Scope = DEFAULT_SCOPE, places: int = TOP_PAYERS) -> DataFrame:
     """The biggest spenders of each month and campaign, with their share of all that its payers spent."""
     group = ["month_start", "utm_campaign"]
-    payers = (
+    payers = fenced(
         scope.apply(events)
         .where(IS_PAYMENT)
         .groupBy("user_id", *named(month_start=month_start()))
         .agg(*named(payments="count(*)", revenue=REVENUE))
         .where("revenue > 0")
-        .join(user_data(events, scope, ["utm_campaign"]), "user_id")
+        .join(user_data(events, scope, ["utm_campaign"]).drop("install_time"), "user_id")
     )
     # With the rank as the only window, Spark keeps just each partition's leaders before the shuffle.
     rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY revenue DESC, user_id)"

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from ludomart.functions import named
 from ludomart.functions.measures import IS_WIN, TUTORIAL_STEP, is_one_of, ratio
 from ludomart.functions.times import WEEK, moment, seconds_between
-from ludomart.ingest.repeats import each_once
 from ludomart.marts.users import user_data
+from ludomart.operators.fence import fenced
 from ludomart.operators.percentiles import exact_percentiles
-from ludomart.operators.running import max_before, next_value, running_count, with_running
+from ludomart.operators.running import event_steps, max_before, next_value, running_count, with_running
 from ludomart.scope import DEFAULT_SCOPE, Scope
-from ludomart.sources.payload import parsed_once
 
 # A player who does not finish another battle within this time has quit battling.
 QUIT_AFTER_SECONDS = WEEK
@@ -25,7 +24,7 @@ def tutorial_dropoff(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFra
     steps = scope.apply(events).where(is_one_of("registered", "tutorial")).select("user_id", *named(step=TUTORIAL_STEP))
     stopped = "count_if(step = furthest)"
     return (
-        parsed_once(steps)
+        fenced(steps)
         .where("step IS NOT NULL")
         .distinct()
         .selectExpr("*", "max(step) OVER (PARTITION BY user_id) AS furthest")
@@ -48,9 +47,7 @@ def scene_pacing(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     Seconds count from the install, battles from the unlock before.
     """
     scoped = scope.apply(events)
-    steps = scoped.where(is_one_of("scene_unlock", "battle_finish")).select(
-        "user_id", "event_time", "event_id", *named(unlocks="event_name = 'scene_unlock'")
-    )
+    steps = event_steps(scoped.where(is_one_of("scene_unlock", "battle_finish")), unlocks="event_name = 'scene_unlock'")
     installs = scoped.groupBy("user_id").agg(*named(install_time="min(event_time)"))
     efforts = (
         with_running(steps, {"unlocked": running_count("unlocks")}, lookup=installs)
@@ -91,8 +88,8 @@ def losing_streak_quits(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Data
 
     Battles in the window's last week are not judged, since the next one may lie beyond the window.
     """
-    battles = each_once(scope.apply(events).where("event_name = 'battle_finish'"), won=IS_WIN)
-    numbered = with_running(battles, {"number": running_count(), "next_time": next_value("event_time")})
+    battles = event_steps(scope.apply(events).where("event_name = 'battle_finish'"), won=IS_WIN)
+    numbered = with_running(battles, {"number": running_count(), "next_time": next_value("event_time")}, distinct=True)
     with_last_win = with_running(numbered, {"last_win": max_before("IF(won, number, NULL)")})
     returns = f"{seconds_between('event_time', 'next_time')} <= {QUIT_AFTER_SECONDS}"
     return (

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ludomart.functions import named
 from ludomart.functions.times import seconds_between
-from ludomart.operators.running import max_before, running_count, running_sum, with_running
+from ludomart.operators.running import grand_total, max_before, running_count, running_sum, with_running
 from ludomart.operators.slices import with_quantile_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
@@ -19,12 +20,12 @@ def player_timeline(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
 
     ``event_number`` counts from the user's oldest event, and ``pause_seconds`` is the time since
     the one before. Positions follow from a running sum of the users' event counts, so no window
-    has to span all rows.
+    has to span all rows, and a row's file follows from its position without sampling.
     """
     rows = scope.apply(events).select("user_id", "event_id", "event_time", "event_name")
     ends = with_running(
         with_quantile_slices(rows.groupBy("user_id").count(), "user_id"),
-        {"last_position": running_sum("count")},
+        {"last_position": running_sum("count"), "all_rows": grand_total("count")},
         keys=[],
         order=["user_id"],
         slice_by="slice",
@@ -32,13 +33,13 @@ def player_timeline(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
     numbered = with_running(
         rows,
         {"event_number": running_count(), "previous_time": max_before("event_time")},
-        lookup=ends.select("user_id", "last_position"),
-    )
-    timeline = numbered.select(
-        *named(position="last_position - event_number + 1"),
-        *rows.columns,
-        "event_number",
-        *named(pause_seconds=f"coalesce({seconds_between('previous_time', 'event_time')}, 0)"),
+        lookup=ends.select("user_id", "last_position", "all_rows"),
     )
     files = min(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
-    return timeline.repartitionByRange(files, "position").sortWithinPartitions("position")
+    pause = f"coalesce({seconds_between('previous_time', 'event_time')}, 0)"
+    return (
+        numbered.select("*", *named(position="last_position - event_number + 1", pause_seconds=pause))
+        .repartitionById(files, F.expr(f"CAST((position - 1) * {files} DIV all_rows AS INT)"))
+        .select("position", *rows.columns, "event_number", "pause_seconds")
+        .sortWithinPartitions("position")
+    )

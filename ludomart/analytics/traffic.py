@@ -74,9 +74,8 @@ def hourly_anomalies(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFra
         f"explode(array({', '.join(map(quoted, WATCHED_EVENTS))})) AS event_name",
     )
     counted = scope.apply(events).where(is_one_of(*WATCHED_EVENTS)).groupBy(*named(time=hour_start()), "event_name")
-    baseline = (
-        f"OVER (PARTITION BY event_name, hour(time) ORDER BY time ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING)"
-    )
+    earlier_days = f"ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING"
+    baseline = f"OVER (PARTITION BY event_name, hour(time) ORDER BY time {earlier_days})"
     return (
         every_hour.join(counted.count(), ["time", "event_name"], "left")
         .selectExpr("time", "event_name", "coalesce(count, 0) AS events")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from ludomart.functions import named
 from ludomart.functions.measures import REVENUE, count_of, sums
 from ludomart.functions.times import HOUR, MINUTE, epoch_seconds, month_start, period_number, seconds_between
-from ludomart.ingest.repeats import each_once
 from ludomart.marts.sessions import activity_spans, stitch_sessions
 from ludomart.marts.users import user_data
 from ludomart.operators.percentiles import exact_percentiles
-from ludomart.operators.slices import with_overlapping_slices
+from ludomart.operators.running import event_steps
+from ludomart.operators.slices import each_once, with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 LONGEST_PAUSE = 30 * MINUTE
@@ -52,9 +52,9 @@ def session_length_percentiles(events: DataFrame, scope: Scope = DEFAULT_SCOPE)
 
 def event_paths(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every run of three events within a visit: how often, by how many users, and how often it ends the visit."""
-    steps = each_once(scope.apply(events).where("event_name IS NOT NULL"), third_event="event_name")
+    steps = event_steps(scope.apply(events).where("event_name IS NOT NULL"), third_event="event_name")
     sliced = with_overlapping_slices(
-        steps, epoch_seconds(), width=6 * HOUR, look_back=2 * LONGEST_PAUSE, look_ahead=LONGEST_PAUSE
+        steps, epoch_seconds(), width=12 * HOUR, look_back=2 * LONGEST_PAUSE, look_ahead=LONGEST_PAUSE
     )
     in_order = "OVER (PARTITION BY user_id, slice ORDER BY event_time, event_id)"
 
@@ -69,7 +69,8 @@ def event_paths(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
         continues=follows("event_time", f"lead(event_time) {in_order}"),
     )
     return (
-        sliced.select("*", *path)
+        each_once(sliced)
+        .select("*", *path)
         .where("owned AND unbroken")
         .groupBy("first_event", "second_event", "third_event")
         .agg(*named(paths="count(*)", users="count(DISTINCT user_id)", exits="count_if(continues IS NOT TRUE)"))

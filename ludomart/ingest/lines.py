@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ludomart.functions import json_values, named
 from ludomart.functions.times import moment
-from ludomart.sources.payload import EVENT_COLUMNS, parsed_once
+from ludomart.sources.payload import EVENT_COLUMNS
+from ludomart.sources.scratch import materialize
 from ludomart.sources.table import Warehouse
 
 LOADED = "loaded_events"
@@ -38,12 +40,11 @@ END"""
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the log's columns, read from ``line``, and a ``status``: ``ok`` or the first fault found."""
-    parsed = (
+    return (
         lines.select("*", *named(document=json_values.parse_document("line")))
         .select(*lines.columns, *named(is_object=json_values.is_object("document", "line"), **_LINE_FIELDS))
         .select(*lines.columns, *_LINE_FIELDS, *named(status=_STATUS))
     )
-    return parsed_once(parsed)
 
 
 def good_events(parsed: DataFrame) -> DataFrame:
@@ -60,15 +61,18 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 def load_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     """Store each of ``lines`` (``line_id``, ``file_name``, ``line``) as an event or in the quarantine.
 
-    Each table skips the lines it holds already. Loading a file again therefore adds nothing, and
-    a load that stopped between the two tables is completed by the next.
+    Lines that either table holds already are skipped. Loading a file again therefore adds nothing,
+    and a load that stopped between the two tables is completed by the next.
     """
-    origin = ["file_name", "line_id"]
-    for name, part in ((LOADED, good_events), (QUARANTINE, bad_lines)):
-        table = warehouse.table(name)
-        version = table.version()
-        unseen = lines.join(table.read(version.number), origin, "left_anti") if version.number else lines
-        table.append(part(parse_lines(unseen)), onto=version)
+    parts = {LOADED: good_events, QUARANTINE: bad_lines}
+    versions = {name: warehouse.table(name).version() for name in parts}
+    for name, version in versions.items():
+        if version.number:
+            lines = lines.join(warehouse.table(name).read(version.number), ["file_name", "line_id"], "left_anti")
+    raw_if_bad = F.expr("IF(status = 'ok', NULL, line)")
+    parsed = materialize(parse_lines(lines).withColumn("line", raw_if_bad), "parsed-lines")
+    for name, part in parts.items():
+        warehouse.table(name).append(part(parsed), onto=versions[name])
 
 
 def line_outcomes(warehouse: Warehouse) -> DataFrame:

@@ -22,11 +22,3 @@ def without_repeats(log: DataFrame) -> DataFrame:
         sends="count(DISTINCT event_id)",
     )
     return log.groupBy(*CONTENT).agg(*firsts).select("event_id", *CONTENT, "received_at", "copies", "sends")
-
-
-def each_once(events: DataFrame, **columns: str) -> DataFrame:
-    """User, time and id of each stored event once, with the given expressions.
-
-    Rows that share an id are copies, so this is a ``distinct`` over a few narrow columns.
-    """
-    return events.select("user_id", "event_time", "event_id", *named(**columns)).distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ludomart.functions import named
 from ludomart.functions.measures import TEAM, or_nobody
 from ludomart.marts.users import DIMENSIONS, registered
-from ludomart.operators.running import running_count, with_running
+from ludomart.operators.running import event_steps, running_count, with_running
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 # From the third battle on, a battle runs until one side has taken ten rounds.
@@ -18,11 +18,7 @@ ROUNDS_TO_DECIDE = 10
 def heroines_by_battle(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Users who fielded each heroine in their n-th started battle; no team counts as ``_none``."""
     starts = scope.apply(events).where("event_name = 'battle_start'")
-    numbered = with_running(
-        starts.select("user_id", "event_time", "event_id", *named(team=TEAM)),
-        {"battle_number": running_count()},
-        lookup=users,
-    )
+    numbered = with_running(event_steps(starts, team=TEAM), {"battle_number": running_count()}, lookup=users)
     return (
         numbered.selectExpr(*DIMENSIONS, "battle_number", f"explode({or_nobody('team')}) AS heroine")
         .groupBy(*DIMENSIONS, "battle_number", "heroine")
@@ -55,16 +51,13 @@ def finished_battles(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT
     ``leaved`` is 1 for a full-length battle that ended before either side had decided it.
     """
     results = "coalesce(round_results, array())"
-    rounds = named(
+    finishes = event_steps(
+        scope.in_window(events).where("event_name = 'battle_finish'"),
+        "result",
         rounds=f"size({results})",
         wins=f"size({results}) - size(array_remove({results}, true))",
         loses=f"size({results}) - size(array_remove({results}, false))",
     )
-    finishes = scope.in_window(events).where("event_name = 'battle_finish'")
-    numbered = with_running(
-        finishes.select("user_id", "event_time", "event_id", "result", *rounds),
-        {"battle_number": running_count()},
-        lookup=registered(users),
-    )
+    numbered = with_running(finishes, {"battle_number": running_count()}, lookup=registered(users))
     left_early = f"battle_number >= {FIRST_FULL_BATTLE} AND greatest(wins, loses) < {ROUNDS_TO_DECIDE}"
     return numbered.selectExpr("*", f"CAST({left_early} AS INT) AS leaved")

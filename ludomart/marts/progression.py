@@ -10,9 +10,9 @@ from ludomart.functions import named
 from ludomart.functions.measures import IS_WIN, TUTORIAL_STEP, is_one_of, sums
 from ludomart.functions.times import seconds_between
 from ludomart.marts.users import DIMENSIONS, profiles, registered
-from ludomart.operators.running import max_before, running_count, with_running
+from ludomart.operators.fence import fenced
+from ludomart.operators.running import event_steps, max_before, running_count, with_running
 from ludomart.scope import DEFAULT_SCOPE, Scope
-from ludomart.sources.payload import parsed_once
 
 _CAMPAIGN_LAST = ("platform", "country", "app_version", "utm_campaign")
 _SECONDS_SINCE_PREVIOUS = f"coalesce({seconds_between('previous_time', 'event_time')}, 0)"
@@ -45,11 +45,11 @@ def _unlock_progression(
     events: DataFrame, users: DataFrame, unlock_event: str, number: str, dimensions: Sequence[str]
 ) -> DataFrame:
     """Cut each user's wins and unlocks into stages that begin with an unlock; earlier wins are stage 0."""
-    candidates = events.where(is_one_of("battle_finish", unlock_event)).select(
-        "user_id", "event_time", "event_id", *named(unlocks="event_name != 'battle_finish'", won=IS_WIN)
+    candidates = event_steps(
+        events.where(is_one_of("battle_finish", unlock_event)), unlocks="event_name != 'battle_finish'", won=IS_WIN
     )
     staged = with_running(
-        parsed_once(candidates).where("unlocks OR won"),
+        fenced(candidates).where("unlocks OR won"),
         {number: running_count("unlocks"), "previous_time": max_before("event_time")},
         lookup=profiles(users),
     )

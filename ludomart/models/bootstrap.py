@@ -28,7 +28,9 @@ REVENUES_PER_SHARD = 4000
 _UNITS = 10_000
 
 
-def revenue_intervals(events: DataFrame, scope: Scope = DEFAULT_SCOPE, shard_size: int = REVENUES_PER_SHARD) -> DataFrame:
+def revenue_intervals(
+    events: DataFrame, scope: Scope = DEFAULT_SCOPE, shard_size: int = REVENUES_PER_SHARD
+) -> DataFrame:
     """Each arm's users and mean revenue, with a 95% interval for that mean; null for arms under 100 users."""
     revenues = materialize(user_outcomes(events, scope).groupBy("arm", "revenue").count(), "arm-revenues")
     arms = revenues.groupBy("arm").agg(

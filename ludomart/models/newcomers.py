@@ -34,7 +34,7 @@ _FEATURES = {name: f"log1p(greatest({name}, 0))" for name in _EARLY_TOTALS} | {
 
 @dataclass(frozen=True)
 class Cohorts:
-    """The installs to learn from, and the later ones to predict: from ``first_scored`` until before ``scored_until``."""
+    """The installs to learn from, and the later ones to predict; an ``until`` is not included."""
 
     learned_until: datetime = datetime(2026, 8, 1)
     first_scored: datetime = datetime(2026, 9, 1)

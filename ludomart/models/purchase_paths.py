@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 from ludomart.functions.measures import IS_PAYMENT
-from ludomart.ingest.repeats import each_once
-from ludomart.operators.running import next_value, running_count, with_running
+from ludomart.operators.running import event_steps, next_value, running_count, with_running
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.scratch import materialize
 
@@ -43,7 +42,7 @@ def purchase_reach(events: DataFrame, scope: Scope = DEFAULT_SCOPE, block_size:
 
 def _moves(events: DataFrame, scope: Scope) -> DataFrame:
     """How often each state was followed by each ``next_event``, and by which ``way_out`` of the scene, if any."""
-    steps = each_once(scope.apply(events).where("event_name IS NOT NULL"), event_name="event_name")
+    steps = event_steps(scope.apply(events).where("event_name IS NOT NULL"), "event_name")
     progress = {
         "scene_number": running_count("event_name = 'scene_unlock'"),
         "payments": running_count(IS_PAYMENT),
@@ -56,7 +55,7 @@ def _moves(events: DataFrame, scope: Scope) -> DataFrame:
         ELSE 0
     END"""
     return (
-        with_running(steps, progress)
+        with_running(steps, progress, distinct=True)
         .where(f"payments = IF({IS_PAYMENT}, 1, 0)")
         .groupBy("scene_number", "event_name", "next_event", *named(way_out=way_out))
         .agg(*named(moves="count(*)"))

@@ -11,8 +11,7 @@ are spread over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -55,15 +54,17 @@ def strength_ratings(
     ratings = minimise(partial(_total_slope, players, shared, coupled), len(shared))
 
     schema = "user_id BIGINT, heroine STRING, battles BIGINT, odds DOUBLE"
-    own_odds = players.mapInArrow(partial(_own_odds, partial(_Players.rated, shared, ratings)), schema)
+    own_odds = players.mapInArrow(partial(_own_odds, shared, ratings), schema)
     shared_odds = shared.append_column("odds", pa.array(np.exp(ratings)))
     return own_odds.union(events.sparkSession.createDataFrame(shared_odds, schema))
 
 
 def _shared_ratings(teams: DataFrame, busy: DataFrame) -> pa.Table:
     """Who has a shared rating, the most used first. This list is the size of the model."""
-    heroines = teams.selectExpr("explode(team) AS heroine", "battles").groupBy("heroine").sum("battles")
-    both = busy.selectExpr("user_id", "NULL AS heroine", "all_battles AS battles").union(heroines.selectExpr("NULL", "*"))
+    picks = teams.selectExpr("explode(team) AS heroine", "battles")
+    heroines = picks.groupBy("heroine").agg(*named(battles="sum(battles)"))
+    accounts = busy.selectExpr("user_id", "NULL AS heroine", "all_battles AS battles")
+    both = accounts.unionByName(heroines, allowMissingColumns=True)
     shared = both.orderBy("battles", "heroine", "user_id", ascending=False).limit(MAX_SHARED_RATINGS + 1).toArrow()
     if len(shared) > MAX_SHARED_RATINGS:
         raise ValueError(f"over {MAX_SHARED_RATINGS} heroines and shared accounts; is the payload's roster corrupt?")
@@ -72,7 +73,7 @@ def _shared_ratings(teams: DataFrame, busy: DataFrame) -> pa.Table:
 
 def _total_slope(players: DataFrame, shared: pa.Table, coupled: int, ratings: np.ndarray) -> Slope:
     """One pass: the loss and its derivatives at the given shared ``ratings``."""
-    report = partial(_partition_slope, partial(_Players.rated, shared, ratings), len(shared), coupled)
+    report = partial(_partition_slope, shared, ratings, coupled)
     sums = players.mapInArrow(report, "place BIGINT, value DOUBLE").groupBy("place").sum("value").toArrow()
     penalty = Slope(ratings @ ratings / 2, ratings, np.ones(len(shared)), np.eye(coupled)).flattened()
     penalty[sums[0].to_numpy()] += sums[1].to_numpy()
@@ -86,16 +87,17 @@ def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _partition_slope(
-    rate: Callable[[pa.RecordBatch], _Players], size: int, coupled: int, batches: Iterator[pa.RecordBatch]
+    shared: pa.Table, ratings: np.ndarray, coupled: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    total = sum((rate(part).slope(size, coupled).flattened() for part in _in_parts(batches)), np.zeros(1))
+    slopes = (_Players(part, shared, ratings).slope(len(shared), coupled) for part in _in_parts(batches))
+    total = sum((slope.flattened() for slope in slopes), np.zeros(1))
     places = np.flatnonzero(total)
     yield pa.record_batch({"place": places, "value": total[places]})
 
 
-def _own_odds(rate: Callable[[pa.RecordBatch], _Players], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _own_odds(shared: pa.Table, ratings: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in _in_parts(batches):
-        players = rate(part)
+        players = _Players(part, shared, ratings)
         columns = {
             "user_id": part["user_id"],
             "heroine": pa.nulls(len(part), pa.string()),
@@ -110,32 +112,26 @@ def _owners(lists: pa.ListArray) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), lists.value_lengths())
 
 
-@dataclass
 class _Players:
-    """Some players' teams as flat arrays. A *use* is one shared rating taking part in one team."""
-
-    has_own_rating: np.ndarray
-    skill: np.ndarray
-    player: np.ndarray
-    battles: np.ndarray
-    wins: np.ndarray
-    strength: np.ndarray
-    using_team: np.ndarray
-    used_rating: np.ndarray
-
-    @classmethod
-    def rated(cls, shared: pa.Table, ratings: np.ndarray, rows: pa.RecordBatch) -> _Players:
-        """The players in ``rows``, each with the skill that is best for the given shared ratings."""
+    """Some players' teams as flat arrays, with the ``skill`` that is best for the given shared ratings.
+
+    ``using_team`` and ``used_rating`` list which shared ratings take part in which team.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, shared: pa.Table, ratings: np.ndarray) -> None:
         members, battles, wins = rows["teams"].flatten().flatten()
-        player = _owners(rows["teams"])
+        self.player, self.battles, self.wins = _owners(rows["teams"]), battles.to_numpy(), wins.to_numpy()
+
+        heroine = pc.index_in(members.flatten(), shared["heroine"]).to_numpy()
         account = pc.index_in(rows["user_id"], shared["user_id"]).fill_null(-1).to_numpy()
-        of_busy = np.flatnonzero(account[player] >= 0)
-        using = np.concatenate([_owners(members), of_busy])
-        used = np.concatenate([pc.index_in(members.flatten(), shared["heroine"]), account[player[of_busy]]])
-        strength = np.bincount(using, ratings[used], len(player))
-        players = cls(account < 0, np.zeros(len(rows)), player, battles.to_numpy(), wins.to_numpy(), strength, using, used)
-        players._settle_skills()
-        return players
+        teams_of_busy = np.flatnonzero(account[self.player] >= 0)
+        self.using_team = np.concatenate([_owners(members), teams_of_busy])
+        self.used_rating = np.concatenate([heroine, account[self.player[teams_of_busy]]])
+        self.strength = np.bincount(self.using_team, ratings[self.used_rating], len(self.player))
+
+        self.has_own_rating = account < 0
+        self.skill = np.zeros(len(rows))
+        self._settle_skills()
 
     def totals(self, per_team: np.ndarray) -> np.ndarray:
         """The sums over each player's teams."""

@@ -5,11 +5,11 @@ single task. :func:`with_running` cuts every history into slices that follow its
 clock hours) and works in three steps:
 
 1. a window inside each slice gives the running value from the slice's start;
-2. an aggregate, combined on the map side, reduces each slice to one row, and a window over those
-   rows gives what the other slices carry into it;
+2. an aggregate reduces each slice to one row, and a window over those rows gives what the other
+   slices carry into it;
 3. a join on key and slice puts the two together.
 
-The rows are shuffled once. No task holds more than one slice of a key, or one row per slice.
+The rows are read and shuffled once. No task holds more than one slice of a key, or one row per slice.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 from ludomart.functions.times import HOUR, period_number
+from ludomart.operators.fence import fenced
 
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -78,6 +79,11 @@ def next_value(value: str) -> Running:
     return Running(value, following, summary, following, "coalesce({inside}, {carried})")
 
 
+def event_steps(events: DataFrame, *columns: str, **expressions: str) -> DataFrame:
+    """The user, time and id that order ``events``, and no more of them than is asked for."""
+    return events.select("user_id", "event_time", "event_id", *columns, *named(**expressions))
+
+
 def with_running(
     rows: DataFrame,
     columns: Mapping[str, Running],
@@ -86,6 +92,7 @@ def with_running(
     order: Sequence[str] = ("event_time", "event_id"),
     slice_by: str = period_number(HOUR),
     lookup: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add running values to ``rows``; by default along each user's events.
 
@@ -97,6 +104,7 @@ def with_running(
         slice_by: an expression that never falls along ``order``.
         lookup: one row per key, to be inner-joined. It is joined to the slices rather than to
             the rows, so a hot key does not skew that join either.
+        distinct: whether to drop repeated rows first, which takes no further shuffle here.
     """
     slice_key = [*keys, "_slice"]
     ordering = ", ".join(order)
@@ -111,7 +119,9 @@ def with_running(
         carried[others] = recipe.carried.format(value=name, window=over_slices)
         combined[name] = recipe.combined.format(inside=own, carried=others)
 
-    sliced = rows.selectExpr("*", f"{slice_by} AS _slice")
+    # Both steps share one shuffle only if they ask the same of it: all columns, and no test for a null slice.
+    shuffled = rows.selectExpr("*", f"coalesce({slice_by}, 0) AS _slice").repartition(*slice_key)
+    sliced = shuffled.distinct() if distinct else fenced(shuffled, *slice_key)
     slices = sliced.groupBy(*slice_key).agg(*named(**summaries)).select(*slice_key, *named(**carried))
     looked_up = []
     if lookup is not None:

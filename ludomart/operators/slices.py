@@ -24,6 +24,11 @@ def with_overlapping_slices(
     return copies.selectExpr("*", f"slice = floor({second} / {width}) AS owned")
 
 
+def each_once(sliced: DataFrame) -> DataFrame:
+    """Drop repeated rows within the shuffle that a window over each user's slices needs anyway."""
+    return sliced.repartition("user_id", "slice").distinct()
+
+
 def with_quantile_slices(rows: DataFrame, column: str) -> DataFrame:
     """Add ``slice``: ranges of a non-null number that hold about equally many rows.
 

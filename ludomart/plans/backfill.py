@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from ludomart.functions.times import calendar_date, date_of
 from ludomart.marts.activity import hourly_tech_monitor
 from ludomart.marts.users import user_data
+from ludomart.operators.histories import histories_of
 from ludomart.plans.runs import exclusive_run
 from ludomart.scope import DEFAULT_SCOPE, Scope
+from ludomart.sources.scratch import materialize
 from ludomart.sources.table import Warehouse
 
 HOURLY = "hourly_tech_monitor"
@@ -30,7 +32,8 @@ def backfill_hourly_monitor(
         return f"{date_of(time)} BETWEEN {calendar_date(first_date)} AND {calendar_date(last_date)}"
 
     range_events = events.where(in_range("event_time"))
-    histories = events.join(range_events.select("user_id").distinct(), "user_id", "left_semi")
+    active = materialize(scope.apply(range_events).select("user_id").distinct(), "active-ids")
+    histories = histories_of(active, scope.apply(events))
     rows = hourly_tech_monitor(range_events, user_data(histories, scope, ["platform"]), scope)
     with exclusive_run(warehouse) as run:
         table = warehouse.table(HOURLY)

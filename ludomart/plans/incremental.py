@@ -22,6 +22,7 @@ from ludomart.functions.measures import sums
 from ludomart.ingest.backlog import new_rows
 from ludomart.marts.catalog import EVENTS, MARTS, USERS, Mart
 from ludomart.marts.users import user_data
+from ludomart.operators.histories import histories_of
 from ludomart.plans.refresh import Run
 from ludomart.plans.runs import DEFAULT_RETRIES, RetryPolicy, exclusive_run
 from ludomart.scope import Scope
@@ -61,8 +62,8 @@ class _ChangedUsers:
     @classmethod
     def since(cls, version: int, events: Table, scope: Scope) -> _ChangedUsers:
         added = scope.in_window(events.appended_since(version))
-        ids = added.select("user_id").distinct()
-        earlier = scope.in_window(events.read(version)).join(ids, "user_id", "left_semi")
+        ids = materialize(added.select("user_id").distinct(), "changed-ids")
+        earlier = histories_of(ids, scope.in_window(events.read(version)))
         history = materialize(_flagged(earlier, added), "changed-histories")
         old_history = history.where("NOT is_new")
         users = materialize(_flagged(user_data(old_history, scope), user_data(history, scope)), "changed-users")

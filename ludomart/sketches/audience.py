@@ -23,7 +23,8 @@ def daily_sketches(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame
 
 def active_users(sketches: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Users per day, week, month and in all from :func:`daily_sketches`; a null version means all versions."""
-    starts = {"day": "date", "week": week_start("date"), "month": month_start("date"), "all": calendar_date(scope.start)}
+    first_date = calendar_date(scope.start)
+    starts = {"day": "date", "week": week_start("date"), "month": month_start("date"), "all": first_date}
     periods = ", ".join(f"struct('{period}' AS period, {start} AS period_start)" for period, start in starts.items())
     return (
         sketches.selectExpr("date", "sketch", "explode(array(app_version, NULL)) AS app_version")

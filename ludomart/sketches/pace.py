@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 from ludomart.functions.times import seconds_between
-from ludomart.operators.running import max_before, with_running
+from ludomart.operators.running import event_steps, max_before, with_running
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 PERCENTILES = (50, 90, 99)
@@ -18,9 +18,7 @@ RANK_ACCURACY = 1000
 def battle_pace(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Percentiles of the ``seconds`` between a player's finished battles, by the later one's version."""
     finishes = scope.apply(events).where("event_name = 'battle_finish'")
-    battles = with_running(
-        finishes.select("user_id", "event_time", "event_id", "app_version"), {"previous": max_before("event_time")}
-    )
+    battles = with_running(event_steps(finishes, "app_version"), {"previous": max_before("event_time")})
     fractions = f"array({', '.join(str(percentile / 100) for percentile in PERCENTILES)})"
     quantiles = f"approx_percentile({seconds_between('previous', 'event_time')}, {fractions}, {RANK_ACCURACY})"
     labelled = f"arrays_zip(array({', '.join(map(str, PERCENTILES))}), quantiles)"

@@ -2,44 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ludomart.functions import json_values
+from ludomart.functions import json_values, plain_json
 from ludomart.functions.measures import is_one_of
 
 
+class Kind(NamedTuple):
+    """How to read a type of value from any payload, and the form that it has in a plain one."""
+
+    read: Callable[[str, str], str]
+    form: plain_json.Form
+
+
+TEXT = Kind(json_values.text, plain_json.TEXT)
+INTEGER = Kind(json_values.integer, plain_json.INTEGER)
+MONEY = Kind(json_values.money, plain_json.MONEY)
+TEXT_LIST = Kind(json_values.text_list, plain_json.TEXT_LIST)
+BOOLEAN_LIST = Kind(json_values.boolean_list, plain_json.BOOLEAN_LIST)
+
+ANY_EVENT = "true"
+
+
 class PayloadField(NamedTuple):
-    """A column, where it lies in the payload, how to read it, and the events that send it."""
+    """A column, where it lies in the payload, its kind, and the condition that an event sends it."""
 
     column: str
     path: str
-    reader: Callable[[str, str], str]
-    sent_by: tuple[str, ...]
+    kind: Kind
+    sent_by: str = ANY_EVENT
 
 
-ANY_EVENT = ()
-
 PAYLOAD_FIELDS = (
-    PayloadField("platform", "platform", json_values.text, ANY_EVENT),
-    PayloadField("country", "country", json_values.text, ANY_EVENT),
-    PayloadField("utm_campaign", "get_request.utm_campaign", json_values.text, ("registered",)),
-    PayloadField("no_jokers", "ab_tests.no_jokers", json_values.text, ("registered",)),
-    PayloadField("step", "step", json_values.text, ("tutorial",)),
-    PayloadField("result", "result", json_values.text, ("battle_finish",)),
-    PayloadField(
-        "item_id", "id", json_values.text, ("heroine_upgrade", "scene_unlock", "new_photo", "new_video")
-    ),
-    PayloadField("amount", "amount", json_values.money, ("payment_started", "payment_completed")),
-    PayloadField("final_level", "final_level", json_values.integer, ("heroine_upgrade",)),
-    PayloadField("heroines", "heroines", json_values.text_list, ("battle_start",)),
-    PayloadField("round_results", "round_results", json_values.boolean_list, ("battle_finish",)),
+    PayloadField("platform", "platform", TEXT),
+    PayloadField("country", "country", TEXT),
+    PayloadField("utm_campaign", "get_request.utm_campaign", TEXT, is_one_of("registered")),
+    PayloadField("no_jokers", "ab_tests.no_jokers", TEXT, is_one_of("registered")),
+    PayloadField("step", "step", TEXT, is_one_of("tutorial")),
+    PayloadField("result", "result", TEXT, is_one_of("battle_finish")),
+    PayloadField("item_id", "id", TEXT, is_one_of("heroine_upgrade", "scene_unlock", "new_photo", "new_video")),
+    PayloadField("amount", "amount", MONEY, is_one_of("payment_started", "payment_completed")),
+    PayloadField("final_level", "final_level", INTEGER, is_one_of("heroine_upgrade")),
+    PayloadField("heroines", "heroines", TEXT_LIST, is_one_of("battle_start")),
+    PayloadField("round_results", "round_results", BOOLEAN_LIST, is_one_of("battle_finish")),
 )
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_time", "event_name", "app_version")
 
+_TOP_LEVEL_FORMS = {field.path: field.kind.form for field in PAYLOAD_FIELDS if "." not in field.path}
+
 
 def typed_log(log: DataFrame) -> DataFrame:
     """Every row with every field, whatever the event's name, from a single parse.
@@ -47,41 +61,33 @@ def typed_log(log: DataFrame) -> DataFrame:
     This is the form to store: a refresh parses the log once and all marts read plain columns.
     ``payload_ok`` tells a broken payload from one that merely lacks the fields.
     """
-    parsed = log.selectExpr("*", f"{json_values.parse_document('parameters')} AS document")
-    return parsed.selectExpr(
+    return _with_parses(log, {ANY_EVENT: "all"}).selectExpr(
         *EVENT_COLUMNS,
-        f"{json_values.is_object('document', 'parameters')} AS payload_ok",
-        *(f"{field.reader('document', field.path)} AS {field.column}" for field in PAYLOAD_FIELDS),
+        f"plain_all <=> true OR {json_values.is_object('document_all', 'parameters')} AS payload_ok",
+        *(_column(field, "all") for field in PAYLOAD_FIELDS),
     )
 
 
-def with_payload_fields(log: DataFrame, fields: tuple[PayloadField, ...] = PAYLOAD_FIELDS) -> DataFrame:
+def with_payload_fields(log: DataFrame) -> DataFrame:
     """The log with each field filled on the events that send it.
 
     This is the form to query directly. Each group of events has its own parse, which Catalyst
     prunes unless one of its fields is used: a revenue report parses the payments alone, and a
     count of users does not even read the payload column.
     """
-    groups = dict.fromkeys(field.sent_by for field in fields)
-    documents = {sent_by: f"document_{number}" for number, sent_by in enumerate(groups)}
-    parsed = log.selectExpr("*", *(f"{_parse(sent_by)} AS {name}" for sent_by, name in documents.items()))
-    return parsed.selectExpr(
-        *log.columns,
-        *(f"{field.reader(documents[field.sent_by], field.path)} AS {field.column}" for field in fields),
-    )
+    parses = {field.sent_by: field.column for field in PAYLOAD_FIELDS}
+    fields = (_column(field, parses[field.sent_by]) for field in PAYLOAD_FIELDS)
+    return _with_parses(log, parses).selectExpr(*log.columns, *fields)
 
 
-def _parse(sent_by: tuple[str, ...]) -> str:
-    document = json_values.parse_document("parameters")
-    if sent_by == ANY_EVENT:
-        return document
-    return f"IF({is_one_of(*sent_by)}, {document}, NULL)"
+def _with_parses(log: DataFrame, parses: Mapping[str, str]) -> DataFrame:
+    """For each named group of events: whether a payload is ``plain_<name>``, or else its ``document_<name>``."""
+    plain, document = plain_json.is_plain("parameters", _TOP_LEVEL_FORMS), json_values.parse_document("parameters")
+    checked = log.selectExpr("*", *(f"IF({events}, {plain}, NULL) AS plain_{name}" for events, name in parses.items()))
+    documents = (f"IF(NOT plain_{name}, {document}, NULL) AS document_{name}" for name in parses.values())
+    return checked.selectExpr("*", *documents)
 
 
-def parsed_once(rows: DataFrame) -> DataFrame:
-    """The same rows, behind a generator that later filters cannot pass.
-
-    Catalyst pushes a filter on a payload field down to the scan by pasting the parse into it,
-    several times over. Select the needed columns, call this, and filter afterwards.
-    """
-    return rows.selectExpr("inline(array(struct(*)))")
+def _column(field: PayloadField, parse: str) -> str:
+    cut = plain_json.value("parameters", field.path, field.kind.form) if field.path in _TOP_LEVEL_FORMS else "NULL"
+    return f"IF(plain_{parse}, {cut}, {field.kind.read(f'document_{parse}', field.path)}) AS {field.column}"

@@ -88,7 +88,7 @@ class Table:
 
     def append(self, rows: DataFrame, onto: Version | None = None, **notes) -> None:
         """Add rows. With ``onto``, fail if the table is no longer at the version they were made for."""
-        current = onto or self.version()
+        current = self._folded(onto or self.version())
         schema = current.schema or rows.schema.jsonValue()
         folder = self._write(rows.select(StructType.fromJson(schema).names))
         self._commit(replace(current, schema=schema, folders=[*current.folders, folder]), notes)
@@ -100,8 +100,8 @@ class Table:
         rows. A row that is true in the optional column ``_deleted`` only clears its key.
         """
         current = self.version()
-        if current.changes and (current.key != list(key) or len(current.changes) >= MAX_PENDING_CHANGES):
-            current = replace(current, folders=[self._write(self._rows(current))], changes=[])
+        if current.key != list(key) or len(current.changes) >= MAX_PENDING_CHANGES:
+            current = self._folded(current)
         schema = current.schema or rows.drop(DELETED).schema.jsonValue()
         changes = [*current.changes, self._write(rows)]
         self._commit(replace(current, schema=schema, changes=changes, key=list(key)), notes)
@@ -129,6 +129,10 @@ class Table:
         rows.write.parquet(f"{self.path}/data/{folder}")
         return folder
 
+    def _folded(self, version: Version) -> Version:
+        """The same rows without pending changes."""
+        return replace(version, folders=[self._write(self._rows(version))], changes=[]) if version.changes else version
+
     def _commit(self, changed: Version, notes: dict) -> None:
         successor = replace(changed, number=changed.number + 1, notes=changed.notes | notes)
         self._versions.write(successor.number, asdict(successor))
@@ -177,6 +181,10 @@ class Warehouse:
         """The table of that name, stored or not."""
         return Table(self.spark, f"{self.path}/{name}")
 
+    def tables(self) -> list[Table]:
+        """All tables that a write has been started for."""
+        return [self.table(name) for name in Folder(self.spark, self.path).names()]
+
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()

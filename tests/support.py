@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -15,10 +16,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from ludomart.definitions import definition
+from ludomart.definitions import definition, with_includes
 
 INPUT_TABLES = ("game_events", "pending_events", "event_lines")
 NOON = datetime(2026, 3, 2, 12)
+JOBS_AT_ONCE = 6
 
 _LOG_SCHEMA = pa.schema(
     [
@@ -61,23 +63,28 @@ def as_time(at) -> datetime | None:
     return datetime.fromisoformat(at) if isinstance(at, str) else at
 
 
+def write_log(path: Path, rows: Iterable[dict]) -> None:
+    """Write log rows as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(rows), _LOG_SCHEMA), path)
+
+
 def write_data_dir(folder: Path, log: Iterable[dict] = (), backlog: Iterable[dict] = (), lines=()) -> str:
     """Write the three input tables and return their folder."""
-    folder.mkdir(parents=True, exist_ok=True)
+    write_log(folder / "game_events.parquet", log)
+    write_log(folder / "pending_events.parquet", backlog)
     numbered = [{"line_id": n, "file_name": f"dump-{n % 3}.jsonl", "line": line} for n, line in enumerate(lines)]
-    tables = zip(INPUT_TABLES, (log, backlog, numbered), (_LOG_SCHEMA, _LOG_SCHEMA, _LINES_SCHEMA))
-    for name, rows, schema in tables:
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{name}.parquet")
+    pq.write_table(pa.Table.from_pylist(numbered, _LINES_SCHEMA), folder / "event_lines.parquet")
     return str(folder)
 
 
 def query(data_dir: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL over the input tables of a data folder."""
+    """Run DuckDB SQL, which may include definitions, over the input tables of a data folder."""
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return database.sql(sql).to_arrow_table()
+        return database.sql(with_includes(sql)).to_arrow_table()
 
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -87,6 +94,12 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=_sort_key)
 
 
+def side_by_side(check: Callable, cases: Iterable) -> list:
+    """``check`` of each case, several at a time: small Spark jobs mostly wait for each other's planning."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        return list(pool.map(check, cases))
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is not None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
