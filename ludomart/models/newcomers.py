@@ -18,6 +18,9 @@ EARLY_HOURS = 72
 CHURN_FROM_DAY = 7
 MONTH_DAYS = 30
 
+# The quantile of the payers from which on a player is a top spender.
+TOP_SPENDER = 0.99
+
 _SIGNS = ("login", "tutorial", "battle_finish", "heroine_upgrade", "shop_open", "payment_started", "payment_completed")
 _EARLY_TOTALS = {
     **{name: f"sum({name})" for name in _SIGNS},
@@ -40,11 +43,11 @@ class Cohorts:
     first_scored: datetime = datetime(2026, 9, 1)
     scored_until: datetime = datetime(2026, 12, 1)
 
-    def predict(self, model: Regression, players: DataFrame) -> DataFrame:
-        """The scored ``players``, each with the model's ``prediction``."""
+    def split(self, players: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``players`` to learn from, and those to score."""
         stored = materialize(players, "first-months")
         scored = f"install_time >= {moment(self.first_scored)} AND install_time < {moment(self.scored_until)}"
-        return model.predict(stored.where(f"install_time < {moment(self.learned_until)}"), stored.where(scored))
+        return stored.where(f"install_time < {moment(self.learned_until)}"), stored.where(scored)
 
 
 DEFAULT_COHORTS = Cohorts()
@@ -52,14 +55,20 @@ DEFAULT_COHORTS = Cohorts()
 
 def predict_churn(events: DataFrame, scope: Scope = DEFAULT_SCOPE, cohorts: Cohorts = DEFAULT_COHORTS) -> DataFrame:
     """The ``probability`` that a player is not seen from day 7 to day 30, next to whether they ``churned``."""
-    scored = cohorts.predict(Regression("binomial", "churned", _FEATURES), first_months(events, scope))
-    return scored.selectExpr("user_id", "churned", "prediction AS probability")
+    predicted = Regression("churned", _FEATURES).predict(*cohorts.split(first_months(events, scope)))
+    return predicted.selectExpr("user_id", "churned", "prediction AS probability")
 
 
 def predict_revenue(events: DataFrame, scope: Scope = DEFAULT_SCOPE, cohorts: Cohorts = DEFAULT_COHORTS) -> DataFrame:
-    """What a player is expected to spend from day 3 to day 30, next to the ``revenue`` that they brought."""
-    scored = cohorts.predict(Regression("poisson", "greatest(revenue, 0)", _FEATURES), first_months(events, scope))
-    return scored.selectExpr("user_id", "revenue", "prediction AS predicted_revenue")
+    """What a player is expected to spend from day 3 to day 30, next to the ``revenue`` that they brought.
+
+    Revenue is learned as a share of what a top spender brings. A shared account can bring a
+    thousand times more, and would otherwise decide the whole fit.
+    """
+    learned, scored = cohorts.split(first_months(events, scope))
+    (top,) = learned.where("revenue > 0").selectExpr(f"coalesce(approx_percentile(revenue, {TOP_SPENDER}), 1)").first()
+    predicted = Regression(f"least(greatest(revenue, 0) / {top}, 1)", _FEATURES).predict(learned, scored)
+    return predicted.selectExpr("user_id", "revenue", f"prediction * {top} AS predicted_revenue")
 
 
 def first_months(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

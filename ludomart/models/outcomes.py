@@ -24,7 +24,6 @@ _STAGES = (0, 4, 16, 64, 256)
 
 _FORM = "ln((earlier_wins + 2) / (earlier - earlier_wins + 2))"
 _MODEL = Regression(
-    "binomial",
     "won",
     {
         "form": _FORM,

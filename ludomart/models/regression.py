@@ -1,4 +1,4 @@
-"""The generalised linear model behind the churn, revenue and battle predictions."""
+"""The logistic regression behind the churn, revenue and battle predictions."""
 
 from __future__ import annotations
 
@@ -21,22 +21,20 @@ PRIOR_EXAMPLES = 20
 
 @dataclass(frozen=True)
 class Regression:
-    """A ridge regression, fitted by reweighted least squares in a handful of passes.
+    """A logistic ridge regression, fitted by reweighted least squares in a handful of passes.
 
     Attributes:
-        family: ``binomial`` for a chance, ``poisson`` for an amount that is never negative.
-        label: the expression to predict.
+        label: the expression to predict: a condition, or a share from 0 to 1.
         features: the expressions to predict it from, none of them null.
         tags: an expression for a list of texts, each of which is a feature too.
     """
 
-    family: str
     label: str
     features: Mapping[str, str]
     tags: str | None = None
 
     def predict(self, examples: DataFrame, cases: DataFrame) -> DataFrame:
-        """Learn from ``examples``, and add a ``prediction`` to ``cases`` that is within the labels seen."""
+        """Learn from ``examples``, and add a ``prediction`` from 0 to 1 to ``cases``."""
         inputs = {f"_{name}": f"CAST({value} AS DOUBLE)" for name, value in self.features.items()}
         blank = dict.fromkeys(inputs, "0D")
         stages = [VectorAssembler(inputCols=[*inputs, *(["_tagged"] if self.tags else [])], outputCol="features")]
@@ -44,10 +42,10 @@ class Regression:
             inputs["_tags"], blank["_tags"] = self.tags, "array()"
             stages.insert(0, CountVectorizer(inputCol="_tags", outputCol="_tagged", vocabSize=MAX_TAGS))
 
-        # One blank example of 0 and one of 1 keep the fit defined when all labels agree or there are none.
-        anchors = examples.sparkSession.range(2, numPartitions=1).select(*named(**blank, label="id"))
-        labelled = examples.select(*named(**inputs, label=f"CAST({self.label} AS DOUBLE)")).union(anchors)
-        count, highest = labelled.selectExpr("count(*)", "max(label)").first()
-        stages.append(GeneralizedLinearRegression(family=self.family, regParam=PRIOR_EXAMPLES / count, tol=1e-3))
+        # A faint example of each outcome keeps the fit defined when all labels agree or there are none.
+        anchors = examples.sparkSession.range(2, numPartitions=1).select(*named(**blank, label="id", weight="0.01"))
+        labelled = examples.select(*named(**inputs, label=f"CAST({self.label} AS DOUBLE)", weight="1D")).union(anchors)
+        pull = PRIOR_EXAMPLES / labelled.count()
+        stages.append(GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=pull, tol=1e-2))
         predicted = Pipeline(stages=stages).fit(labelled).transform(cases.select("*", *named(**inputs)))
-        return predicted.select(*cases.columns, *named(prediction=f"least(prediction, {highest}D)"))
+        return predicted.select(*cases.columns, "prediction")
