@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from ludomart.functions import named, quoted
 from ludomart.functions.measures import REVENUE, count_of
 from ludomart.functions.times import date_of
-from ludomart.marts.users import user_data
+from ludomart.marts.users import DIMENSIONS, user_data
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 CONTROL_ARM = "off"
+TREATED_ARM = "on"
 
 _METRICS = {
     "revenue": REVENUE,
@@ -41,3 +42,19 @@ def ab_test_summary(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
         .agg(*named(users="count(*)", mean="avg(value)", variance="var_samp(value)"))
         .select("*", *named(t_statistic=f"IF({is_control}, NULL, {welch})"))
     )
+
+
+def assignment_balance(users: DataFrame) -> DataFrame:
+    """How evenly the two arms were dealt, among ``all`` users and within each value of each dashboard attribute.
+
+    A ``z_score`` beyond about 3 is no fair coin's doing; then the arms differ by more than the test.
+    """
+    groups = ", ".join(f"{quoted(name)}, {name}" for name in DIMENSIONS)
+    return (
+        users.where(f"ab_jockers IN ({quoted(TREATED_ARM)}, {quoted(CONTROL_ARM)})")
+        .select("*", *named(treated=f"ab_jockers = {quoted(TREATED_ARM)}"))
+        .selectExpr("treated", f"stack({len(DIMENSIONS) + 1}, {groups}, 'all', NULL) AS (attribute, value)")
+        .groupBy("attribute", "value")
+        .agg(*named(treated_users="count_if(treated)", control_users="count_if(NOT treated)"))
+        .selectExpr("*", "(treated_users - control_users) / sqrt(treated_users + control_users) AS z_score")
+    )

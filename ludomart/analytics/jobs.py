@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.analytics import audience, cohorts, experiments, heroines, monetization, pacing, timeline, traffic, visits
+from ludomart.marts.users import user_data
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.event_log import read_events, read_log
 from ludomart.sources.table import Warehouse
@@ -40,6 +41,11 @@ def hourly_anomalies(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_
     return traffic.hourly_anomalies(read_events(spark, data_dir), scope)
 
 
+def release_health(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Compare client versions by their errors and by the battles and payments that get finished."""
+    return traffic.release_health(read_events(spark, data_dir), scope)
+
+
 def retention_rates(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Measure day 1 to day 30 retention per weekly cohort and campaign, for finished days only."""
     return cohorts.retention_rates(read_events(spark, data_dir), scope)
@@ -60,6 +66,11 @@ def ab_test_summary(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_S
     return experiments.ab_test_summary(read_events(spark, data_dir), scope)
 
 
+def ab_assignment_balance(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Check that the no-jokers test's arms were dealt evenly in every campaign, platform, country and version."""
+    return experiments.assignment_balance(user_data(read_events(spark, data_dir), scope))
+
+
 def first_purchase_funnel(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Follow new players from registration to a first purchase within a week, per campaign."""
     return monetization.first_purchase_funnel(read_events(spark, data_dir), scope)
@@ -75,6 +86,11 @@ def top_payers(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE)
     return monetization.top_payers(read_events(spark, data_dir), scope)
 
 
+def repeat_purchases(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Show how many payers go on from each purchase to another, and how soon."""
+    return monetization.repeat_purchases(read_events(spark, data_dir), scope)
+
+
 def inactivity_sessions(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Cut play into sessions at every pause of over 30 minutes."""
     return visits.inactivity_sessions(read_events(spark, data_dir), scope)

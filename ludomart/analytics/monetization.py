@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named, quoted
-from ludomart.functions.measures import IS_PAYMENT, REVENUE, is_one_of, ratio
+from ludomart.functions.measures import IS_PAYMENT, REVENUE, is_one_of, money_sum, ratio
 from ludomart.functions.times import HOUR, MINUTE, WEEK, date_of, epoch_seconds, month_start, seconds_between
 from ludomart.marts.users import user_data
 from ludomart.operators.fence import fenced
 from ludomart.operators.funnel import ordered_funnel
-from ludomart.operators.running import event_steps
+from ludomart.operators.running import event_steps, next_value, running_count, with_running
 from ludomart.operators.slices import each_once, with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
@@ -92,3 +92,20 @@ def top_payers(events: DataFrame, scope: Scope = DEFAULT_SCOPE, places: int = TO
     return leaders.join(totals, group).select(
         *group, "rank", "user_id", "payments", "revenue", *named(share=ratio("revenue", "total"))
     )
+
+
+def repeat_purchases(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Per n-th purchase: its payers and revenue, how many of them buy again, and how soon.
+
+    A purchase is a completed payment of a positive amount, counted once however often it is stored.
+    """
+    payments = fenced(event_steps(scope.apply(events).where(IS_PAYMENT), "amount")).where("amount > 0")
+    sequence = {"purchase_number": running_count(), "next_time": next_value("event_time")}
+    measures = named(
+        payers="count(*)",
+        revenue=money_sum("amount"),
+        repeaters="count(next_time)",
+        repeat_rate=ratio("count(next_time)", "count(*)"),
+        mean_seconds_to_next=f"avg({seconds_between('event_time', 'next_time')})",
+    )
+    return with_running(payments, sequence, distinct=True).groupBy("purchase_number").agg(*measures)

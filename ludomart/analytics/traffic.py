@@ -1,4 +1,4 @@
-"""Load on the game's servers: its peaks, outages and spikes."""
+"""The game's technical health: peaks of load, outages, spikes and faulty releases."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named, quoted
-from ludomart.functions.measures import is_one_of
+from ludomart.functions.measures import count_of, is_one_of, ratio
 from ludomart.functions.times import (
     DAY,
     HOUR,
@@ -83,3 +83,23 @@ def hourly_anomalies(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFra
         .where(f"time >= {moment(first_hour + timedelta(days=BASELINE_DAYS))}")
         .selectExpr("*", "try_divide(events - baseline_mean, baseline_sd) AS z_score")
     )
+
+
+def release_health(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Per version: the share of users without a client error, and the ends per start of battles and payments."""
+    counted = ("client_error", "battle_start", "battle_finish", "payment_started", "payment_completed")
+    health = named(
+        users="count(*)",
+        events="sum(events)",
+        errors="sum(client_error)",
+        error_free_users=ratio("count_if(client_error = 0)", "count(*)"),
+        battles_finished=ratio("sum(battle_finish)", "sum(battle_start)"),
+        payments_completed=ratio("sum(payment_completed)", "sum(payment_started)"),
+    )
+    return (
+        scope.apply(events)
+        .groupBy("app_version", "user_id")
+        .agg(*named(events="count(*)", **{name: count_of(name) for name in counted}))
+        .groupBy("app_version")
+        .agg(*health)
+    )

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 from ludomart.functions.times import DAY, HOUR, MINUTE, date_of, seconds_between
+from ludomart.operators.percentiles import exact_percentiles
 from ludomart.operators.running import max_before, with_running
 from ludomart.operators.slices import with_quantile_slices
 
+CLOCK_TOLERANCE = 5 * MINUTE
+
 _DELAY_BANDS = {
     "no_time": "delay IS NULL",
     "early": "delay < 0",
@@ -48,3 +51,15 @@ def late_arrival_profile(log: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def clock_offsets(log: DataFrame, tolerance: int = CLOCK_TOLERANCE) -> DataFrame:
+    """The users whose events are usually dated over five minutes away from their receipt, and by how much.
+
+    The marts go by the device's clock, so these users may be filed under wrong hours and dates.
+    The offset is a median, which some late uploads do not move; it is positive for a fast clock.
+    """
+    timed = log.where("user_id IS NOT NULL AND event_time IS NOT NULL")
+    leads = timed.select("user_id", *named(lead=seconds_between("received_at", "event_time")))
+    medians = exact_percentiles(leads, ["user_id"], "lead", {"offset_seconds": 50})
+    return medians.selectExpr("user_id", "size AS events", "offset_seconds").where(f"abs(offset_seconds) > {tolerance}")

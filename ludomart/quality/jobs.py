@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.marts.users import user_data
-from ludomart.quality import accounts, arrival, coverage, payloads
+from ludomart.quality import accounts, arrival, campaigns, coverage, payloads
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.event_log import read_backlog, read_events, read_log
 
@@ -39,3 +39,13 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def burst_accounts(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Find shared or scripted accounts by their densest minute, hour and day."""
     return accounts.burst_accounts(read_events(spark, data_dir), scope)
+
+
+def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the users whose device clocks are off, and by how much."""
+    return arrival.clock_offsets(read_log(spark, data_dir))
+
+
+def campaign_spellings(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Find the campaigns that the marts split in two because their names are spelt in several ways."""
+    return campaigns.campaign_spellings(user_data(read_events(spark, data_dir), scope, ["utm_campaign"]))
