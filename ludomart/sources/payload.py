@@ -52,7 +52,8 @@ PAYLOAD_FIELDS = (
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_time", "event_name", "app_version")
 
-_TOP_LEVEL_FORMS = {field.path: field.kind.form for field in PAYLOAD_FIELDS if "." not in field.path}
+_IS_PLAIN = plain_json.is_plain("parameters", {field.path: field.kind.form for field in PAYLOAD_FIELDS})
+_DOCUMENT = json_values.parse_document("parameters")
 
 
 def typed_log(log: DataFrame) -> DataFrame:
@@ -82,12 +83,11 @@ def with_payload_fields(log: DataFrame) -> DataFrame:
 
 def _with_parses(log: DataFrame, parses: Mapping[str, str]) -> DataFrame:
     """For each named group of events: whether a payload is ``plain_<name>``, or else its ``document_<name>``."""
-    plain, document = plain_json.is_plain("parameters", _TOP_LEVEL_FORMS), json_values.parse_document("parameters")
-    checked = log.selectExpr("*", *(f"IF({events}, {plain}, NULL) AS plain_{name}" for events, name in parses.items()))
-    documents = (f"IF(NOT plain_{name}, {document}, NULL) AS document_{name}" for name in parses.values())
-    return checked.selectExpr("*", *documents)
+    checks = (f"IF({events}, {_IS_PLAIN}, NULL) AS plain_{name}" for events, name in parses.items())
+    documents = (f"IF(NOT plain_{name}, {_DOCUMENT}, NULL) AS document_{name}" for name in parses.values())
+    return log.selectExpr("*", *checks).selectExpr("*", *documents)
 
 
 def _column(field: PayloadField, parse: str) -> str:
-    cut = plain_json.value("parameters", field.path, field.kind.form) if field.path in _TOP_LEVEL_FORMS else "NULL"
+    cut = plain_json.value("parameters", field.path, field.kind.form)
     return f"IF(plain_{parse}, {cut}, {field.kind.read(f'document_{parse}', field.path)}) AS {field.column}"

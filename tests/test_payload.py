@@ -31,6 +31,10 @@ CASES = [
     ('{"platform":"ios"} junk', "platform", None),
     ('{"get_request":{"utm_campaign":"a"}}', "utm_campaign", "a"),
     ('{"get_request.utm_campaign":"a","get_request":"b"}', "utm_campaign", None),
+    ('{"utm_campaign":"a","get_request":{}}', "utm_campaign", None),
+    ('{"ab_tests":{"utm_campaign":"a"}}', "utm_campaign", None),
+    ('{"get_request":{"platform":"ios"}}', "platform", None),
+    ('{"note":"é😀","country":"日本"}', "country", "日本"),
     ('{"amount":4.99}', "amount", Decimal("4.99")),
     ('{"amount":4.99999}', "amount", Decimal("4.9999")),
     ('{"amount":-4.99999}', "amount", Decimal("-4.9999")),
@@ -92,10 +96,11 @@ def read_in_python(payload: str) -> dict:
 
     amount = re.fullmatch(r"-?\d+(\.\d+)?", text(fields.get("amount")) or "")
     level = re.fullmatch(r"-?\d+", text(fields.get("final_level")) or "")
-    heroines, results = fields.get("heroines"), fields.get("round_results")
+    request, heroines, results = map(fields.get, ("get_request", "heroines", "round_results"))
     all_booleans = isinstance(results, list) and all(isinstance(result, bool | None) for result in results)
     return {
         "payload_ok": isinstance(document, dict),
+        "utm_campaign": text(request.get("utm_campaign")) if isinstance(request, dict) else None,
         "item_id": text(fields.get("id")),
         "amount": amount and Decimal(amount[0]).quantize(Decimal("0.0001"), ROUND_DOWN),
         "final_level": level and int(level[0]),
@@ -107,12 +112,13 @@ def read_in_python(payload: str) -> dict:
 def test_damaged_payloads_read_as_with_a_json_parser(spark, tmp_path):
     random = Random(3)
     members = ['"id":"a"', '"amount":-4.25', '"final_level":31', '"heroines":["a","b"]', '"round_results":[true,false]']
+    members += ['"get_request":{"x":1,"utm_campaign":"c"}', '"x":[1,"id"]']
 
     def damaged() -> str:
-        text = "{" + ",".join(random.sample([*members, '"x":[1,"id"]'], random.randint(1, 3))) + "}"
+        text = "{" + ",".join(random.sample(members, random.randint(1, 3))) + "}"
         for _ in range(random.randint(0, 2)):
             at = random.randrange(len(text) + 1)
-            text = text[:at] + random.choice(['', *'"{}[]:,.-\\ \t7xé']) + text[at + random.randint(0, 1) :]
+            text = text[:at] + random.choice(["", *'"{}[]:,.-\\ \t7xé']) + text[at + random.randint(0, 1) :]
         return text
 
     payloads = sorted({damaged() for _ in range(20_000)})

@@ -8,13 +8,16 @@ import pytest
 
 from ludomart import DEFAULT_SCOPE
 from ludomart.analytics import audience, heroines, monetization
+from ludomart.functions import plain_json
 from ludomart.marts.catalog import EVENTS, MARTS, USERS
 from ludomart.marts.users import user_data
 from ludomart.operators.running import event_steps, running_count, with_running
 from ludomart.session import default_settings
 from ludomart.sources.event_log import read_events
+from ludomart.sources.payload import PAYLOAD_FIELDS
 from ludomart.sources.scratch import materialize
 from tests.dirty_data import HOT_USER
+from tests.support import sample_dir
 
 # As on a large log: nothing is small enough to be broadcast or to share a task.
 LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -57,6 +60,12 @@ def test_payloads_are_not_read_unless_a_field_is_used(tables, plan_of):
     assert "parameters" not in scan
 
 
+def test_nearly_all_sample_payloads_skip_the_json_parser(spark):
+    plain = plain_json.is_plain("parameters", {field.path: field.kind.form for field in PAYLOAD_FIELDS})
+    (share,) = read_events(spark, sample_dir("sf0.01")).selectExpr(f"avg(INT({plain}))").first()
+    assert share > 0.95
+
+
 @pytest.mark.parametrize(("report", "scans"), [(heroines.heroine_win_rates, 1), (monetization.top_payers, 2)])
 def test_rows_that_are_used_twice_are_not_read_twice(tables, plan_of, report, scans):
     assert len(log_scans(plan_of(report(tables[EVENTS])))) == scans
