@@ -3,80 +3,72 @@
 Spark's own casts are generous: they turn an object into its text, ``true`` into 1, and round
 decimals. Here a value of the wrong kind is null, and no input raises an error.
 
-Every reader takes the name of a column made by :func:`parse_document`, and a dotted path.
+Every reader takes the name of a column made by :func:`with_documents`, and a dotted path.
 """
 
 from __future__ import annotations
 
-_END_MARK = 7046029254386353
+from pyspark.sql import DataFrame
 
+_END_MARK = "end_of_the_clients_text"
 
-def parse_document(text: str) -> str:
-    """Parse JSON text for the readers below.
 
-    Spark stops reading after the first value and so accepts ``{"a": 1} junk``. The text is
-    therefore parsed as the head of a list, whose next entry must be the mark appended here.
+def with_documents(rows: DataFrame, **texts: str) -> DataFrame:
+    """Add each of ``texts`` parsed, under its keyword; null unless it is exactly one JSON object.
+
+    Spark stops reading after the first value and so accepts ``{"a": 1} junk``. A text is therefore
+    parsed as the head of a list, whose next entry must be the mark appended here.
     """
-    return f"try_parse_json(concat('[', {text}, ',{_END_MARK}]'))"
 
+    def parse(text: str) -> str:
+        marked = f"""concat('[', {text}, ',{{"{_END_MARK}":0}}]')"""
+        return rf"IF(startswith(ltrim(' \t\r\n', {text}), '{{'), try_parse_json({marked}), NULL)"
+
+    def head(parsed: str) -> str:
+        return f"IF(variant_get({parsed}, '$[1].{_END_MARK}') IS NULL, NULL, variant_get({parsed}, '$[0]'))"
 
-def _is_complete(document: str) -> str:
-    return f"try_variant_get({document}, '$[1]', 'bigint') <=> {_END_MARK}"
+    lists = rows.selectExpr("*", *(f"{parse(text)} AS _{name}" for name, text in texts.items()))
+    return lists.selectExpr(*rows.columns, *(f"{head(f'_{name}')} AS {name}" for name in texts))
 
 
 def _get(document: str, path: str, as_type: str) -> str:
-    return f"try_variant_get({document}, '$[0].{path}', '{as_type}')"
+    return f"try_variant_get({document}, '$.{path}', '{as_type}')"
 
 
 def _kind(document: str, path: str) -> str:
     return f"schema_of_variant({_get(document, path, 'variant')})"
 
 
-def _read(document: str, value: str, fits: str = "true") -> str:
-    return f"IF({_is_complete(document)} AND ({fits}), {value}, NULL)"
-
-
-def is_object(document: str, text: str) -> str:
-    """Whether the text that ``document`` was parsed from is exactly one JSON object; never null."""
-    return rf"({_is_complete(document)} AND {text} RLIKE r'\A\s*\{{')"
-
-
-def shape(document: str) -> str:
-    """A text that two documents share only if they have the same keys with the same types."""
-    return f"schema_of_variant(try_variant_get({document}, '$[0]', 'variant'))"
+def _is_scalar(as_string: str, kind: str) -> str:
+    # Only a text that looks like an object or a list needs the dearer look at its kind.
+    return f"left({as_string}, 1) NOT IN ('{{', '[') OR {kind} = 'STRING'"
 
 
 def json_text(document: str, path: str) -> str:
     """A value of any kind, written as JSON again; null for JSON's null."""
     value = _get(document, path, "variant")
-    return _read(document, f"to_json({value})", f"NOT is_variant_null({value})")
+    return f"IF(is_variant_null({value}), NULL, to_json({value}))"
 
 
 def unquoted_long(document: str, path: str) -> str:
     """A 64-bit integer that is written as one."""
-    return _read(document, _get(document, path, "bigint"), f"{_kind(document, path)} = 'BIGINT'")
+    return f"IF({_kind(document, path)} = 'BIGINT', {_get(document, path, 'bigint')}, NULL)"
 
 
 def string(document: str, path: str) -> str:
     """A string that is written as one."""
-    return _read(document, _get(document, path, "string"), f"{_kind(document, path)} = 'STRING'")
+    return f"IF({_kind(document, path)} = 'STRING', {_get(document, path, 'string')}, NULL)"
 
 
 def text(document: str, path: str) -> str:
     """A string, or the text of a number or boolean."""
     value = _get(document, path, "string")
-    return _read(document, value, _is_scalar(value, _kind(document, path)))
-
-
-def _is_scalar(as_string: str, kind: str) -> str:
-    # Only a text that looks like an object or a list needs the dearer look at its kind.
-    return f"left({as_string}, 1) NOT IN ('{{', '[') OR {kind} = 'STRING'"
+    return f"IF({_is_scalar(value, _kind(document, path))}, {value}, NULL)"
 
 
 def integer(document: str, path: str) -> str:
     """A 32-bit integer, quoted or not."""
-    digits = rf"regexp_extract({_get(document, path, 'string')}, r'\A-?[0-9]+\z', 0)"
-    return _read(document, f"try_cast({digits} AS INT)")
+    return rf"try_cast(regexp_substr({_get(document, path, 'string')}, r'\A-?[0-9]+\z') AS INT)"
 
 
 def money(document: str, path: str) -> str:
@@ -85,19 +77,17 @@ def money(document: str, path: str) -> str:
     Digits past the twentieth place are cut from the text, or the cast would round a run of nines up.
     """
     pattern = r"\A-?[0-9]+(\.[0-9]{20}(?=[0-9]+\z)|(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?\z)"
-    written = f"regexp_extract({_get(document, path, 'string')}, r'{pattern}', 0)"
-    truncated = f"(try_cast({written} AS DECIMAL(34,20)) DIV 0.0001) * 0.0001"
-    return _read(document, f"CAST({truncated} AS DECIMAL(18,4))")
+    written = f"regexp_substr({_get(document, path, 'string')}, r'{pattern}')"
+    return f"CAST((try_cast({written} AS DECIMAL(34,20)) DIV 0.0001) * 0.0001 AS DECIMAL(18,4))"
 
 
 def text_list(document: str, path: str) -> str:
     """A list of texts in its order; entries that are no text become null."""
     is_text = _is_scalar("CAST(entry AS STRING)", "schema_of_variant(entry)")
-    entries = _get(document, path, "array<variant>")
-    return _read(document, f"transform({entries}, entry -> IF({is_text}, CAST(entry AS STRING), NULL))")
+    return f"transform({_get(document, path, 'array<variant>')}, entry -> IF({is_text}, CAST(entry AS STRING), NULL))"
 
 
 def boolean_list(document: str, path: str) -> str:
     """A list that holds nothing but booleans and nulls."""
     fits = f"{_kind(document, path)} IN ('ARRAY<BOOLEAN>', 'ARRAY<VOID>')"
-    return _read(document, _get(document, path, "array<boolean>"), fits)
+    return f"IF({fits}, {_get(document, path, 'array<boolean>')}, NULL)"

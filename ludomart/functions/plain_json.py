@@ -1,14 +1,13 @@
 """A shortcut for JSON objects that are written in the plainest way, as nearly all payloads are.
 
 Setting up a JSON parser for each row costs several times more than all else that a mart does with
-it. An object is *plain* if it has no escapes or padding, and the keys of the known fields occur
-only in their place and with a value of their usual form. One pattern proves that, and a value is
-then simply the text behind its key. All else is left to :mod:`ludomart.functions.json_values`.
+it. An object is *plain* if it has no nested objects, escapes or padding, and its known keys have
+values of their usual form. One pattern proves that, and a value is then simply the text behind
+its key. Whatever is not plain is left to :mod:`ludomart.functions.json_values`.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -24,7 +23,8 @@ def _one_or_more(entry: str) -> str:
     return f"{entry}(?:,{entry})*+"
 
 
-_STRING = r'"[^"\\\x00-\x1f]*"'
+_CHARACTERS = r'[^"\\\x00-\x1f]*'
+_STRING = f'"{_CHARACTERS}"'
 _NAME = r'"[^"\\\x00-\x1f,\]]+"'
 _WHOLE = "-?(?:0|[1-9][0-9]{0,8})"
 _BOOLEAN = "(?:true|false)"
@@ -41,27 +41,21 @@ BOOLEAN_LIST = Form(rf"\[{_one_or_more(_BOOLEAN)}\]", f"try_cast({_ENTRIES} AS A
 
 
 def is_plain(text: str, forms: Mapping[str, Form]) -> str:
-    """Whether ``text`` is a plain object, given the ``forms`` of the known fields by their dotted paths."""
-    known_keys = "|".join(path.replace(".", "|") for path in forms)
-    unknown_member = rf'(?!(?:{known_keys})")\w+":(?:{_SCALAR}|\[(?:{_one_or_more(_SCALAR)})?\])'
-    return rf"{text} RLIKE r'\A{_object(forms, unknown_member)}\z'"
-
-
-def _object(forms: Mapping[str, Form], unknown_member: str) -> str:
-    values, nested = {}, defaultdict(dict)
-    for path, form in forms.items():
-        key, _, inner_path = path.partition(".")
-        if inner_path:
-            nested[key][inner_path] = form
-        else:
-            values[key] = form.pattern
-    values |= {key: _object(inner_forms, unknown_member) for key, inner_forms in nested.items()}
-    known_member = "|".join(f'{key}":{pattern}' for key, pattern in values.items())
-    comma_unless_last = r'(?:,(?=")|(?=\}))'
-    return rf'\{{(?:"(?:{known_member}|{unknown_member}){comma_unless_last})*+\}}'
-
-
-def value(text: str, path: str, form: Form) -> str:
-    """The value of a known field in a plain object, null if it is absent."""
-    label = f'"{path.rpartition(".")[2]}":'
-    return form.cut.format(rest=f"substr({text}, nullif(instr({text}, '{label}'), 0) + {len(label)})")
+    """Whether ``text`` is a plain object, in which the keys of ``forms`` are absent or have that form."""
+    known = "|".join(f'{key}":{form.pattern}' for key, form in forms.items())
+    other = rf'(?!(?:{"|".join(forms)})")\w+":(?:{_SCALAR}|\[(?:{_one_or_more(_SCALAR)})?\])'
+    members = _one_or_more(f'"(?:{known}|{other})')
+    return rf"{text} RLIKE r'\A\{{{members}\}}\z'"
+
+
+def value(text: str, key: str, form: Form) -> str:
+    """The value of ``key`` in a plain object, null if it is absent."""
+    label = f'"{key}":'
+    rest = f"substr({text}, instr({text}, '{label}') + {len(label)})"
+    return f"IF(contains({text}, '{label}'), {form.cut.format(rest=rest)}, NULL)"
+
+
+def skeleton(text: str) -> str:
+    """Any text, with plainly written values emptied. Its keys, their types and whether it is JSON stay the same."""
+    hollow = rf'("){_CHARACTERS}(")|([1-9])[0-9]*|(\[){_one_or_more(_SCALAR)}(\])'
+    return rf"""regexp_replace({text}, r'":(?<=\w":)(?:{hollow})', '":$1$2$3$4$5')"""

@@ -24,7 +24,7 @@ def stored_ids(backlog: DataFrame, log: DataFrame) -> DataFrame:
 
 def new_rows(backlog: DataFrame, log: DataFrame) -> DataFrame:
     """The backlog's rows whose event id the log lacks, each once."""
-    return backlog.distinct().join(stored_ids(backlog, log), "event_id", "left_anti")
+    return backlog.dropDuplicates(["event_id"]).join(stored_ids(backlog, log), "event_id", "left_anti")
 
 
 def append_backlog(backlog: DataFrame, log: Table) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ludomart.functions import json_values, named
 from ludomart.functions.times import moment
-from ludomart.sources.payload import EVENT_COLUMNS
+from ludomart.sources.payload import EVENT_COLUMNS, with_payload_fields
 from ludomart.sources.scratch import materialize
 from ludomart.sources.table import Warehouse
 
@@ -41,8 +41,8 @@ END"""
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the log's columns, read from ``line``, and a ``status``: ``ok`` or the first fault found."""
     return (
-        lines.select("*", *named(document=json_values.parse_document("line")))
-        .select(*lines.columns, *named(is_object=json_values.is_object("document", "line"), **_LINE_FIELDS))
+        json_values.with_documents(lines, document="line")
+        .select(*lines.columns, *named(is_object="document IS NOT NULL", **_LINE_FIELDS))
         .select(*lines.columns, *_LINE_FIELDS, *named(status=_STATUS))
     )
 
@@ -77,8 +77,7 @@ def load_lines(lines: DataFrame, warehouse: Warehouse) -> None:
 
 def line_outcomes(warehouse: Warehouse) -> DataFrame:
     """What is stored for every loaded line: its status and, if it is ``ok``, its event and platform."""
-    events = warehouse.read(LOADED).select("*", *named(document=json_values.parse_document("parameters")))
-    platform = f"{json_values.text('document', 'platform')} AS platform"
-    good = events.selectExpr("line_id", "'ok' AS status", *EVENT_COLUMNS, platform)
+    events = with_payload_fields(warehouse.read(LOADED))
+    good = events.selectExpr("line_id", "'ok' AS status", *EVENT_COLUMNS, "platform")
     bad = warehouse.read(QUARANTINE).selectExpr("line_id", "reason AS status")
     return good.unionByName(bad, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from ludomart.functions import json_values, named
+from ludomart.functions import json_values, named, plain_json
 from ludomart.sources.scratch import materialize
 
 _JSON_TYPE = """CASE left(schema_of_variant(value), 4)
@@ -21,28 +21,23 @@ def payload_field_census(log: DataFrame) -> DataFrame:
     """Every key at any depth with its JSON type, per event name: how often and when it was received.
 
     Lists are not entered. A payload that is no JSON object has the path ``''`` and the type
-    ``unreadable``. Payloads are first grouped by their shape, of which there are few, and only
-    one payload of each shape is taken apart.
+    ``unreadable``. Payloads are counted by their skeleton, of which there are few; only those are
+    parsed, and only one of each shape is taken apart.
     """
-    readable = json_values.is_object("document", "parameters")
-    seen = named(first_received="min(first_received)", last_received="max(last_received)")
+    seen = named(events="sum(events)", first_received="min(first_received)", last_received="max(last_received)")
+    skeletons = log.groupBy("event_name", *named(skeleton=plain_json.skeleton("parameters"))).agg(
+        *named(events="count(*)", first_received="min(received_at)", last_received="max(received_at)")
+    )
     shapes = materialize(
-        log.select("*", *named(document=json_values.parse_document("parameters")))
-        .groupBy("event_name", *named(shape=f"IF({readable}, {json_values.shape('document')}, NULL)"))
-        .agg(
-            *named(
-                events="count(*)",
-                first_received="min(received_at)",
-                last_received="max(received_at)",
-                example="first(parameters)",
-            )
-        ),
+        json_values.with_documents(skeletons, document="skeleton")
+        .groupBy("event_name", *named(shape="schema_of_variant(document)"))
+        .agg(*seen, *named(example="first(skeleton)")),
         "payload-shapes",
     )
     unreadable = shapes.where("shape IS NULL").selectExpr(*_SHAPE_COLUMNS, "'' AS path", "'unreadable' AS json_type")
     # A key with a dot in it can spell the same path as a nested key; the payload still counts once.
     fields = reduce(DataFrame.union, _fields_by_depth(shapes.where("shape IS NOT NULL")), unreadable).distinct()
-    return fields.groupBy("event_name", "path", "json_type").agg(*named(events="sum(events)"), *seen)
+    return fields.groupBy("event_name", "path", "json_type").agg(*seen)
 
 
 def _fields_by_depth(shapes: DataFrame) -> list[DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Container, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -52,8 +52,8 @@ PAYLOAD_FIELDS = (
 
 EVENT_COLUMNS = ("event_id", "user_id", "event_time", "event_name", "app_version")
 
-_IS_PLAIN = plain_json.is_plain("parameters", {field.path: field.kind.form for field in PAYLOAD_FIELDS})
-_DOCUMENT = json_values.parse_document("parameters")
+_TOP_LEVEL_FORMS = {field.path: field.kind.form for field in PAYLOAD_FIELDS if "." not in field.path}
+IS_PLAIN = plain_json.is_plain("parameters", _TOP_LEVEL_FORMS)
 
 
 def typed_log(log: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def typed_log(log: DataFrame) -> DataFrame:
     """
     return _with_parses(log, {ANY_EVENT: "all"}).selectExpr(
         *EVENT_COLUMNS,
-        f"plain_all <=> true OR {json_values.is_object('document_all', 'parameters')} AS payload_ok",
+        "plain_all <=> true OR document_all IS NOT NULL AS payload_ok",
         *(_column(field, "all") for field in PAYLOAD_FIELDS),
     )
 
@@ -83,11 +83,11 @@ def with_payload_fields(log: DataFrame) -> DataFrame:
 
 def _with_parses(log: DataFrame, parses: Mapping[str, str]) -> DataFrame:
     """For each named group of events: whether a payload is ``plain_<name>``, or else its ``document_<name>``."""
-    checks = (f"IF({events}, {_IS_PLAIN}, NULL) AS plain_{name}" for events, name in parses.items())
-    documents = (f"IF(NOT plain_{name}, {_DOCUMENT}, NULL) AS document_{name}" for name in parses.values())
-    return log.selectExpr("*", *checks).selectExpr("*", *documents)
+    checks = (f"IF({events}, {IS_PLAIN}, NULL) AS plain_{name}" for events, name in parses.items())
+    unusual = {f"document_{name}": f"IF(NOT plain_{name}, parameters, NULL)" for name in parses.values()}
+    return json_values.with_documents(log.selectExpr("*", *checks), **unusual)
 
 
 def _column(field: PayloadField, parse: str) -> str:
-    cut = plain_json.value("parameters", field.path, field.kind.form)
+    cut = plain_json.value("parameters", field.path, field.kind.form) if field.path in _TOP_LEVEL_FORMS else "NULL"
     return f"IF(plain_{parse}, {cut}, {field.kind.read(f'document_{parse}', field.path)}) AS {field.column}"

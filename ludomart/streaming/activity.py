@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ludomart.functions import named
 from ludomart.functions.measures import IS_PAYMENT, money_sum
 from ludomart.functions.times import DAY, HOUR, date_of, hour_start, seconds_between
+from ludomart.ingest.backlog import new_rows
 from ludomart.marts.activity import HOURLY_TOTALS, roll_up_user_hours
 from ludomart.marts.catalog import USERS
 from ludomart.scope import DEFAULT_SCOPE, Scope
@@ -19,15 +20,14 @@ from ludomart.streaming.sink import Sink, add_to_totals, appending
 HOURLY = "live_hourly_monitor"
 DAILY = "live_daily_active"
 SET_ASIDE = "live_set_aside"
+COUNTED_IDS = "live_counted_ids"
 
 # A row is on time if it was received at most a day after it happened, or an hour before by a fast clock.
 LONGEST_DELAY = DAY
 LONGEST_LEAD = HOUR
 
 _USER_HOURS = Sightings(("user_id", "app_version", "time"), {"first_seen": "true", "first_paid": IS_PAYMENT})
-
-# With a null event_id, the key stands for the user's whole date, so one state serves events and users.
-_EVENTS_AND_USER_DATES = Sightings(("date", "user_id", "event_id"), {"is_new": "true"})
+_USER_DATES = Sightings(("user_id", "date"), {"first_on_time": "on_time"})
 
 
 def follow_hourly_monitor(events: DataFrame, sink: Sink, scope: Scope = DEFAULT_SCOPE) -> StreamingQuery:
@@ -52,37 +52,37 @@ def follow_daily_active(events: DataFrame, sink: Sink, scope: Scope = DEFAULT_SC
 
     Rows that are not on time only count as ``set_aside``, and are stored whole in a table of
     their own. A date's other figures are therefore final a day after it ends.
-    """
-    on_time = f"{seconds_between('event_time', 'received_at')} BETWEEN -{LONGEST_LEAD} AND {LONGEST_DELAY}"
-    rows = scope.apply(events).select(
-        "user_id",
-        *named(
-            date=date_of(),
-            paid=f"IF({IS_PAYMENT}, amount, NULL)",
-            late_row=f"IF({on_time}, NULL, struct({', '.join(LOG_COLUMNS)}))",
-            ids=f"IF({on_time}, array(event_id, NULL), array(event_id))",
-        ),
-    )
-    keyed = rows.selectExpr("*", "explode(ids) AS event_id").drop("ids")
-    writers = {SET_ASIDE: appending(_late_rows), DAILY: _add_dates}
-    return sink.start(DAILY, _EVENTS_AND_USER_DATES.track(keyed), writers, prepare=_news)
-
-
-def _news(batch: DataFrame) -> DataFrame:
-    keys = _EVENTS_AND_USER_DATES.summarize(batch, paid="max(paid)", late_row="first(late_row, true)")
-    return keys.where("is_new")
-
-
-def _late_rows(news: DataFrame) -> DataFrame:
-    return news.where("late_row IS NOT NULL").select("late_row.*")
 
+    Repeats are found in a table of the ids counted so far, of which a batch reads only its own
+    range. ``dropDuplicates`` would keep every id ever seen in the state store.
+    """
 
-def _add_dates(table: Table, news: DataFrame, number: int) -> None:
-    counts = "event_id IS NOT NULL AND late_row IS NULL"
-    increments = named(
-        dau="count_if(event_id IS NULL)",
-        events=f"count_if({counts})",
-        revenue=money_sum(f"IF({counts}, paid, NULL)"),
-        set_aside="count(late_row)",
+    def uncounted(rows: DataFrame) -> DataFrame:
+        counted = sink.warehouse.table(COUNTED_IDS)
+        return new_rows(rows, counted.read()) if counted.exists() else rows.distinct()
+
+    def add_dates(table: Table, batch: DataFrame, number: int) -> None:
+        fresh = uncounted(batch.where("arrived").select("event_id", "date", "on_time", "paid"))
+        news = fresh.unionByName(_USER_DATES.summarize(batch), allowMissingColumns=True)
+        increments = named(
+            dau="count_if(first_on_time)",
+            events="count_if(on_time)",
+            revenue=money_sum("IF(on_time, paid, NULL)"),
+            set_aside="count_if(NOT on_time)",
+        )
+        add_to_totals(table, news.groupBy("date").agg(*increments), ["date"], number)
+
+    # The ids come last, so that a batch which is repeated after a stop does not find its own.
+    writers = {
+        SET_ASIDE: appending(lambda batch: uncounted(batch.where("NOT on_time").select("late_row.*"))),
+        DAILY: add_dates,
+        COUNTED_IDS: appending(lambda batch: batch.where("arrived").select("event_id")),
+    }
+    on_time = f"{seconds_between('event_time', 'received_at')} BETWEEN -{LONGEST_LEAD} AND {LONGEST_DELAY}"
+    judged = named(
+        date=date_of(),
+        on_time=on_time,
+        paid=f"IF({IS_PAYMENT}, amount, NULL)",
+        late_row=f"IF({on_time}, NULL, struct({', '.join(LOG_COLUMNS)}))",
     )
-    add_to_totals(table, news.groupBy("date").agg(*increments), ["date"], number)
+    return sink.start(DAILY, _USER_DATES.track(scope.apply(events).select("event_id", "user_id", *judged)), writers)

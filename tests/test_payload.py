@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import re
+from collections import Counter
 from decimal import ROUND_DOWN, Decimal
 from random import Random
 
 import pytest
 
+from ludomart.quality.jobs import payload_field_census
 from ludomart.sources.event_log import read_log
 from ludomart.sources.payload import typed_log
 from tests.support import event, tuples, write_data_dir
@@ -67,8 +69,12 @@ CASES = [
 
 
 def typed(spark, folder, payloads) -> list[dict]:
-    rows = [event(1, event_id=number, raw=payload) for number, payload in enumerate(payloads)]
-    return typed_log(read_log(spark, write_data_dir(folder, rows))).toArrow().sort_by("event_id").to_pylist()
+    """The typed fields of each payload, which must be the same whatever event sends it."""
+    names = ["registered", "tutorial", "battle_start", "battle_finish", "heroine_upgrade", "payment_started", None]
+    rows = [event(1, 0, name, event_id=number, raw=text) for number, text in enumerate(payloads) for name in names]
+    fields = typed_log(read_log(spark, write_data_dir(folder, rows))).drop("event_name").distinct().toArrow()
+    assert len(fields) == len(payloads)
+    return fields.sort_by("event_id").to_pylist()
 
 
 @pytest.fixture(scope="module")
@@ -109,7 +115,8 @@ def read_in_python(payload: str) -> dict:
     }
 
 
-def test_damaged_payloads_read_as_with_a_json_parser(spark, tmp_path):
+@pytest.fixture(scope="module")
+def damaged_payloads() -> list[str]:
     random = Random(3)
     members = ['"id":"a"', '"amount":-4.25', '"final_level":31', '"heroines":["a","b"]', '"round_results":[true,false]']
     members += ['"get_request":{"x":1,"utm_campaign":"c"}', '"x":[1,"id"]']
@@ -121,16 +128,35 @@ def test_damaged_payloads_read_as_with_a_json_parser(spark, tmp_path):
             text = text[:at] + random.choice(["", *'"{}[]:,.-\\ \t7xé']) + text[at + random.randint(0, 1) :]
         return text
 
-    payloads = sorted({damaged() for _ in range(20_000)})
-    for payload, row in zip(payloads, typed(spark, tmp_path, payloads), strict=True):
+    return sorted({damaged() for _ in range(20_000)})
+
+
+def test_damaged_payloads_read_as_with_a_json_parser(spark, tmp_path, damaged_payloads):
+    for payload, row in zip(damaged_payloads, typed(spark, tmp_path, damaged_payloads), strict=True):
         expected = read_in_python(payload)
         assert {column: row[column] for column in expected} == expected, payload
 
 
+def test_damaged_payloads_keep_their_keys_and_types_in_the_census(spark, tmp_path, damaged_payloads):
+    json_types = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
+
+    def fields(document: dict, prefix: str = ""):
+        for key, value in document.items():
+            yield prefix + key, json_types.get(type(value), "number")
+            if isinstance(value, dict):
+                yield from fields(value, f"{prefix}{key}.")
+
+    counts = Counter()
+    for payload in damaged_payloads:
+        counts.update(fields(json.loads(payload)) if read_in_python(payload)["payload_ok"] else [("", "unreadable")])
+    census = payload_field_census(spark, write_data_dir(tmp_path, [event(1, raw=text) for text in damaged_payloads]))
+    assert tuples(census, "path", "json_type", "events") == sorted((*field, count) for field, count in counts.items())
+
+
 def test_very_long_values_are_read_whole(spark, tmp_path):
-    fields = {"step": "x" * 500_000, "round_results": [True, False] * 50_000} | {f"k{n}": n for n in range(20_000)}
+    fields = {"result": "x" * 500_000, "round_results": [True, False] * 50_000} | {f"k{n}": n for n in range(20_000)}
     for row in typed(spark, tmp_path, [json.dumps(fields), json.dumps(fields, separators=(",", ":"))]):
-        assert (row["step"], row["round_results"]) == (fields["step"], fields["round_results"])
+        assert (row["result"], row["round_results"]) == (fields["result"], fields["round_results"])
 
 
 def test_events_get_only_the_fields_that_they_send(events_of):

@@ -8,13 +8,12 @@ import pytest
 
 from ludomart import DEFAULT_SCOPE
 from ludomart.analytics import audience, heroines, monetization
-from ludomart.functions import plain_json
 from ludomart.marts.catalog import EVENTS, MARTS, USERS
 from ludomart.marts.users import user_data
 from ludomart.operators.running import event_steps, running_count, with_running
 from ludomart.session import default_settings
 from ludomart.sources.event_log import read_events
-from ludomart.sources.payload import PAYLOAD_FIELDS
+from ludomart.sources.payload import IS_PLAIN
 from ludomart.sources.scratch import materialize
 from tests.dirty_data import HOT_USER
 from tests.support import sample_dir
@@ -60,9 +59,9 @@ def test_payloads_are_not_read_unless_a_field_is_used(tables, plan_of):
     assert "parameters" not in scan
 
 
-def test_nearly_all_sample_payloads_skip_the_json_parser(spark):
-    plain = plain_json.is_plain("parameters", {field.path: field.kind.form for field in PAYLOAD_FIELDS})
-    (share,) = read_events(spark, sample_dir("sf0.01")).selectExpr(f"avg(INT({plain}))").first()
+def test_nearly_all_payloads_but_the_nested_registrations_skip_the_json_parser(spark):
+    flat_events = read_events(spark, sample_dir("sf0.01")).where("event_name != 'registered'")
+    (share,) = flat_events.selectExpr(f"avg(INT({IS_PLAIN}))").first()
     assert share > 0.95
 
 
