@@ -64,7 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild all marts from the log."""
-    mart_totals(refresh_marts(spark, options.log, options.warehouse, _scope(options)).read).show(truncate=False)
+    warehouse = refresh_marts(spark, options.log, options.warehouse, _scope(options))
+    mart_totals(warehouse.read).orderBy("mart").show(truncate=False)
 
 
 def _resume(spark: SparkSession, options: Namespace) -> None:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomart.marts import activity, battles, progression, retention, sessions, users
@@ -15,6 +17,8 @@ from ludomart.scope import Scope
 EVENTS = "typed_events"
 USERS = "user_data"
 
+MARTS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -25,6 +29,7 @@ class Mart:
         build: takes the tables named in ``reads``, then the scope.
         control_total: an expression whose sum a refresh reports, to spot a bad run at a glance.
         reads: the tables that must be stored first.
+        attributes: the user attributes that it needs.
         order: the order of the stored rows; a leading minus means descending.
         additive: the columns that are sums of what each user contributes. The first is positive
             in every row. A mart that has them can be updated from the changed users alone.
@@ -35,6 +40,7 @@ class Mart:
     build: Callable[..., DataFrame]
     control_total: str
     reads: tuple[str, ...] = (EVENTS, USERS)
+    attributes: tuple[str, ...] = DIMENSIONS
     order: tuple[str, ...] = ()
     additive: tuple[str, ...] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
@@ -96,6 +102,7 @@ MARTS = (
         "hourly_tech_monitor",
         activity.hourly_tech_monitor,
         "active_users",
+        attributes=("platform",),
         order=("time",),
         additive=("active_users", "paying_users", *activity.HOURLY_TOTALS),
     ),
@@ -130,3 +137,23 @@ def select_marts(*names: str) -> tuple[Mart, ...]:
         if mart.name in wanted:
             wanted.update(mart.reads)
     return tuple(mart for mart in MARTS if mart.name in wanted)
+
+
+def store_each(spark: SparkSession, marts: Sequence[Mart], store: Callable[[Mart], None]) -> None:
+    """Call ``store`` for each mart after those that it reads, and otherwise side by side.
+
+    If a mart fails, those that read it are not started, and its error is raised once the others have ended.
+    """
+    started: dict[str, Future] = {}
+
+    def store_when_ready(mart: Mart, inputs: list[Future]) -> None:
+        for earlier in inputs:
+            earlier.result()
+        store(mart)
+
+    with ThreadPoolExecutor(MARTS_AT_ONCE) as pool:
+        for mart in marts:
+            inputs = [started[name] for name in mart.reads if name in started]
+            started[mart.name] = pool.submit(inheritable_thread_target(spark)(store_when_ready), mart, inputs)
+    for outcome in started.values():
+        outcome.result()

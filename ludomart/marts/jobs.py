@@ -10,21 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.marts import battles, users
-from ludomart.marts.catalog import EVENTS, USERS, select_marts
+from ludomart.marts.catalog import EVENTS, USERS, Mart, select_marts, store_each
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.event_log import read_events
 from ludomart.sources.table import Warehouse
 
 
 def _rebuild(name: str, spark: SparkSession, data_dir: str, scope: Scope, out_dir: str | None) -> DataFrame:
-    """Store a mart after the marts it reads. A user table with a single reader need not be stored."""
+    """Store a mart after the marts it reads. A user table with a single reader is not stored, nor made in full."""
     warehouse = Warehouse.at(spark, out_dir)
-    marts = select_marts(name)
+    *inputs, wanted = select_marts(name)
     tables = {EVENTS: read_events(spark, data_dir)}
-    for mart in marts:
-        rows = mart.rows(tables.get, scope)
-        passing = mart.name == USERS and sum(USERS in other.reads for other in marts) == 1
-        tables[mart.name] = rows if passing else warehouse.store(mart.name, mart.in_order(rows))
+    if [mart.name for mart in inputs] == [USERS]:
+        tables[USERS], inputs = users.user_data(tables[EVENTS], scope, wanted.attributes), []
+
+    def store(mart: Mart) -> None:
+        tables[mart.name] = warehouse.store(mart.name, mart.in_order(mart.rows(tables.get, scope)))
+
+    store_each(spark, [*inputs, wanted], store)
     return tables[name]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 from ludomart.functions.measures import TEAM
+from ludomart.operators.joins import broadcast_if_few
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.scratch import materialize
 
@@ -28,14 +29,14 @@ def recommend_heroines(events: DataFrame, scope: Scope = DEFAULT_SCOPE, suggesti
     known = materialize(known_heroines(events, scope), "known-heroines")
     player = ("user_id", "hidden_heroine")
     tested = known.where("hidden_heroine IS NOT NULL")
-    votes = tested.join(_companions(known), "heroine").select(*player, "candidate", "vote")
+    votes = tested.join(broadcast_if_few(_companions(known)), "heroine").select(*player, "candidate", "vote")
     vetoes = tested.selectExpr(*player, "heroine AS candidate", "true AS is_known")
 
     # Whatever a player knows, enough new heroines are among that many more of the best known.
     fame = "row_number() OVER (ORDER BY count(*) DESC, heroine)"
     famous = known.groupBy("heroine").agg(*named(fame=fame)).withColumnRenamed("heroine", "candidate")
     needed = f"explode(sequence(1, roster - 1 + {suggestions})) AS fame"
-    fillers = tested.where("place = 1").selectExpr(*player, needed).join(famous, "fame")
+    fillers = tested.where("place = 1").selectExpr(*player, needed).join(broadcast_if_few(famous), "fame")
 
     rank = "row_number() OVER (PARTITION BY user_id ORDER BY votes DESC NULLS LAST, fame NULLS LAST, candidate)"
     return (

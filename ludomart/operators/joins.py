@@ -1,4 +1,4 @@
-"""Picking some users' whole histories out of the log."""
+"""Joins with a side that is usually small, but need not be."""
 
 from __future__ import annotations
 
@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from ludomart.functions import named
 from ludomart.functions.times import HOUR, period_number
 
-MAX_BROADCAST_USERS = 5_000_000
+# Rows of a few keys each, so some hundred megabytes at the most.
+MAX_BROADCAST_ROWS = 3_000_000
 
 
-def histories_of(user_ids: DataFrame, events: DataFrame, max_broadcast: int = MAX_BROADCAST_USERS) -> DataFrame:
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """``keys``, marked for a broadcast if a count shows that they are few; otherwise a join shuffles as usual."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
+def histories_of(user_ids: DataFrame, events: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The ``events`` of the users in ``user_ids``; all events must have a time.
 
     Few enough ids are broadcast, and the events are not shuffled at all. Otherwise the join goes

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ludomart.functions.times import calendar_date, date_of
 from ludomart.marts.activity import hourly_tech_monitor
 from ludomart.marts.users import user_data
-from ludomart.operators.histories import histories_of
+from ludomart.operators.joins import histories_of
 from ludomart.plans.runs import exclusive_run
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.scratch import materialize

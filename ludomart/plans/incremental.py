@@ -22,7 +22,7 @@ from ludomart.functions.measures import sums
 from ludomart.ingest.backlog import new_rows
 from ludomart.marts.catalog import EVENTS, MARTS, USERS, Mart
 from ludomart.marts.users import user_data
-from ludomart.operators.histories import histories_of
+from ludomart.operators.joins import histories_of
 from ludomart.plans.refresh import Run
 from ludomart.plans.runs import DEFAULT_RETRIES, RetryPolicy, exclusive_run
 from ludomart.scope import Scope

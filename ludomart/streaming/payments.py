@@ -9,6 +9,7 @@ from ludomart.analytics.monetization import PAYMENT_TIMEOUT
 from ludomart.functions import named
 from ludomart.functions.measures import IS_PAYMENT, is_one_of
 from ludomart.functions.times import HOUR, epoch_seconds, seconds_between
+from ludomart.operators.joins import broadcast_if_few
 from ludomart.operators.slices import with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.table import Table
@@ -27,7 +28,7 @@ def follow_payment_outcomes(events: DataFrame, sink: Sink, scope: Scope = DEFAUL
     """
 
     def decide_again(table: Table, arrived: DataFrame, number: int) -> None:
-        touched = _in_slices(arrived).select("user_id", "slice").distinct()
+        touched = broadcast_if_few(_in_slices(arrived).select("user_id", "slice").distinct())
         nearby = _in_slices(sink.warehouse.read(PAYMENTS)).join(touched, touched.columns, "left_semi")
         table.merge(_outcomes(nearby.distinct()), ["event_id"], batch=number)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ludomart.marts.sessions import activity_spans, merge_spans, stitch_sessions
+from ludomart.operators.joins import broadcast_if_few
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.table import Table
 from ludomart.streaming.sink import Sink, appending
@@ -24,7 +25,7 @@ def follow_sessions(events: DataFrame, sink: Sink, scope: Scope = DEFAULT_SCOPE)
 
     def restitch(table: Table, new_spans: DataFrame, number: int) -> None:
         users = new_spans.select("user_id").distinct()
-        spans = sink.warehouse.read(SPANS).join(users, "user_id", "left_semi")
+        spans = sink.warehouse.read(SPANS).join(broadcast_if_few(users), "user_id", "left_semi")
         table.replace_keys(users, stitch_sessions(merge_spans(spans)), batch=number)
 
     times = scope.apply(events).select("user_id", "event_time", "app_version")

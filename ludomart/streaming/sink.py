@@ -59,7 +59,10 @@ class Sink:
             return query.start(checkpointLocation=f"{self.warehouse.path}/_checkpoints/{name}")
 
     def _write(self, rows: DataFrame, number: int, writers: Mapping[str, Writer]) -> None:
-        due = [name for name in writers if self.warehouse.table(name).notes().get("batch", -1) < number]
+        written = {name: self.warehouse.table(name).notes().get("batch", -1) for name in writers}
+        if not set(written.values()) <= {number - 1, number}:
+            raise RuntimeError(f"the checkpoint is at batch {number}, which does not follow the tables' {written}")
+        due = [name for name in writers if written[name] < number]
         if not due:
             # The query's state only moves on if the batch is computed.
             rows.write.format("noop").mode("append").save()

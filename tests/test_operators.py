@@ -13,8 +13,8 @@ import pytest
 
 from ludomart.operators import running
 from ludomart.operators.funnel import ordered_funnel
-from ludomart.operators.histories import histories_of
 from ludomart.operators.itemsets import frequent_itemsets
+from ludomart.operators.joins import histories_of
 from ludomart.operators.percentiles import exact_percentiles
 from ludomart.operators.slices import with_overlapping_slices, with_quantile_slices
 from tests.support import assert_same_rows, event, tuples

@@ -115,6 +115,14 @@ def test_progress_goes_by_event_time_and_not_by_arrival(follow, warehouse):
     ]
 
 
+def test_a_table_is_not_continued_from_another_checkpoint(spark, warehouse, tmp_path):
+    warehouse.table(players.PROGRESS).replace(spark.range(1), batch=5)
+    write_log(tmp_path / "inbox" / "first.parquet", [event(1)])
+    events = watch_events(spark, str(tmp_path / "inbox"))
+    with pytest.raises(StreamingQueryException, match="does not follow"):
+        players.follow_player_progress(events, Sink(warehouse)).awaitTermination()
+
+
 def test_every_line_is_stored_once(spark, warehouse, dirty_dir, tmp_path, run_with_a_crash, monkeypatch):
     monkeypatch.setattr(sink, "APPENDS_PER_FOLDER", 3)
     (tmp_path / "inbox").mkdir()
