@@ -13,6 +13,7 @@ from ludomart.operators.funnel import ordered_funnel
 from ludomart.operators.running import event_steps, next_value, running_count, with_running
 from ludomart.operators.slices import each_once, with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
+from ludomart.sources.payload import EVENT_COLUMNS
 
 PURCHASE_STAGES = ("registered", "tutorial", "battle_finish", "scene_unlock", "payment_started", "payment_completed")
 PAYMENT_TIMEOUT = 30 * MINUTE
@@ -38,7 +39,8 @@ def first_purchase_funnel(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Da
 def payment_conversion(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per date and platform: started payments, how many complete and how fast, and stray completions.
 
-    A start converts if the user's very next payment event is a completion within 30 minutes.
+    A start converts if the user's very next payment event is a completion within 30 minutes. An
+    event that is stored twice counts once, also in the choice of its user's platform.
     """
     payments = scope.apply(events).where(is_one_of("payment_started", "payment_completed"))
     sliced = with_overlapping_slices(
@@ -59,8 +61,9 @@ def payment_conversion(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataF
         .groupBy("user_id", *named(date=date_of()))
         .agg(*named(starts="count_if(NOT completes)", hits="count(took)", strays="count_if(stray)", took="sum(took)"))
     )
+    platforms = user_data(events.select(*EVENT_COLUMNS, "platform").distinct(), scope, ["platform"])
     return (
-        per_user.join(user_data(events, scope, ["platform"]), "user_id")
+        per_user.join(platforms, "user_id")
         .groupBy("date", "platform")
         .agg(
             *named(

@@ -10,9 +10,13 @@ WITH payments AS (
     SELECT *, starts AND name_after = 'payment_completed' AND until <= 1800 AS converts,
            NOT starts AND (name_before = 'payment_started' AND since <= 1800) IS NOT TRUE AS stray
     FROM payments
+), platforms AS (
+    SELECT user_id, coalesce(nullif(any_value(platform ORDER BY uses DESC, platform), ''), 'other') AS platform
+    FROM (SELECT user_id, platform, count(*) AS uses FROM {{unique_events}} GROUP BY ALL)
+    GROUP BY user_id
 )
 SELECT date, platform, count(*) FILTER (starts) AS started, count(*) FILTER (converts) AS converted,
        count(*) FILTER (stray) AS unmatched_completions, converted / nullif(started, 0) AS conversion,
        avg(until) FILTER (converts) AS mean_seconds
-FROM judged JOIN {{user_data}} USING (user_id)
+FROM judged JOIN platforms USING (user_id)
 GROUP BY date, platform

@@ -19,6 +19,7 @@ from ludomart.functions.times import (
     period_number,
     plus_seconds,
 )
+from ludomart.operators.slices import with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 ONLINE_SECONDS = 300
@@ -34,11 +35,15 @@ def peak_concurrent_users(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Da
     starts and ends are then netted per second, and a date is a sweep over at most 86,400 rows.
     """
     second = epoch_seconds()
-    spans = (
+    periods = (
         scope.apply(events)
         .groupBy("user_id", *named(period=period_number(ONLINE_SECONDS)))
         .agg(*named(start=f"min({second})", expiry=f"max({second}) + {ONLINE_SECONDS}"))
-        .selectExpr("start", "least(expiry, lead(start) OVER (PARTITION BY user_id ORDER BY period)) AS stop")
+    )
+    spans = (
+        with_overlapping_slices(periods, "start", width=DAY, look_ahead=ONLINE_SECONDS)
+        .selectExpr("*", "least(expiry, lead(start) OVER (PARTITION BY user_id, slice ORDER BY start)) AS stop")
+        .where("owned")
     )
     within_day = f"greatest(start - day * {DAY}, 0), 1, least(stop - day * {DAY}, {DAY}), -1"
     peak_second = f"day * {DAY} + min(struct(-online, second)).second"

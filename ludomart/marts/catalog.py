@@ -29,6 +29,7 @@ class Mart:
         build: takes the tables named in ``reads``, then the scope.
         control_total: an expression whose sum a refresh reports, to spot a bad run at a glance.
         reads: the tables that must be stored first.
+        fields: the payload fields that it needs.
         attributes: the user attributes that it needs.
         order: the order of the stored rows; a leading minus means descending.
         additive: the columns that are sums of what each user contributes. The first is positive
@@ -40,6 +41,7 @@ class Mart:
     build: Callable[..., DataFrame]
     control_total: str
     reads: tuple[str, ...] = (EVENTS, USERS)
+    fields: tuple[str, ...] = ()
     attributes: tuple[str, ...] = DIMENSIONS
     order: tuple[str, ...] = ()
     additive: tuple[str, ...] = ()
@@ -62,11 +64,18 @@ def _sticky_factor(daily: DataFrame, monthly: DataFrame, _: Scope) -> DataFrame:
 _NEWEST_VERSION_FIRST = ("utm_campaign", "platform", "country", "-app_version")
 
 MARTS = (
-    Mart(USERS, users.user_data, "IF(app_version != '', 1, 0)", reads=(EVENTS,)),
+    Mart(
+        USERS,
+        users.user_data,
+        "IF(app_version != '', 1, 0)",
+        reads=(EVENTS,),
+        fields=("platform", "country", "utm_campaign", "no_jokers"),
+    ),
     Mart(
         "dau_dashboard",
         activity.dau_dashboard,
         "dau",
+        fields=("amount",),
         order=("date",),
         additive=("dau", "paying_users", "payments", "total_revenue", "total_events", "installs", "logins"),
     ),
@@ -102,6 +111,7 @@ MARTS = (
         "hourly_tech_monitor",
         activity.hourly_tech_monitor,
         "active_users",
+        fields=("amount",),
         attributes=("platform",),
         order=("time",),
         additive=("active_users", "paying_users", *activity.HOURLY_TOTALS),
@@ -111,20 +121,39 @@ MARTS = (
         "tutorial",
         progression.tutorial,
         "count",
+        fields=("step",),
         order=("install_date", *DIMENSIONS, "step", "step_name"),
         additive=("count",),
     ),
-    Mart("scene_progression", progression.scene_progression, "time_to_reach", order=("user_id", "scene_number")),
-    Mart("photo_progression", progression.photo_progression, "time_to_reach", order=("user_id", "photo_number")),
+    Mart(
+        "scene_progression",
+        progression.scene_progression,
+        "time_to_reach",
+        fields=("result",),
+        order=("user_id", "scene_number"),
+    ),
+    Mart(
+        "photo_progression",
+        progression.photo_progression,
+        "time_to_reach",
+        fields=("result",),
+        order=("user_id", "photo_number"),
+    ),
     Mart(
         "battles_progression",
         progression.battles_progression,
         "time_to_reach",
         additive=("users", "time_to_reach"),
     ),
-    Mart("heroines_by_battle", battles.heroines_by_battle, "users", additive=("users",)),
-    Mart("heroines_upgrades", battles.heroines_upgrades, "upgrades", additive=("upgrades",)),
-    Mart("battle_stat", battles.battle_stat, "battles", additive=("battles",)),
+    Mart("heroines_by_battle", battles.heroines_by_battle, "users", fields=("heroines",), additive=("users",)),
+    Mart(
+        "heroines_upgrades",
+        battles.heroines_upgrades,
+        "upgrades",
+        fields=("item_id", "final_level"),
+        additive=("upgrades",),
+    ),
+    Mart("battle_stat", battles.battle_stat, "battles", fields=("result", "round_results"), additive=("battles",)),
 )
 
 

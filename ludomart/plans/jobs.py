@@ -119,7 +119,7 @@ def hourly_monitor_backfill(
 
 
 def _ensure_stored(marts: Sequence[Mart], log: DataFrame, warehouse: Warehouse, scope: Scope) -> None:
-    if has_snapshot(warehouse, scope):
+    if has_snapshot(warehouse, scope, marts):
         resume_refresh(warehouse, marts)
     else:
         refresh(log, warehouse, scope, marts)

@@ -10,11 +10,13 @@ import pytest
 
 from ludomart import Scope
 from ludomart.marts.catalog import EVENTS, MARTS, USERS, Mart, select_marts
+from ludomart.marts.users import user_data
 from ludomart.plans.invariants import check_marts
 from ludomart.plans.refresh import refresh, refresh_marts, resume_refresh
 from ludomart.plans.runs import DEFAULT_RETRIES, RetryPolicy, RunInProgress, exclusive_run
 from ludomart.sources.event_log import log_path, read_log
 from ludomart.sources.files import Journal
+from ludomart.sources.payload import EVENT_COLUMNS, typed_log
 from tests.support import assert_matches_definition, side_by_side, tuples
 
 NO_PAUSE = replace(DEFAULT_RETRIES, pause_seconds=0)
@@ -51,6 +53,13 @@ def test_a_mart_comes_after_all_that_it_reads():
         select_marts("yau_dashboard")
 
 
+@pytest.mark.parametrize("mart", [mart for mart in MARTS if USERS in mart.reads], ids=lambda mart: mart.name)
+def test_a_mart_needs_no_more_than_it_declares(log, mart):
+    events = typed_log(log)
+    inputs = {EVENTS: events.select(*EVENT_COLUMNS, *mart.fields), USERS: user_data(events, attributes=mart.attributes)}
+    assert set(mart.additive) <= set(mart.rows(inputs.get, Scope()).columns)
+
+
 def test_nothing_of_an_earlier_refresh_survives(log, warehouse):
     marts = [copy_of(EVENTS, "ids")]
     december = Scope(start=datetime(2026, 12, 1))
