@@ -11,7 +11,7 @@ from ludomart.marts.users import user_data
 from ludomart.operators.fence import fenced
 from ludomart.operators.funnel import ordered_funnel
 from ludomart.operators.running import event_steps, next_value, running_count, with_running
-from ludomart.operators.slices import each_once, with_overlapping_slices
+from ludomart.operators.slices import USER_SLICE, each_once, with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.payload import EVENT_COLUMNS
 
@@ -50,11 +50,11 @@ def payment_conversion(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataF
         look_back=PAYMENT_TIMEOUT,
         look_ahead=PAYMENT_TIMEOUT,
     )
-    in_order = "OVER (PARTITION BY user_id, slice ORDER BY event_time, event_id)"
+    in_order = f"OVER ({USER_SLICE})"
     until_next = seconds_between("event_time", f"lead(event_time) {in_order}")
     converts = f"NOT completes AND lead(completes) {in_order} AND {until_next} <= {PAYMENT_TIMEOUT}"
     per_user = (
-        each_once(sliced)
+        each_once(sliced, USER_SLICE)
         .select("*", *named(took=f"IF({converts}, {until_next}, NULL)"))
         .select("*", *named(stray=f"completes AND lag(took) {in_order} IS NULL"))
         .where("owned")

@@ -11,7 +11,7 @@ from ludomart.marts.sessions import activity_spans, stitch_sessions
 from ludomart.marts.users import user_data
 from ludomart.operators.percentiles import exact_percentiles
 from ludomart.operators.running import event_steps
-from ludomart.operators.slices import each_once, with_overlapping_slices
+from ludomart.operators.slices import USER_SLICE, each_once, with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 LONGEST_PAUSE = 30 * MINUTE
@@ -56,7 +56,7 @@ def event_paths(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     sliced = with_overlapping_slices(
         steps, epoch_seconds(), width=12 * HOUR, look_back=2 * LONGEST_PAUSE, look_ahead=LONGEST_PAUSE
     )
-    in_order = "OVER (PARTITION BY user_id, slice ORDER BY event_time, event_id)"
+    in_order = f"OVER ({USER_SLICE})"
 
     def follows(earlier: str, later: str) -> str:
         return f"({seconds_between(earlier, later)} <= {LONGEST_PAUSE})"
@@ -69,7 +69,7 @@ def event_paths(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
         continues=follows("event_time", f"lead(event_time) {in_order}"),
     )
     return (
-        each_once(sliced)
+        each_once(sliced, USER_SLICE)
         .select("*", *path)
         .where("owned AND unbroken")
         .groupBy("first_event", "second_event", "third_event")

@@ -48,7 +48,8 @@ def _possible_steps(steps: DataFrame, stage_count: int) -> DataFrame:
     def latest_earlier(condition: str) -> str:
         return f"max(IF({condition}, place, NULL)) OVER ({_IN_HOUR} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-    marked = steps.selectExpr("*", f"row_number() OVER ({_IN_HOUR}) AS place", "false AS possible")
+    placed = named(place=f"row_number() OVER ({_IN_HOUR})", repeats=f"stage <=> lag(stage) OVER ({_IN_HOUR})")
+    marked = steps.select("*", *placed, *named(possible="false")).where("NOT repeats")
     for stage in range(1, stage_count + 1):
         same_stage = latest_earlier(f"stage = {stage}")
         stage_before = latest_earlier(f"stage = {stage - 1} AND possible")

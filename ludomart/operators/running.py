@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from ludomart.functions import named
 from ludomart.functions.times import HOUR, period_number
 from ludomart.operators.fence import fenced
+from ludomart.operators.slices import each_once
 
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -104,7 +105,7 @@ def with_running(
         slice_by: an expression that never falls along ``order``.
         lookup: one row per key, to be inner-joined. It is joined to the slices rather than to
             the rows, so a hot key does not skew that join either.
-        distinct: whether to drop repeated rows first, which takes no further shuffle here.
+        distinct: whether to keep only one row per ``event_id``, which takes no further shuffle here.
     """
     slice_key = [*keys, "_slice"]
     ordering = ", ".join(order)
@@ -121,7 +122,9 @@ def with_running(
 
     # Both steps share one shuffle only if they ask the same of it: all columns, and no test for a null slice.
     shuffled = rows.selectExpr("*", f"coalesce({slice_by}, 0) AS _slice").repartition(*slice_key)
-    sliced = shuffled.distinct() if distinct else fenced(shuffled, *slice_key)
+    sliced = fenced(shuffled, *slice_key)
+    if distinct:
+        sliced = each_once(sliced, in_slice)
     slices = sliced.groupBy(*slice_key).agg(*named(**summaries)).select(*slice_key, *named(**carried))
     looked_up = []
     if lookup is not None:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 MAX_QUANTILE_SLICES = 10_000
 
+# The window over one user's events in one overlapping slice.
+USER_SLICE = "PARTITION BY user_id, slice ORDER BY event_time, event_id"
+
 
 def with_overlapping_slices(
     rows: DataFrame, second: str, *, width: int, look_back: int = 0, look_ahead: int = 0
@@ -24,9 +27,10 @@ def with_overlapping_slices(
     return copies.selectExpr("*", f"slice = floor({second} / {width}) AS owned")
 
 
-def each_once(sliced: DataFrame) -> DataFrame:
-    """Drop repeated rows within the shuffle that a window over each user's slices needs anyway."""
-    return sliced.repartition("user_id", "slice").distinct()
+def each_once(events: DataFrame, window: str) -> DataFrame:
+    """Drop the copies of events, within the shuffle and sort of a ``window`` that makes them neighbours."""
+    marked = events.selectExpr("*", f"event_id <=> lag(event_id) OVER ({window}) AS _is_copy")
+    return marked.where("NOT _is_copy").drop("_is_copy")
 
 
 def with_quantile_slices(rows: DataFrame, column: str) -> DataFrame:

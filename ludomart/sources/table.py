@@ -100,11 +100,14 @@ class Table:
         rows. A row that is true in the optional column ``_deleted`` only clears its key.
         """
         current = self.version()
+        if not current.number:
+            kept = rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if DELETED in rows.columns else rows
+            self.append(kept, onto=current, **notes)
+            return
         if current.key != list(key) or len(current.changes) >= MAX_PENDING_CHANGES:
             current = self._folded(current)
-        schema = current.schema or rows.drop(DELETED).schema.jsonValue()
         changes = [*current.changes, self._write(rows)]
-        self._commit(replace(current, schema=schema, changes=changes, key=list(key)), notes)
+        self._commit(replace(current, changes=changes, key=list(key)), notes)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, **notes) -> None:
         """Like :meth:`merge` by the columns of ``keys``, and keys without new rows are cleared too."""
