@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ludomart.functions import named
 from ludomart.functions.times import seconds_between
 from ludomart.operators.running import grand_total, max_before, running_count, running_sum, with_running
-from ludomart.operators.slices import with_quantile_slices
+from ludomart.operators.slices import shuffle_partitions, with_quantile_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 # Spark numbers files with five digits; with more files, name order would not be row order.
@@ -35,7 +35,7 @@ def player_timeline(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
         {"event_number": running_count(), "previous_time": max_before("event_time")},
         lookup=ends.select("user_id", "last_position", "all_rows"),
     )
-    files = min(int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
+    files = min(shuffle_partitions(events), _MAX_FILES)
     pause = f"coalesce({seconds_between('previous_time', 'event_time')}, 0)"
     return (
         numbered.select("*", *named(position="last_position - event_number + 1", pause_seconds=pause))

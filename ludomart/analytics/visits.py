@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 from ludomart.functions.measures import REVENUE, count_of, sums
-from ludomart.functions.times import HOUR, MINUTE, epoch_seconds, month_start, period_number, seconds_between
+from ludomart.functions.times import MINUTE, epoch_seconds, month_start, period_number, seconds_between
 from ludomart.marts.sessions import activity_spans, stitch_sessions
 from ludomart.marts.users import user_data
 from ludomart.operators.percentiles import exact_percentiles
 from ludomart.operators.running import event_steps
-from ludomart.operators.slices import USER_SLICE, each_once, with_overlapping_slices
+from ludomart.operators.slices import USER_SLICE, each_once, slice_seconds, with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 LONGEST_PAUSE = 30 * MINUTE
@@ -53,8 +53,9 @@ def session_length_percentiles(events: DataFrame, scope: Scope = DEFAULT_SCOPE)
 def event_paths(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every run of three events within a visit: how often, by how many users, and how often it ends the visit."""
     steps = event_steps(scope.apply(events).where("event_name IS NOT NULL"), third_event="event_name")
+    width = max(12 * slice_seconds(steps), 4 * LONGEST_PAUSE)
     sliced = with_overlapping_slices(
-        steps, epoch_seconds(), width=12 * HOUR, look_back=2 * LONGEST_PAUSE, look_ahead=LONGEST_PAUSE
+        steps, epoch_seconds(), width=width, look_back=2 * LONGEST_PAUSE, look_ahead=LONGEST_PAUSE
     )
     in_order = f"OVER ({USER_SLICE})"
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions import named
-from ludomart.functions.times import HOUR, period_number
+from ludomart.functions.times import period_number
+from ludomart.operators.slices import slice_seconds
 
 # Rows of a few keys each, so some hundred megabytes at the most.
 MAX_BROADCAST_ROWS = 3_000_000
@@ -21,11 +22,11 @@ def histories_of(user_ids: DataFrame, events: DataFrame, max_broadcast: int = MA
     """The ``events`` of the users in ``user_ids``; all events must have a time.
 
     Few enough ids are broadcast, and the events are not shuffled at all. Otherwise the join goes
-    by user and hour, so that a hot user's events do not meet in one task.
+    by user and slice of time, so that a hot user's events do not meet in one task.
     """
     if user_ids.count() <= max_broadcast:
         return events.join(F.broadcast(user_ids), "user_id", "left_semi")
-    key = ["user_id", "_hour"]
-    timed = events.select("*", *named(_hour=period_number(HOUR)))
-    hours = timed.select(key).distinct().join(user_ids, "user_id", "left_semi")
-    return timed.join(hours, key, "left_semi").select(events.columns)
+    key = ["user_id", "_slice"]
+    sliced = events.select("*", *named(_slice=period_number(slice_seconds(events))))
+    slices = sliced.select(key).distinct().join(user_ids, "user_id", "left_semi")
+    return sliced.join(slices, key, "left_semi").select(events.columns)

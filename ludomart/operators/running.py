@@ -2,7 +2,7 @@
 
 ``Window.partitionBy("user_id")`` would sort the whole history of the shared guest account in a
 single task. :func:`with_running` cuts every history into slices that follow its order (by default
-clock hours) and works in three steps:
+an hour or less) and works in three steps:
 
 1. a window inside each slice gives the running value from the slice's start;
 2. an aggregate reduces each slice to one row, and a window over those rows gives what the other
@@ -20,9 +20,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named
-from ludomart.functions.times import HOUR, period_number
+from ludomart.functions.times import period_number
 from ludomart.operators.fence import fenced
-from ludomart.operators.slices import each_once
+from ludomart.operators.slices import each_once, slice_seconds
 
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -91,7 +91,7 @@ def with_running(
     *,
     keys: Sequence[str] = ("user_id",),
     order: Sequence[str] = ("event_time", "event_id"),
-    slice_by: str = period_number(HOUR),
+    slice_by: str | None = None,
     lookup: DataFrame | None = None,
     distinct: bool = False,
 ) -> DataFrame:
@@ -102,11 +102,12 @@ def with_running(
         columns: the new columns and their recipes.
         keys: the columns that tell sequences apart; none for one sequence over all rows.
         order: the columns that order a sequence, ascending.
-        slice_by: an expression that never falls along ``order``.
+        slice_by: an expression that never falls along ``order``; by default periods of ``event_time``.
         lookup: one row per key, to be inner-joined. It is joined to the slices rather than to
             the rows, so a hot key does not skew that join either.
         distinct: whether to keep only one row per ``event_id``, which takes no further shuffle here.
     """
+    slice_by = slice_by or period_number(slice_seconds(rows))
     slice_key = [*keys, "_slice"]
     ordering = ", ".join(order)
     in_slice = f"PARTITION BY {', '.join(slice_key)} ORDER BY {ordering}"

@@ -7,12 +7,24 @@ from math import inf
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
+from ludomart.functions.times import DAY, HOUR, MINUTE
+
 MAX_QUANTILE_SLICES = 10_000
 
 # The window over one user's events in one overlapping slice.
 USER_SLICE = "PARTITION BY user_id, slice ORDER BY event_time, event_id"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of ``rows`` is spread over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def slice_seconds(rows: DataFrame) -> int:
+    """How finely to cut a history: by the hour, or down to the minute so that a year has several slices per task."""
+    return min(max(365 * DAY // (8 * shuffle_partitions(rows)), MINUTE), HOUR)
+
+
 def with_overlapping_slices(
     rows: DataFrame, second: str, *, width: int, look_back: int = 0, look_ahead: int = 0
 ) -> DataFrame:
@@ -39,8 +51,7 @@ def with_quantile_slices(rows: DataFrame, column: str) -> DataFrame:
     For ids, whose spread is unknown. The cut points take one pass over the column, and there are
     a few for each shuffle partition. They only affect how even the work is, never a result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    count = min(4 * partitions, MAX_QUANTILE_SLICES)
+    count = min(4 * shuffle_partitions(rows), MAX_QUANTILE_SLICES)
     cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.5 / count)
     splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
     sliced = Bucketizer(splits=splits, inputCol=column, outputCol="slice").transform(rows)

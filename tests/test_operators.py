@@ -16,7 +16,7 @@ from ludomart.operators.funnel import ordered_funnel
 from ludomart.operators.itemsets import frequent_itemsets
 from ludomart.operators.joins import histories_of
 from ludomart.operators.percentiles import exact_percentiles
-from ludomart.operators.slices import with_overlapping_slices, with_quantile_slices
+from ludomart.operators.slices import slice_seconds, with_overlapping_slices, with_quantile_slices
 from tests.support import assert_same_rows, event, tuples
 
 IN_ORDER = "PARTITION BY user_id ORDER BY event_time, event_id"
@@ -54,6 +54,13 @@ def test_running_values_equal_one_window_per_user(events_of, distinct):
     assert_same_rows(running.with_running(steps, recipes, distinct=distinct), plain)
 
 
+@pytest.mark.parametrize(("partitions", "seconds"), [(8, 3600), (10_000, 394), (1_000_000, 60)])
+def test_slices_get_finer_with_the_number_of_tasks(spark, partitions, seconds):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert slice_seconds(session.range(1)) == seconds
+
+
 def test_overlapping_slices_own_each_row_once(spark):
     sliced = with_overlapping_slices(frame(spark, at=[-1, 0, 50, 95, 100]), "at", width=100, look_back=5, look_ahead=1)
     assert tuples(sliced.where("owned"), "at", "slice") == [(-1, -1), (0, 0), (50, 0), (95, 0), (100, 1)]
