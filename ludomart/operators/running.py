@@ -29,7 +29,15 @@ _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 class Running(NamedTuple):
-    """The recipe for one running value, as SQL templates for the three steps."""
+    """The recipe for one running value, as SQL templates for the three steps.
+
+    Attributes:
+        value: the expression that is followed along the rows.
+        inside: its running value over the ``{window}`` of a slice's rows.
+        summary: the aggregate that stands for a whole slice.
+        carried: the running value over the ``{window}`` of the summaries.
+        combined: the result, from ``{inside}`` and ``{carried}``.
+    """
 
     value: str
     inside: str

@@ -49,6 +49,11 @@ def test_ratings_equal_one_dense_regression(spark, dirty_dir, limits):
     assert {row[:2]: row[3] for row in result} == pytest.approx(dict(zip(rated, np.exp(best))), rel=1e-7)
 
 
+def test_players_are_rated_without_any_heroines(events_of):
+    rows = [event(1, 0, f"battle_{step}", result=result) for result in ("win", "lose") for step in ("start", "finish")]
+    assert tuples(ratings.strength_ratings(events_of(rows))) == [(1, None, 2, 1.0)]
+
+
 @pytest.mark.parametrize("block_size", [purchase_paths.SCENES_PER_BLOCK, 3])
 def test_purchase_chances_solve_the_whole_chain(events_of, block_size):
     random = Random(7)
