@@ -51,13 +51,16 @@ def test_changes_replace_all_rows_of_their_keys_and_leave_old_files_alone(table,
 
 def test_pending_changes_are_folded_in(table, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
-    for number in range(3):
+    pending = []
+    for number in range(4):
         table.merge(rows(f"(0, 'v{number}'), ({number + 1}, 'new')"), ["key"])
-    assert len(table.version().changes) == 1
-    assert tuples(table.read()) == [(0, "v2"), (1, "new"), (2, "new"), (3, "new")]
+        pending.append(len(table.version().changes))
+    assert pending == [0, 1, 2, 1]
+    assert tuples(table.read()) == [(0, "v3"), (1, "new"), (2, "new"), (3, "new"), (4, "new")]
 
 
 def test_rows_appended_after_a_change_are_not_hidden_by_it(table, rows):
+    table.replace(rows("(1, 'old')"))
     table.merge(rows("(1, 'a')"), ["key"])
     table.append(rows("(1, 'b')"))
     assert tuples(table.read()) == [(1, "a"), (1, "b")]
