@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from ludomart.functions import named, quoted
 from ludomart.functions.measures import IS_PAYMENT, REVENUE, is_one_of, money_sum, ratio
-from ludomart.functions.times import HOUR, MINUTE, WEEK, date_of, epoch_seconds, month_start, seconds_between
+from ludomart.functions.times import MINUTE, WEEK, date_of, month_start, seconds_between
 from ludomart.marts.users import user_data
 from ludomart.operators.fence import fenced
 from ludomart.operators.funnel import ordered_funnel
-from ludomart.operators.running import event_steps, next_value, running_count, with_running
-from ludomart.operators.slices import USER_SLICE, each_once, with_overlapping_slices
+from ludomart.operators.running import event_steps, last_before, next_value, running_count, with_running
+from ludomart.operators.slices import is_crowded
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.payload import EVENT_COLUMNS
 
@@ -43,21 +43,14 @@ def payment_conversion(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataF
     event that is stored twice counts once, also in the choice of its user's platform.
     """
     payments = scope.apply(events).where(is_one_of("payment_started", "payment_completed"))
-    sliced = with_overlapping_slices(
-        event_steps(payments, completes=IS_PAYMENT),
-        epoch_seconds(),
-        width=4 * HOUR,
-        look_back=PAYMENT_TIMEOUT,
-        look_ahead=PAYMENT_TIMEOUT,
-    )
-    in_order = f"OVER ({USER_SLICE})"
-    until_next = seconds_between("event_time", f"lead(event_time) {in_order}")
-    converts = f"NOT completes AND lead(completes) {in_order} AND {until_next} <= {PAYMENT_TIMEOUT}"
+    step = "struct(event_time, completes)"
+    neighbours = {"earlier": last_before(step), "later": next_value(step)}
+    until_next = seconds_between("event_time", "later.event_time")
+    converts = f"NOT completes AND later.completes AND {until_next} <= {PAYMENT_TIMEOUT}"
+    awaited = f"NOT earlier.completes AND {seconds_between('earlier.event_time', 'event_time')} <= {PAYMENT_TIMEOUT}"
     per_user = (
-        each_once(sliced, USER_SLICE)
-        .select("*", *named(took=f"IF({converts}, {until_next}, NULL)"))
-        .select("*", *named(stray=f"completes AND lag(took) {in_order} IS NULL"))
-        .where("owned")
+        with_running(event_steps(payments, completes=IS_PAYMENT), neighbours, distinct=True)
+        .select("*", *named(took=f"IF({converts}, {until_next}, NULL)", stray=f"completes AND ({awaited}) IS NOT TRUE"))
         .groupBy("user_id", *named(date=date_of()))
         .agg(*named(starts="count_if(NOT completes)", hits="count(took)", strays="count_if(stray)", took="sum(took)"))
     )
@@ -102,8 +95,10 @@ def repeat_purchases(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFra
 
     A purchase is a completed payment of a positive amount, counted once however often it is stored.
     """
-    payments = fenced(event_steps(scope.apply(events).where(IS_PAYMENT), "amount")).where("amount > 0")
+    payments = event_steps(scope.apply(events).where(IS_PAYMENT), "amount")
     sequence = {"purchase_number": running_count(), "next_time": next_value("event_time")}
+    positive = fenced(payments).where("amount > 0")
+    purchases = with_running(positive, sequence, distinct=True, crowded=is_crowded(payments))
     measures = named(
         payers="count(*)",
         revenue=money_sum("amount"),
@@ -111,4 +106,4 @@ def repeat_purchases(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFra
         repeat_rate=ratio("count(next_time)", "count(*)"),
         mean_seconds_to_next=f"avg({seconds_between('event_time', 'next_time')})",
     )
-    return with_running(payments, sequence, distinct=True).groupBy("purchase_number").agg(*measures)
+    return purchases.groupBy("purchase_number").agg(*measures)

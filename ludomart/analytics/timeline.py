@@ -29,6 +29,7 @@ def player_timeline(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
         keys=[],
         order=["user_id"],
         slice_by="slice",
+        crowded=False,
     )
     numbered = with_running(
         rows,

@@ -10,8 +10,8 @@ from ludomart.functions.times import MINUTE, epoch_seconds, month_start, period_
 from ludomart.marts.sessions import activity_spans, stitch_sessions
 from ludomart.marts.users import user_data
 from ludomart.operators.percentiles import exact_percentiles
-from ludomart.operators.running import event_steps
-from ludomart.operators.slices import USER_SLICE, each_once, slice_seconds, with_overlapping_slices
+from ludomart.operators.running import event_steps, last_before, next_value, with_running
+from ludomart.operators.slices import each_once, is_crowded, slice_seconds, with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 LONGEST_PAUSE = 30 * MINUTE
@@ -52,27 +52,40 @@ def session_length_percentiles(events: DataFrame, scope: Scope = DEFAULT_SCOPE)
 
 def event_paths(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every run of three events within a visit: how often, by how many users, and how often it ends the visit."""
-    steps = event_steps(scope.apply(events).where("event_name IS NOT NULL"), third_event="event_name")
-    width = max(12 * slice_seconds(steps), 4 * LONGEST_PAUSE)
-    sliced = with_overlapping_slices(
-        steps, epoch_seconds(), width=width, look_back=2 * LONGEST_PAUSE, look_ahead=LONGEST_PAUSE
-    )
-    in_order = f"OVER ({USER_SLICE})"
 
     def follows(earlier: str, later: str) -> str:
         return f"({seconds_between(earlier, later)} <= {LONGEST_PAUSE})"
 
-    first_time, second_time = f"lag(event_time, 2) {in_order}", f"lag(event_time) {in_order}"
-    path = named(
-        first_event=f"lag(third_event, 2) {in_order}",
-        second_event=f"lag(third_event) {in_order}",
-        unbroken=f"{follows(first_time, second_time)} AND {follows(second_time, 'event_time')}",
-        continues=follows("event_time", f"lead(event_time) {in_order}"),
-    )
+    exits = f"count_if({follows('event_time', 'next_time')} IS NOT TRUE)"
     return (
-        each_once(sliced, USER_SLICE)
-        .select("*", *path)
-        .where("owned AND unbroken")
-        .groupBy("first_event", "second_event", "third_event")
-        .agg(*named(paths="count(*)", users="count(DISTINCT user_id)", exits="count_if(continues IS NOT TRUE)"))
+        _with_neighbours(event_steps(scope.apply(events).where("event_name IS NOT NULL"), "event_name"))
+        .where(f"{follows('first_time', 'second_time')} AND {follows('second_time', 'event_time')}")
+        .groupBy("first_event", "second_event", *named(third_event="event_name"))
+        .agg(*named(paths="count(*)", users="count(DISTINCT user_id)", exits=exits))
+    )
+
+
+def _with_neighbours(steps: DataFrame) -> DataFrame:
+    """Each step once, with the two before it and the time of the next, at least where they are in its visit.
+
+    Overlapping slices show these in one pass. Only if a burst overfills them are they carried across in two.
+    """
+    width = max(12 * slice_seconds(steps), 4 * LONGEST_PAUSE)
+    if is_crowded(steps, slice_by=period_number(width)):
+        second = {"second_event": last_before("event_name"), "second_time": last_before("event_time")}
+        first = {"first_event": last_before("second_event"), "first_time": last_before("second_time")}
+        paired = with_running(steps, second | {"next_time": next_value("event_time")}, distinct=True, crowded=True)
+        return with_running(paired, first, crowded=True)
+
+    window = "PARTITION BY user_id, slice ORDER BY event_time, event_id"
+    neighbours = named(
+        first_event=f"lag(event_name, 2) OVER ({window})",
+        first_time=f"lag(event_time, 2) OVER ({window})",
+        second_event=f"lag(event_name) OVER ({window})",
+        second_time=f"lag(event_time) OVER ({window})",
+        next_time=f"lead(event_time) OVER ({window})",
+    )
+    sliced = with_overlapping_slices(
+        steps, epoch_seconds(), width=width, look_back=2 * LONGEST_PAUSE, look_ahead=LONGEST_PAUSE
     )
+    return each_once(sliced, window).select("*", *neighbours).where("owned")

@@ -12,6 +12,7 @@ from ludomart.functions.times import seconds_between
 from ludomart.marts.users import DIMENSIONS, profiles, registered
 from ludomart.operators.fence import fenced
 from ludomart.operators.running import event_steps, max_before, running_count, with_running
+from ludomart.operators.slices import is_crowded
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 _CAMPAIGN_LAST = ("platform", "country", "app_version", "utm_campaign")
@@ -52,6 +53,7 @@ def _unlock_progression(
         fenced(candidates).where("unlocks OR won"),
         {number: running_count("unlocks"), "previous_time": max_before("event_time")},
         lookup=profiles(users),
+        crowded=is_crowded(candidates),
     )
     return staged.groupBy("user_id", "install_date", *dimensions, number).agg(
         *named(time_to_reach=f"sum({_SECONDS_SINCE_PREVIOUS})", battles="count_if(NOT unlocks)")

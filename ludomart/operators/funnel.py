@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from ludomart.functions import named, quoted
 from ludomart.functions.measures import is_one_of
 from ludomart.functions.times import HOUR, period_number, seconds_between
+from ludomart.operators.running import event_steps
+from ludomart.operators.slices import is_crowded, with_rank_slices
 
-_IN_HOUR = "PARTITION BY user_id, hour ORDER BY event_time, event_id"
+_IN_SLICE = "PARTITION BY user_id, slice ORDER BY event_time, event_id"
 
 
 def ordered_funnel(events: DataFrame, stages: Sequence[str], within_seconds: int) -> DataFrame:
@@ -20,9 +22,11 @@ def ordered_funnel(events: DataFrame, stages: Sequence[str], within_seconds: int
     name after the stage before, at most ``within_seconds`` after stage 1. Names must differ.
     """
     stage = f"CAST(array_position(array({', '.join(map(quoted, stages))}), event_name) AS INT)"
-    steps = events.where(is_one_of(*stages)).select(
-        "user_id", "event_time", "event_id", *named(stage=stage, hour=period_number(HOUR))
-    )
+    steps = event_steps(events.where(is_one_of(*stages)), stage=stage)
+    if is_crowded(steps, slice_by=period_number(HOUR)):
+        steps = with_rank_slices(steps.distinct(), ["user_id", "event_time", "event_id"], "slice")
+    else:
+        steps = steps.select("*", *named(slice=period_number(HOUR)))
     in_time = f"{seconds_between('get(reached, 0)', 'step.event_time')} <= {within_seconds}"
     walk = f"""aggregate(
         sort_array(collect_list(struct(event_time, event_id, stage))),
@@ -39,16 +43,16 @@ def ordered_funnel(events: DataFrame, stages: Sequence[str], within_seconds: int
 
 
 def _possible_steps(steps: DataFrame, stage_count: int) -> DataFrame:
-    """The events that the walk could take, at whichever stage a user enters their hour.
+    """The events that the walk could take, at whichever stage a user enters a slice of their history.
 
-    That is the hour's first event of a stage, or the first one after a possible step of the stage
-    before: at most k events of stage k. What is left of a user is bounded by the calendar.
+    That is the slice's first event of a stage, or the first one after a possible step of the stage
+    before: at most k events of stage k. What is left of a user is a few rows per slice.
     """
 
     def latest_earlier(condition: str) -> str:
-        return f"max(IF({condition}, place, NULL)) OVER ({_IN_HOUR} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        return f"max(IF({condition}, place, NULL)) OVER ({_IN_SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-    placed = named(place=f"row_number() OVER ({_IN_HOUR})", repeats=f"stage <=> lag(stage) OVER ({_IN_HOUR})")
+    placed = named(place=f"row_number() OVER ({_IN_SLICE})", repeats=f"stage <=> lag(stage) OVER ({_IN_SLICE})")
     marked = steps.select("*", *placed, *named(possible="false")).where("NOT repeats")
     for stage in range(1, stage_count + 1):
         same_stage = latest_earlier(f"stage = {stage}")

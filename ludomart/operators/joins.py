@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions import named
-from ludomart.functions.times import period_number
-from ludomart.operators.slices import slice_seconds
+from ludomart.operators.slices import clock_slice
 
 # Rows of a few keys each, so some hundred megabytes at the most.
 MAX_BROADCAST_ROWS = 3_000_000
@@ -27,6 +26,6 @@ def histories_of(user_ids: DataFrame, events: DataFrame, max_broadcast: int = MA
     if user_ids.count() <= max_broadcast:
         return events.join(F.broadcast(user_ids), "user_id", "left_semi")
     key = ["user_id", "_slice"]
-    sliced = events.select("*", *named(_slice=period_number(slice_seconds(events))))
+    sliced = events.select("*", *named(_slice=clock_slice(events)))
     slices = sliced.select(key).distinct().join(user_ids, "user_id", "left_semi")
     return sliced.join(slices, key, "left_semi").select(events.columns)

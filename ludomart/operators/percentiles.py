@@ -28,6 +28,7 @@ def exact_percentiles(
         keys=keys,
         order=[value],
         slice_by=f"floor({value} / {_VALUES_PER_SLICE})",
+        crowded=False,
     )
     percentiles = {
         name: f"min(IF(last_rank * 100 >= {percent} * size, {value}, NULL))"

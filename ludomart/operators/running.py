@@ -10,6 +10,7 @@ an hour or less) and works in three steps:
 3. a join on key and slice puts the two together.
 
 The rows are read and shuffled once. No task holds more than one slice of a key, or one row per slice.
+If a slice would itself be too large, the rows are sliced by their rank instead.
 """
 
 from __future__ import annotations
@@ -20,9 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named
-from ludomart.functions.times import period_number
 from ludomart.operators.fence import fenced
-from ludomart.operators.slices import each_once, slice_seconds
+from ludomart.operators.slices import clock_slice, each_once, is_crowded, with_rank_slices
 
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -102,6 +102,7 @@ def with_running(
     slice_by: str | None = None,
     lookup: DataFrame | None = None,
     distinct: bool = False,
+    crowded: bool | None = None,
 ) -> DataFrame:
     """Add running values to ``rows``; by default along each user's events.
 
@@ -114,8 +115,9 @@ def with_running(
         lookup: one row per key, to be inner-joined. It is joined to the slices rather than to
             the rows, so a hot key does not skew that join either.
         distinct: whether to keep only one row per ``event_id``, which takes no further shuffle here.
+        crowded: whether some slice is too large for one task. Unless given it is measured, so
+            give it for rows that are dear to compute.
     """
-    slice_by = slice_by or period_number(slice_seconds(rows))
     slice_key = [*keys, "_slice"]
     ordering = ", ".join(order)
     in_slice = f"PARTITION BY {', '.join(slice_key)} ORDER BY {ordering}"
@@ -129,8 +131,16 @@ def with_running(
         carried[others] = recipe.carried.format(value=name, window=over_slices)
         combined[name] = recipe.combined.format(inside=own, carried=others)
 
+    slice_by = slice_by or clock_slice(rows)
+    if crowded is None:
+        crowded = is_crowded(rows, keys, slice_by)
+    if crowded:
+        sliced = with_rank_slices(rows.distinct() if distinct else rows, [*keys, *order], "_slice")
+    else:
+        sliced = rows.selectExpr("*", f"{slice_by} AS _slice")
+
     # Both steps share one shuffle only if they ask the same of it: all columns, and no test for a null slice.
-    shuffled = rows.selectExpr("*", f"coalesce({slice_by}, 0) AS _slice").repartition(*slice_key)
+    shuffled = sliced.selectExpr(*rows.columns, "coalesce(_slice, 0) AS _slice").repartition(*slice_key)
     sliced = fenced(shuffled, *slice_key)
     if distinct:
         sliced = each_once(sliced, in_slice)
@@ -139,8 +149,9 @@ def with_running(
     if lookup is not None:
         slices = slices.join(lookup, list(keys))
         looked_up = [column for column in lookup.columns if column not in keys]
+    # The rows are sorted for a merge already. Broadcast, they would all meet their key's slices in one task.
     return (
         sliced.select("*", *named(**inside))
-        .join(slices, slice_key)
+        .join(slices.hint("merge"), slice_key)
         .select(*rows.columns, *looked_up, *named(**combined))
     )

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import inf
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from ludomart.functions.times import DAY, HOUR, MINUTE
+from ludomart.functions import named
+from ludomart.functions.times import DAY, HOUR, MINUTE, period_number
+from ludomart.sources.scratch import materialize
 
 MAX_QUANTILE_SLICES = 10_000
 
-# The window over one user's events in one overlapping slice.
-USER_SLICE = "PARTITION BY user_id, slice ORDER BY event_time, event_id"
+# One task sorts this many rows in less time than it takes to spread them.
+HARMLESS_ROWS = 250_000
+ROWS_PER_RANK_SLICE = 1 << 17
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -25,6 +29,33 @@ def slice_seconds(rows: DataFrame) -> int:
     return min(max(365 * DAY // (8 * shuffle_partitions(rows)), MINUTE), HOUR)
 
 
+def clock_slice(rows: DataFrame) -> str:
+    """The expression for the slice that an event's time falls into."""
+    return period_number(slice_seconds(rows))
+
+
+def is_crowded(rows: DataFrame, keys: Sequence[str] = ("user_id",), slice_by: str | None = None) -> bool:
+    """Whether one slice of one key holds over two tasks' share of ``rows``, as in a burst or a flood of copies.
+
+    This takes a pass over the key and time columns.
+    """
+    sizes = rows.groupBy(*keys, *named(_slice=slice_by or clock_slice(rows))).count()
+    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    return largest > max(HARMLESS_ROWS, 2 * total / shuffle_partitions(rows))
+
+
+def with_rank_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add the column ``name``: runs of rows along ``order``, of a bounded length however the values are spread.
+
+    That takes a sort of all rows, whose result is stored because the cuts differ from run to run.
+    Equal rows are told apart by the task that read them, so even they are spread.
+    """
+    marked = rows.select("*", *named(_origin="spark_partition_id()"))
+    ordered = marked.repartitionByRange(shuffle_partitions(rows), *order, "_origin").sortWithinPartitions(*order)
+    run = named(**{name: f"monotonically_increasing_id() DIV {ROWS_PER_RANK_SLICE}"})
+    return materialize(ordered.select(*rows.columns, *run), "ranked-rows")
+
+
 def with_overlapping_slices(
     rows: DataFrame, second: str, *, width: int, look_back: int = 0, look_ahead: int = 0
 ) -> DataFrame:

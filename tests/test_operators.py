@@ -11,7 +11,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from ludomart.operators import running
+from ludomart.operators import running, slices
 from ludomart.operators.funnel import ordered_funnel
 from ludomart.operators.itemsets import frequent_itemsets
 from ludomart.operators.joins import histories_of
@@ -28,8 +28,10 @@ def frame(spark, **columns):
     return spark.createDataFrame(pa.table(columns))
 
 
+@pytest.mark.parametrize("crowded", [False, True])
 @pytest.mark.parametrize("distinct", [False, True])
-def test_running_values_equal_one_window_per_user(events_of, distinct):
+def test_running_values_equal_one_window_per_user(events_of, monkeypatch, distinct, crowded):
+    monkeypatch.setattr(slices, "ROWS_PER_RANK_SLICE", 4)
     random = Random(1)
     rows = [
         event(random.choice([1, 1, 2, 3]), 600 * random.randrange(150), "heroine_upgrade", final_level=level)
@@ -51,7 +53,7 @@ def test_running_values_equal_one_window_per_user(events_of, distinct):
         f"last(final_level, true) OVER ({EARLIER}) AS latest",
         f"lead(event_time) OVER ({IN_ORDER}) AS next_time",
     )
-    assert_same_rows(running.with_running(steps, recipes, distinct=distinct), plain)
+    assert_same_rows(running.with_running(steps, recipes, distinct=distinct, crowded=crowded), plain)
 
 
 @pytest.mark.parametrize(("partitions", "seconds"), [(8, 3600), (10_000, 394), (1_000_000, 60)])
@@ -69,9 +71,9 @@ def test_overlapping_slices_own_each_row_once(spark):
 
 def test_quantile_slices_follow_the_order_and_are_even(spark):
     sliced = tuples(with_quantile_slices(frame(spark, id=[number**4 for number in range(3200)]), "id"))
-    slices = [number for _, number in sliced]
-    assert slices == sorted(slices)
-    assert max(Counter(slices).values()) <= 2 * 3200 / 32
+    numbers = [number for _, number in sliced]
+    assert numbers == sorted(numbers)
+    assert max(Counter(numbers).values()) <= 2 * 3200 / 32
 
 
 def test_percentiles_are_exact(spark):

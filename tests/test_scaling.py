@@ -46,7 +46,7 @@ def log_scans(plan: str) -> list[str]:
 
 
 @pytest.mark.parametrize("mart", [mart for mart in MARTS if EVENTS in mart.reads], ids=lambda mart: mart.name)
-def test_a_mart_reads_the_log_once_with_the_window_pushed_down(tables, plan_of, mart):
+def test_a_marts_plan_has_one_scan_of_the_log_with_the_window_pushed_down(tables, plan_of, mart):
     plan = plan_of(mart.rows(tables.get, DEFAULT_SCOPE))
     (scan,) = log_scans(plan)
     assert "GreaterThanOrEqual(event_time" in scan and "received_at" not in scan
