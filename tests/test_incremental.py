@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ludomart.cli import main
 from ludomart.marts.catalog import MARTS, USERS, select_marts
 from ludomart.plans.incremental import apply_backlog
 from ludomart.plans.jobs import hourly_monitor_backfill
@@ -20,7 +21,7 @@ def test_a_backlog_in_overlapping_parts_gives_the_marts_of_a_rebuild(spark, dirt
     refresh(read_log(spark, dirty_dir), warehouse)
     # The first update gets through only some of the marts, as if it had been stopped.
     apply_backlog(backlog.where("event_id < 100100"), warehouse, MARTS[:8])
-    apply_backlog(backlog, warehouse)
+    main(["update", "--backlog", f"{dirty_dir}/pending_events.parquet", "--warehouse", warehouse.path])
     side_by_side(lambda mart: assert_matches_definition(warehouse.read(mart.name), mart.name, extended_dir), MARTS)
 
 

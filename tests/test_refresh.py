@@ -9,10 +9,11 @@ from datetime import datetime
 import pytest
 
 from ludomart import Scope
+from ludomart.cli import main
 from ludomart.marts.catalog import EVENTS, MARTS, USERS, Mart, select_marts
 from ludomart.marts.users import user_data
-from ludomart.plans.invariants import check_marts
-from ludomart.plans.refresh import refresh, refresh_marts, resume_refresh
+from ludomart.plans.invariants import REPORT
+from ludomart.plans.refresh import refresh, resume_refresh
 from ludomart.plans.runs import DEFAULT_RETRIES, RetryPolicy, RunInProgress, exclusive_run
 from ludomart.sources.event_log import log_path, read_log
 from ludomart.sources.files import Journal
@@ -39,11 +40,13 @@ def log(spark, dirty_dir):
     return read_log(spark, dirty_dir)
 
 
-def test_refreshed_marts_are_right_and_damage_to_one_is_flagged(spark, dirty_dir, log, tmp_path):
-    warehouse = refresh_marts(spark, log_path(dirty_dir), str(tmp_path))
+def test_refreshed_marts_are_right_and_damage_to_one_is_flagged(dirty_dir, warehouse):
+    places = ["--log", log_path(dirty_dir), "--warehouse", warehouse.path]
+    assert main(["refresh", *places]) == 0
     side_by_side(lambda mart: assert_matches_definition(warehouse.read(mart.name), mart.name, dirty_dir), MARTS)
     warehouse.store("wau_dashboard", warehouse.read("wau_dashboard").where("platform != 'ios'"))
-    assert check_marts(log, warehouse).failed == ["weekly_users"]
+    assert main(["check", *places]) == 1
+    assert tuples(warehouse.read(REPORT).where("NOT holds"), "check_name") == [("weekly_users",)]
 
 
 def test_a_mart_comes_after_all_that_it_reads():

@@ -115,6 +115,20 @@ def test_progress_goes_by_event_time_and_not_by_arrival(follow, warehouse):
     ]
 
 
+def test_a_running_query_picks_up_files_as_they_arrive(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    running = sessions.follow_sessions(watch_events(spark, str(inbox)), Sink(warehouse, interval="1 second"))
+    try:
+        for name, times, expected in [("a", [0, 60, 3000, 3060], [(1, 60), (2, 60)]), ("b", [1500], [(1, 3060)])]:
+            write_log(inbox / f"_{name}", [event(1, at) for at in times])
+            (inbox / f"_{name}").rename(inbox / f"{name}.parquet")
+            running.processAllAvailable()
+            assert tuples(warehouse.read(sessions.SESSIONS), "session_number", "session_duration_seconds") == expected
+    finally:
+        running.stop()
+
+
 def test_a_table_is_not_continued_from_another_checkpoint(spark, warehouse, tmp_path):
     warehouse.table(players.PROGRESS).replace(spark.range(1), batch=5)
     write_log(tmp_path / "inbox" / "first.parquet", [event(1)])
