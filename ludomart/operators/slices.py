@@ -37,11 +37,17 @@ def clock_slice(rows: DataFrame) -> str:
 def is_crowded(rows: DataFrame, keys: Sequence[str] = ("user_id",), slice_by: str | None = None) -> bool:
     """Whether one slice of one key holds over two tasks' share of ``rows``, as in a burst or a flood of copies.
 
-    This takes a pass over the key and time columns.
+    It takes a pass over a few narrow columns. As a rule not even all keys together fill a slice
+    that far, which is quicker to count.
     """
-    sizes = rows.groupBy(*keys, *named(_slice=slice_by or clock_slice(rows))).count()
-    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    return largest > max(HARMLESS_ROWS, 2 * total / shuffle_partitions(rows))
+    slices = named(_slice=slice_by or clock_slice(rows))
+
+    def overfull(*group: str) -> bool:
+        sizes = rows.groupBy(*group, *slices).count()
+        largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+        return largest > max(HARMLESS_ROWS, 2 * total / shuffle_partitions(rows))
+
+    return overfull() and overfull(*keys)
 
 
 def with_rank_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -30,7 +30,7 @@ def follow_payment_outcomes(events: DataFrame, sink: Sink, scope: Scope = DEFAUL
     def decide_again(table: Table, arrived: DataFrame, number: int) -> None:
         touched = broadcast_if_few(_in_slices(arrived).select("user_id", "slice").distinct())
         nearby = _in_slices(sink.warehouse.read(PAYMENTS)).join(touched, touched.columns, "left_semi")
-        table.merge(_outcomes(nearby.distinct()), ["event_id"], batch=number)
+        table.merge(_outcomes(nearby), ["event_id"], batch=number)
 
     payments = scope.apply(events).where(is_one_of("payment_started", "payment_completed"))
     rows = payments.select("event_id", "user_id", "event_time", "amount", *named(completes=IS_PAYMENT))
@@ -42,11 +42,19 @@ def _in_slices(payments: DataFrame) -> DataFrame:
 
 
 def _outcomes(sliced: DataFrame) -> DataFrame:
+    """Completions are looked up per second rather than per event, so no burst makes the window large."""
     next_completion = "min(IF(completes, event_time, NULL)) OVER (PARTITION BY user_id, slice ORDER BY event_time DESC)"
-    in_time = f"{seconds_between('event_time', 'next_completion')} <= {PAYMENT_TIMEOUT}"
-    verdict = named(completed_at=f"IF({in_time}, next_completion, NULL)", abandoned=f"({in_time}) IS NOT TRUE")
+    completed_seconds = (
+        sliced.groupBy("user_id", "slice", "owned", "event_time")
+        .agg(*named(completes="bool_or(completes)"))
+        .select("*", *named(completed_at=next_completion))
+        .where(f"owned AND {seconds_between('event_time', 'completed_at')} <= {PAYMENT_TIMEOUT}")
+        .select("user_id", "event_time", "completed_at")
+    )
     return (
-        sliced.select("*", *named(next_completion=next_completion))
-        .where("owned AND NOT completes")
-        .select("event_id", "user_id", *named(started_at="event_time"), "amount", *verdict)
+        sliced.where("owned AND NOT completes")
+        .distinct()
+        .join(completed_seconds, ["user_id", "event_time"], "left")
+        .selectExpr("event_id", "user_id", "event_time AS started_at", "amount", "completed_at")
+        .select("*", *named(abandoned="completed_at IS NULL"))
     )
