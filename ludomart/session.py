@@ -36,3 +36,8 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle deals its rows to, which stands for the size of the job."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,12 +4,20 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludomart.session import default_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once rows are written, the shuffles that led to them only take up the executors' disks.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that nobody else uses, below the folder named in ``spark.checkpoint.dir``."""
@@ -21,10 +29,19 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ludomart-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this session's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="ludomart-")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -33,7 +50,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the written copy outlives any executor. It also gives Spark the rows' true
     size, by which it decides whether they are small enough to broadcast.
     """
+    return _written(rows, new_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a large intermediate: the folder made for it is removed after the block."""
     spark = rows.sparkSession
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    copy = _written(rows, path)
+    try:
+        yield copy
+    finally:
+        folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with default_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
