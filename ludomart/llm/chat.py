@@ -49,9 +49,9 @@ def rotate_perspectives(
     ``loss_spans`` of the speaker's words and closing markers (code points from 0, end excluded),
     and the text as ``segments`` that are each learned or not.
 
-    Turns go by number, a null last, and ties by speaker and text. Repeated rows count once. A null
-    text is empty, a null role is the speaker ``unknown``, and a null id names one dialogue. A part
-    with only system turns has no participant and so no example.
+    Turns go by number and ties by speaker and text; those without a number close the first part.
+    Repeated rows count once. A null text is empty, a null role is the speaker ``unknown``, and a
+    null id names one dialogue. A part with only system turns has no participant and so no example.
 
     No example grows without bound. A dialogue is cut into parts of ``part_turns`` turn numbers. Over
     ``most_ties`` different rows with one number have no order to keep, and are dealt into parts of their own.
@@ -61,12 +61,10 @@ def rotate_perspectives(
     )
     ties = rows.groupBy("place").agg(*named(count="count(DISTINCT xxhash64(speaker, text))"))
     crowded = materialize(ties.where(f"count > {most_ties}"), "crowded-turns")
-    overflow = f"struct(place.turn, pmod(xxhash64(speaker, text), ceil(count / {part_turns})))"
+    overflow = f"nvl2(count, struct(place.turn, pmod(xxhash64(speaker, text), ceil(count / {part_turns}))), NULL)"
     parts = (
         join_spread(rows, crowded, "place", "text, speaker", "left", counts=crowded)
-        .groupBy(
-            "place.conv_id", *named(part=f"floor(place.turn / {part_turns})", overflow=f"nvl2(count, {overflow}, NULL)")
-        )
+        .groupBy("place.conv_id", *named(part=f"floor(coalesce(place.turn, 0) / {part_turns})", overflow=overflow))
         .agg(*named(turns="sort_array(collect_set(struct(place.turn IS NULL, place.turn, speaker, text)))"))
     )
     views = parts.select("*", *named(speaker=f"explode(array_remove(array_distinct(turns.speaker), '{SYSTEM}'))"))
