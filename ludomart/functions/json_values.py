@@ -10,25 +10,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-_END_MARK = "end_of_the_clients_text"
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
 def with_documents(rows: DataFrame, **texts: str) -> DataFrame:
     """Add each of ``texts`` parsed, under its keyword; null unless it is exactly one JSON object.
 
     Spark stops reading after the first value and so accepts ``{"a": 1} junk``. A text is therefore
-    parsed as the head of a list, whose next entry must be the mark appended here.
+    parsed as the head of a list, whose next entry must be the text's own hash.
+
+    Of a key that an object repeats, the last value counts. Spark accepts such objects only by a
+    setting of the session, which is switched on here and has to stay on while the rows are used.
     """
+    rows.sparkSession.conf.set(_ALLOW_REPEATED_KEYS, "true")
 
     def parse(text: str) -> str:
-        marked = f"""concat('[', {text}, ',{{"{_END_MARK}":0}}]')"""
-        return rf"IF(startswith(ltrim(' \t\r\n', {text}), '{{'), try_parse_json({marked}), NULL)"
+        listed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+        return rf"IF(startswith(ltrim(' \t\r\n', {text}), '{{'), {listed}, NULL)"
+
+    def head(name: str) -> str:
+        whole = f"try_variant_get(_list_{name}, '$[1]', 'bigint') = xxhash64(_text_{name})"
+        return f"IF({whole}, variant_get(_list_{name}, '$[0]'), NULL) AS {name}"
+
+    given = rows.selectExpr("*", *(f"{text} AS _text_{name}" for name, text in texts.items()))
+    lists = given.selectExpr("*", *(f"{parse(f'_text_{name}')} AS _list_{name}" for name in texts))
+    return lists.selectExpr(*rows.columns, *map(head, texts))
 
-    def head(parsed: str) -> str:
-        return f"IF(variant_get({parsed}, '$[1].{_END_MARK}') IS NULL, NULL, variant_get({parsed}, '$[0]'))"
 
-    lists = rows.selectExpr("*", *(f"{parse(text)} AS _{name}" for name, text in texts.items()))
-    return lists.selectExpr(*rows.columns, *(f"{head(f'_{name}')} AS {name}" for name in texts))
+def with_numbers_quoted(text: str) -> str:
+    """JSON in which each number is a string of its digits, so that parsing cannot respell it. Broken JSON stays so."""
+    next_number = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=[ \t\r\n]*+[,\]}}])'
+    return f"""regexp_replace({text}, r'{next_number}', '$1"$2"')"""
+
+
+def as_written(text: str, document: str, key: str) -> str:
+    """The value of a top-level ``key`` as JSON, null for JSON's null; an object or list is cut from ``text`` unchanged.
+
+    The text is read in runs that each end with a bracket outside the strings, keeping track of the depth.
+    """
+    runs = rf"""regexp_extract_all({text}, r'\G(?:{_STRING}|[^"{{}}\[\]]++)*+.', 0)"""
+    opens = rf"""run RLIKE r'(?:\A|,)\s*+"{key}"\s*+:\s*+[{{\[]\z'"""
+    cut = f"""aggregate({runs}, struct(0 AS depth, false AS inside, string(NULL) AS value), (so_far, run) -> struct(
+        so_far.depth + IF(right(run, 1) IN ('{{', '['), 1, -1) AS depth,
+        IF(so_far.depth = 1, {opens}, so_far.inside) AS inside,
+        CASE WHEN so_far.depth = 1 AND {opens} THEN right(run, 1)
+             WHEN so_far.depth > 1 AND so_far.inside THEN so_far.value || run ELSE so_far.value END AS value)).value"""
+    value = _get(document, key, "variant")
+    is_nested = f"left({_kind(document, key)}, 1) IN ('O', 'A')"
+    return f"IF(is_variant_null({value}), NULL, coalesce(IF({is_nested}, {cut}, NULL), to_json({value})))"
 
 
 def _get(document: str, path: str, as_type: str) -> str:
@@ -44,12 +75,6 @@ def _is_scalar(as_string: str, kind: str) -> str:
     return f"left({as_string}, 1) NOT IN ('{{', '[') OR {kind} = 'STRING'"
 
 
-def json_text(document: str, path: str) -> str:
-    """A value of any kind, written as JSON again; null for JSON's null."""
-    value = _get(document, path, "variant")
-    return f"IF(is_variant_null({value}), NULL, to_json({value}))"
-
-
 def unquoted_long(document: str, path: str) -> str:
     """A 64-bit integer that is written as one."""
     return f"IF({_kind(document, path)} = 'BIGINT', {_get(document, path, 'bigint')}, NULL)"

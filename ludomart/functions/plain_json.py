@@ -49,9 +49,9 @@ def is_plain(text: str, forms: Mapping[str, Form]) -> str:
 
 
 def value(text: str, key: str, form: Form) -> str:
-    """The value of ``key`` in a plain object, null if it is absent."""
+    """The value of ``key`` in a plain object, null if it is absent; the last one if it is repeated."""
     label = f'"{key}":'
-    rest = f"substr({text}, instr({text}, '{label}') + {len(label)})"
+    rest = f"substring_index({text}, '{label}', -1)"
     return f"IF(contains({text}, '{label}'), {form.cut.format(rest=rest)}, NULL)"
 
 

@@ -25,8 +25,8 @@ _LINE_FIELDS = {
     "user_id": json_values.unquoted_long("document", "user_id"),
     "event_time": f"try_cast({_TIME_TEXT} AS TIMESTAMP_NTZ)",
     "event_name": json_values.string("document", "event_name"),
-    "app_version": json_values.text("document", "app_version"),
-    "parameters": json_values.json_text("document", "parameters"),
+    "app_version": json_values.text("as_spelt", "app_version"),
+    "parameters": json_values.as_written("line", "document", "parameters"),
 }
 
 _STATUS = """CASE
@@ -41,7 +41,7 @@ END"""
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the log's columns, read from ``line``, and a ``status``: ``ok`` or the first fault found."""
     return (
-        json_values.with_documents(lines, document="line")
+        json_values.with_documents(lines, document="line", as_spelt=json_values.with_numbers_quoted("line"))
         .select(*lines.columns, *named(is_object="document IS NOT NULL", **_LINE_FIELDS))
         .select(*lines.columns, *_LINE_FIELDS, *named(status=_STATUS))
     )

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import json
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ludomart.functions import json_values, named, plain_json
-from ludomart.sources.scratch import materialize
 
-_JSON_TYPE = """CASE left(schema_of_variant(value), 4)
-    WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean' WHEN 'ARRA' THEN 'array'
-    WHEN 'OBJE' THEN 'object' WHEN 'VOID' THEN 'null' ELSE 'number'
-END"""
-
-_SHAPE_COLUMNS = ("event_name", "shape", "events", "first_received", "last_received")
+_JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "array", dict: "object", type(None): "null"}
 
 
 def payload_field_census(log: DataFrame) -> DataFrame:
@@ -22,35 +18,39 @@ def payload_field_census(log: DataFrame) -> DataFrame:
 
     Lists are not entered. A payload that is no JSON object has the path ``''`` and the type
     ``unreadable``. Payloads are counted by their skeleton, of which there are few; only those are
-    parsed, and only one of each shape is taken apart.
+    parsed and taken apart. Of a repeated key, the last value counts.
     """
     seen = named(events="sum(events)", first_received="min(first_received)", last_received="max(last_received)")
     skeletons = log.groupBy("event_name", *named(skeleton=plain_json.skeleton("parameters"))).agg(
         *named(events="count(*)", first_received="min(received_at)", last_received="max(received_at)")
     )
-    shapes = materialize(
+    shapes = (
         json_values.with_documents(skeletons, document="skeleton")
-        .groupBy("event_name", *named(shape="schema_of_variant(document)"))
-        .agg(*seen, *named(example="first(skeleton)")),
-        "payload-shapes",
+        .groupBy("event_name", *named(example="IF(document IS NULL, NULL, skeleton)"))
+        .agg(*seen)
     )
-    unreadable = shapes.where("shape IS NULL").selectExpr(*_SHAPE_COLUMNS, "'' AS path", "'unreadable' AS json_type")
-    # A key with a dot in it can spell the same path as a nested key; the payload still counts once.
-    fields = reduce(DataFrame.union, _fields_by_depth(shapes.where("shape IS NOT NULL")), unreadable).distinct()
-    return fields.groupBy("event_name", "path", "json_type").agg(*seen)
-
-
-def _fields_by_depth(shapes: DataFrame) -> list[DataFrame]:
-    """The keys of the examples, one frame for each level of nesting."""
-    spark = shapes.sparkSession
-    levels = []
-    objects = shapes.selectExpr(*_SHAPE_COLUMNS, "'' AS prefix", "parse_json(example) AS object")
-    while not objects.isEmpty():
-        members = spark.sql("SELECT * FROM {objects}, LATERAL variant_explode(object)", objects=objects).select(
-            *_SHAPE_COLUMNS, "value", *named(path="concat(prefix, key)", json_type=_JSON_TYPE)
-        )
-        levels.append(members.drop("value"))
-        objects = members.where("json_type = 'object'").selectExpr(
-            *_SHAPE_COLUMNS, "concat(path, '.') AS prefix", "value AS object"
-        )
-    return levels
+    return shapes.select("*", F.inline(_fields("example"))).groupBy("event_name", "path", "json_type").agg(*seen)
+
+
+def _fields(column: str) -> Column:
+    """The distinct paths and types in a JSON object, found in one walk however deep it is; a null is unreadable."""
+
+    def walk(text: str | None) -> list[tuple[str, str]]:
+        if text is None:
+            return [("", "unreadable")]
+        found, objects = set(), [("", json.loads(text, parse_int=float))]
+        while objects:
+            prefix, members = objects.pop()
+            for key, value in members.items():
+                path = prefix + key.encode(errors="replace").decode()
+                found.add((path, _JSON_TYPES[type(value)]))
+                if isinstance(value, dict):
+                    objects.append((f"{path}.", value))
+        return list(found)
+
+    @F.arrow_udf("array<struct<path: string, json_type: string>>")
+    def fields(texts: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct({"path": pa.string(), "json_type": pa.string()}))
+        return pa.array([walk(text) for text in texts.to_pylist()], kind)
+
+    return fields(column)

@@ -84,7 +84,8 @@ def with_payload_fields(log: DataFrame) -> DataFrame:
 def _with_parses(log: DataFrame, parses: Mapping[str, str]) -> DataFrame:
     """For each named group of events: whether a payload is ``plain_<name>``, or else its ``document_<name>``."""
     checks = (f"IF({events}, {IS_PLAIN}, NULL) AS plain_{name}" for events, name in parses.items())
-    unusual = {f"document_{name}": f"IF(NOT plain_{name}, parameters, NULL)" for name in parses.values()}
+    as_spelt = json_values.with_numbers_quoted("parameters")
+    unusual = {f"document_{name}": f"IF(NOT plain_{name}, {as_spelt}, NULL)" for name in parses.values()}
     return json_values.with_documents(log.selectExpr("*", *checks), **unusual)
 
 

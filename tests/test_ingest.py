@@ -19,8 +19,8 @@ def line(**changes) -> str:
 
 
 STATUSES = {
-    "ok": [line(), f" {line()}\t", line(extra={"event_id": "x"}), line(event_name=" ")],
-    "not_json": [None, "", "text", "[]", "7", line()[:-1], line() + "}", line() + line()],
+    "ok": [line(), f" {line()}\t", line(extra={"event_id": "x"}), line(event_name=" "), line(x=1)[:-1] + ',"x":2}'],
+    "not_json": [None, "", "text", "[]", "7", line()[:-1], line() + "}", line() + line(), line() + ",0] junk"],
     "bad_id": ["{}", line(event_id="1"), line(event_id=1.0), line(user_id=2**63), line(user_id=None, event_time=1)],
     "bad_time": [
         line(event_time=text)
@@ -46,6 +46,14 @@ def test_events_keep_their_whole_payload_and_bad_lines_their_text(spark, warehou
     assert quarantined == [("dump-1.jsonl", "oops", "not_json")]
 
 
+def test_payloads_and_versions_are_stored_as_written(spark, tmp_path):
+    payloads = ['{"z":1.50,"platform":"ios"}', '{ "b" : [{"c":"}\\"]\\u00e9"}, 1e3], "parameters": {} }', "[1.0]"]
+    decoys = '"extra":{"parameters":{"no":1}},"note":",\\"parameters\\":{","parameters":{"first":1}'
+    texts = [f'{line()[:-1]},{decoys},"parameters" : {payload},"app_version":0.30,"end":[]}} ' for payload in payloads]
+    parsed = lines.parse_lines(read_lines(spark, write_data_dir(tmp_path, lines=texts)))
+    assert tuples(parsed, "line_id", "parameters", "app_version") == [(*each, "0.30") for each in enumerate(payloads)]
+
+
 def test_a_stopped_load_is_completed_and_a_repeated_one_adds_nothing(spark, dirty_dir, warehouse, monkeypatch):
     def stop(parsed):
         raise ConnectionError

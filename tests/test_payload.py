@@ -20,6 +20,17 @@ CASES = [
     ('{"platform":""}', "platform", ""),
     (' {\n"platform" : " iOS " } ', "platform", " iOS "),
     ('{"platform":17}', "platform", "17"),
+    ('{"platform":1.50}', "platform", "1.50"),
+    ('{"note":"7 \\" 8", "platform": 17.0 }', "platform", "17.0"),
+    ('{"heroines":[1e3,-0]}', "heroines", ["1e3", "-0"]),
+    ('{"platform":"ios","x":1,"x":2}', "platform", "ios"),
+    ('{"platform": "ios","x":1,"x":{"y":1,"y":2}}', "platform", "ios"),
+    ('{"platform":"ios","platform":"web"}', "platform", "web"),
+    ('{"platform": "ios","platform":"web"}', "platform", "web"),
+    ('{"platform":"ios"},{"end_of_the_clients_text":1}] junk', "payload_ok", False),
+    ('{"platform":"ios"},42] junk', "payload_ok", False),
+    ('{"amount":0.' + "9" * 45 + "}", "amount", Decimal("0.9999")),
+    ("{1:2}", "payload_ok", False),
     ('{"platform":true}', "platform", "true"),
     ('{"platform":null}', "platform", None),
     ('{"platform":{"a":1}}', "platform", None),
@@ -90,7 +101,7 @@ def test_field_is_read_strictly(typed_cases, payload, column, expected):
 
 def read_in_python(payload: str) -> dict:
     try:
-        document = json.loads(payload, parse_float=Decimal)
+        document = json.loads(payload, parse_float=str, parse_int=str)
     except ValueError:
         document = None
     fields = document if isinstance(document, dict) else {}
@@ -98,7 +109,7 @@ def read_in_python(payload: str) -> dict:
     def text(value):
         if isinstance(value, bool):
             return json.dumps(value)
-        return str(value) if isinstance(value, str | int | Decimal) else None
+        return value if isinstance(value, str) else None
 
     amount = re.fullmatch(r"-?\d+(\.\d+)?", text(fields.get("amount")) or "")
     level = re.fullmatch(r"-?\d+", text(fields.get("final_level")) or "")
@@ -153,6 +164,13 @@ def test_damaged_payloads_keep_their_keys_and_types_in_the_census(spark, tmp_pat
     assert tuples(census, "path", "json_type", "events") == sorted((*field, count) for field, count in counts.items())
 
 
+def test_the_census_walks_any_depth_and_repeated_keys(spark, tmp_path):
+    payloads = ['{"a":' * 200 + "1" + "}" * 200, '{"x":1,"x":2}', '{"x": 1,"x":2}']
+    census = payload_field_census(spark, write_data_dir(tmp_path, [event(1, raw=text) for text in payloads]))
+    nested = [(".".join("a" * depth), "object" if depth < 200 else "number", 1) for depth in range(1, 201)]
+    assert tuples(census, "path", "json_type", "events") == [*nested, ("x", "number", 2)]
+
+
 def test_very_long_values_are_read_whole(spark, tmp_path):
     fields = {"result": "x" * 500_000, "round_results": [True, False] * 50_000} | {f"k{n}": n for n in range(20_000)}
     for row in typed(spark, tmp_path, [json.dumps(fields), json.dumps(fields, separators=(",", ":"))]):
