@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ludomart.functions import named
 from ludomart.functions.measures import REVENUE, count_of, sums
 from ludomart.functions.times import MINUTE, epoch_seconds, month_start, period_number, seconds_between
-from ludomart.marts.sessions import activity_spans, stitch_sessions
+from ludomart.marts.sessions import activity_spans, all_sessions
 from ludomart.marts.users import user_data
 from ludomart.operators.percentiles import exact_percentiles
 from ludomart.operators.running import event_steps, last_before, next_value, with_running
@@ -41,7 +41,8 @@ def session_length_percentiles(events: DataFrame, scope: Scope = DEFAULT_SCOPE)
     """Exact percentiles of the session mart's lengths per month and platform; merged sessions distort its means."""
     group = ["month_start", "platform"]
     sessions = (
-        stitch_sessions(activity_spans(events, scope))
+        all_sessions(activity_spans(events, scope))
+        .where("session_duration_seconds > 0")
         .join(user_data(events, scope, ["platform"]), "user_id")
         .select("*", *named(month_start=month_start("session_start")))
     )

@@ -13,7 +13,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludomart.ingest.backlog import append_backlog
+from ludomart.ingest.compaction import TARGET_FILE_BYTES, compact_log
 from ludomart.plans.backfill import backfill_hourly_monitor
+from ludomart.plans.erasure import erase_accounts
 from ludomart.plans.incremental import apply_backlog
 from ludomart.plans.invariants import check_marts
 from ludomart.plans.publish import publish, refresh_database
@@ -24,11 +27,13 @@ from ludomart.session import build_session
 from ludomart.sources.database import Database, Dialect
 from ludomart.sources.event_log import open_log
 from ludomart.sources.payload import with_payload_fields
-from ludomart.sources.table import Warehouse
+from ludomart.sources.table import Table, Warehouse
 from ludomart.streaming import activity, lines, payments, players, sessions
 from ludomart.streaming.inbox import watch_events, watch_lines
 from ludomart.streaming.sink import Sink
 
+logger = logging.getLogger(__name__)
+
 JOB_PACKAGES = ("marts", "plans", "ingest", "quality", "analytics", "sketches", "models")
 
 LIVE_TABLES = {
@@ -64,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild all marts from the log."""
-    warehouse = refresh_marts(spark, options.log, options.warehouse, _scope(options))
+    warehouse = refresh_marts(spark, options.log, options.warehouse, _scope(options), options.namespace)
     mart_totals(warehouse.read).orderBy("mart").show(truncate=False)
 
 
@@ -74,8 +79,28 @@ def _resume(spark: SparkSession, options: Namespace) -> None:
 
 
 def _update(spark: SparkSession, options: Namespace) -> None:
-    """Apply a backlog to all marts, recomputing only its users."""
-    apply_backlog(open_log(spark, options.backlog), Warehouse(spark, options.warehouse))
+    """Append a backlog to the stored log and apply it to all marts, recomputing only its users."""
+    backlog = open_log(spark, options.backlog)
+    if options.log:
+        append_backlog(backlog, Table(spark, options.log))
+    else:
+        logger.warning("no --log to append to: the next refresh drops these events unless the log has them by then")
+    apply_backlog(backlog, Warehouse(spark, options.warehouse))
+
+
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    """Erase accounts from the stored log and all marts, and print the older folders that must be dropped too."""
+    requests, log = spark.read.parquet(options.requests), Table(spark, options.log)
+    for folder in erase_accounts(requests, log, Warehouse(spark, options.warehouse)):
+        print(folder)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the stored log in files of a target size by event month, and print the folders that it replaced."""
+    log = Table(spark, options.log)
+    compact_log(log, options.file_bytes)
+    for folder in log.superseded_folders():
+        print(folder)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -156,7 +181,7 @@ def _summary(function: Callable) -> str:
 
 def _parser() -> ArgumentParser:
     log, warehouse, scope, output = (ArgumentParser(add_help=False) for _ in range(4))
-    log.add_argument("--log", required=True, help="the event log, as Parquet")
+    log.add_argument("--log", required=True, help="the event log: a stored table, or plain Parquet if it is only read")
     warehouse.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     scope.add_argument("--start", type=datetime.fromisoformat, default=DEFAULT_SCOPE.start, help="first time, in UTC")
     scope.add_argument("--end", type=datetime.fromisoformat, default=DEFAULT_SCOPE.end, help="last time, included")
@@ -173,9 +198,13 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(_refresh, log, warehouse, scope)
+    add(_refresh, log, warehouse, scope).add_argument("--namespace", help="where to name the marts in Spark's catalog")
     add(_resume, warehouse)
-    add(_update, warehouse).add_argument("--backlog", required=True, help="new log rows, as Parquet")
+    update = add(_update, warehouse)
+    update.add_argument("--backlog", required=True, help="new log rows, as Parquet")
+    update.add_argument("--log", help="the stored log to append them to")
+    add(_erase, log, warehouse).add_argument("--requests", required=True, help="Parquet with each user_id to erase")
+    add(_compact, log).add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
     backfill = add(_backfill, log, warehouse, scope)
     backfill.add_argument("--dates", nargs=2, type=date.fromisoformat, required=True, metavar=("FIRST", "LAST"))
     add(_check, log, warehouse, scope)

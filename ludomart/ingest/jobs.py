@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.ingest.backlog import append_backlog, append_report
+from ludomart.ingest.compaction import BY_DATE_OF_RECEIPT, TARGET_FILE_BYTES, compact_log, month_report
 from ludomart.ingest.lines import line_outcomes, load_lines
 from ludomart.ingest.repeats import without_repeats
 from ludomart.sources.event_log import read_backlog, read_lines, read_log, stored_log
@@ -28,6 +29,15 @@ def append_pending_events(spark: SparkSession, data_dir: str, out_dir: str | Non
     return append_report(backlog, log, version_before)
 
 
+def compact_event_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Rewrite the stored log's files, at first one set per date of receipt, into a few per event month."""
+    log = stored_log(Warehouse.at(spark, out_dir), data_dir, BY_DATE_OF_RECEIPT)
+    compact_log(log, file_bytes)
+    return month_report(log)
+
+
 def typed_event_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the whole log with its payloads turned into typed columns."""
     return Warehouse.at(spark, out_dir).store("typed_event_log", typed_log(read_log(spark, data_dir)))

@@ -15,10 +15,12 @@ FIRST_FULL_BATTLE = 3
 ROUNDS_TO_DECIDE = 10
 
 
-def heroines_by_battle(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def heroines_by_battle(
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+) -> DataFrame:
     """Users who fielded each heroine in their n-th started battle; no team counts as ``_none``."""
-    starts = scope.apply(events).where("event_name = 'battle_start'")
-    numbered = with_running(event_steps(starts, team=TEAM), {"battle_number": running_count()}, lookup=users)
+    starts = event_steps(scope.apply(events).where("event_name = 'battle_start'"), team=TEAM)
+    numbered = with_running(starts, {"battle_number": running_count()}, lookup=users, crowded=crowded)
     return (
         numbered.selectExpr(*DIMENSIONS, "battle_number", f"explode({or_nobody('team')}) AS heroine")
         .groupBy(*DIMENSIONS, "battle_number", "heroine")
@@ -39,13 +41,17 @@ def heroines_upgrades(events: DataFrame, users: DataFrame, scope: Scope = DEFAUL
     )
 
 
-def battle_stat(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def battle_stat(
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+) -> DataFrame:
     """Registered users' battles by their number, their result and whether the player left early."""
-    outcomes = finished_battles(events, users, scope).groupBy(*DIMENSIONS, "battle_number", "result", "leaved")
-    return outcomes.agg(*named(battles="count(*)"))
+    finished = finished_battles(events, users, scope, crowded)
+    return finished.groupBy(*DIMENSIONS, "battle_number", "result", "leaved").agg(*named(battles="count(*)"))
 
 
-def finished_battles(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def finished_battles(
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+) -> DataFrame:
     """Every finished battle of a registered user, with its number, its rounds and the user's columns.
 
     ``leaved`` is 1 for a full-length battle that ended before either side had decided it.
@@ -58,6 +64,6 @@ def finished_battles(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT
         wins=f"size({results}) - size(array_remove({results}, true))",
         loses=f"size({results}) - size(array_remove({results}, false))",
     )
-    numbered = with_running(finishes, {"battle_number": running_count()}, lookup=registered(users))
+    numbered = with_running(finishes, {"battle_number": running_count()}, lookup=registered(users), crowded=crowded)
     left_early = f"battle_number >= {FIRST_FULL_BATTLE} AND greatest(wins, loses) < {ROUNDS_TO_DECIDE}"
     return numbered.selectExpr("*", f"CAST({left_early} AS INT) AS leaved")

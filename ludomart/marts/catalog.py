@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import cache
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludomart.functions.measures import is_one_of
 from ludomart.marts import activity, battles, progression, retention, sessions, users
 from ludomart.marts.users import DIMENSIONS
+from ludomart.operators.slices import is_crowded
 from ludomart.scope import Scope
 
 EVENTS = "typed_events"
@@ -29,27 +33,36 @@ class Mart:
         build: takes the tables named in ``reads``, then the scope.
         control_total: an expression whose sum a refresh reports, to spot a bad run at a glance.
         reads: the tables that must be stored first.
+        events: the names of the events that it needs, unless it needs all.
+        sequential: whether it follows each user's events in order; ``build`` then takes ``crowded``.
         fields: the payload fields that it needs.
         attributes: the user attributes that it needs.
         order: the order of the stored rows; a leading minus means descending.
         additive: the columns that are sums of what each user contributes. The first is positive
             in every row. A mart that has them can be updated from the changed users alone.
         derived: further columns, as expressions over the additive ones.
+        cohort: the columns whose values the rows share that a derived value depends on.
     """
 
     name: str
     build: Callable[..., DataFrame]
     control_total: str
     reads: tuple[str, ...] = (EVENTS, USERS)
+    events: tuple[str, ...] = ()
+    sequential: bool = False
     fields: tuple[str, ...] = ()
     attributes: tuple[str, ...] = DIMENSIONS
     order: tuple[str, ...] = ()
     additive: tuple[str, ...] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
+    cohort: tuple[str, ...] = ()
 
-    def rows(self, read: Callable[[str], DataFrame], scope: Scope) -> DataFrame:
-        """The mart's rows, from the tables that ``read`` returns by name."""
-        return self.build(*map(read, self.reads), scope)
+    def rows(
+        self, read: Callable[[str], DataFrame], scope: Scope, crowded: Callable[[], bool] | None = None
+    ) -> DataFrame:
+        """The mart's rows, from the tables that ``read`` returns by name; see :func:`crowding_of` for ``crowded``."""
+        known = {"crowded": crowded()} if crowded and self.sequential else {}
+        return self.build(*map(read, self.reads), scope, **known)
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the order in which the mart is stored."""
@@ -106,6 +119,7 @@ MARTS = (
         "cohort_size",
         additive=("retained_users",),
         derived={"cohort_size": retention.COHORT_SIZE},
+        cohort=retention.COHORT,
     ),
     Mart(
         "hourly_tech_monitor",
@@ -121,6 +135,7 @@ MARTS = (
         "tutorial",
         progression.tutorial,
         "count",
+        events=("registered", "tutorial"),
         fields=("step",),
         order=("install_date", *DIMENSIONS, "step", "step_name"),
         additive=("count",),
@@ -129,6 +144,8 @@ MARTS = (
         "scene_progression",
         progression.scene_progression,
         "time_to_reach",
+        events=("battle_finish", "scene_unlock"),
+        sequential=True,
         fields=("result",),
         order=("user_id", "scene_number"),
     ),
@@ -136,6 +153,8 @@ MARTS = (
         "photo_progression",
         progression.photo_progression,
         "time_to_reach",
+        events=("battle_finish", "new_photo"),
+        sequential=True,
         fields=("result",),
         order=("user_id", "photo_number"),
     ),
@@ -143,20 +162,51 @@ MARTS = (
         "battles_progression",
         progression.battles_progression,
         "time_to_reach",
+        events=("battle_finish",),
+        sequential=True,
         additive=("users", "time_to_reach"),
     ),
-    Mart("heroines_by_battle", battles.heroines_by_battle, "users", fields=("heroines",), additive=("users",)),
+    Mart(
+        "heroines_by_battle",
+        battles.heroines_by_battle,
+        "users",
+        events=("battle_start",),
+        sequential=True,
+        fields=("heroines",),
+        additive=("users",),
+    ),
     Mart(
         "heroines_upgrades",
         battles.heroines_upgrades,
         "upgrades",
+        events=("heroine_upgrade",),
         fields=("item_id", "final_level"),
         additive=("upgrades",),
     ),
-    Mart("battle_stat", battles.battle_stat, "battles", fields=("result", "round_results"), additive=("battles",)),
+    Mart(
+        "battle_stat",
+        battles.battle_stat,
+        "battles",
+        events=("battle_finish",),
+        sequential=True,
+        fields=("result", "round_results"),
+        additive=("battles",),
+    ),
 )
 
 
+def crowding_of(read_events: Callable[[Sequence[str]], DataFrame]) -> Callable[[], bool]:
+    """Tells whether the events of the sequential marts overfill a slice of time; measured once, when first asked."""
+    names, lock = sorted({name for mart in MARTS if mart.sequential for name in mart.events}), Lock()
+    measure = cache(lambda: is_crowded(read_events(names).where(is_one_of(*names))))
+
+    def crowded() -> bool:
+        with lock:
+            return measure()
+
+    return crowded
+
+
 def select_marts(*names: str) -> tuple[Mart, ...]:
     """The marts of those names and all that they read, in the order of :data:`MARTS`."""
     wanted = set(names)

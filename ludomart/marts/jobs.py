@@ -7,10 +7,13 @@ and works out the users only once.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.marts import battles, users
 from ludomart.marts.catalog import EVENTS, USERS, Mart, select_marts, store_each
+from ludomart.plans.runs import exclusive_run
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.event_log import read_events
 from ludomart.sources.table import Warehouse
@@ -27,7 +30,9 @@ def _rebuild(name: str, spark: SparkSession, data_dir: str, scope: Scope, out_di
     def store(mart: Mart) -> None:
         tables[mart.name] = warehouse.store(mart.name, mart.in_order(mart.rows(tables.get, scope)))
 
-    store_each(spark, [*inputs, wanted], store)
+    # Nobody else knows of a new warehouse, so only a given one has to be claimed.
+    with exclusive_run(warehouse) if out_dir else nullcontext():
+        store_each(spark, [*inputs, wanted], store)
     return tables[name]
 
 

@@ -32,18 +32,22 @@ def tutorial(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE)
     )
 
 
-def scene_progression(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def scene_progression(
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+) -> DataFrame:
     """Seconds spent and battles won by each user per unlocked scene."""
-    return _unlock_progression(scope.apply(events), users, "scene_unlock", "scene_number", _CAMPAIGN_LAST)
+    return _unlock_progression(scope.apply(events), users, "scene_unlock", "scene_number", _CAMPAIGN_LAST, crowded)
 
 
-def photo_progression(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def photo_progression(
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+) -> DataFrame:
     """Seconds spent and battles won by each user per gained photo."""
-    return _unlock_progression(scope.apply(events), users, "new_photo", "photo_number", DIMENSIONS)
+    return _unlock_progression(scope.apply(events), users, "new_photo", "photo_number", DIMENSIONS, crowded)
 
 
 def _unlock_progression(
-    events: DataFrame, users: DataFrame, unlock_event: str, number: str, dimensions: Sequence[str]
+    events: DataFrame, users: DataFrame, unlock_event: str, number: str, dimensions: Sequence[str], crowded: bool | None
 ) -> DataFrame:
     """Cut each user's wins and unlocks into stages that begin with an unlock; earlier wins are stage 0."""
     candidates = event_steps(
@@ -53,14 +57,16 @@ def _unlock_progression(
         fenced(candidates).where("unlocks OR won"),
         {number: running_count("unlocks"), "previous_time": max_before("event_time")},
         lookup=profiles(users),
-        crowded=is_crowded(candidates),
+        crowded=is_crowded(candidates) if crowded is None else crowded,
     )
     return staged.groupBy("user_id", "install_date", *dimensions, number).agg(
         *named(time_to_reach=f"sum({_SECONDS_SINCE_PREVIOUS})", battles="count_if(NOT unlocks)")
     )
 
 
-def battles_progression(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def battles_progression(
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+) -> DataFrame:
     """Users who finished their n-th battle, and the seconds they took since the one before.
 
     Battle 0 holds all users, so that the funnel starts at the install.
@@ -71,6 +77,7 @@ def battles_progression(events: DataFrame, users: DataFrame, scope: Scope = DEFA
         {"battle_number": running_count(), "previous_time": max_before("event_time")},
         order=["event_time"],
         lookup=profiles(users),
+        crowded=crowded,
     )
     return (
         battles.selectExpr(*cell, "battle_number", f"{_SECONDS_SINCE_PREVIOUS} AS seconds")

@@ -25,7 +25,7 @@ _IN_ORDER = "OVER (PARTITION BY user_id ORDER BY span)"
 
 def session_duration(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Length and event count of every session that lasted, with its user's attributes."""
-    sessions = stitch_sessions(activity_spans(events, scope))
+    sessions = all_sessions(activity_spans(events, scope)).where("session_duration_seconds > 0")
     return sessions.join(profiles(users), "user_id").select(
         "user_id",
         "install_date",
@@ -51,8 +51,8 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     return spans.groupBy("user_id", "span").agg(*totals)
 
 
-def stitch_sessions(spans: DataFrame) -> DataFrame:
-    """Sessions from merged spans. Those of 0 seconds are left out but use up their number."""
+def all_sessions(spans: DataFrame) -> DataFrame:
+    """Sessions from merged spans, with those of 0 seconds, which no dashboard shows but which use up a number."""
     gap = f"{period_number(MINUTE, 'first_time')} - lag({period_number(MINUTE, 'last_time')}) {_IN_ORDER}"
     ends_on_short_gap = f"events > 1 OR gap < {GAP_MINUTES}"
     opens = f"gap IS NULL OR (gap > {GAP_MINUTES} AND lag({ends_on_short_gap}) {_IN_ORDER})"
@@ -67,5 +67,4 @@ def stitch_sessions(spans: DataFrame) -> DataFrame:
         .selectExpr("*", f"count_if(opens) {_IN_ORDER} AS session_number")
         .groupBy("user_id", "session_number")
         .agg(*measures)
-        .where("session_duration_seconds > 0")
     )

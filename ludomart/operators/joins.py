@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 from ludomart.functions import named
 from ludomart.operators.slices import clock_slice
 
-# Rows of a few keys each, so some hundred megabytes at the most.
+# Rows of a few numbers each, so some hundred megabytes at the most.
 MAX_BROADCAST_ROWS = 3_000_000
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """``keys``, marked for a broadcast if a count shows that they are few; otherwise a join shuffles as usual."""
+    """Numeric ``keys``, marked for a broadcast if a count shows that they are few; otherwise a join shuffles."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that agree with one of ``keys`` in its columns, nulls included, and very rarely one more.
+
+    Keys are compared by hash, so that a broadcast has a known size however long their texts are.
+    """
+    hashes = broadcast_if_few(keys.select(F.xxhash64(*keys.columns).alias("_key")))
+    return rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_key"), "left_semi")
+
+
 def histories_of(user_ids: DataFrame, events: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The ``events`` of the users in ``user_ids``; all events must have a time.
 

@@ -22,8 +22,8 @@ def refresh_and_stop_at(name: str, log: DataFrame, warehouse: Warehouse, scope:
     position = [mart.name for mart in MARTS].index(name)
     doomed = MARTS[position]
 
-    def failing_build(*inputs) -> DataFrame:
-        rows = doomed.build(*inputs)
+    def failing_build(*inputs, **known) -> DataFrame:
+        rows = doomed.build(*inputs, **known)
         poison = warehouse.spark.range(1).selectExpr(f"raise_error({quoted(_STOPPED)}) AS {rows.columns[0]}")
         return rows.unionByName(poison, allowMissingColumns=True)
 

@@ -5,25 +5,27 @@ never changes what another user contributes. So only the users with new events a
 
 * in marts with rows per user, their rows are replaced;
 * in the others, even the counts of distinct users are sums over users, so what those users
-  contributed before is taken out and what they contribute now is put in.
+  contributed before is taken out and what they contribute now is put in;
+* stickiness is worked out again for the months and groups whose daily or monthly rows changed.
 
-Only rows that change are written.
+Stored marts are filtered down to those rows before any shuffle, and only rows that change are written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 from ludomart.functions.measures import sums
+from ludomart.functions.times import month_start
 from ludomart.ingest.backlog import new_rows
-from ludomart.marts.catalog import EVENTS, MARTS, USERS, Mart
-from ludomart.marts.users import user_data
-from ludomart.operators.joins import histories_of
-from ludomart.plans.refresh import Run
+from ludomart.marts.catalog import EVENTS, MARTS, USERS, Mart, crowding_of
+from ludomart.marts.users import DIMENSIONS, user_data
+from ludomart.operators.joins import histories_of, rows_with_keys
+from ludomart.plans.refresh import Run, partitions_with
 from ludomart.plans.runs import DEFAULT_RETRIES, RetryPolicy, exclusive_run
 from ludomart.scope import Scope
 from ludomart.sources.payload import typed_log
@@ -41,7 +43,12 @@ def apply_backlog(
     """
     with exclusive_run(warehouse) as run:
         retry.run(EVENTS, lambda: _extend_snapshot(backlog, warehouse))
-        _Update(warehouse, run, retry).catch_up(marts)
+        update = Update(warehouse, run, retry)
+        events = warehouse.table(EVENTS)
+        for version in {update.reflected_version(mart) for mart in marts} - {None, update.events_version}:
+            if events.only_grew_since(version):
+                update.changed_since[version] = ChangedUsers.since(version, events, update.scope)
+        update.catch_up(marts)
 
 
 def _extend_snapshot(backlog: DataFrame, warehouse: Warehouse) -> None:
@@ -52,25 +59,32 @@ def _extend_snapshot(backlog: DataFrame, warehouse: Warehouse) -> None:
 
 
 @dataclass(frozen=True)
-class _ChangedUsers:
-    """The users with events since some version, and the inputs of the marts for just these users."""
+class ChangedUsers:
+    """The users whose histories have changed, and the inputs of the marts for just these users."""
 
     ids: DataFrame
     before: dict[str, DataFrame]
     after: dict[str, DataFrame]
+    crowded: Callable[[], bool]
 
     @classmethod
-    def since(cls, version: int, events: Table, scope: Scope) -> _ChangedUsers:
+    def since(cls, version: int, events: Table, scope: Scope) -> ChangedUsers:
+        """The users with events that were appended to the snapshot after that version."""
         added = scope.in_window(events.appended_since(version))
         ids = materialize(added.select("user_id").distinct(), "changed-ids")
-        earlier = histories_of(ids, scope.in_window(events.read(version)))
-        history = materialize(_flagged(earlier, added), "changed-histories")
-        old_history = history.where("NOT is_new")
-        users = materialize(_flagged(user_data(old_history, scope), user_data(history, scope)), "changed-users")
+        return cls.of(ids, histories_of(ids, events.read(version, partitions_with())), added, scope)
+
+    @classmethod
+    def of(cls, ids: DataFrame, old: DataFrame, new: DataFrame, scope: Scope, keep_old: bool = True) -> ChangedUsers:
+        """Users who had the ``old`` events, and now have the ``new`` ones as well or instead."""
+        history = materialize(_flagged(old, new), "changed-histories")
+        before, after = history.where("NOT is_new"), history if keep_old else history.where("is_new")
+        users = materialize(_flagged(user_data(before, scope), user_data(after, scope)), "changed-users")
         return cls(
             ids,
-            before={EVENTS: old_history, USERS: users.where("NOT is_new").drop("is_new")},
-            after={EVENTS: history, USERS: users.where("is_new").drop("is_new")},
+            before={EVENTS: before, USERS: users.where("NOT is_new").drop("is_new")},
+            after={EVENTS: after, USERS: users.where("is_new").drop("is_new")},
+            crowded=crowding_of(lambda names: history),
         )
 
 
@@ -78,46 +92,68 @@ def _flagged(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
 
 
-class _Update(Run):
-    """A run that patches marts. It rebuilds those that are made of other marts or that missed a refresh."""
+class Update(Run):
+    """A run that patches the marts for whose version ``changed_since`` names the users, and rebuilds the others."""
 
-    def catch_up(self, marts: Sequence[Mart]) -> None:
-        events = self.warehouse.table(EVENTS)
-        lagging = {self.reflected_version(mart) for mart in marts} - {None, self.events_version}
-        self._changed_since = {
-            version: _ChangedUsers.since(version, events, self.scope)
-            for version in lagging
-            if events.only_grew_since(version)
-        }
-        super().catch_up(marts)
+    def __init__(self, warehouse: Warehouse, number: int, retry: RetryPolicy) -> None:
+        super().__init__(warehouse, number, retry)
+        self.changed_since: dict[int, ChangedUsers] = {}
 
     def store(self, mart: Mart) -> None:
-        changed = self._changed_since.get(self.reflected_version(mart))
-        if changed is None or EVENTS not in mart.reads:
+        changed = self.changed_since.get(self.reflected_version(mart))
+        if changed is None:
             super().store(mart)
-            return
+        elif EVENTS not in mart.reads:
+            self._patch_stickiness(mart)
+        elif mart.additive:
+            self._patch_sums(mart, changed)
+        else:
+            self.replace_users(mart, changed)
+
+    def replace_users(self, mart: Mart, changed: ChangedUsers) -> None:
+        """Bring a mart with rows per user up to date."""
+        rows = changed.after[USERS] if mart.name == USERS else mart.rows(changed.after.get, self.scope, changed.crowded)
+        self.warehouse.table(mart.name).replace_keys(changed.ids, rows, **self.notes)
+
+    def _patch_sums(self, mart: Mart, changed: ChangedUsers) -> None:
+        before, after = (mart.rows(side.get, self.scope, changed.crowded) for side in (changed.before, changed.after))
+        key = [column for column in after.columns if column not in (*mart.additive, *mart.derived)]
+        taken_out = before.select(*key, *named(**{column: f"-`{column}`" for column in mart.additive}))
+        net = after.select(taken_out.columns).union(taken_out).groupBy(*key).agg(*named(**sums(*mart.additive)))
+        net = materialize(net.where(" OR ".join(f"`{column}` != 0" for column in mart.additive)), "net-changes")
         table = self.warehouse.table(mart.name)
-        after = changed.after[USERS] if mart.name == USERS else mart.rows(changed.after.get, self.scope)
-        if not mart.additive:
-            table.replace_keys(changed.ids, after, **self.notes)
+        affected = rows_with_keys(table.read(), net.select(*(mart.cohort or key)))
+        table.merge(restated_rows(affected, net, key, mart), key, **self.notes)
+
+    def _patch_stickiness(self, mart: Mart) -> None:
+        """Go by the patches of the daily and monthly marts, provided that these are all the mart has missed."""
+        table, inputs = self.warehouse.table(mart.name), [self.warehouse.table(name) for name in mart.reads]
+        daily_patch, monthly_patch = (source.last_merge() for source in inputs)
+        patched_from = {source.version(source.version().number - 1).notes.get("events_version") for source in inputs}
+        if daily_patch is None or monthly_patch is None or patched_from != {self.reflected_version(mart)}:
+            super().store(mart)
             return
-        before = mart.rows(changed.before.get, self.scope)
-        key = [column for column in after.columns if column not in (*mart.additive, *mart.derived)]
-        table.merge(restated_rows(table.read(), before, after, key, mart), key, **self.notes)
-
-
-def restated_rows(stored: DataFrame, before: DataFrame, after: DataFrame, key: list[str], mart: Mart) -> DataFrame:
-    """The rows of ``stored - before + after`` that differ from ``stored``; emptied ones are flagged deleted."""
-    values = [*mart.additive, *mart.derived]
-    as_stored = {f"stored_{column}": column for column in values}
-    terms = (
-        stored.select(*key, *mart.additive, *named(**as_stored))
-        .unionByName(after.select(*key, *mart.additive), allowMissingColumns=True)
-        .unionByName(
-            before.select(*key, *named(**{column: f"-`{column}`" for column in mart.additive})),
-            allowMissingColumns=True,
+
+        def by_month(days: DataFrame) -> DataFrame:
+            return days.select("*", *named(month_start=month_start("date")))
+
+        group, key = ["month_start", *DIMENSIONS], ["date", *DIMENSIONS]
+        groups = by_month(daily_patch).select(group).union(monthly_patch.select(group))
+        daily, monthly, stored = (
+            rows_with_keys(rows, groups)
+            for rows in (by_month(inputs[0].read()), inputs[1].read(), by_month(table.read()))
         )
-    )
+        fresh = mart.build(daily, monthly, self.scope)
+        values = f"struct({', '.join(fresh.drop(*key).columns)})"
+        old, new = stored.select(*key, *named(old=values)), fresh.select(*key, *named(new=values))
+        differing = new.join(old, key, "full").where("new IS DISTINCT FROM old")
+        table.merge(differing.select(*key, "new.*", *named(**{DELETED: "new IS NULL"})), key, **self.notes)
+
+
+def restated_rows(stored: DataFrame, net: DataFrame, key: list[str], mart: Mart) -> DataFrame:
+    """The rows of ``stored + net`` that differ from ``stored``; emptied ones are flagged deleted."""
+    as_stored = {f"stored_{column}": column for column in (*mart.additive, *mart.derived)}
+    terms = stored.select(*key, *mart.additive, *named(**as_stored)).unionByName(net, allowMissingColumns=True)
     differs = " OR ".join(f"`{column}` != coalesce({old}, 0)" for old, column in as_stored.items())
     return (
         terms.groupBy(*key)

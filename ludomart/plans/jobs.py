@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +18,14 @@ from ludomart.marts.jobs import hourly_tech_monitor
 from ludomart.plans import reports
 from ludomart.plans.backfill import HOURLY, backfill_hourly_monitor
 from ludomart.plans.drill import refresh_and_stop_at
+from ludomart.plans.erasure import erase_accounts
 from ludomart.plans.incremental import apply_backlog
 from ludomart.plans.invariants import CHECKED_MARTS, check_marts
-from ludomart.plans.refresh import has_snapshot, refresh, refresh_marts, resume_refresh
+from ludomart.plans.refresh import has_snapshot, refresh, refresh_marts, resume_refresh, served_as
 from ludomart.scope import DEFAULT_SCOPE, Scope
-from ludomart.sources.event_log import log_path, read_backlog, read_log, stored_log
+from ludomart.sources.event_log import log_path, read_backlog, read_erasure_requests, read_log, stored_log
 from ludomart.sources.payload import with_payload_fields
+from ludomart.sources.scratch import materialize
 from ludomart.sources.table import Warehouse
 
 
@@ -118,6 +121,44 @@ def hourly_monitor_backfill(
     return warehouse.read(HOURLY)
 
 
+def serve_marts_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = DEFAULT_SCOPE,
+    out_dir: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Name the marts in a catalog namespace, by default a new one; report what SQL sees before and after an update."""
+    namespace = namespace or f"marts_{uuid4().hex}"
+    warehouse = served_as(namespace, Warehouse.at(spark, out_dir))
+
+    def measured(state: str) -> DataFrame:
+        return materialize(reports.served_totals(spark, namespace).selectExpr(f"'{state}' AS state", "*"), state)
+
+    refresh(read_log(spark, data_dir), warehouse, scope)
+    refreshed = measured("refreshed")
+    apply_backlog(read_backlog(spark, data_dir), warehouse)
+    return refreshed.union(measured("updated"))
+
+
+def erase_users(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, out_dir: str | None = None
+) -> DataFrame:
+    """Erase the accounts in the deletion requests from the stored log and all marts, and report what each lost."""
+    warehouse = Warehouse.at(spark, out_dir)
+    log = stored_log(warehouse, data_dir)
+
+    def measured(when: str) -> DataFrame:
+        totals = reports.table_totals(log.read(), warehouse)
+        return materialize(totals.toDF("table_name", f"rows_{when}", f"total_{when}"), "totals")
+
+    _ensure_stored(MARTS, log.read(), warehouse, scope)
+    before = measured("before")
+    erase_accounts(read_erasure_requests(spark, data_dir), log, warehouse)
+    both = before.join(measured("after"), "table_name")
+    return both.select("table_name", "rows_before", "rows_after", "total_before", "total_after")
+
+
 def _ensure_stored(marts: Sequence[Mart], log: DataFrame, warehouse: Warehouse, scope: Scope) -> None:
     if has_snapshot(warehouse, scope, marts):
         resume_refresh(warehouse, marts)

@@ -7,9 +7,10 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from threading import Event, Thread
+from threading import Event, RLock, Thread
 
 from ludomart.sources.files import Journal
+from ludomart.sources.scratch import working_copies
 from ludomart.sources.table import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,6 +34,8 @@ class RetryPolicy:
         for retries_left in range(self.retries, 0, -1):
             try:
                 return attempt()
+            except RunInProgress:
+                raise
             except Exception:
                 logger.warning("%s failed; %d more tries", what, retries_left, exc_info=True)
                 time.sleep(self.pause_seconds)
@@ -48,6 +51,7 @@ class _Lease:
     def __init__(self, warehouse: Warehouse, seconds: float) -> None:
         self._journal = Journal(warehouse.spark, f"{warehouse.path}/_runs")
         self._seconds = seconds
+        self._lock = RLock()
         self._record_number = self._journal.last_number()
         last = self._journal.read(self._record_number) if self._record_number else {"run": 0, "state": None}
         if last["state"] == "running" and last["expires"] > time.time():
@@ -56,33 +60,47 @@ class _Lease:
         self.record("running")
 
     def record(self, state: str) -> None:
-        record = {"run": self.run, "state": state, "expires": time.time() + self._seconds}
-        try:
-            self._journal.write(self._record_number + 1, record)
-        except FileExistsError as error:
-            raise RunInProgress("another run has taken over the warehouse") from error
-        self._record_number += 1
+        with self._lock:
+            record = {"run": self.run, "state": state, "expires": time.time() + self._seconds}
+            try:
+                self._journal.write(self._record_number + 1, record)
+            except FileExistsError as error:
+                raise RunInProgress("another run has taken over the warehouse") from error
+            self._record_number, self._expires = self._record_number + 1, record["expires"]
+
+    def confirm(self) -> None:
+        """Make sure that the claim still holds and has time left for a commit, or raise :class:`RunInProgress`."""
+        with self._lock:
+            if self._journal.last_number() != self._record_number or self._expires < time.time() + self._seconds / 3:
+                self.record("running")
 
     def renew_until(self, done: Event) -> None:
         while not done.wait(self._seconds / 3):
-            self.record("running")
+            try:
+                self.record("running")
+            except Exception:
+                logger.warning("the claim of run %d could not be renewed", self.run, exc_info=True)
 
 
 @contextmanager
 def exclusive_run(warehouse: Warehouse, lease_seconds: float = LEASE_SECONDS) -> Iterator[int]:
     """Hold the warehouse and yield the run's number, or raise :class:`RunInProgress`.
 
-    The claim is renewed while the run lives. That of a killed run expires by itself.
+    The claim is renewed while the run lives, and confirmed before every commit, so a run that has
+    lost it changes no table. That of a killed run expires by itself. Working copies go with the run.
     """
     lease = _Lease(warehouse, lease_seconds)
     done = Event()
     renewals = Thread(target=lease.renew_until, args=(done,), daemon=True)
     renewals.start()
+    warehouse.authorship.guards.append(lease.confirm)
     outcome = "failed"
     try:
-        yield lease.run
+        with working_copies(warehouse.spark):
+            yield lease.run
         outcome = "finished"
     finally:
+        warehouse.authorship.guards.remove(lease.confirm)
         done.set()
         renewals.join()
         lease.record(outcome)

@@ -1,11 +1,14 @@
 """The input tables and their declared schemas.
 
 A data folder holds them as ``game_events.parquet`` (the log), ``pending_events.parquet`` (a backlog
-that is not in the log yet) and ``event_lines.parquet`` (unparsed lines of dump files).
+that is not in the log yet), ``event_lines.parquet`` (unparsed lines of dump files) and
+``erasure_requests.parquet`` (accounts to delete).
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.sources.payload import with_payload_fields
@@ -17,6 +20,7 @@ LOG_SCHEMA = (
 )
 LOG_COLUMNS = tuple(column.split()[0] for column in LOG_SCHEMA.split(","))
 LINES_SCHEMA = "line_id BIGINT, file_name STRING, line STRING"
+REQUESTS_SCHEMA = "request_id BIGINT, user_id BIGINT, requested_at TIMESTAMP_NTZ"
 
 
 def log_path(data_dir: str) -> str:
@@ -35,11 +39,11 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_log(spark, log_path(data_dir))
 
 
-def stored_log(warehouse: Warehouse, data_dir: str) -> Table:
+def stored_log(warehouse: Warehouse, data_dir: str, layout: Mapping[str, str] | None = None) -> Table:
     """The warehouse's own log, which can be appended to; at first use a copy of the data folder's."""
     table = warehouse.table("game_events")
     if not table.exists():
-        table.replace(read_log(warehouse.spark, data_dir))
+        table.replace(read_log(warehouse.spark, data_dir), layout=layout)
     return table
 
 
@@ -56,3 +60,8 @@ def read_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unparsed lines of the dump files."""
     return spark.read.schema(LINES_SCHEMA).parquet(f"{data_dir}/event_lines.parquet")
+
+
+def read_erasure_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to delete an account's data."""
+    return spark.read.schema(REQUESTS_SCHEMA).parquet(f"{data_dir}/erasure_requests.parquet")

@@ -31,6 +31,14 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._at("")))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
+    def remove(self, name: str) -> None:
+        """Delete an entry and all below it. This is only for what the running job has made itself."""
+        self._files.delete(self._at(name), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))

@@ -12,8 +12,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from ludomart.session import default_settings
+from ludomart.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_WORKING_FOLDER = "ludomart.workingFolder"
 
 # Once rows are written, the shuffles that led to them only take up the executors' disks.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -50,20 +52,38 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the written copy outlives any executor. It also gives Spark the rows' true
     size, by which it decides whether they are small enough to broadcast.
     """
-    return _written(rows, new_folder(rows.sparkSession, label))
+    spark = rows.sparkSession
+    parent = spark.sparkContext.getLocalProperty(_WORKING_FOLDER)
+    return _written(rows, f"{parent}/{label}-{uuid4().hex}" if parent else new_folder(spark, label))
 
 
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for a large intermediate: the folder made for it is removed after the block."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    copy = _written(rows, path)
+    """Like :func:`materialize`, for a large intermediate: the copy is removed after the block."""
+    with _own_folder(rows.sparkSession, label) as path:
+        yield _written(rows, path)
+
+
+@contextmanager
+def working_copies(spark: SparkSession) -> Iterator[None]:
+    """Remove after the block all that was materialized in it, by this thread or those that inherit from it."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_WORKING_FOLDER)
+    with _own_folder(spark, "work") as path:
+        context.setLocalProperty(_WORKING_FOLDER, path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_WORKING_FOLDER, outer)
+
+
+@contextmanager
+def _own_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    parent, _, name = new_folder(spark, label).rpartition("/")
     try:
-        yield copy
+        yield f"{parent}/{name}"
     finally:
-        folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        Folder(spark, parent).remove(name)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

@@ -5,12 +5,12 @@ if the write fails. So every write here goes to a new folder, and a small record
 folders that make up the table. Readers see whole versions only, a stopped write is never seen,
 and the notes in the record tell a restarted job what it has done already.
 
-Nothing is ever deleted; :meth:`Table.superseded_folders` lists what a retention job may drop.
+What an earlier job wrote is never deleted; :meth:`Table.superseded_folders` lists what a retention job may drop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
@@ -25,13 +25,17 @@ from ludomart.sources.scratch import new_folder
 
 DELETED = "_deleted"
 
-# Reading resolves the pending changes with a join, so they are folded in once there are this many.
+# Reading resolves the pending changes with a join, so they are combined once there are this many.
 MAX_PENDING_CHANGES = 8
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders of rows, and the changes by key that apply on top."""
+    """One state of a table: its folders of rows, and the changes by key that apply on top.
+
+    ``layout`` names the expressions by which each folder is partitioned, and ``view`` is the
+    table's name in Spark's catalog, if it has one.
+    """
 
     number: int = 0
     schema: dict = field(default_factory=dict)
@@ -39,14 +43,28 @@ class Version:
     changes: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
+    layout: dict[str, str] = field(default_factory=dict)
+    view: str | None = None
+
+
+@dataclass
+class Authorship:
+    """What the tables of one job share: the folders that it has made, and the checks before each commit."""
+
+    made: set[str] = field(default_factory=set)
+    guards: list[Callable[[], None]] = field(default_factory=list)
 
 
 class Table:
     """A table in the folder ``path``. Of two writers at the same time, the later one fails."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, authorship: Authorship | None = None, view: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
+        self._authorship = authorship or Authorship()
+        self._view = view
         self._versions = Journal(spark, f"{path}/_versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -62,12 +80,20 @@ class Table:
         """What the writers noted since the table was last replaced."""
         return self.version().notes
 
-    def read(self, number: int | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not affect them."""
+    def size(self) -> int:
+        """The bytes in the current version's files."""
+        current = self.version()
+        return sum(map(self._data().size, [*current.folders, *current.changes]))
+
+    def read(self, number: int | None = None, partitions: str | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes do not affect them.
+
+        ``partitions`` is a condition on the names in the layout; other partitions are not opened.
+        """
         version = self.version(number)
         if not version.number:
             raise FileNotFoundError(f"no table has been stored in {self.path}")
-        return self._rows(version)
+        return self._rows(version, partitions)
 
     def only_grew_since(self, number: int) -> bool:
         """Whether all writes after that version were appends."""
@@ -79,19 +105,33 @@ class Table:
         if not self.only_grew_since(number):
             raise ValueError(f"{self.path} has been rewritten since version {number}")
         now = self.version()
-        return self._scan(now, now.folders[len(self.version(number).folders) :])
+        return self._rows(replace(now, folders=now.folders[len(self.version(number).folders) :]))
 
-    def replace(self, rows: DataFrame, **notes) -> None:
-        """Make ``rows`` the whole table. Files in name order hold the rows in their order."""
+    def last_merge(self) -> DataFrame | None:
+        """The rows that the latest write merged in, deleted ones too; none if it was no merge."""
         current = self.version()
-        self._commit(Version(current.number, rows.schema.jsonValue(), [self._write(rows)]), notes)
+        return self._scan(current, current.changes[-1:]) if current.changes else None
+
+    def replace(
+        self, rows: DataFrame, onto: Version | None = None, layout: Mapping[str, str] | None = None, **notes
+    ) -> None:
+        """Make ``rows`` the whole table. Without a ``layout``, files in name order hold the rows in their order.
 
-    def append(self, rows: DataFrame, onto: Version | None = None, **notes) -> None:
-        """Add rows. With ``onto``, fail if the table is no longer at the version they were made for."""
+        With ``onto``, fail if the table is no longer at the version that the rows were made from.
+        """
+        current = onto or self.version()
+        fresh = Version(current.number, rows.schema.jsonValue(), layout=dict(layout or {}), view=current.view)
+        self._commit(replace(fresh, folders=[self._write(rows, fresh)]), notes)
+
+    def append(
+        self, rows: DataFrame, onto: Version | None = None, layout: Mapping[str, str] | None = None, **notes
+    ) -> None:
+        """Add rows; ``layout`` is that of a new table. With ``onto``, fail if the table has left that version."""
         current = self._folded(onto or self.version())
-        schema = current.schema or rows.schema.jsonValue()
-        folder = self._write(rows.select(StructType.fromJson(schema).names))
-        self._commit(replace(current, schema=schema, folders=[*current.folders, folder]), notes)
+        if not current.number:
+            current = Version(schema=rows.schema.jsonValue(), layout=dict(layout or {}))
+        folder = self._write(rows.select(_columns(current)), current)
+        self._commit(replace(current, folders=[*current.folders, folder]), notes)
 
     def merge(self, rows: DataFrame, key: Sequence[str], **notes) -> None:
         """Let ``rows`` take the place of all stored rows that have one of their keys.
@@ -100,13 +140,15 @@ class Table:
         rows. A row that is true in the optional column ``_deleted`` only clears its key.
         """
         current = self.version()
+        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
         if not current.number:
-            kept = rows.where(f"{DELETED} IS NOT TRUE").drop(DELETED) if DELETED in rows.columns else rows
-            self.append(kept, onto=current, **notes)
+            self.append(flagged.where(f"{DELETED} IS NOT TRUE").drop(DELETED), onto=current, **notes)
             return
-        if current.key != list(key) or len(current.changes) >= MAX_PENDING_CHANGES:
+        if current.key != list(key):
             current = self._folded(current)
-        changes = [*current.changes, self._write(rows)]
+        elif len(current.changes) >= MAX_PENDING_CHANGES:
+            current = self._with_fewer_changes(current)
+        changes = [*current.changes, self._write(flagged, current)]
         self._commit(replace(current, changes=changes, key=list(key)), notes)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, **notes) -> None:
@@ -117,42 +159,86 @@ class Table:
     def combine_newest(self, count: int) -> None:
         """Rewrite the rows of the last ``count`` appends as one folder of larger files."""
         current = self.version()
-        combined = self._write(self._scan(current, current.folders[-count:]))
+        rows = self._scan(current, current.folders[-count:]).hint("rebalance", *current.layout)
+        combined = self._write(rows.select(_columns(current)), current)
         self._commit(replace(current, folders=[*current.folders[:-count], combined]), {})
 
+    def serve(self) -> None:
+        """Point the table's name in the catalog, if it has one, at the current rows. Every write ends with this."""
+        self._serve(self.version())
+
     def superseded_folders(self) -> list[str]:
         """The folders that the current version does not use: older states and unfinished writes."""
+        return [f"{self.path}/data/{name}" for name in self._superseded()]
+
+    def drop_own_superseded(self) -> None:
+        """Delete the superseded folders that this very job has made. Rows read from them are then gone too."""
+        for name in self._authorship.made.intersection(self._superseded()):
+            self._data().remove(name)
+
+    def _superseded(self) -> list[str]:
         current = self.version()
-        data = Folder(self.spark, f"{self.path}/data")
-        used = {*current.folders, *current.changes}
-        return [f"{data.path}/{name}" for name in data.names() if name not in used]
+        return [name for name in self._data().names() if name not in {*current.folders, *current.changes}]
+
+    def _data(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/data")
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
+    def _write(self, rows: DataFrame, version: Version) -> str:
+        # Spark reads partitioned folders together only if their own names look like partitions too.
+        folder = f"write=w{uuid4().hex}" if version.layout else uuid4().hex
+        self._authorship.made.add(folder)
+        laid_out = rows.select("*", *named(**version.layout)) if version.layout else rows
+        laid_out.write.parquet(f"{self.path}/data/{folder}", partitionBy=list(version.layout) or None)
         return folder
 
     def _folded(self, version: Version) -> Version:
         """The same rows without pending changes."""
-        return replace(version, folders=[self._write(self._rows(version))], changes=[]) if version.changes else version
+        if not version.changes:
+            return version
+        return replace(version, folders=[self._write(self._rows(version), version)], changes=[])
+
+    def _with_fewer_changes(self, version: Version) -> Version:
+        """Combine the newest changes. Older rows join in only if they are at most twice as many bytes."""
+        size = self._data().size
+        older = [sum(map(size, version.folders)), *map(size, version.changes)]
+        combined = older.pop() + older.pop()
+        while older and older[-1] <= 2 * combined:
+            combined += older.pop()
+        if not older:
+            return self._folded(version)
+        kept, newest = version.changes[: len(older) - 1], version.changes[len(older) - 1 :]
+        rows = self._newest_per_key(version, [[folder] for folder in newest]).select(*_columns(version), DELETED)
+        return replace(version, changes=[*kept, self._write(rows, version)])
 
     def _commit(self, changed: Version, notes: dict) -> None:
-        successor = replace(changed, number=changed.number + 1, notes=changed.notes | notes)
+        for guard in self._authorship.guards:
+            guard()
+        view = self._view or changed.view
+        successor = replace(changed, number=changed.number + 1, notes=changed.notes | notes, view=view)
         self._versions.write(successor.number, asdict(successor))
+        self._serve(successor)
 
     def _scan(self, version: Version, folders: list[str], with_flag: bool = False) -> DataFrame:
         schema = StructType.fromJson(version.schema)
+        for name in version.layout:
+            schema.add(name, "string")
         reader = self.spark.read.schema(schema.add(DELETED, "boolean") if with_flag else schema)
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
-
-    def _rows(self, version: Version) -> DataFrame:
-        if not version.changes:
-            return self._scan(version, version.folders)
-        layers = [version.folders, *([folder] for folder in version.changes)]
+        if version.layout:
+            reader = reader.option("basePath", f"{self.path}/data")
+        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders)).select(schema.names)
+
+    def _rows(self, version: Version, partitions: str | None = None) -> DataFrame:
+        if version.changes:
+            layers = [version.folders, *([folder] for folder in version.changes)]
+            rows = self._newest_per_key(version, layers).where(f"{DELETED} IS NOT TRUE")
+        else:
+            rows = self._scan(version, version.folders)
+        return (rows.where(partitions) if partitions else rows).select(_columns(version))
+
+    def _newest_per_key(self, version: Version, layers: list[list[str]]) -> DataFrame:
         scans = (
             self._scan(version, folders, with_flag=True).selectExpr("*", f"{number} AS _layer")
             for number, folders in enumerate(layers)
-            if folders
         )
         rows = reduce(DataFrame.union, scans)
         newest = (
@@ -161,19 +247,35 @@ class Table:
             .agg(*named(_newest="max(_layer)"))
         )
         same_key = F.expr(" AND ".join(f"{column} <=> _{column}" for column in version.key))
-        return (
-            rows.join(newest, same_key, "left")
-            .where(f"_layer = coalesce(_newest, 0) AND {DELETED} IS NOT TRUE")
-            .select(StructType.fromJson(version.schema).names)
-        )
+        return rows.join(newest, same_key, "left").where("_layer = coalesce(_newest, 0)")
+
+    def _serve(self, version: Version) -> None:
+        """A permanent view in plain SQL over the version's files, which any session of the catalog can read."""
+        if not (view := self._view or version.view):
+            return
+        names = ", ".join(f"`{column}`" for column in _columns(version))
+        same_key = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in version.key)
+        rows = f"SELECT {names} FROM parquet.`{self.path}/data/{{{','.join(version.folders)}}}`"
+        for folder in version.changes:
+            change = f"parquet.`{self.path}/data/{folder}`"
+            rows = f"""SELECT {names} FROM ({rows}) AS old LEFT ANTI JOIN {change} AS new ON {same_key}
+                UNION ALL SELECT {names} FROM {change} WHERE {DELETED} IS NOT TRUE"""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {view.rpartition('.')[0]}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+
+
+def _columns(version: Version) -> list[str]:
+    return StructType.fromJson(version.schema).names
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of tables, one subfolder each."""
+    """A folder of tables, one subfolder each. ``views`` gives some of them a name in Spark's catalog."""
 
     spark: SparkSession
     path: str
+    views: Mapping[str, str] = field(default_factory=dict)
+    authorship: Authorship = field(default_factory=Authorship, compare=False, repr=False)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None) -> Warehouse:
@@ -182,7 +284,7 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table of that name, stored or not."""
-        return Table(self.spark, f"{self.path}/{name}")
+        return Table(self.spark, f"{self.path}/{name}", self.authorship, self.views.get(name))
 
     def tables(self) -> list[Table]:
         """All tables that a write has been started for."""

@@ -8,37 +8,43 @@ from pyspark.sql.streaming import StreamingQuery
 from ludomart.analytics.monetization import PAYMENT_TIMEOUT
 from ludomart.functions import named
 from ludomart.functions.measures import IS_PAYMENT, is_one_of
-from ludomart.functions.times import HOUR, epoch_seconds, seconds_between
+from ludomart.functions.times import HOUR, epoch_seconds, from_epoch_seconds, plus_seconds, seconds_between
 from ludomart.operators.joins import broadcast_if_few
 from ludomart.operators.slices import with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.table import Table
-from ludomart.streaming.sink import Sink, appending
+from ludomart.streaming.sink import Sink, appending, by_week, read_weeks
 
 PAYMENTS = "live_payment_events"
 OUTCOMES = "live_payment_outcomes"
 
+_SLICE_SECONDS = 2 * HOUR
+
 
 def follow_payment_outcomes(events: DataFrame, sink: Sink, scope: Scope = DEFAULT_SCOPE) -> StreamingQuery:
     """Keep a row for every started payment, with the user's first completion in the next 30 minutes.
 
     A start is ``abandoned`` until such a completion arrives, however late. A join of the two
     streams could not take that verdict back, and would pair all starts and completions of a busy
-    account. Instead, the two-hour slices that a batch touches are decided again with one sort.
+    account. Instead, the two-hour slices that a batch touches are decided again with one sort,
+    from the stored payments of just their weeks.
     """
 
     def decide_again(table: Table, arrived: DataFrame, number: int) -> None:
-        touched = broadcast_if_few(_in_slices(arrived).select("user_id", "slice").distinct())
-        nearby = _in_slices(sink.warehouse.read(PAYMENTS)).join(touched, touched.columns, "left_semi")
+        touched = _in_slices(arrived).select("user_id", "slice").distinct()
+        start = from_epoch_seconds(f"slice * {_SLICE_SECONDS}")
+        periods = touched.select(*named(start=start, stop=plus_seconds(start, _SLICE_SECONDS + PAYMENT_TIMEOUT)))
+        stored = read_weeks(sink.warehouse.table(PAYMENTS), periods)
+        nearby = _in_slices(stored).join(broadcast_if_few(touched), touched.columns, "left_semi")
         table.merge(_outcomes(nearby), ["event_id"], batch=number)
 
     payments = scope.apply(events).where(is_one_of("payment_started", "payment_completed"))
     rows = payments.select("event_id", "user_id", "event_time", "amount", *named(completes=IS_PAYMENT))
-    return sink.start(OUTCOMES, rows, {PAYMENTS: appending(), OUTCOMES: decide_again})
+    return sink.start(OUTCOMES, rows, {PAYMENTS: appending(layout=by_week("event_time")), OUTCOMES: decide_again})
 
 
 def _in_slices(payments: DataFrame) -> DataFrame:
-    return with_overlapping_slices(payments, epoch_seconds(), width=2 * HOUR, look_ahead=PAYMENT_TIMEOUT)
+    return with_overlapping_slices(payments, epoch_seconds(), width=_SLICE_SECONDS, look_ahead=PAYMENT_TIMEOUT)
 
 
 def _outcomes(sliced: DataFrame) -> DataFrame:

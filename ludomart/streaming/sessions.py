@@ -3,31 +3,65 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ludomart.marts.sessions import activity_spans, merge_spans, stitch_sessions
+from ludomart.functions import named
+from ludomart.functions.times import MINUTE, period_number, plus_seconds
+from ludomart.marts.sessions import GAP_MINUTES, activity_spans, all_sessions, merge_spans
 from ludomart.operators.joins import broadcast_if_few
 from ludomart.scope import DEFAULT_SCOPE, Scope
+from ludomart.sources.scratch import materialize
 from ludomart.sources.table import Table
-from ludomart.streaming.sink import Sink, appending
+from ludomart.streaming.sink import Sink, appending, by_week, read_weeks
 
 SPANS = "live_activity_spans"
+ALL_SESSIONS = "live_sessions_of_any_length"
 SESSIONS = "live_sessions"
 
+_KEY = ["user_id", "session_number"]
+
 
 def follow_sessions(events: DataFrame, sink: Sink, scope: Scope = DEFAULT_SCOPE) -> StreamingQuery:
-    """Keep all sessions current, open ones included.
+    """Keep all sessions that last current, open ones included.
 
     Unlike with ``session_window``, a late event can split a session and renumber all that follow.
-    So each batch is stored as half-hour spans, and its users' sessions are stitched anew from
-    their spans; no earlier event is read again.
+    But it cannot undo the opening of a session that began before it. So each batch is stored as
+    half-hour spans, and each of its users is stitched anew from the last such opening on. Only the
+    weeks of those spans are read, and earlier sessions are not rewritten.
     """
 
     def restitch(table: Table, new_spans: DataFrame, number: int) -> None:
-        users = new_spans.select("user_id").distinct()
-        spans = sink.warehouse.read(SPANS).join(broadcast_if_few(users), "user_id", "left_semi")
-        table.replace_keys(users, stitch_sessions(merge_spans(spans)), batch=number)
+        stored = table.read() if table.exists() else all_sessions(new_spans).limit(0)
+        replaced, sessions = _restitched(stored, sink.warehouse.table(SPANS), new_spans)
+        table.replace_keys(replaced, sessions, batch=number)
+
+    def keep_lasting(table: Table, _: DataFrame, number: int) -> None:
+        source = sink.warehouse.table(ALL_SESSIONS)
+        changed = source.last_merge() or source.read()
+        table.replace_keys(changed.select(_KEY), changed.where("session_duration_seconds > 0"), batch=number)
 
     times = scope.apply(events).select("user_id", "event_time", "app_version")
-    writers = {SPANS: appending(), SESSIONS: restitch}
+    writers = {SPANS: appending(layout=by_week("first_time")), ALL_SESSIONS: restitch, SESSIONS: keep_lasting}
     return sink.start(SESSIONS, times, writers, prepare=lambda batch: activity_spans(batch, scope))
+
+
+def _restitched(stored: DataFrame, spans: Table, new_spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys of the ``stored`` sessions that ``new_spans`` may change, and the sessions that take their place."""
+    firsts = new_spans.groupBy("user_id").agg(*named(first_new="min(span)"))
+    opening = period_number(GAP_MINUTES * MINUTE, "session_start")
+    last_safe = f"max(IF({opening} < first_new, session_number, 1)) OVER (PARTITION BY user_id)"
+    theirs = stored.join(broadcast_if_few(firsts), "user_id").select("*", *named(last_safe=last_safe))
+    stop = plus_seconds("session_start", "session_duration_seconds")
+    reopened = theirs.where("session_number >= last_safe").select(
+        *_KEY, *named(span=opening, start="session_start", stop=stop)
+    )
+    arrived = new_spans.select("user_id", "span", *named(start="first_time", stop="last_time"))
+    periods = materialize(reopened.unionByName(arrived, allowMissingColumns=True), "reopened-sessions")
+
+    resumed = periods.groupBy("user_id").agg(*named(since="min(span)", earlier="coalesce(min(session_number), 1) - 1"))
+    resumed = broadcast_if_few(resumed)
+    needed = read_weeks(spans, periods).join(resumed, "user_id").where("span >= since")
+    sessions = all_sessions(merge_spans(needed)).join(resumed, "user_id")
+    renumbered = sessions.withColumn("session_number", F.expr("session_number + earlier"))
+    return periods.select(_KEY).dropna(), renumbered.select(stored.columns)

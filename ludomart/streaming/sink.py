@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ludomart.functions import named
 from ludomart.functions.measures import sums
+from ludomart.functions.times import WEEK, period_number
 from ludomart.session import default_settings
+from ludomart.sources.scratch import working_copies
 from ludomart.sources.table import Table, Warehouse
 
 # State has a row per user or more, which is too much for the executors' heap.
@@ -51,7 +53,8 @@ class Sink:
         """
 
         def write_batch(batch: DataFrame, number: int) -> None:
-            self._write(prepare(batch) if prepare else batch, number, writers)
+            with working_copies(batch.sparkSession):
+                self._write(prepare(batch) if prepare else batch, number, writers)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
@@ -75,17 +78,29 @@ class Sink:
             rows.unpersist()
 
 
-def appending(part: Callable[[DataFrame], DataFrame] | None = None) -> Writer:
+def appending(part: Callable[[DataFrame], DataFrame] | None = None, layout: Mapping[str, str] | None = None) -> Writer:
     """A writer that appends the rows, or a ``part`` of them, and now and then combines the small files."""
 
     def write(table: Table, rows: DataFrame, number: int) -> None:
-        table.append(part(rows) if part else rows, batch=number)
+        table.append(part(rows) if part else rows, layout=layout, batch=number)
         if (number + 1) % APPENDS_PER_FOLDER == 0:
             table.combine_newest(APPENDS_PER_FOLDER)
 
     return write
 
 
+def by_week(time: str) -> dict[str, str]:
+    """The layout of a table of which a batch needs only some weeks."""
+    return {"week": period_number(WEEK, time)}
+
+
+def read_weeks(table: Table, periods: DataFrame) -> DataFrame:
+    """The weeks of such a table that ``periods`` from ``start`` to ``stop`` touch; the scope bounds their number."""
+    weeks = periods.selectExpr(f"explode(sequence({period_number(WEEK, 'start')}, {period_number(WEEK, 'stop')}))")
+    listed = ", ".join(f"'{week}'" for (week,) in weeks.distinct().collect())
+    return table.read(partitions=f"week IN ({listed or 'NULL'})")
+
+
 def upserting(*key: str) -> Writer:
     """A writer that puts the rows in the place of those with the same key."""
     return lambda table, rows, number: table.merge(rows, key, batch=number)

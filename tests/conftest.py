@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Many tiny jobs run faster without the optimising compiler.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
@@ -46,4 +47,5 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def dirty_dir(tmp_path_factory):
     """A data folder with the tables of :mod:`tests.dirty_data`."""
-    return write_data_dir(tmp_path_factory.mktemp("dirty"), dirty_data.LOG, dirty_data.BACKLOG, dirty_data.LINES)
+    tables = dirty_data.LOG, dirty_data.BACKLOG, dirty_data.LINES, dirty_data.ERASED
+    return write_data_dir(tmp_path_factory.mktemp("dirty"), *tables)

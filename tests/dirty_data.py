@@ -94,3 +94,4 @@ BACKLOG = [
     event(500, "2026-12-21 10:00:00", "registered", event_id=200_000, platform="tv"),
 ]
 LINES = [_line(row) for row in LOG[:400]]
+ERASED = [3, 3, 11, 20, -5, None, 404]

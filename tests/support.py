@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from ludomart.definitions import definition, with_includes
 
-INPUT_TABLES = ("game_events", "pending_events", "event_lines")
+INPUT_TABLES = ("game_events", "pending_events", "event_lines", "erasure_requests")
 NOON = datetime(2026, 3, 2, 12)
 JOBS_AT_ONCE = 6
 
@@ -34,11 +34,14 @@ _LOG_SCHEMA = pa.schema(
     ]
 )
 _LINES_SCHEMA = pa.schema([("line_id", pa.int64()), ("file_name", pa.string()), ("line", pa.string())])
+_REQUESTS_SCHEMA = pa.schema({"request_id": pa.int64(), "user_id": pa.int64(), "requested_at": pa.timestamp("us")})
 _event_ids = count(1)
 
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -69,12 +72,14 @@ def write_log(path: Path, rows: Iterable[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), _LOG_SCHEMA), path)
 
 
-def write_data_dir(folder: Path, log: Iterable[dict] = (), backlog: Iterable[dict] = (), lines=()) -> str:
-    """Write the three input tables and return their folder."""
+def write_data_dir(folder: Path, log: Iterable[dict] = (), backlog: Iterable[dict] = (), lines=(), erased=()) -> str:
+    """Write the input tables and return their folder."""
     write_log(folder / "game_events.parquet", log)
     write_log(folder / "pending_events.parquet", backlog)
     numbered = [{"line_id": n, "file_name": f"dump-{n % 3}.jsonl", "line": line} for n, line in enumerate(lines)]
     pq.write_table(pa.Table.from_pylist(numbered, _LINES_SCHEMA), folder / "event_lines.parquet")
+    requests = [{"request_id": n, "user_id": user, "requested_at": NOON} for n, user in enumerate(erased)]
+    pq.write_table(pa.Table.from_pylist(requests, _REQUESTS_SCHEMA), folder / "erasure_requests.parquet")
     return str(folder)
 
 

@@ -7,7 +7,7 @@ from ludomart.marts.catalog import MARTS, USERS, select_marts
 from ludomart.plans.incremental import apply_backlog
 from ludomart.plans.jobs import hourly_monitor_backfill
 from ludomart.plans.refresh import refresh
-from ludomart.sources.event_log import read_backlog, read_log
+from ludomart.sources.event_log import read_backlog, read_log, stored_log
 from tests.dirty_data import BACKLOG, LOG
 from tests.support import assert_matches_definition, event, side_by_side, tuples, write_data_dir
 
@@ -21,14 +21,17 @@ def test_a_backlog_in_overlapping_parts_gives_the_marts_of_a_rebuild(spark, dirt
     refresh(read_log(spark, dirty_dir), warehouse)
     # The first update gets through only some of the marts, as if it had been stopped.
     apply_backlog(backlog.where("event_id < 100100"), warehouse, MARTS[:8])
-    main(["update", "--backlog", f"{dirty_dir}/pending_events.parquet", "--warehouse", warehouse.path])
+    log = stored_log(warehouse, dirty_dir)
+    places = ["--warehouse", warehouse.path, "--log", log.path]
+    main(["update", "--backlog", f"{dirty_dir}/pending_events.parquet", *places])
+    assert log.read().count() == len(LOG) + len(new)
     side_by_side(lambda mart: assert_matches_definition(warehouse.read(mart.name), mart.name, extended_dir), MARTS)
 
 
 def test_only_what_changed_is_written_and_a_repeat_changes_nothing(spark, warehouse, tmp_path):
     log = [event(1, "2026-03-01", "registered", platform="ios"), event(2, "2026-04-01", "registered", platform="ios")]
     data_dir = write_data_dir(tmp_path, log, [event(1, "2026-03-02", platform="web") for _ in range(2)])
-    marts = select_marts("dau_dashboard")
+    marts = select_marts("sticky_factor_dashboard")
     refresh(read_log(spark, data_dir), warehouse, marts=marts)
     for _ in range(2):
         apply_backlog(read_backlog(spark, data_dir), warehouse, marts)
@@ -49,6 +52,11 @@ def test_only_what_changed_is_written_and_a_repeat_changes_nothing(spark, wareho
         ("2026-03-02", "web", 2),
     ]
     assert set(tuples(written(USERS), "user_id")) == {(1,)}
+    assert tuples(written("sticky_factor_dashboard").selectExpr("STRING(date)", "platform", "mau")) == [
+        ("2026-03-01", "ios", None),
+        ("2026-03-01", "web", 1),
+        ("2026-03-02", "web", 1),
+    ]
 
 
 def test_a_backfill_can_be_repeated(spark, dirty_dir, warehouse):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 from dataclasses import replace
 from datetime import datetime
@@ -13,7 +14,7 @@ from ludomart.cli import main
 from ludomart.marts.catalog import EVENTS, MARTS, USERS, Mart, select_marts
 from ludomart.marts.users import user_data
 from ludomart.plans.invariants import REPORT
-from ludomart.plans.refresh import refresh, resume_refresh
+from ludomart.plans.refresh import Run, refresh, resume_refresh, take_snapshot
 from ludomart.plans.runs import DEFAULT_RETRIES, RetryPolicy, RunInProgress, exclusive_run
 from ludomart.sources.event_log import log_path, read_log
 from ludomart.sources.files import Journal
@@ -63,6 +64,16 @@ def test_a_mart_needs_no_more_than_it_declares(log, mart):
     assert set(mart.additive) <= set(mart.rows(inputs.get, Scope()).columns)
 
 
+def test_marts_open_only_their_partitions_of_the_snapshot(log, warehouse):
+    take_snapshot(log, warehouse, Scope())
+    run = Run(warehouse, 1, NO_PAUSE)
+    run.catch_up(select_marts(USERS))
+    expected = {"tutorial": "onboarding", "heroines_upgrades": "upgrades", "battle_stat": "battle_finishes"}
+    for name, group in (expected | {"heroines_by_battle": "battle_starts"}).items():
+        plan = run.rows(select_marts(name)[-1])._jdf.queryExecution().executedPlan().toString()
+        assert re.search(rf"PartitionFilters: \[[^]]*event_group#\d+ = {group}\)", plan)
+
+
 def test_nothing_of_an_earlier_refresh_survives(log, warehouse):
     marts = [copy_of(EVENTS, "ids")]
     december = Scope(start=datetime(2026, 12, 1))
@@ -106,3 +117,15 @@ def test_the_claim_of_a_killed_run_expires(spark, warehouse):
     Journal(spark, f"{warehouse.path}/_runs").write(1, {"run": 1, "state": "running", "expires": time.time() - 1})
     with exclusive_run(warehouse) as run:
         assert run == 2
+
+
+def test_a_run_that_lost_its_claim_cannot_commit(spark, warehouse):
+    with pytest.raises(RunInProgress), exclusive_run(warehouse):
+        Journal(spark, f"{warehouse.path}/_runs").write(2, {"run": 2, "state": "running", "expires": time.time() + 60})
+        warehouse.store("scores", spark.range(1))
+    assert not warehouse.table("scores").exists()
+
+
+def test_a_single_mart_is_not_rebuilt_during_another_run(spark, dirty_dir, warehouse):
+    with exclusive_run(warehouse), pytest.raises(RunInProgress):
+        main(["run", USERS, "--data", dirty_dir, "--warehouse", warehouse.path])

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ludomart.functions.times import WEEK
 from ludomart.marts.jobs import user_data
 from ludomart.sources.table import Table
 from ludomart.streaming import activity, lines, payments, players, sessions, sink
@@ -115,6 +117,39 @@ def test_progress_goes_by_event_time_and_not_by_arrival(follow, warehouse):
     ]
 
 
+@pytest.fixture
+def written_for_one_more_row(spark, warehouse, tmp_path):
+    """Follows some history, damages its oldest stored week so that reading it would fail, and follows one more row."""
+
+    def run(follower, history, row, source, result):
+        def deliver(name, rows):
+            write_log(tmp_path / "inbox" / f"{name}.parquet", rows)
+            follower(watch_events(spark, str(tmp_path / "inbox")), Sink(warehouse)).awaitTermination()
+
+        deliver("history", history)
+        for file in min(Path(warehouse.table(source).path).glob("data/*/week=*")).glob("*.parquet"):
+            file.write_text("damaged for the test")
+        deliver("more", [row])
+        return warehouse.table(result).last_merge()
+
+    return run
+
+
+def test_a_batch_decides_only_the_payments_near_it(written_for_one_more_row):
+    history = [event(1, week * WEEK, "payment_started") for week in (0, 4, 8)]
+    completion = event(1, 8 * WEEK + 5, "payment_completed")
+    tables = payments.PAYMENTS, payments.OUTCOMES
+    written = written_for_one_more_row(payments.follow_payment_outcomes, history, completion, *tables)
+    assert tuples(written, "started_at", "abandoned") == [(as_time(8 * WEEK), False)]
+
+
+def test_a_batch_restitches_only_from_the_last_session_before_it(written_for_one_more_row):
+    history = [event(1, week * WEEK + at) for week in (0, 4, 8) for at in (0, 60)]
+    tables = sessions.SPANS, sessions.SESSIONS
+    written = written_for_one_more_row(sessions.follow_sessions, history, event(1, 8 * WEEK + 1800), *tables)
+    assert tuples(written.dropna(subset="session_start"), "session_number", "session_duration_seconds") == [(3, 1800)]
+
+
 def test_a_running_query_picks_up_files_as_they_arrive(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

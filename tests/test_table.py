@@ -59,6 +59,17 @@ def test_pending_changes_are_folded_in(table, rows, monkeypatch):
     assert tuples(table.read()) == [(0, "v3"), (1, "new"), (2, "new"), (3, "new"), (4, "new")]
 
 
+def test_small_changes_are_combined_without_rewriting_a_large_table(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
+    table.replace(spark.range(5000).selectExpr("INT(id) AS key", "md5(STRING(id)) AS value"))
+    folders = table.version().folders
+    table.replace_keys(rows("(0, ''), (1, '')").select("key"), rows("(1, 'a')"))
+    for values in ("(1, 'b')", "(2, 'c')", "(2, 'd')"):
+        table.merge(rows(values), ["key"])
+    assert (table.version().folders, len(table.version().changes)) == (folders, 2)
+    assert (tuples(table.read().where("key < 3")), table.read().count()) == ([(1, "b"), (2, "d")], 4999)
+
+
 def test_rows_appended_after_a_change_are_not_hidden_by_it(table, rows):
     table.replace(rows("(1, 'old')"))
     table.merge(rows("(1, 'a')"), ["key"])
