@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludomart.analytics import audience, cohorts, experiments, heroines, monetization, pacing, timeline, traffic, visits
+from ludomart.analytics import (
+    attribution,
+    audience,
+    cohorts,
+    experiments,
+    heroines,
+    monetization,
+    pacing,
+    timeline,
+    traffic,
+    visits,
+)
 from ludomart.marts.users import user_data
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.event_log import read_events, read_log
@@ -136,6 +147,16 @@ def frequent_lineups(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_
     return heroines.frequent_lineups(read_events(spark, data_dir), scope)
 
 
+def campaign_attribution(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Credit each month's revenue to campaigns by first, last and evenly shared touch."""
+    return attribution.campaign_attribution(read_events(spark, data_dir), scope)
+
+
+def user_attribute_history(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """List the periods in which each user had one platform, country and client version."""
+    return timeline.attribute_history(read_events(spark, data_dir), scope)
+
+
 def player_timeline_export(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, out_dir: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from ludomart.functions import named, quoted
 from ludomart.functions.measures import IS_PAYMENT, REVENUE, is_one_of, money_sum, ratio
 from ludomart.functions.times import MINUTE, WEEK, date_of, month_start, seconds_between
+from ludomart.ingest.repeats import CONTENT
 from ludomart.marts.users import user_data
 from ludomart.operators.fence import fenced
 from ludomart.operators.funnel import ordered_funnel
@@ -93,12 +94,13 @@ def top_payers(events: DataFrame, scope: Scope = DEFAULT_SCOPE, places: int = TO
 def repeat_purchases(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per n-th purchase: its payers and revenue, how many of them buy again, and how soon.
 
-    A purchase is a completed payment of a positive amount, counted once however often it is stored.
+    A purchase is a completed payment of a positive amount, counted once however often it is stored or sent.
     """
-    payments = event_steps(scope.apply(events).where(IS_PAYMENT), "amount")
+    payments = scope.apply(events).where(IS_PAYMENT)
     sequence = {"purchase_number": running_count(), "next_time": next_value("event_time")}
-    positive = fenced(payments).where("amount > 0")
-    purchases = with_running(positive, sequence, distinct=True, crowded=is_crowded(payments))
+    positive = fenced(payments.select("event_id", *CONTENT, "amount")).where("amount > 0")
+    once = positive.groupBy(*CONTENT, "amount").agg(*named(event_id="min(event_id)"))
+    purchases = with_running(event_steps(once, "amount"), sequence, crowded=is_crowded(payments))
     measures = named(
         payers="count(*)",
         revenue=money_sum("amount"),

@@ -1,4 +1,4 @@
-"""All players' histories in one total order, for tools that read files front to back."""
+"""Players' histories: all their events in one total order, and the periods of their attributes."""
 
 from __future__ import annotations
 
@@ -7,13 +7,25 @@ from pyspark.sql import functions as F
 
 from ludomart.functions import named
 from ludomart.functions.times import seconds_between
-from ludomart.operators.running import grand_total, max_before, running_count, running_sum, with_running
-from ludomart.operators.slices import shuffle_partitions, with_quantile_slices
+from ludomart.operators.running import (
+    event_steps,
+    grand_total,
+    last_before,
+    max_before,
+    next_value,
+    running_count,
+    running_sum,
+    with_running,
+)
+from ludomart.operators.slices import is_crowded, with_quantile_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
+from ludomart.session import shuffle_partitions
 
 # Spark numbers files with five digits; with more files, name order would not be row order.
 _MAX_FILES = 100_000
 
+_PLACES = ("platform", "country")
+
 
 def player_timeline(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every event by user and then newest first, numbered throughout by ``position`` and laid out in that order.
@@ -36,7 +48,7 @@ def player_timeline(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
         {"event_number": running_count(), "previous_time": max_before("event_time")},
         lookup=ends.select("user_id", "last_position", "all_rows"),
     )
-    files = min(shuffle_partitions(events), _MAX_FILES)
+    files = min(shuffle_partitions(events.sparkSession), _MAX_FILES)
     pause = f"coalesce({seconds_between('previous_time', 'event_time')}, 0)"
     return (
         numbered.select("*", *named(position="last_position - event_number + 1", pause_seconds=pause))
@@ -44,3 +56,31 @@ def player_timeline(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
         .select("position", *rows.columns, "event_number", "pause_seconds")
         .sortWithinPartitions("position")
     )
+
+
+def attribute_history(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Each user's periods of one platform, country and client version: when each began and ended, and its events.
+
+    A platform or country holds until an event names another, and is ``other`` before the first.
+    The last period has no end. An event that is stored twice counts once.
+    """
+    told = {f"told_{name}": f"nullif({name}, '')" for name in _PLACES}
+    steps = event_steps(scope.apply(events), "app_version", **told)
+    crowded = is_crowded(steps)
+    earlier = {f"earlier_{name}": last_before(f"told_{name}") for name in _PLACES}
+    counted = {"earlier_version": last_before("app_version"), "number": running_count(), "total": grand_total("1")}
+    moved = " OR ".join(f"told_{name} != coalesce(earlier_{name}, 'other')" for name in _PLACES)
+    openings = event_steps(
+        with_running(steps, earlier | counted, distinct=True, crowded=crowded).where(
+            f"app_version IS DISTINCT FROM earlier_version OR {moved}"
+        ),
+        "app_version",
+        "number",
+        "total",
+        **{name: f"coalesce(told_{name}, earlier_{name}, 'other')" for name in _PLACES},
+    )
+    sequence = {"period_number": running_count(), "following": next_value("struct(event_time, number)")}
+    length = "coalesce(following.number, total + 1) - number"
+    period = named(valid_from="event_time", valid_to="following.event_time", events=length)
+    periods = with_running(openings, sequence, crowded=crowded)
+    return periods.select("user_id", "period_number", *_PLACES, "app_version", *period)

@@ -6,8 +6,9 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from ludomart.analytics.monetization import PAYMENT_TIMEOUT
 from ludomart.functions import named, quoted
-from ludomart.functions.measures import count_of, is_one_of, ratio
+from ludomart.functions.measures import is_one_of, ratio
 from ludomart.functions.times import (
     DAY,
     HOUR,
@@ -18,7 +19,9 @@ from ludomart.functions.times import (
     moment,
     period_number,
     plus_seconds,
+    seconds_between,
 )
+from ludomart.operators.running import event_steps, next_value, with_running
 from ludomart.operators.slices import with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
@@ -91,20 +94,35 @@ def hourly_anomalies(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFra
 
 
 def release_health(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Per version: the share of users without a client error, and the ends per start of battles and payments."""
-    counted = ("client_error", "battle_start", "battle_finish", "payment_started", "payment_completed")
-    health = named(
-        users="count(*)",
-        events="sum(events)",
-        errors="sum(client_error)",
-        error_free_users=ratio("count_if(client_error = 0)", "count(*)"),
-        battles_finished=ratio("sum(battle_finish)", "sum(battle_start)"),
-        payments_completed=ratio("sum(payment_completed)", "sum(payment_started)"),
+    """Per version: the shares of its users without a client error, and of its battles and payments that get finished.
+
+    A start is finished if the user's very next event of its kind is the end, and for a payment
+    within 30 minutes. Copies count once. Every release is shown, even one that the marts leave out as too old.
+    """
+    released = scope.in_window(events).where(f"app_version != {quoted(scope.excluded_version)}")
+    steps = event_steps(
+        released.where(is_one_of("battle_start", "battle_finish", "payment_started", "payment_completed")),
+        "app_version",
+        is_battle=is_one_of("battle_start", "battle_finish"),
+        ends=is_one_of("battle_finish", "payment_completed"),
     )
+    following = {"later": next_value("struct(event_time, ends)")}
+    starts = with_running(steps, following, keys=["user_id", "is_battle"], distinct=True).where("NOT ends")
+    in_time = f"is_battle OR {seconds_between('event_time', 'later.event_time')} <= {PAYMENT_TIMEOUT}"
+    finished = f"IF(later.ends AND ({in_time}), 1, 0)"
+    shares = starts.groupBy("app_version").agg(
+        *named(
+            battles_finished=f"avg({finished}) FILTER (WHERE is_battle)",
+            payments_completed=f"avg({finished}) FILTER (WHERE NOT is_battle)",
+        )
+    )
+    error_free = ratio("count_if(errors = 0)", "count(*)")
     return (
-        scope.apply(events)
+        released.select("event_id", "app_version", "user_id", *named(is_error="event_name = 'client_error'"))
+        .distinct()
         .groupBy("app_version", "user_id")
-        .agg(*named(events="count(*)", **{name: count_of(name) for name in counted}))
+        .agg(*named(events="count(*)", errors="count_if(is_error)"))
         .groupBy("app_version")
-        .agg(*health)
+        .agg(*named(users="count(*)", events="sum(events)", errors="sum(errors)", error_free_users=error_free))
+        .join(shares, "app_version", "left")
     )

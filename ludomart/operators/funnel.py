@@ -27,14 +27,15 @@ def ordered_funnel(events: DataFrame, stages: Sequence[str], within_seconds: int
         steps = with_rank_slices(steps.distinct(), ["user_id", "event_time", "event_id"], "slice")
     else:
         steps = steps.select("*", *named(slice=period_number(HOUR)))
-    in_time = f"{seconds_between('get(reached, 0)', 'step.event_time')} <= {within_seconds}"
-    walk = f"""aggregate(
+    walk = """aggregate(
         sort_array(collect_list(struct(event_time, event_id, stage))),
         CAST(array() AS ARRAY<TIMESTAMP_NTZ>),
-        (reached, step) -> IF(step.stage = size(reached) + 1 AND (step.stage = 1 OR {in_time}),
-                              array_append(reached, step.event_time), reached))"""
+        (reached, step) -> IF(step.stage = size(reached) + 1, array_append(reached, step.event_time), reached))"""
+    starts = events.where(is_one_of(stages[0])).groupBy("user_id").agg(*named(start="min(event_time)"))
     return (
         _possible_steps(steps, len(stages))
+        .join(starts, "user_id")
+        .where(f"{seconds_between('start', 'event_time')} BETWEEN 0 AND {within_seconds}")
         .groupBy("user_id")
         .agg(*named(times=walk))
         .selectExpr("user_id", "times", "posexplode(times)")

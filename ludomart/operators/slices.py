@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 from ludomart.functions.times import DAY, HOUR, MINUTE, period_number
+from ludomart.session import shuffle_partitions
 from ludomart.sources.scratch import materialize
 
 MAX_QUANTILE_SLICES = 10_000
@@ -19,14 +20,9 @@ HARMLESS_ROWS = 250_000
 ROWS_PER_RANK_SLICE = 1 << 17
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks that a shuffle of ``rows`` is spread over."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def slice_seconds(rows: DataFrame) -> int:
     """How finely to cut a history: by the hour, or down to the minute so that a year has several slices per task."""
-    return min(max(365 * DAY // (8 * shuffle_partitions(rows)), MINUTE), HOUR)
+    return min(max(365 * DAY // (8 * shuffle_partitions(rows.sparkSession)), MINUTE), HOUR)
 
 
 def clock_slice(rows: DataFrame) -> str:
@@ -45,7 +41,7 @@ def is_crowded(rows: DataFrame, keys: Sequence[str] = ("user_id",), slice_by: st
     def overfull(*group: str) -> bool:
         sizes = rows.groupBy(*group, *slices).count()
         largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-        return largest > max(HARMLESS_ROWS, 2 * total / shuffle_partitions(rows))
+        return largest > max(HARMLESS_ROWS, 2 * total / shuffle_partitions(rows.sparkSession))
 
     return overfull() and overfull(*keys)
 
@@ -57,7 +53,8 @@ def with_rank_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFr
     Equal rows are told apart by the task that read them, so even they are spread.
     """
     marked = rows.select("*", *named(_origin="spark_partition_id()"))
-    ordered = marked.repartitionByRange(shuffle_partitions(rows), *order, "_origin").sortWithinPartitions(*order)
+    tasks = shuffle_partitions(rows.sparkSession)
+    ordered = marked.repartitionByRange(tasks, *order, "_origin").sortWithinPartitions(*order)
     run = named(**{name: f"monotonically_increasing_id() DIV {ROWS_PER_RANK_SLICE}"})
     return materialize(ordered.select(*rows.columns, *run), "ranked-rows")
 
@@ -88,7 +85,7 @@ def with_quantile_slices(rows: DataFrame, column: str) -> DataFrame:
     For ids, whose spread is unknown. The cut points take one pass over the column, and there are
     a few for each shuffle partition. They only affect how even the work is, never a result.
     """
-    count = min(4 * shuffle_partitions(rows), MAX_QUANTILE_SLICES)
+    count = min(4 * shuffle_partitions(rows.sparkSession), MAX_QUANTILE_SLICES)
     cuts = rows.approxQuantile(column, [step / count for step in range(1, count)], 0.5 / count)
     splits = [-inf, *sorted(set(cuts) or {0.0}), inf]
     sliced = Bucketizer(splits=splits, inputCol=column, outputCol="slice").transform(rows)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named
-from ludomart.functions.times import DAY, HOUR, MINUTE, date_of, seconds_between
-from ludomart.operators.percentiles import exact_percentiles
+from ludomart.functions.times import DAY, HOUR, MINUTE, date_of, period_number, seconds_between
 from ludomart.operators.running import max_before, with_running
 from ludomart.operators.slices import with_quantile_slices
 
 CLOCK_TOLERANCE = 5 * MINUTE
+AGREEING_RECEIPTS = 3
 
 _DELAY_BANDS = {
     "no_time": "delay IS NULL",
@@ -54,12 +54,19 @@ def late_arrival_profile(log: DataFrame) -> DataFrame:
 
 
 def clock_offsets(log: DataFrame, tolerance: int = CLOCK_TOLERANCE) -> DataFrame:
-    """The users whose events are usually dated over five minutes away from their receipt, and by how much.
+    """The users whose clocks are over five minutes off, and by how much; the offset is positive for a fast clock.
 
     The marts go by the device's clock, so these users may be filed under wrong hours and dates.
-    The offset is a median, which some late uploads do not move; it is positive for a fast clock.
+    A late upload only ever adds to an event's delay, so a clock is judged by the user's promptest
+    event. It is reported only if events received in three different minutes agree with that to a minute.
     """
     timed = log.where("user_id IS NOT NULL AND event_time IS NOT NULL")
-    leads = timed.select("user_id", *named(lead=seconds_between("received_at", "event_time")))
-    medians = exact_percentiles(leads, ["user_id"], "lead", {"offset_seconds": 50})
-    return medians.selectExpr("user_id", "size AS events", "offset_seconds").where(f"abs(offset_seconds) > {tolerance}")
+    lead = f"max({seconds_between('received_at', 'event_time')})"
+    receipts = timed.groupBy("user_id", *named(minute=period_number(MINUTE, "received_at"))).agg(*named(lead=lead))
+    # With the rank as the only window, Spark keeps just each partition's leaders before the shuffle.
+    ranked = receipts.select("*", *named(rank="row_number() OVER (PARTITION BY user_id ORDER BY lead DESC)"))
+    agreed = f"count(*) = {AGREEING_RECEIPTS} AND max(lead) - min(lead) <= {MINUTE}"
+    promptest = ranked.where(f"rank <= {AGREEING_RECEIPTS}").groupBy("user_id")
+    offsets = promptest.agg(*named(offset_seconds=f"IF({agreed}, max(lead), NULL)"))
+    totals = timed.groupBy("user_id").agg(*named(events="count(*)"))
+    return totals.join(offsets.where(f"abs(offset_seconds) > {tolerance}"), "user_id")

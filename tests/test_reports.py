@@ -4,11 +4,41 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from ludomart.analytics import audience, cohorts, heroines, monetization, pacing, traffic, visits
+import pytest
+
+from ludomart.analytics import (
+    attribution,
+    audience,
+    cohorts,
+    experiments,
+    heroines,
+    jobs,
+    monetization,
+    pacing,
+    timeline,
+    traffic,
+    visits,
+)
 from ludomart.functions.times import DAY, WEEK
 from ludomart.marts.users import user_data
 from ludomart.quality import accounts, arrival, campaigns, coverage
-from tests.support import event, tuples
+from tests.support import as_time, event, tuples, write_data_dir
+
+MARCH, APRIL = date(2026, 3, 1), date(2026, 4, 1)
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Runs a job over the given log rows."""
+    return lambda job, rows: job(spark, write_data_dir(tmp_path / "data", rows))
+
+
+def payment(user, at, amount):
+    return event(user, at, "payment_completed", amount=amount)
+
+
+def registration(user, at=0, campaign=None, arm=None, **payload):
+    return event(user, at, "registered", get_request={"utm_campaign": campaign}, ab_tests={"no_jokers": arm}, **payload)
 
 
 def test_a_payment_converts_if_its_completion_is_next_and_in_time(events_of):
@@ -60,9 +90,10 @@ def test_a_win_ends_a_streak_and_over_a_week_away_is_a_quit(events_of):
     assert tuples(streaks, "streak", "battles", "quits") == [(0, 1, 1), (1, 2, 1), (2, 1, 0)]
 
 
-def test_refunds_and_copies_are_no_repeat_purchases(events_of):
+def test_refunds_copies_and_resent_payments_are_no_repeat_purchases(events_of):
     rows = [event(1, at, "payment_completed", amount=amount) for at, amount in [(0, 2), (5, -2), (9, 3)]]
-    result = monetization.repeat_purchases(events_of(rows + [event(2, 0, "payment_completed", amount=1)] * 2))
+    resent = [event(2, 0, "payment_completed", amount=1) for _ in range(2)]
+    result = monetization.repeat_purchases(events_of(rows + resent * 2))
     assert tuples(result) == [(1, 2, 3, 1, 0.5, 9), (2, 1, 3, 0, 0, None)]
 
 
@@ -71,10 +102,22 @@ def test_events_sixty_seconds_apart_share_no_minute(events_of):
     assert tuples(accounts.burst_accounts(events_of(rows))) == [(1, 4, 2, 3, 4, 2)]
 
 
-def test_one_late_upload_is_no_wrong_clock(events_of):
-    delays = {1: [1, 2, DAY], 2: [-3600, -3599, DAY]}
-    rows = [event(user, 0, received=delay) for user, own in delays.items() for delay in own]
-    assert tuples(arrival.clock_offsets(events_of(rows))) == [(2, 3, 3599)]
+def test_late_uploads_are_no_wrong_clock(events_of):
+    delays = {
+        "mostly late": [1, 9000, 9000, 9000, 9000],
+        "always late, by chance amounts": [900, 5000, DAY],
+        "too seldom seen": [3600, 3600],
+        "just tolerable": [300, 300, 300],
+        "fast": [-3600, -3599, -3540, DAY],
+        "slow": [301, 302, 303],
+    }
+    rows = [
+        event(user, day * DAY, received=day * DAY + delay)
+        for user, own in enumerate(delays.values())
+        for day, delay in enumerate(own)
+    ]
+    one_late_batch = [event(9, at, received=7200) for at in range(5)]
+    assert tuples(arrival.clock_offsets(events_of(rows + one_late_batch))) == [(4, 4, 3600), (5, 3, -301)]
 
 
 def test_spellings_differ_by_case_or_form_but_not_by_accent(events_of):
@@ -92,3 +135,154 @@ def test_versions_that_text_order_misjudges_are_marked(events_of):
     marks = {"0.30.10": True, "0.30.3": False, "0.31": None, "0.4.0": True, f"0.1{'0' * 30}.0": True}
     audit = coverage.scope_filter_audit(events_of([event(1, version=version) for version in marks]))
     assert dict(tuples(audit, "app_version", "misjudged")) == marks
+
+
+def test_stray_and_copied_ends_finish_nothing_and_old_releases_are_shown(events_of):
+    steps = ["battle_finish", "battle_start", "battle_start", "client_error", "battle_finish", "battle_finish"]
+    rows = [event(1, at, name, "0.30.10") for at, name in enumerate(steps)]
+    waits = [(0, "started"), (1800, "completed"), (2000, "started"), (3801, "completed")]
+    rows += [event(2, at, f"payment_{step}", "0.30.10") for at, step in waits] + [event(3, version="dashboards_test")]
+    assert tuples(traffic.release_health(events_of(rows * 2))) == [("0.30.10", 2, 10, 1, 0.5, 0.5, 0.5)]
+
+
+def test_a_payment_is_shared_among_the_touches_before_it(events_of):
+    rows = [payment(1, 0, 5), registration(1, 0, "a"), registration(1, 1, "b"), registration(1, 2, "")]
+    rows += [payment(1, 3, 8), registration(1, 40 * DAY, "b"), payment(1, 41 * DAY, -3), registration(1, 42 * DAY, "c")]
+    assert tuples(attribution.campaign_attribution(events_of(rows * 2))) == [
+        (MARCH, "a", 1, 8, 0, 4),
+        (MARCH, "b", 1, 0, 8, 4),
+        (MARCH, "other", 1, 5, 5, 5),
+        (APRIL, "a", 1, -3, 0, -1),
+        (APRIL, "b", 1, 0, -3, -2),
+    ]
+
+
+def test_a_period_holds_until_an_event_names_something_else(events_of):
+    told = [(0, None), (1, "other"), (2, "ios"), (3, ""), (4, "web"), (4, "ios")]
+    rows = [event(1, at, platform=platform) for at, platform in told] + [event(1, 9, version="0.32.0")]
+    history = timeline.attribute_history(events_of(rows * 2))
+    assert tuples(history, "period_number", "platform", "valid_to", "events") == [
+        (1, "other", as_time(2), 2),
+        (2, "ios", as_time(4), 2),
+        (3, "web", as_time(4), 1),
+        (4, "ios", as_time(9), 1),
+        (5, "ios", None, 1),
+    ]
+
+
+def test_only_the_two_arms_count_towards_the_balance(events_of):
+    arms = ["on", "on", "on", "off", "On", None]
+    users = user_data(events_of([registration(user, arm=arm) for user, arm in enumerate(arms)]))
+    assert tuples(experiments.assignment_balance(users).where("attribute = 'all'")) == [("all", None, 3, 1, 1.0)]
+
+
+def test_arms_are_compared_by_welchs_statistic_and_the_first_registration_decides(report):
+    rows = [registration(user, arm=arm) for user, arm in enumerate(["on", "on", "off", "off", ""])]
+    rows += [registration(0, 1, arm="off"), payment(0, 2, 8), payment(2, 2, 6)]
+    assert tuples(report(jobs.ab_test_summary, rows).where("metric = 'revenue'").drop("metric")) == [
+        ("off", 2, 3, 18, None),
+        ("on", 2, 4, 32, 0.2),
+        ("other", 1, 0, None, None),
+    ]
+
+
+def test_a_user_counts_once_in_each_cell_of_the_cube_and_a_free_payment_makes_a_payer(report):
+    rows = [event(1, platform="web"), event(1, platform="ios"), payment(1, 1, "free"), event(3, platform="tv")]
+    cube = report(jobs.active_users_cube, [*rows, payment(2, "2026-03-31 23:59:59", 6), payment(2, "2026-04-01", 50)])
+    cells = cube.where("month_start = '2026-03-01' AND utm_campaign IS NULL AND country IS NULL")
+    assert tuples(cells, "platform", "active_users", "paying_users", "arpu", "arppu") == [
+        (None, 3, 2, 2, 3),
+        ("ios", 1, 1, 0, 0),
+        ("other", 1, 1, 6, 6),
+        ("tv", 1, 0, 0, None),
+    ]
+
+
+def test_weeks_turn_at_midnight_on_monday_and_nobody_churns_after_the_window(report):
+    times = ["2026-12-06 23:59:59", "2026-12-07", "2026-12-28"]
+    assert tuples(report(jobs.weekly_growth_accounting, [event(1, at) for at in times]).drop("utm_campaign")) == [
+        (date(2026, 11, 30), 1, 0, 0, 0),
+        (date(2026, 12, 7), 0, 1, 0, 0),
+        (date(2026, 12, 14), 0, 0, 0, 1),
+        (date(2026, 12, 28), 0, 0, 1, 0),
+    ]
+
+
+def test_the_last_event_of_a_date_names_the_version_and_a_downgrade_is_a_switch(report):
+    used = [(1, 0, "0.33"), (1, 0, "0.32"), (1, 9 * DAY, "0.31"), (2, 9 * DAY, "0.32")]
+    adoption = report(jobs.version_adoption, [event(user, at, version=version) for user, at, version in used])
+    counts = [row[1:] for row in tuples(adoption)]
+    assert counts == [("0.32", 1, 1, 0, 1), ("0.31", 1, 0.5, 1, 0), ("0.32", 1, 0.5, 0, 1)]
+
+
+def test_a_day_of_retention_starts_at_the_installs_hour_and_must_be_over(report):
+    visits_by_user = {1: ["12-30 00:59", "12-31 00:00"], 2: ["12-30 01:00"], 3: ["12-29 00:00", "12-31 00:00"]}
+    rows = [event(user, f"2026-{at}") for user, times in visits_by_user.items() for at in times]
+    assert tuples(report(jobs.retention_rates, rows)) == [(date(2026, 12, 28), "other", 1, 2, 1, 2, 0.5)]
+
+
+def test_lifetime_value_fills_quiet_days_and_subtracts_refunds(report):
+    rows = [event(1, 3599), payment(1, DAY - 1, 10), payment(1, 2 * DAY, -4), event(2, 0)]
+    curve = report(jobs.cohort_lifetime_value, rows).drop("install_month", "utm_campaign")
+    assert tuples(curve) == [(0, 2, 1, 10, 10, 5), (1, 2, 1, 0, 10, 5), (2, 2, 1, -4, 6, 3)]
+
+
+def test_ties_for_tenth_place_go_to_the_smaller_id_and_the_share_is_of_all_payers(report):
+    rows = [payment(user, 0, 1) for user in range(1, 12)] + [payment(20, 0, 9), payment(0, 0, 5), payment(0, 1, -7)]
+    leaders = tuples(report(jobs.top_payers, rows), "rank", "user_id", "share")
+    assert leaders == [(1, 20, 0.45), *((user + 1, user, 0.05) for user in range(1, 10))]
+
+
+def test_the_baseline_is_the_same_hour_of_exactly_28_earlier_dates(report):
+    rows = [event(1, "2026-03-01 10:59:59")] * 28 + [event(1, "2026-03-29 10:00")] * 3
+    scored = report(jobs.hourly_anomalies, rows).where("z_score IS NOT NULL")
+    hours = tuples(scored, "time", "events", "baseline_mean", "z_score")
+    assert hours[0] == (datetime(2026, 3, 2, 10), 0, 1, pytest.approx(-1 / 28**0.5))
+    assert hours[27] == (datetime(2026, 3, 29, 10), 3, 1, pytest.approx(2 / 28**0.5))
+    assert (hours[28][2], len(hours)) == (3 / 28, 56)
+
+
+def test_a_path_survives_half_an_hour_and_unnamed_events(report):
+    steps = [(0, "a"), (1, None), (1800, ""), (3600, "c"), (5400, "d"), (7201, "e")]
+    paths = report(jobs.event_paths, [event(1, at, name) for at, name in steps] * 2)
+    assert tuples(paths) == [("", "c", "d", 1, 1, 1), ("a", "", "c", 1, 1, 0)]
+
+
+def test_a_skipped_tutorial_step_is_still_reached(report):
+    steps = [(1, "t_1_x"), (1, "t_1_x"), (2, "t_1_x_3_y"), (3, "none")]
+    rows = [event(user, name="tutorial", step=step) for user, step in steps] + [registration(3)]
+    dropoff = report(jobs.tutorial_dropoff, rows).drop("platform")
+    assert tuples(dropoff) == [(-1, 1, 3, 1, 1 / 3), (1, 1, 2, 1, 0.5), (3, 1, 1, 1, 1)]
+
+
+def test_pacing_takes_the_lower_median_and_counts_battles_since_the_last_unlock(report):
+    steps = [(1, 0, "login"), (1, 10, "battle_finish"), (1, 10, "scene_unlock"), (1, 10, "battle_finish")]
+    steps += [(1, 11, "battle_finish"), (1, 50, "scene_unlock"), (2, 0, "login"), (2, 30, "scene_unlock")]
+    assert tuples(report(jobs.scene_pacing, [event(*step) for step in steps])) == [
+        (1, 2, 10, 30, 0, 1),
+        (2, 1, 50, 50, 2, 1),
+    ]
+
+
+def test_only_a_start_directly_before_a_finish_is_a_battle(events_of):
+    starts = [event(1, at, "battle_start", heroines=team) for at, team in [(0, ["a"]), (1, ["a", "a"]), (2 * DAY, [])]]
+    finishes = [event(1, DAY + at, "battle_finish", result=result) for at, result in [(1, "Win"), (2, "win")]]
+    rates = heroines.heroine_win_rates(events_of(starts * 2 + finishes)).drop("app_version")
+    assert tuples(rates) == [("_none", 1, 0, 0, None, None), ("a", 2, 1, 0, 0, DAY)]
+
+
+def test_each_band_of_delay_includes_its_upper_limit(events_of):
+    delays = [-1, 0, 0, 60, 61, 3600, 3601, DAY, DAY + 1]
+    rows = [event(1 if delay >= 0 else 2, -delay, received=0) for delay in delays] + [event(1, None, received=0)]
+    profile = arrival.late_arrival_profile(events_of(rows)).drop("received_date")
+    assert tuples(profile) == [(10, 1, 1, 3, 2, 2, 1, 6, DAY + 1)]
+
+
+def test_a_user_whom_the_table_lacks_gets_empty_attributes_and_not_other(events_of):
+    users = user_data(events_of([event(1), event(2, version="0.1")]))
+    fresh = events_of([event(1)] * 2 + [event(2), event(3), event(3, version="0.1"), event(None)])
+    attributed = coverage.attribute_fresh_events(fresh, users)
+    assert tuples(attributed, "install_date", "platform", "users", "events") == [
+        (date(1970, 1, 1), "", 2, 2),
+        (date(2026, 3, 2), "other", 1, 2),
+    ]
