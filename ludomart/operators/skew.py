@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ludomart.functions import named
 from ludomart.session import shuffle_partitions
@@ -19,7 +21,7 @@ def join_spread(
 
     A key is hot if it has over half a task's share of ``rows``. Its rows are salted by the
     expressions in ``spread_by``, and its rows in ``table`` are repeated for each salt. Fewer than
-    twice as many keys as there are tasks can be hot, so their hashes are safe to broadcast.
+    twice as many keys as there are tasks can be hot, so their hashes can be written into the plan.
 
     ``counts`` saves a pass over ``rows``: one row per ``key``, with its ``count`` among them.
     """
@@ -29,12 +31,12 @@ def join_spread(
     share = max(total // (2 * shuffle_partitions(rows.sparkSession)) + 1, SMALLEST_SHARE)
     if most <= share:
         return rows.join(table, key, how)
-    hot = counts.where(f"count > {share}").select(*named(_hot=f"xxhash64({key})", _salts=f"ceil(count / {share})"))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.withColumn("_hot", F.xxhash64(key)).join(F.broadcast(hot), "_hot", "left")
-        return marked.select("*", *named(_salt=salt)).drop("_hot", "_salts")
-
-    dealt = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
-    repeated = salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    hot = counts.where(f"count > {share}").selectExpr(f"ceil(log2(count / {share}))", f"xxhash64({key})").collect()
+    classes = (
+        f"WHEN xxhash64({key}) IN ({', '.join(f'{hashed}L' for _, hashed in keys)}) THEN {1 << power}"
+        for power, keys in groupby(sorted(hot), itemgetter(0))
+    )
+    salts = f"CASE {' '.join(classes)} ELSE 1 END"
+    dealt = rows.select("*", *named(_salt=f"int(pmod(xxhash64({spread_by}), {salts}))"))
+    repeated = table.select("*", *named(_salt=f"explode(sequence(0, {salts} - 1))"))
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
