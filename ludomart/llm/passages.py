@@ -241,20 +241,22 @@ def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) ->
     if len(own) >= search.width and own.tobytes() in theirs.tobytes():
         yield 0, len(own), 1.0
         return
-    common = np.isin(own, theirs)
-    dense = np.flatnonzero(_moving_sums(common, search.width) >= math.floor(search.width * search.similarity))
+    mine, others = own.tolist(), theirs.tolist()
+    common, enough = list(map(set(others).__contains__, mine)), math.floor(search.width * search.similarity)
+    if sum(common) < enough:
+        return
+    dense = np.flatnonzero(_moving_sums(common, search.width) >= enough)
     for start, stop in zip(*true_runs(coverage(dense, dense + search.width, len(own)) > 0)):
         start, stop = start + np.flatnonzero(common[start:stop])[[0, -1]] + [0, 1]
         if stop - start >= search.width:
-            mine = np.unique(own[start:stop])
-            first, last = np.flatnonzero(np.isin(theirs, mine))[[0, -1]]
-            other = np.unique(theirs[first : last + 1])
-            both = len(np.intersect1d(mine, other, assume_unique=True))
-            if (similarity := both / (len(mine) + len(other) - both)) >= search.similarity:
+            passage = set(mine[start:stop])
+            places = [place for place, shingle in enumerate(others) if shingle in passage]
+            partner = set(others[places[0] : places[-1] + 1])
+            if (similarity := len(passage & partner) / len(passage | partner)) >= search.similarity:
                 yield start, stop, similarity
 
 
-def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
+def _moving_sums(values: np.ndarray | list[bool], width: int) -> np.ndarray:
     sums = bounds_of(values)
     return sums[width:] - sums[: max(len(sums) - width, 0)]
 
