@@ -43,7 +43,7 @@ class Template:
 def rotate_perspectives(
     turns: DataFrame, template: Template = Template(), part_turns: int = 1024, most_ties: int = 8
 ) -> DataFrame:
-    """One example per dialogue and participant, from rows of ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``.
+    """One example per dialogue and participant, from ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``.
 
     Returns ``conv_id``, ``first_turn``, ``speaker``, ``n_turns``, the rendered ``text``, the
     ``loss_spans`` of the speaker's words and closing markers (code points from 0, end excluded),
@@ -68,20 +68,20 @@ def rotate_perspectives(
         .agg(*named(turns="sort_array(collect_set(struct(place.turn IS NULL, place.turn, speaker, text)))"))
     )
     views = parts.select("*", *named(speaker=f"explode(array_remove(array_distinct(turns.speaker), '{SYSTEM}'))"))
-    examples = views.select(
-        "conv_id", *named(first_turn="turns[0].turn"), "speaker", *named(n_turns="size(turns)", segments=_segments(template))
-    )
-    rendered = named(text="array_join(segments.text, '')", loss_spans=_loss_spans())
-    return examples.select("conv_id", "first_turn", "speaker", "n_turns", *rendered, "segments")
+    examples = views.select("*", *named(first_turn="turns[0].turn", segments=_segments(template)))
+    rendered = named(n_turns="size(turns)", text="array_join(segments.text, '')", loss_spans=_loss_spans())
+    return examples.select("conv_id", "first_turn", "speaker", *rendered, "segments")
 
 
 def _segments(template: Template) -> str:
     """The header, body and line end of each of ``turns``, as ``speaker`` sees them."""
     name = template.defused(r"regexp_replace(said.speaker, r'\s+', '_')")
-    role = f"CASE said.speaker WHEN speaker THEN 'assistant' WHEN '{SYSTEM}' THEN 'system' ELSE 'user name=' || {name} END"
+    user = f"'user name=' || {name}"
+    role = f"CASE said.speaker WHEN speaker THEN 'assistant' WHEN '{SYSTEM}' THEN 'system' ELSE {user} END"
+    body = f"{template.defused('said.text')} || {quoted(template.closing)}"
     return rf"""flatten(transform(turns, said -> array(
         struct({quoted(template.opening)} || {role} || '\n' AS text, false AS learned),
-        struct({template.defused("said.text")} || {quoted(template.closing)} AS text, said.speaker = speaker AS learned),
+        struct({body} AS text, said.speaker = speaker AS learned),
         struct('\n' AS text, false AS learned))))"""
 
 

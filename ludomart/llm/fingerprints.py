@@ -83,7 +83,7 @@ def pairs_within(prints: DataFrame, radius: int = 3, blocks: int = 6, crowded_ab
     crowded = materialize(entries.groupBy("bucket").count().where(f"count > {crowded_above}"), "crowded-keys")
     marked = join_spread(entries, crowded, "bucket", "fingerprint", "left", counts=crowded)
     refined = marked.selectExpr("*", f"posexplode_outer(if(count IS NULL, NULL, {inner})) AS (subtable, mask)")
-    cells = refined.select("table", "subtable", "fingerprint", *named(cell="xxhash64(bucket, subtable, fingerprint & mask)"))
+    cells = refined.select("*", *named(cell="xxhash64(bucket, subtable, fingerprint & mask)"))
 
     def first_to_agree(masks: str) -> str:
         return f"array_position(transform({masks}, mask -> ((low ^ high) & mask) = 0), true) - 1"

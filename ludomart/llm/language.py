@@ -112,7 +112,7 @@ def keep_languages(
 
 
 def _grams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets of the n-grams that end in or just after a word, a row per length; where words start; texts' bounds."""
+    """The hashed n-grams that end in or just after a word, a row per length; where words start; texts' bounds."""
     lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
     data, bounds = utf8(pc.binary_join_element_wise(" " * (LONGEST_GRAM - 1), lowered, " ", ""))
     letters = _LETTERS[data]
@@ -137,10 +137,11 @@ def _identify(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Struc
     order = np.argsort(-shares, axis=1, kind="stable")
     ordered = np.take_along_axis(shares, order, axis=1)
     present = ordered > 0
+    listed = structs(lang=names.take(order[present]), share=ordered[present])
     return structs(
         lang_pred=names.take(np.where(present[:, 0], order[:, 0], len(names) - 1)),
         score=scores,
-        languages=lists(bounds_of(present.sum(axis=1)), structs(lang=names.take(order[present]), share=ordered[present])),
+        languages=lists(bounds_of(present.sum(axis=1)), listed),
     )
 
 

@@ -90,7 +90,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
 
 
 def judge_quality(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20, **cleaning) -> DataFrame:
-    """``docs`` with their measures and cleaned lines; those too short or repetitive are ``base_failed`` and not kept."""
+    """``docs`` measured and cleaned; those too short or repetitive are ``base_failed`` and not kept."""
     failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
     cleaned = clean_lines(with_measures(docs), **cleaning)
     return cleaned.withColumns({"base_failed": failed, "kept": F.col("kept") & ~failed})

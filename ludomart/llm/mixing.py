@@ -57,7 +57,7 @@ class Mix:
         )
 
     def whole_documents(self, docs: DataFrame, slot_column: str | None = None) -> DataFrame:
-        """A row of ``docs`` for each time that the mix takes half or more of it, with its first slot if that is named."""
+        """A row of ``docs`` for each time that the mix takes half or more of it, and its first slot, if named."""
         uses = self.pieces.groupBy("key", "epoch", "size").agg(*named(taken="sum(n_words)", slot="min(slot)"))
         chosen = boxed(docs, _KEY).dropDuplicates(["key"]).join(uses.where("2 * taken >= size"), "key")
         return unboxed(chosen, **({slot_column: "slot"} if slot_column else {}))
@@ -99,7 +99,10 @@ def with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     while True:
         is_full = f"{most} <= {weight} * {per_weight!r}D"
         full, total, spent, open_weight = sources.selectExpr(
-            f"count_if({is_full})", "sum(source_size)", f"sum(if({is_full}, {most}, 0))", f"sum(if({is_full}, 0, {weight}))"
+            f"count_if({is_full})",
+            "sum(source_size)",
+            f"sum(if({is_full}, {most}, 0))",
+            f"sum(if({is_full}, 0, {weight}))",
         ).first()
         if full == full_before or not open_weight:
             target = f"least(double({most}), {weight} * {per_weight!r}D)"
@@ -136,8 +139,8 @@ def _blocks(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     width, shuffled = recipe.block_words, f"xxhash64({recipe.seed}, epoch, key)"
     uses = sizes.select("*", *named(epoch=f"explode(sequence(0, {recipe.max_epochs - 1}))"))
     uses = uses.where("size > 0 AND epoch * source_size < quota")
-    stretch = hash_stretch(sizes.sparkSession, shuffled)
-    laid = with_preceding(uses, "before", amount="size", group=["origin", "epoch"], stretch=stretch, order=[shuffled, "key"])
+    stretch, order = hash_stretch(sizes.sparkSession, shuffled), [shuffled, "key"]
+    laid = with_preceding(uses, "before", amount="size", group=["origin", "epoch"], stretch=stretch, order=order)
     start = "epoch * source_size + before"
     spans = laid.select("*", *named(start=start, stop=f"least({start} + size, quota)")).where("start < stop")
     cut = spans.select("*", *named(block=f"explode(sequence(start DIV {width}, (stop - 1) DIV {width}))"))

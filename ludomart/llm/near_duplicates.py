@@ -76,11 +76,8 @@ def hamming_links(values: DataFrame, max_distance: int, segments: int, tile_rows
     rows = stored.selectExpr("*", "false AS probe").union(probing.selectExpr("*", "true"))
     rows = rows.select("node", "fingerprint", "probe", *named(bucket="xxhash64(mask, (fingerprint & mask) ^ flip)"))
 
-    sizes = rows.groupBy("bucket").agg(
-        *named(
-            count="count(*)", across=f"ceil(count_if(NOT probe) / {tile_rows})", down=f"ceil(count_if(probe) / {tile_rows})"
-        )
-    )
+    grid = named(across=f"ceil(count_if(NOT probe) / {tile_rows})", down=f"ceil(count_if(probe) / {tile_rows})")
+    sizes = rows.groupBy("bucket").agg(*named(count="count(*)"), *grid)
     crowded = materialize(sizes.where("across > 1 OR down > 1"), "crowded-buckets")
     across, down = "greatest(across, 1)", "greatest(down, 1)"
     tiles = (

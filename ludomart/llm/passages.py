@@ -31,7 +31,7 @@ from ludomart.sources.scratch import materialize, materialized
 _KEY = "key struct<doc_id: bigint, content: bigint>"
 _CLAIM = "struct<source: bigint, own_start: bigint, own_stop: bigint, source_start: bigint, source_stop: bigint>"
 _MATCH = "struct<start: bigint, stop: bigint, source: bigint, similarity: double>"
-_MATCHES = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64(), "source": pa.int64(), "similarity": pa.float64()}))
+_MATCHES = pa.list_(pa.struct(dict.fromkeys(("start", "stop", "source"), pa.int64()) | {"similarity": pa.float64()}))
 _HASH_BYTES = 8
 
 
@@ -51,7 +51,8 @@ class PassageSearch:
     votes: int = 3
 
     def __post_init__(self) -> None:
-        if not (1 <= self.votes <= self.hashes and 1 <= self.shingle_words < self.min_words and 0 < self.similarity <= 1):
+        in_range = 1 <= self.votes <= self.hashes, 1 <= self.shingle_words < self.min_words, 0 < self.similarity <= 1
+        if not all(in_range):
             raise ValueError(f"no passage can be found by {self}")
 
     @property
@@ -71,9 +72,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     No run of ``min_words`` words of the input survives in two documents. Repeats within a document
     stay, and rows that share an id are one document. Null texts and rows without an id are left alone.
     """
-    cuts = repeated_passages(docs, search).groupBy("key").agg(
-        *named(cuts="sort_array(collect_list(struct(first_word, n_words, source_id, similarity)))", total="sum(n_words)")
-    )
+    in_order = "sort_array(collect_list(struct(first_word, n_words, source_id, similarity)))"
+    cuts = repeated_passages(docs, search).groupBy("key").agg(*named(cuts=in_order, total="sum(n_words)"))
     # The lambda binds the split text, which would otherwise be split again for each gap.
     remainder = r"""transform(array(regexp_extract_all(row.text, r'\s*\S+\s*', 0)), pieces -> concat_ws('', flatten(
         zip_with(
@@ -89,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """One row for each stretch to cut: the document's ``key``, ``first_word``, ``n_words``, ``source_id``, ``similarity``."""
+    """Each stretch to cut: its document's ``key``, ``first_word``, ``n_words``, ``source_id``, ``similarity``."""
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*named(doc_id="bigint(doc_id)"), "text")
     with materialized(_signatures(texts, search), "signatures") as signatures:
         shared = materialize(_shared_signatures(signatures, search), "shared-signatures")
@@ -125,7 +125,7 @@ def _signatures(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` another document has too, with its first holder and place: ``source``, ``source_place``."""
+    """The ``rows`` whose ``key`` another document has too, and where it first stands: ``source``, ``source_place``."""
     holders = rows.groupBy(key).agg(
         *named(source="min(doc_id)", source_place="min_by(place, doc_id)", last="max(doc_id)", count="count(*)")
     )
@@ -136,11 +136,12 @@ def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
 def _shared_signatures(signatures: DataFrame, search: PassageSearch) -> DataFrame:
     """Each ``doc_id`` with the list of its ``shared`` signatures, if they are enough to make any of it suspect."""
     shared = named(shared="collect_set(struct(signature, source, source_place))")
-    return _held_by_several(signatures, "signature").groupBy("doc_id").agg(*shared).where(f"size(shared) >= {search.votes}")
+    listed = _held_by_several(signatures, "signature").groupBy("doc_id").agg(*shared)
+    return listed.where(f"size(shared) >= {search.votes}")
 
 
 def _suspects(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> DataFrame:
-    """The suspect stretches: ``key``, ``start``, packed ``shingles``, and ``claims`` on intervals of earlier documents."""
+    """The suspect stretches: ``key``, ``start``, packed ``shingles``, and ``claims`` on earlier documents."""
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -197,7 +198,7 @@ def _claims(
 
 
 def _verified(suspects: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each suspect's ``key``, its ``matches``, and the ``rest``: a hash of each shortest passage that they do not cover."""
+    """Each suspect's ``key``, its ``matches``, and the ``rest``: a hash of each shortest passage outside them."""
     claims = suspects.selectExpr("key", "start", "inline(claims)")
     stop = f"start + length(shingles) DIV {_HASH_BYTES}"
     offered = suspects.select(*named(source="key.doc_id", offer_start="start", offer_stop=stop), "shingles")
@@ -214,7 +215,7 @@ def _verified(suspects: DataFrame, search: PassageSearch) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "shingles"):
             matches, places, hashes = [], [], []
-            for start, packed, excerpts in zip(*(batch[name].to_pylist() for name in ("start", "shingles", "excerpts"))):
+            for start, packed, excerpts in zip(*batch.select(["start", "shingles", "excerpts"]).to_pydict().values()):
                 shingles = np.frombuffer(packed, np.int64)
                 found, uncovered = [], np.ones(len(shingles), bool)
                 for source, begin, end, theirs in map(dict.values, excerpts or []):

@@ -17,7 +17,8 @@ from ludomart.llm.vocabulary import DEFAULT_FILE, Codec, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, with_clashes
 from tests.support import sample_dir, tuples
 
-TRICKY = [" ", "  ", "\n", "\xa0", "\x1c", "\u3000", "'", "s", "ll", "the", "ing", "7", "é", "漢", "🙂", "!", "<|", "<|endoftext|>"]
+TRICKY = [" ", "  ", "\n", "\xa0", "\x1c", "\u3000", "'", "s", "ll", "the", "ing", "7", "é", "漢", "🙂", "!", "<|"]
+TRICKY += ["<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

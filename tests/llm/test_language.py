@@ -22,7 +22,7 @@ def model(spark):
 
 def mixture(**counts):
     rows = sample_rows("documents")[500:]
-    words = {lang: [word for row in rows if row["lang"] == lang for word in row["text"].split()[:40]] for lang in counts}
+    words = {lang: sum((row["text"].split()[:40] for row in rows if row["lang"] == lang), []) for lang in counts}
     return " ".join(word for lang, count in counts.items() for word in words[lang][:count])
 
 

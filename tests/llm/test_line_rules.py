@@ -42,7 +42,8 @@ def test_a_document_may_lose_the_limit_and_no_more(spark):
 def test_measures_match_their_definition(spark):
     five = "a b c d e "
     at_the_limit = [f"{five}{' '.join(corpus.prose(0, count))}. {five}" for count in (39, 40)]
-    texts = [*ODD_TEXTS, *at_the_limit, "x\n \n \nx\nx \nx", *(row["text"] for row in sample_rows("documents", "sf0.001"))]
+    texts = [*ODD_TEXTS, *at_the_limit, "x\n \n \nx\nx \nx"]
+    texts += [row["text"] for row in sample_rows("documents", "sf0.001")]
     docs = documents(spark, enumerate(texts))
     expected = defined_by("text_measures", documents=docs.toArrow())
     judged = judge_quality(corpus.with_clashes(docs.union(docs)).selectExpr("*", "'old' AS kept")).toArrow()

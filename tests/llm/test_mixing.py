@@ -56,7 +56,7 @@ def test_every_source_gives_its_target_and_no_document_over_twice_itself(spark):
 @pytest.fixture(scope="module")
 def small_mix(spark):
     docs = sourced(spark, [(number, "w " * (5 + number % 30), "abcd"[number % 4]) for number in range(1200)])
-    weights = spark.createDataFrame([("a", 6.0), ("b", 3.0), ("c", 1.0), ("absent", 9.0)], "source string, weight double")
+    weights = spark.createDataFrame([("a", 6), ("b", 3), ("c", 1), ("absent", 9)], "source string, weight int")
     return docs, mix_sources(docs, weights, Recipe(budget=0.75, block_words=16))
 
 

@@ -26,8 +26,8 @@ def cuts_of(row):
 
 
 def test_shingle_hashes_are_equal_exactly_for_equal_words():
-    random = Random(0)
-    texts = [*ODD_TEXTS, *(random.choice(" \n\t").join(random.choices(["a", "B", "b", "é", "ab"], k=60)) for _ in range(40))]
+    random, few = Random(0), ["a", "B", "b", "é", "ab"]
+    texts = [*ODD_TEXTS, *(random.choice(" \n\t").join(random.choices(few, k=60)) for _ in range(40))]
     hashes, bounds = shingle_hashes(pa.array(["cut off", *texts])[1:], 3)
     shingles = [runs(words_of((text or "").encode().lower().decode()), 3) for text in texts]
     assert np.diff(bounds).tolist() == [len(each) for each in shingles]

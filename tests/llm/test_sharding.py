@@ -22,8 +22,8 @@ def places(spark, layout):
 
 
 def test_shards_fill_in_proportion_to_their_weights(spark):
-    layout = [Shard(0, "north", "a", 1), Shard(1, "north", "a", 3), Shard(2, "north", "b", 2), Shard(3, "south", "a", 4)]
-    filled = Counter(places(spark, [*layout, Shard(4, "south", "b", 0)]))
+    layout = [Shard(0, "east", "a", 1), Shard(1, "east", "a", 3), Shard(2, "east", "b", 2), Shard(3, "west", "a", 4)]
+    filled = Counter(places(spark, [*layout, Shard(4, "west", "b", 0)]))
     assert filled == pytest.approx({shard.number: ROWS * shard.weight / 10 for shard in layout}, rel=0.05)
 
 

@@ -38,8 +38,8 @@ def roots(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-def components(prints, distance=4):
-    return roots(prints, (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= distance))
+def components(prints, radius=4):
+    return roots(prints, ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius))
 
 
 def clouds(seed):
@@ -52,7 +52,8 @@ def clouds(seed):
 
 
 def table_of(spark, values, name):
-    return spark.createDataFrame(pa.table({name: range(len(values)), "fingerprint": np.array(values, np.uint64).view(np.int64)}))
+    signed = np.array(values, np.uint64).view(np.int64)
+    return spark.createDataFrame(pa.table({name: range(len(values)), "fingerprint": signed}))
 
 
 def test_weighted_terms_vote_on_the_bits_in_the_jvm(spark):

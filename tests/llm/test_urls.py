@@ -42,7 +42,8 @@ def test_rules_match_their_definition_and_nothing_else_is_blocked_without_labels
 
 
 def test_hosts_borrow_from_their_domain_and_rules_come_first(spark):
-    tallies = {f"h{n}.good{n % 8}.co.uk": (n % 2, 20) for n in range(24)} | {f"h{n}.farm.co.uk": (19, 20) for n in range(5)}
+    tallies = {f"h{n}.good{n % 8}.co.uk": (n % 2, 20) for n in range(24)}
+    tallies |= {f"h{n}.farm.co.uk": (19, 20) for n in range(5)}
     tallies |= {"unlucky.good0.co.uk": (1, 1), "10.0.0.1": (60, 60)}
     verdicts = {
         "h0.farm.co.uk/": "block",
