@@ -1,7 +1,7 @@
 """Statistical models of players, battles and revenue.
 
-Spark builds the features and does all work that grows with the log. Where a model needs linear
-algebra, tasks run NumPy on their part of the rows, and only the model's coefficients are collected.
+Spark builds the features and does all work that grows with the log, with the players or with the
+names that clients send. Only a fixed number of coefficients is ever collected.
 """
 
 import sys

@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named
-from ludomart.functions.measures import IS_PAYMENT, REVENUE, count_of, money_sum
-from ludomart.functions.times import DAY, HOUR, moment, period_number, seconds_between
+from ludomart.functions.measures import REVENUE, count_of, money_sum
+from ludomart.functions.times import HOUR, moment, seconds_between
 from ludomart.models.regression import Regression
+from ludomart.operators.skew import join_spread
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.scratch import materialize
 
@@ -18,14 +19,11 @@ EARLY_HOURS = 72
 CHURN_FROM_DAY = 7
 MONTH_DAYS = 30
 
-# The quantile of the payers from which on a player is a top spender.
-TOP_SPENDER = 0.99
-
 _SIGNS = ("login", "tutorial", "battle_finish", "heroine_upgrade", "shop_open", "payment_started", "payment_completed")
 _EARLY_TOTALS = {
     **{name: f"sum({name})" for name in _SIGNS},
     "spent": "sum(revenue)",
-    "active_hours": "count_if(paid_at IS NULL)",
+    "active_hours": "count(*)",
     "second_day": "count_if(age_hours DIV 24 = 1)",
     "third_day": "count_if(age_hours DIV 24 = 2)",
 }
@@ -55,46 +53,42 @@ DEFAULT_COHORTS = Cohorts()
 
 def predict_churn(events: DataFrame, scope: Scope = DEFAULT_SCOPE, cohorts: Cohorts = DEFAULT_COHORTS) -> DataFrame:
     """The ``probability`` that a player is not seen from day 7 to day 30, next to whether they ``churned``."""
-    predicted = Regression("churned", _FEATURES).predict(*cohorts.split(first_months(events, scope)))
+    learned, scored = cohorts.split(first_months(events, scope))
+    predicted = Regression("churned", _FEATURES).fit(learned)(scored)
     return predicted.selectExpr("user_id", "churned", "prediction AS probability")
 
 
 def predict_revenue(events: DataFrame, scope: Scope = DEFAULT_SCOPE, cohorts: Cohorts = DEFAULT_COHORTS) -> DataFrame:
     """What a player is expected to spend from day 3 to day 30, next to the ``revenue`` that they brought.
 
-    Revenue is learned as a share of what a top spender brings. A shared account can bring a
-    thousand times more, and would otherwise decide the whole fit.
+    That is the chance of paying times the amount if they do. Amounts are learned in full, as
+    log-normal, so a shared account that brings a thousand times more counts but does not decide the fit.
     """
     learned, scored = cohorts.split(first_months(events, scope))
-    (top,) = learned.where("revenue > 0").selectExpr(f"coalesce(approx_percentile(revenue, {TOP_SPENDER}), 1)").first()
-    predicted = Regression(f"least(greatest(revenue, 0) / {top}, 1)", _FEATURES).predict(learned, scored)
-    return predicted.selectExpr("user_id", "revenue", f"prediction * {top} AS predicted_revenue")
+    payers = learned.where("revenue > 0")
+    chance = Regression("revenue > 0", _FEATURES).fit(learned)
+    log_amount = Regression("ln(revenue)", _FEATURES, family="gaussian").fit(payers)
+    (variance,) = log_amount(payers).selectExpr("coalesce(avg(pow(ln(revenue) - prediction, 2)), 0D)").first()
+    predicted = log_amount(chance(scored).withColumnRenamed("prediction", "chance"))
+    expected = f"chance * exp(prediction + {variance!r}D / 2)"
+    return predicted.select("user_id", "revenue", *named(predicted_revenue=expected))
 
 
 def first_months(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Per user: totals of the 72 clock hours from that of the install, then ``churned`` and ``revenue``.
-
-    Events are added up per hour before they meet their user's install time. Only payments keep
-    their second, since the revenue's bounds are exact.
-    """
-    spells = (
-        scope.apply(events)
-        .groupBy("user_id", *named(hour=period_number(HOUR), paid_at=f"IF({IS_PAYMENT}, event_time, NULL)"))
-        .agg(
-            *named(first_time="min(event_time)", last_time="max(event_time)", revenue=REVENUE),
-            *named(**{name: count_of(name) for name in _SIGNS}),
-        )
-        .selectExpr("*", "min(first_time) OVER (PARTITION BY user_id) AS install_time")
-        .select("*", *named(age_hours=f"hour - {period_number(HOUR, 'install_time')}"))
+    """Per user: totals of the 72 hours from the very second of the install, then ``churned`` and ``revenue``."""
+    scoped = scope.apply(events)
+    installs = scoped.groupBy("user_id").agg(*named(install_time="min(event_time)", count="count(*)"))
+    installs = materialize(installs, "installs")
+    hours = (
+        join_spread(scoped, installs, "user_id", "event_id", counts=installs)
+        .select("*", *named(age_hours=f"{seconds_between('install_time', 'event_time')} DIV {HOUR}"))
+        .where(f"age_hours < {MONTH_DAYS * 24}")
+        .groupBy("user_id", "install_time", "age_hours")
+        .agg(*named(revenue=REVENUE, **{name: count_of(name) for name in _SIGNS}))
     )
-
-    def in_month_from(seconds: int) -> str:
-        first, last = seconds_between("install_time", "first_time"), seconds_between("install_time", "last_time")
-        return f"{last} >= {seconds} AND {first} < {MONTH_DAYS * DAY}"
-
     early = {name: f"{total} FILTER (WHERE age_hours < {EARLY_HOURS})" for name, total in _EARLY_TOTALS.items()}
     outcomes = named(
-        churned=f"NOT bool_or({in_month_from(CHURN_FROM_DAY * DAY)})",
-        revenue=money_sum(f"IF({in_month_from(EARLY_HOURS * HOUR)}, revenue, NULL)"),
+        churned=f"max(age_hours) < {CHURN_FROM_DAY * 24}",
+        revenue=money_sum(f"IF(age_hours >= {EARLY_HOURS}, revenue, NULL)"),
     )
-    return spells.groupBy("user_id", "install_time").agg(*named(**early), *outcomes)
+    return hours.groupBy("user_id", "install_time").agg(*named(**early), *outcomes)

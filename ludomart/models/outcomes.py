@@ -12,6 +12,7 @@ from ludomart.functions.measures import is_one_of
 from ludomart.functions.times import moment
 from ludomart.models.regression import Regression
 from ludomart.operators.running import last_before, running_count, with_running
+from ludomart.operators.skew import join_spread
 from ludomart.operators.slices import is_crowded
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.scratch import materialize
@@ -24,6 +25,9 @@ LEAST_CHANCE = 0.001
 # The game gets harder in stages, so the effect of experience may bend at these numbers of battles.
 _STAGES = (0, 4, 16, 64, 256)
 
+# A heroine's record is taken together with this many battles of the usual outcome.
+PRIOR_BATTLES = 30
+
 _FORM = "ln((earlier_wins + 2) / (earlier - earlier_wins + 2))"
 _MODEL = Regression(
     "won",
@@ -32,12 +36,12 @@ _MODEL = Regression(
         "proven_form": f"{_FORM} * earlier / (earlier + 20)",
         "last_outcome": "coalesce(last_outcome, 0)",
         "team_size": "size(team)",
+        "team_edge": "coalesce(team_edge, 0)",
         **{
             f"experience_{stop}": f"log1p(least(greatest(earlier, {start}), {stop})) - log1p({start})"
             for start, stop in zip(_STAGES, _STAGES[1:])
         },
     },
-    tags="team",
 )
 
 
@@ -54,6 +58,23 @@ def predict_battles(events: DataFrame, scope: Scope = DEFAULT_SCOPE, until: date
         .drop("fought", "wins"),
         "battle-histories",
     )
-    learned, scored = battles.where(f"finish_time < {moment(until)}"), battles.where(f"event_time >= {moment(until)}")
+    battles = battles.select("*", *named(learned=f"finish_time < {moment(until)}"))
+    battles = materialize(battles.join(_team_edges(battles), "event_id", "left"), "battle-features")
+    predicted = _MODEL.fit(battles.where("learned"))(battles.where(f"event_time >= {moment(until)}"))
     probability = f"least(greatest(prediction, {LEAST_CHANCE}), {1 - LEAST_CHANCE})"
-    return _MODEL.predict(learned, scored).select("event_id", "user_id", "won", *named(probability=probability))
+    return predicted.select("event_id", "user_id", "won", *named(probability=probability))
+
+
+def _team_edges(battles: DataFrame) -> DataFrame:
+    """Per battle, how much more often than usual its heroines won the other ``learned`` battles, added up.
+
+    Every heroine counts, however rare, with a record that is shrunk towards the usual.
+    """
+    (usual,) = battles.where("learned").selectExpr("coalesce(avg(int(won)), 0.5D)").first()
+    luck = f"IF(learned, int(won) - {usual!r}D, 0)"
+    picks = battles.select("event_id", *named(heroine="explode(team)", own_luck=luck, own="int(learned)"))
+    records = picks.groupBy("heroine").agg(*named(count="count(*)", luck="sum(own_luck)", fought="sum(own)"))
+    # Four times a difference of shares is about one of log-odds, the scale that the ridge expects.
+    edge = f"4 * sum((luck - own_luck) / (fought - own + {PRIOR_BATTLES}))"
+    rated = join_spread(picks, records, "heroine", "event_id", counts=records)
+    return rated.groupBy("event_id").agg(*named(team_edge=edge))

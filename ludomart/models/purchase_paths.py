@@ -2,12 +2,14 @@
 
 A state is an event name and the number of scenes unlocked so far, and players move between
 states as the log shows: an absorbing Markov chain. Iterating its equations would take as many
-passes as the longest path has steps. But a scene is only ever left for the next one, so the chain
-is solved exactly, scene by scene within blocks of scenes, and the blocks are then linked up.
+passes as the longest path has steps. But a scene is only ever left for the next one, so each scene
+is solved by itself, on just the moves that occur in it, and the scenes are then linked up.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,26 +20,25 @@ from ludomart.operators.running import event_steps, next_value, running_count, w
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.scratch import materialize
 
-SCENES_PER_BLOCK = 512
+# A state is bypassed only if that makes at most this many moves, so that the chain stays sparse.
+MAX_BYPASSES = 400
+UNRESOLVED = 1e-14
 
-# The ways out of a scene, as the last columns of its table of moves.
+# The ways out of a scene.
 _PAYS, _ADVANCES, _LEAVES = -3, -2, -1
 
-# From a state, a purchase comes ``within`` its block, or the player goes ``onward`` to the next block.
+# From a state, a purchase comes ``within`` its scene, or the player goes ``onward`` to the next.
 _SOLVED = "event_name STRING, scene_number BIGINT, visits BIGINT, within DOUBLE, onward DOUBLE"
 
 
-def purchase_reach(events: DataFrame, scope: Scope = DEFAULT_SCOPE, block_size: int = SCENES_PER_BLOCK) -> DataFrame:
+def purchase_reach(events: DataFrame, scope: Scope = DEFAULT_SCOPE, max_bypasses: int = MAX_BYPASSES) -> DataFrame:
     """Each state seen up to a first purchase, with its ``visits`` and the ``probability`` of reaching one."""
-    block = named(block=f"scene_number DIV {block_size}")
-    solved = _moves(events, scope).select("*", *block).groupBy("block").applyInPandas(_solve_block, _SOLVED)
-    states = materialize(solved, "solved-scenes").select("*", *block)
-    entrances = states.where(f"event_name = 'scene_unlock' AND scene_number = block * {block_size}")
-    beyond = _link_blocks(entrances.select("block", "within", "onward"))
-    probability = "least(within + onward * coalesce(beyond, 0), 1)"
-    return states.join(beyond.selectExpr("block - 1 AS block", "within AS beyond"), "block", "left").select(
-        "event_name", "scene_number", "visits", *named(probability=probability)
-    )
+    scenes = _moves(events, scope).groupBy("scene_number")
+    states = materialize(scenes.applyInPandas(lambda moves: _solve_scene(moves, max_bypasses), _SOLVED), "scenes")
+    entrances = _link_scenes(states.where("event_name = 'scene_unlock'").select("scene_number", "within", "onward"))
+    beyond = entrances.selectExpr("scene_number - 1 AS scene_number", "within AS beyond")
+    probability = named(probability="least(within + onward * coalesce(beyond, 0), 1)")
+    return states.join(beyond, "scene_number", "left").select("event_name", "scene_number", "visits", *probability)
 
 
 def _moves(events: DataFrame, scope: Scope) -> DataFrame:
@@ -62,41 +63,64 @@ def _moves(events: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
-def _solve_block(moves: pd.DataFrame) -> pd.DataFrame:
-    states = []
-    after_advancing = np.array([0.0, 1.0])
-    for number, scene in reversed(list(moves.groupby("scene_number"))):
-        origins, names = pd.factorize(scene["event_name"])
-        targets = np.where(scene["way_out"] < 0, scene["way_out"], names.get_indexer(scene["next_event"]))
-        counts = np.zeros((len(names), len(names) + 3), dtype=np.int64)
-        np.add.at(counts, (origins, targets), scene["moves"].to_numpy())
-        exits = _exit_chances(counts)
-        chances = np.outer(exits[:, _PAYS], [1, 0]) + np.outer(exits[:, _ADVANCES], after_advancing)
-        states += [(name, number, visits, *both) for name, visits, both in zip(names, counts.sum(axis=1), chances)]
-        if number:
-            after_advancing = chances[names.get_loc("scene_unlock")]
-    return pd.DataFrame(states)
-
-
-def _exit_chances(counts: np.ndarray) -> np.ndarray:
-    """Bypass one state after another until all moves lead out. Nothing is subtracted, so 0 stays exactly 0."""
-    moves = counts.astype(float)
-    for state, own in enumerate(moves):
-        own[state] = 0
-        own /= own.sum()
-        sources = np.flatnonzero(moves[:, state])
-        moves[sources] += np.outer(moves[sources, state], own)
-        moves[sources, state] = 0
-    return moves
-
-
-def _link_blocks(entrances: DataFrame) -> DataFrame:
-    """Let ``within`` cover all later blocks too, by doubling the stretch that it covers."""
-    blocks = entrances.count()
+def _solve_scene(moves: pd.DataFrame, max_bypasses: int) -> pd.DataFrame:
+    """The chances of paying in a scene and of leaving it for the next. Nothing is subtracted, so 0 stays exactly 0."""
+    origins, names = pd.factorize(moves["event_name"])
+    targets = np.where(moves["way_out"] < 0, moves["way_out"], names.get_indexer(moves["next_event"]))
+    leaving = defaultdict(Counter)
+    for origin, target, count in zip(origins.tolist(), targets.tolist(), moves["moves"].tolist()):
+        if origin != target:
+            leaving[origin][target] += count
+
+    chances = np.zeros((len(names) + 3, 3))
+    chances[[_PAYS, _ADVANCES], [0, 1]] = 1
+    bypassed = _bypass(leaving, max_bypasses)
+    _follow_until_resolved(leaving, chances)
+    for state, shares in reversed(bypassed.items()):
+        chances[state] = np.array(list(shares.values())) @ chances[list(shares)]
+    solved = {"event_name": names, "visits": moves.groupby(origins)["moves"].sum().to_numpy()}
+    within, onward, _ = chances[: len(names)].T
+    return pd.DataFrame(solved).assign(scene_number=moves["scene_number"].iloc[0], within=within, onward=onward)
+
+
+def _bypass(leaving: dict[int, Counter], max_bypasses: int) -> dict[int, dict[int, float]]:
+    """Take the states with few links out of ``leaving``, and return where each led. This ends long paths and loops."""
+    entering, bypassed = defaultdict(set), {}
+    for origin, targets in leaving.items():
+        for target in targets:
+            entering[target].add(origin)
+    for state in sorted(leaving, key=lambda state: len(entering[state]) * len(leaving[state])):
+        if len(entering[state]) * len(leaving[state]) > max_bypasses:
+            continue
+        total = leaving[state].total()
+        bypassed[state] = {target: count / total for target, count in leaving.pop(state).items()}
+        arrivals = {origin: leaving[origin].pop(state) for origin in entering.pop(state)}
+        for target, share in bypassed[state].items():
+            entering[target].discard(state)
+            for origin in arrivals.keys() - {target}:
+                leaving[origin][target] += arrivals[origin] * share
+                entering[target].add(origin)
+    return bypassed
+
+
+def _follow_until_resolved(leaving: dict[int, Counter], chances: np.ndarray) -> None:
+    """Fill in the richly linked states, a move at a time; the last column is the chance of still being among them."""
+    states, sizes = list(leaving), [len(targets) for targets in leaving.values()]
+    targets = [target for own in leaving.values() for target in own]
+    counts = np.array([count for own in leaving.values() for count in own.values()], float)
+    shares = counts / np.repeat([own.total() for own in leaving.values()], sizes)
+    chances[states, -1] = 1
+    while chances[:, -1].max() > UNRESOLVED:
+        chances[states] = np.add.reduceat(shares[:, None] * chances[targets], np.cumsum(sizes) - sizes)
+
+
+def _link_scenes(entrances: DataFrame) -> DataFrame:
+    """Let ``within`` cover all later scenes too, by doubling the stretch that it covers."""
+    scenes = entrances.count()
     stretch = 1
-    while stretch < blocks:
-        ahead = entrances.selectExpr(f"block - {stretch} AS block", "within AS later", "onward AS further")
+    while stretch < scenes:
+        ahead = entrances.select(*named(scene_number=f"scene_number - {stretch}", later="within", further="onward"))
         joined = named(within="within + onward * coalesce(later, 0)", onward="onward * coalesce(further, 0)")
-        entrances = materialize(entrances.join(ahead, "block", "left").select("block", *joined), "linked-blocks")
+        entrances = materialize(entrances.join(ahead, "scene_number", "left").select("scene_number", *joined), "linked")
         stretch *= 2
     return entrances

@@ -1,165 +1,110 @@
 """Heroine strength and player skill, rated together.
 
 A battle's log-odds are the player's rating plus those of the team, and the ratings minimise the
-log loss plus half their sum of squares. Players are many, but given the heroines' ratings each
-can be rated alone. So tasks solve their own players exactly and report only how the remaining
-loss depends on the *shared* ratings, which Newton's method settles in about five passes.
+log loss plus half their sum of squares. Players and heroines are rated alike, as rows of one table.
+A pass joins that table to the line-ups, and adds each line-up's surprise up for all who were in it.
 
-An account with too many different teams for one row joins the shared ratings, and its battles
-are spread over all tasks.
+Stepping each rating by its own slope and curvature would take hundreds of passes, as players and
+heroines can stand in for each other. So each row remembers its last few steps, and the next one is
+the blend of them that L-BFGS prescribes (in the compact form of Byrd, Nocedal and Schnabel, 1994).
+The blend's weights come from a few sums over the table; no rating ever leaves it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ludomart.analytics.heroines import fought_battles
 from ludomart.functions import named
-from ludomart.models.newton import Slope, minimise
+from ludomart.functions.measures import sums
+from ludomart.operators.skew import spreading_join
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.scratch import materialize
 
-TEAMS_PER_ROW = 1000
-MAX_SHARED_RATINGS = 1_000_000
-
-# The most used shared ratings get their full curvature. Further ones only cost more passes.
-COUPLED_RATINGS = 256
-
-_PLAYERS_AT_ONCE = 1000
-
-
-def strength_ratings(
-    events: DataFrame, scope: Scope = DEFAULT_SCOPE, teams_per_row: int = TEAMS_PER_ROW, coupled: int = COUPLED_RATINGS
-) -> DataFrame:
-    """The ``battles`` and the ``odds`` (e to the rating) of every user and every heroine in a finished battle."""
-    teams = fought_battles(events, scope).groupBy("user_id", *named(team="sort_array(team)"))
-    teams = materialize(teams.agg(*named(battles="count(*)", wins="count_if(won)")), "teams")
-    busy = teams.groupBy("user_id").agg(*named(teams="count(*)", all_battles="sum(battles)"))
-    busy = busy.where(f"teams > {teams_per_row}").drop("teams")
-    players = materialize(
-        teams.join(busy, "user_id", "left")
-        .groupBy("user_id", *named(part="IF(all_battles IS NULL, NULL, team)"))
-        .agg(*named(teams="collect_list(struct(team, battles, wins))"))
-        .drop("part"),
-        "players",
-    )
-    shared = _shared_ratings(teams, busy)
-    coupled = min(coupled, len(shared))
-    ratings = minimise(partial(_total_slope, players, shared, coupled), len(shared))
-
-    schema = "user_id BIGINT, heroine STRING, battles BIGINT, odds DOUBLE"
-    own_odds = players.mapInArrow(partial(_own_odds, shared, ratings), schema)
-    shared_odds = shared.append_column("odds", pa.array(np.exp(ratings)))
-    return own_odds.union(events.sparkSession.createDataFrame(shared_odds, schema))
-
-
-def _shared_ratings(teams: DataFrame, busy: DataFrame) -> pa.Table:
-    """Who has a shared rating, the most used first. This list is the size of the model."""
-    picks = teams.selectExpr("explode(team) AS heroine", "battles")
-    heroines = picks.groupBy("heroine").agg(*named(battles="sum(battles)"))
-    accounts = busy.selectExpr("user_id", "NULL AS heroine", "all_battles AS battles")
-    both = accounts.unionByName(heroines, allowMissingColumns=True)
-    shared = both.orderBy("battles", "heroine", "user_id", ascending=False).limit(MAX_SHARED_RATINGS + 1).toArrow()
-    if len(shared) > MAX_SHARED_RATINGS:
-        raise ValueError(f"over {MAX_SHARED_RATINGS} heroines and shared accounts; is the payload's roster corrupt?")
-    return shared
-
-
-def _total_slope(players: DataFrame, shared: pa.Table, coupled: int, ratings: np.ndarray) -> Slope:
-    """One pass: the loss and its derivatives at the given shared ``ratings``."""
-    report = partial(_partition_slope, shared, ratings, coupled)
-    sums = players.mapInArrow(report, "place BIGINT, value DOUBLE").groupBy("place").sum("value").toArrow()
-    penalty = Slope(ratings @ ratings / 2, ratings, np.ones(len(shared)), np.eye(coupled)).flattened()
-    penalty[sums[0].to_numpy()] += sums[1].to_numpy()
-    return Slope.from_flat(penalty, len(shared), coupled)
-
-
-def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), _PLAYERS_AT_ONCE):
-            yield batch.slice(start, _PLAYERS_AT_ONCE)
+TOLERANCE = 1e-7
+MAX_PASSES = 500
+REMEMBERED_STEPS = 5
 
+_ROUNDING = 1e-12
+_PAST = range(REMEMBERED_STEPS)
 
-def _partition_slope(
-    shared: pa.Table, ratings: np.ndarray, coupled: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    slopes = (_Players(part, shared, ratings).slope(len(shared), coupled) for part in _in_parts(batches))
-    total = sum((slope.flattened() for slope in slopes), np.zeros(1))
-    places = np.flatnonzero(total)
-    yield pa.record_batch({"place": places, "value": total[places]})
 
+def strength_ratings(events: DataFrame, scope: Scope = DEFAULT_SCOPE, tolerance: float = TOLERANCE) -> DataFrame:
+    """The ``battles`` and the ``odds`` (e to the rating) of every user and every heroine in a finished battle.
 
-def _own_odds(shared: pa.Table, ratings: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _in_parts(batches):
-        players = _Players(part, shared, ratings)
-        columns = {
-            "user_id": part["user_id"],
-            "heroine": pa.nulls(len(part), pa.string()),
-            "battles": players.totals(players.battles),
-            "odds": np.exp(players.skill),
-        }
-        yield pa.record_batch(columns).filter(players.has_own_rating)
-
-
-def _owners(lists: pa.ListArray) -> np.ndarray:
-    """For each entry of the flattened lists, the number of its list."""
-    return np.repeat(np.arange(len(lists)), lists.value_lengths())
-
-
-class _Players:
-    """Some players' teams as flat arrays, with the ``skill`` that is best for the given shared ratings.
-
-    ``using_team`` and ``used_rating`` list which shared ratings take part in which team.
+    It ends when no rating, moved by itself, would change by more than ``tolerance``.
     """
-
-    def __init__(self, rows: pa.RecordBatch, shared: pa.Table, ratings: np.ndarray) -> None:
-        members, battles, wins = rows["teams"].flatten().flatten()
-        self.player, self.battles, self.wins = _owners(rows["teams"]), battles.to_numpy(), wins.to_numpy()
-
-        heroine = pc.index_in(members.flatten(), shared["heroine"]).to_numpy()
-        account = pc.index_in(rows["user_id"], shared["user_id"]).fill_null(-1).to_numpy()
-        teams_of_busy = np.flatnonzero(account[self.player] >= 0)
-        self.using_team = np.concatenate([_owners(members), teams_of_busy])
-        self.used_rating = np.concatenate([heroine, account[self.player[teams_of_busy]]])
-        self.strength = np.bincount(self.using_team, ratings[self.used_rating], len(self.player))
-
-        self.has_own_rating = account < 0
-        self.skill = np.zeros(len(rows))
-        self._settle_skills()
-
-    def totals(self, per_team: np.ndarray) -> np.ndarray:
-        """The sums over each player's teams."""
-        return np.add.reduceat(per_team, np.searchsorted(self.player, np.arange(len(self.skill))))
-
-    def slope(self, size: int, coupled: int) -> Slope:
-        """These players' loss as a function of the shared ratings, with their skills following along."""
-        log_odds, excess, weight = self._fit()
-        loss = self.battles @ np.logaddexp(0, log_odds) - self.wins @ log_odds + self.skill @ self.skill / 2
-        uses = np.zeros((len(self.player), coupled))
-        is_coupled = self.used_rating < coupled
-        uses[self.using_team[is_coupled], self.used_rating[is_coupled]] = 1
-        weighted = uses * weight[:, None]
-        by_player = self.totals(weighted)
-        absorbed = by_player * (self.has_own_rating / (1 + self.totals(weight)))[:, None]
-        gradient, diagonal = (np.bincount(self.used_rating, part[self.using_team], size) for part in (excess, weight))
-        return Slope(loss, gradient, diagonal, uses.T @ weighted - by_player.T @ absorbed)
-
-    def _fit(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per team: the log-odds, and the loss's first and second derivative by them."""
-        log_odds = self.skill[self.player] + self.strength
-        chance = (1 + np.tanh(log_odds / 2)) / 2
-        return log_odds, self.battles * chance - self.wins, self.battles * chance * (1 - chance)
-
-    def _settle_skills(self) -> None:
-        step = np.ones(1)
-        while np.abs(step).max() > 1e-7:
-            _, excess, weight = self._fit()
-            step = self.has_own_rating * (self.totals(excess) + self.skill) / (1 + self.totals(weight))
-            # Damped like this, a Newton step on a logistic loss never overshoots.
-            self.skill -= np.sign(step) * np.log1p(np.abs(step))
+    lineups = fought_battles(events, scope).groupBy("user_id", *named(team="sort_array(team)"))
+    heroines = "transform(team, heroine -> struct(bigint(NULL) AS user_id, heroine))"
+    takers = f"array_prepend({heroines}, struct(user_id, string(NULL) AS heroine))"
+    members = lineups.agg(*named(battles="count(*)", wins="count_if(won)")).select(
+        *named(lineup="struct(user_id, team)", rated=f"explode({takers})"), "battles", "wins"
+    )
+    members = materialize(members, "line-ups")
+    rated = materialize(members.groupBy("rated").agg(*named(count="count(*)", battles="sum(battles)")), "rated")
+    join = spreading_join("rated", "lineup", rated)
+
+    def moved(table: DataFrame, step: Column) -> tuple[DataFrame, dict]:
+        trial = table.withColumn("step", step).withColumn("rating", F.expr("rating + step"))
+        return _evaluated(trial, join(members, trial.select("rated", "rating")))
+
+    unknown = named(rating="0D", slope="0D", **dict.fromkeys(("steps", "changes"), f"array_repeat(0D, {len(_PAST)})"))
+    table, totals = moved(rated.select("rated", "battles", *unknown), F.lit(0.0))
+    scale = 0.25
+    for _ in range(MAX_PASSES):
+        if totals["largest_step"] <= tolerance:
+            return table.select("rated.*", "battles", *named(odds="exp(rating)"))
+        trial, trial_totals = moved(table, _next_step(totals, scale))
+        if trial_totals["loss"] <= totals["loss"] * (1 + _ROUNDING):
+            table, totals, scale = trial, trial_totals, 1.0
+        else:
+            scale /= 2
+    raise ArithmeticError(f"the ratings did not settle in {MAX_PASSES} passes")
+
+
+def _evaluated(trial: DataFrame, members: DataFrame) -> tuple[DataFrame, dict]:
+    """One pass: the stored table with the loss's slope and curvature at its new ratings, and sums over it."""
+    lineups = members.groupBy("lineup", "battles", "wins").agg(*named(z="sum(rating)", takers="collect_list(rated)"))
+    chance = "(1 + tanh(z / 2)) / 2"
+    parts = named(
+        rated="explode(takers)",
+        surprise=f"battles * {chance} - wins",
+        variance=f"battles * {chance} * (1 - {chance})",
+        loss="(battles * (greatest(z, 0) + log1p(exp(-abs(z)))) - wins * z) / size(takers)",
+    )
+    fits = lineups.select(*parts).groupBy("rated").agg(*named(**sums("surprise", "variance", "loss")))
+    table = trial.drop("loss").withColumnRenamed("slope", "old_slope").join(fits, "rated").select(
+        "rated",
+        "battles",
+        "rating",
+        *named(
+            loss="loss + rating * rating / 2",
+            slope="surprise + rating",
+            curvature="variance + 1",
+            steps=f"array_append(slice(steps, 2, {len(_PAST)}), step)",
+            changes=f"array_append(slice(changes, 2, {len(_PAST)}), surprise + rating - old_slope)",
+        ),
+    )
+    right = [*(f"changes[{past}]" for past in _PAST), "slope"]
+    left = [*(f"steps[{past}]" for past in _PAST), *(f"changes[{past}] / curvature" for past in _PAST)]
+    products = ", ".join(f"sum({one} * {other})" for one in left for other in right)
+    largest_step = "coalesce(max(abs(slope / curvature)), 0)"
+    measures = named(loss="sum(loss)", largest_step=largest_step, products=f"array({products})")
+    table = materialize(table, "ratings")
+    return table, table.agg(*measures).first().asDict()
+
+
+def _next_step(totals: dict, scale: float) -> Column:
+    """Each rating's step, as a blend of its own slope, its past steps and the changes of slope that these brought."""
+    along, weighted = np.reshape(totals["products"], (2, len(_PAST), len(_PAST) + 1))
+    rises, spreads = np.diag(along), weighted[:, :-1]
+    stiffness = rises[-1] / spreads[-1, -1] if rises[-1] else 1.0
+    triangle = np.triu(along[:, :-1]) + np.diag(rises == 0)
+    of_changes = np.linalg.solve(triangle, along[:, -1])
+    pull = stiffness * weighted[:, -1] - (np.diag(rises) + stiffness * spreads) @ of_changes
+    weights = scale * np.concatenate([np.linalg.solve(triangle.T, pull), stiffness * of_changes, [-stiffness]])
+    terms = "concat(steps, transform(array_append(changes, slope), change -> change / curvature))"
+    blend = f"zip_with({terms}, array({', '.join(f'{weight!r}D' for weight in weights.tolist())}), (a, b) -> a * b)"
+    return F.expr(f"aggregate({blend}, 0D, (total, term) -> total + term)")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 from ludomart.functions.measures import TEAM
-from ludomart.operators.joins import broadcast_if_few
+from ludomart.operators.prefix import hash_stretch, with_preceding
+from ludomart.operators.skew import join_spread
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.scratch import materialize
 
@@ -15,67 +19,63 @@ SUGGESTIONS = 3
 # The last heroine is held out from players who have at least this many.
 SMALLEST_ROSTER = 3
 
-# Two heroines are companions if a player took them up at most two places apart.
-_COMPANION_PLACES = (-2, -1, 1, 2)
-_VOTES_PER_HEROINE = 20
+TASTES = 6
+PAIRS_PER_BLOCK = 2_000_000
 
 
-def recommend_heroines(events: DataFrame, scope: Scope = DEFAULT_SCOPE, suggestions: int = SUGGESTIONS) -> DataFrame:
+def recommend_heroines(
+    events: DataFrame, scope: Scope = DEFAULT_SCOPE, suggestions: int = SUGGESTIONS, tastes: int = TASTES
+) -> DataFrame:
     """Ranked heroines that a player has not fielded, made without the ``hidden_heroine`` they took up last.
 
-    Each heroine that the player knows votes for her most usual companions among all players.
-    Where that yields too few, the best known heroines fill the list.
+    All known pairs of player and heroine are factorised into a few ``tastes`` by implicit alternating
+    least squares. So every heroine is scored for every player, and no roster is joined with itself.
     """
-    known = materialize(known_heroines(events, scope), "known-heroines")
-    player = ("user_id", "hidden_heroine")
-    tested = known.where("hidden_heroine IS NOT NULL")
-    votes = tested.join(broadcast_if_few(_companions(known)), "heroine").select(*player, "candidate", "vote")
-    vetoes = tested.selectExpr(*player, "heroine AS candidate", "true AS is_known")
-
-    # Whatever a player knows, enough new heroines are among that many more of the best known.
-    fame = "row_number() OVER (ORDER BY count(*) DESC, heroine)"
-    famous = known.groupBy("heroine").agg(*named(fame=fame)).withColumnRenamed("heroine", "candidate")
-    needed = f"explode(sequence(1, roster - 1 + {suggestions})) AS fame"
-    fillers = tested.where("place = 1").selectExpr(*player, needed).join(broadcast_if_few(famous), "fame")
+    rosters = materialize(_rosters(events, scope), "rosters")
+    players = _numbered(rosters.groupBy("user_id").agg(*named(size="count(*)", last="max(debut).heroine")), "user_id")
+    players = players.select(
+        "user_id", "size", *named(player="number", hidden_heroine=f"IF(size >= {SMALLEST_ROSTER}, last, NULL)")
+    )
+    known = join_spread(rosters, players, "user_id", "heroine").where("heroine IS DISTINCT FROM hidden_heroine")
+    heroines = _numbered(known.groupBy("heroine").count(), "heroine")
+    pairs = join_spread(known, heroines, "heroine", "user_id", counts=heroines)
+    pairs = materialize(pairs.selectExpr("player", "number", "1F AS rating"), "known-pairs")
 
-    rank = "row_number() OVER (PARTITION BY user_id ORDER BY votes DESC NULLS LAST, fame NULLS LAST, candidate)"
-    return (
-        votes.unionByName(fillers, allowMissingColumns=True)
-        .unionByName(vetoes, allowMissingColumns=True)
-        .groupBy(*player, "candidate")
-        .agg(*named(votes="sum(vote)", fame="min(fame)", is_known="bool_or(is_known)"))
-        .where("is_known IS NULL")
-        .select("user_id", *named(rank=rank, heroine="candidate"), "hidden_heroine")
+    # Whatever a player knows, enough new heroines are among that many more of the best scored.
+    depth = f"int(pow(4, ceil(log(4, size + {suggestions}))))"
+    tested = players.where("hidden_heroine IS NOT NULL").select("*", *named(depth=depth))
+    depths = [row.depth for row in tested.select("depth").distinct().collect()]
+    if not depths:
+        return tested.selectExpr("user_id", "0 AS rank", "hidden_heroine AS heroine", "hidden_heroine")
+    blocks = pairs.count() // PAIRS_PER_BLOCK + 2
+    settings = {"rank": tastes, "regParam": 1.0, "alpha": 5.0, "maxIter": 8, "seed": 0}
+    model = ALS(userCol="player", itemCol="number", implicitPrefs=True, **settings).setNumBlocks(blocks).fit(pairs)
+    lists = (model.recommendForUserSubset(tested.where(f"depth = {depth}"), depth) for depth in depths)
+    best = (
+        reduce(DataFrame.union, lists)
+        .selectExpr("player", "inline(recommendations)")
+        .join(pairs, ["player", "number"], "left_anti")
+        .select("*", *named(rank="row_number() OVER (PARTITION BY player ORDER BY rating DESC, number)"))
         .where(f"rank <= {suggestions}")
+        .join(tested, "player")
     )
+    named_best = join_spread(materialize(best, "suggestions"), heroines.drop("count"), "number", "player")
+    return named_best.select("user_id", "rank", "heroine", "hidden_heroine")
 
 
-def known_heroines(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Each user's heroines by their ``place`` of first appearance in a ``roster``, without the hidden one."""
-    in_order = "PARTITION BY user_id ORDER BY debut, heroine"
-    whole = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    companions = ", ".join(f"lead(heroine, {offset}) OVER ({in_order})" for offset in _COMPANION_PLACES)
+def _rosters(events: DataFrame, scope: Scope) -> DataFrame:
+    """Each user's heroines, with a ``debut`` that orders them by first appearance."""
     return (
         scope.apply(events)
         .where("event_name = 'battle_start'")
         .selectExpr("user_id", "event_time", "event_id", f"explode({TEAM}) AS heroine")
         .groupBy("user_id", "heroine")
-        .agg(*named(debut="min(struct(event_time, event_id))"))
-        .select("*", *named(place=f"row_number() OVER ({in_order})", roster=f"count(*) {whole}"))
-        .select("*", *named(hidden_heroine=f"IF(roster >= {SMALLEST_ROSTER}, last(heroine) {whole}, NULL)"))
-        .where("heroine IS DISTINCT FROM hidden_heroine")
-        .select("user_id", "heroine", "place", "roster", "hidden_heroine", *named(companions=f"array({companions})"))
+        .agg(*named(debut="min(struct(event_time, event_id, heroine))"))
     )
 
 
-def _companions(known: DataFrame) -> DataFrame:
-    """Each heroine's votes: the millionths of her companions that a ``candidate`` makes up."""
-    vote = "CAST(1e6 * count / sum(count) OVER (PARTITION BY heroine) AS BIGINT)"
-    preference = "row_number() OVER (PARTITION BY heroine ORDER BY count DESC, candidate)"
-    return (
-        known.selectExpr("heroine", "explode(array_compact(companions)) AS candidate")
-        .groupBy("heroine", "candidate")
-        .count()
-        .select("heroine", "candidate", *named(vote=vote, preference=preference))
-        .where(f"preference <= {_VOTES_PER_HEROINE}")
-    )
+def _numbered(rows: DataFrame, key: str) -> DataFrame:
+    """Stored ``rows`` with a ``number`` from 0 for each ``key``, the same in every run."""
+    mixed = f"xxhash64({key})"
+    ranked = with_preceding(rows, "number", stretch=hash_stretch(rows.sparkSession, mixed), order=[mixed, key])
+    return materialize(ranked.selectExpr(*rows.columns, "int(number) AS number"), "numbers")

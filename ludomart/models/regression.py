@@ -1,51 +1,47 @@
-"""The logistic regression behind the churn, revenue and battle predictions."""
+"""The regressions behind the churn, revenue and battle predictions."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 
-# The tags that get a coefficient of their own; rarer ones count as average.
-MAX_TAGS = 1000
-
 # Coefficients are pulled toward 0 with the weight of this many examples, which matters in small samples only.
 PRIOR_EXAMPLES = 20
 
 
 @dataclass(frozen=True)
 class Regression:
-    """A logistic ridge regression, fitted by reweighted least squares in a handful of passes.
+    """A ridge regression, fitted by reweighted least squares in a handful of passes.
 
     Attributes:
-        label: the expression to predict: a condition, or a share from 0 to 1.
+        label: the expression to predict.
         features: the expressions to predict it from, none of them null.
-        tags: an expression for a list of texts, each of which is a feature too.
+        family: ``binomial`` for the chance of a condition, ``gaussian`` for a number.
     """
 
     label: str
     features: Mapping[str, str]
-    tags: str | None = None
+    family: str = "binomial"
 
-    def predict(self, examples: DataFrame, cases: DataFrame) -> DataFrame:
-        """Learn from ``examples``, and add a ``prediction`` from 0 to 1 to ``cases``."""
+    def fit(self, examples: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """Learn from ``examples``; the result adds a ``prediction`` to any cases."""
         inputs = {f"_{name}": f"CAST({value} AS DOUBLE)" for name, value in self.features.items()}
         blank = dict.fromkeys(inputs, "0D")
-        stages = [VectorAssembler(inputCols=[*inputs, *(["_tagged"] if self.tags else [])], outputCol="features")]
-        if self.tags:
-            inputs["_tags"], blank["_tags"] = self.tags, "array()"
-            stages.insert(0, CountVectorizer(inputCol="_tags", outputCol="_tagged", vocabSize=MAX_TAGS))
 
-        # A faint example of each outcome keeps the fit defined when all labels agree or there are none.
+        # Two faint examples keep the fit defined when all labels agree or there are none.
         anchors = examples.sparkSession.range(2, numPartitions=1).select(*named(**blank, label="id", weight="0.01"))
         labelled = examples.select(*named(**inputs, label=f"CAST({self.label} AS DOUBLE)", weight="1D")).union(anchors)
         pull = PRIOR_EXAMPLES / labelled.count()
-        stages.append(GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=pull, tol=1e-2))
-        predicted = Pipeline(stages=stages).fit(labelled).transform(cases.select("*", *named(**inputs)))
-        return predicted.select(*cases.columns, "prediction")
+        stages = [
+            VectorAssembler(inputCols=list(inputs), outputCol="features"),
+            GeneralizedLinearRegression(family=self.family, weightCol="weight", regParam=pull, tol=1e-2),
+        ]
+        model = Pipeline(stages=stages).fit(labelled)
+        return lambda cases: model.transform(cases.select("*", *named(**inputs))).select(*cases.columns, "prediction")

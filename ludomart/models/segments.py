@@ -1,13 +1,15 @@
 """Player segments by k-means.
 
 MLlib's k-means takes a single start, which depends on how the rows are partitioned and can end
-far from the best grouping. Here many starts are tried on a small weighted summary that depends on
-the rows alone, and Lloyd's iterations over all players go on from the best.
+far from the best grouping. Here several starts are drawn by hash and improved side by side, each
+step being one aggregation over all distinct kinds of player, and the best goes on until it settles.
 """
 
 from __future__ import annotations
 
-import numpy as np
+from collections import defaultdict
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named
@@ -21,9 +23,8 @@ SEGMENTS = 5
 # The grouping is final once no more than this share of players is nearer to another segment's mean.
 UNSETTLED_SHARE = 0.005
 
-_SUMMARY_POINTS = 2000
-_STARTS = 20
-_STEPS_PER_START = 30
+STARTS = 16
+TRIAL_STEPS = 4
 
 _HABITS = {
     "active_days": f"count(DISTINCT {date_of()})",
@@ -31,7 +32,16 @@ _HABITS = {
     "upgrades": count_of("heroine_upgrade"),
     "payments": count_of("payment_completed"),
 }
-_AXES = [f"scaled_{habit}" for habit in _HABITS]
+
+Centres = list[list[float]]
+
+
+class _Grouping(NamedTuple):
+    """What some centres lead to: their groups' means, the squared distances, and the players who changed groups."""
+
+    means: Centres
+    cost: float
+    moved: int
 
 
 def player_segments(events: DataFrame, scope: Scope = DEFAULT_SCOPE, segments: int = SEGMENTS) -> DataFrame:
@@ -44,66 +54,63 @@ def player_segments(events: DataFrame, scope: Scope = DEFAULT_SCOPE, segments: i
     if not users:
         return players.selectExpr("*", "0 AS segment")
     scaled = [f"log1p({habit}) * {1 / spread if spread else 0:.12g}D" for habit, spread in zip(_HABITS, spreads)]
-    points = players.select("*", *named(**dict(zip(_AXES, scaled))))
-    centres = _settle(points, _best_start(*_summary(points), segments), UNSETTLED_SHARE * users)
-    return points.select(*players.columns, *named(segment=_nearest(centres)))
-
-
-def _nearest(centres: np.ndarray) -> str:
-    def distance(centre: np.ndarray) -> str:
-        return " + ".join(f"pow({axis} - {value:.12g}D, 2)" for axis, value in zip(_AXES, centre))
-
-    choices = ", ".join(f"struct({distance(centre)}, {number} AS segment)" for number, centre in enumerate(centres))
-    return f"array_min(array({choices})).segment"
-
-
-def _settle(points: DataFrame, centres: np.ndarray, may_move: float) -> np.ndarray:
+    points = players.select("*", *named(point=f"array({', '.join(scaled)})"))
+    kinds = materialize(points.groupBy(*_HABITS, "point").agg(*named(weight="count(*)")), "kinds-of-player")
+    centres = _settle(kinds, _best_start(kinds, segments), UNSETTLED_SHARE * users)
+    return points.select(*players.columns, *named(segment=f"{_nearest(_literal(sorted(centres, key=sum)))}.segment"))
+
+
+def _literal(values: list | float) -> str:
+    """Nested lists as SQL, rounded so that the order in which a mean was added up does not show."""
+    return f"array({', '.join(map(_literal, values))})" if isinstance(values, list) else f"{values:.9g}D"
+
+
+def _nearest(centres: str) -> str:
+    distance = " + ".join(f"pow(point[{axis}] - centre[{axis}], 2)" for axis in range(len(_HABITS)))
+    return f"array_min(transform({centres}, (centre, segment) -> struct({distance} AS distance, segment)))"
+
+
+def _seeds(kinds: DataFrame, count: int) -> list[Centres]:
+    """k-means++ for all starts at once: a kind is drawn by its players times its squared distance from those drawn."""
+    starts: list[Centres] = [[] for _ in range(STARTS)]
+    for drawn in range(min(count, kinds.count())):
+        luck = f"(shiftrightunsigned(xxhash64(start, {drawn}, {', '.join(_HABITS)}), 11) + 0.5D) / pow(2, 53)"
+        odds = f"weight * {_nearest(f'{_literal(starts)}[start]')}.distance" if drawn else "weight"
+        race = kinds.select("*", *named(start=f"explode(sequence(0, {STARTS - 1}))")).groupBy("start")
+        for start, point in race.agg(*named(winner=f"max_by(point, try_divide({odds}, -ln({luck})))")).collect():
+            starts[start].append(point)
+    return starts
+
+
+def _regroup(kinds: DataFrame, starts: list[Centres], earlier: Centres | None = None) -> list[_Grouping]:
+    """One step of Lloyd's iteration for each of ``starts``; a centre that nobody is nearest to has no mean."""
+    tried = kinds.selectExpr("*", f"posexplode({_literal(starts)}) AS (start, centres)")
+    assigned = tried.selectExpr("*", f"inline(array({_nearest('centres')}))")
+    mean = ", ".join(f"sum(weight * point[{axis}]) / sum(weight)" for axis in range(len(_HABITS)))
+    moved = f"sum(IF(segment = {_nearest(_literal(earlier))}.segment, 0, weight))" if earlier else "0"
+    measures = named(mean=f"array({mean})", cost="sum(weight * distance)", moved=moved)
+    groups = defaultdict(list)
+    for group in sorted(assigned.groupBy("start", "segment").agg(*measures).collect()):
+        groups[group.start].append((group.mean, group.cost, group.moved))
+    columns = (zip(*own) for own in groups.values())
+    return [_Grouping(list(means), float(f"{sum(costs):.9g}"), sum(moves)) for means, costs, moves in columns]
+
+
+def _best_start(kinds: DataFrame, count: int) -> Centres:
+    """The centres with the least cost, and no empty group, that any start reaches in a few steps."""
+    starts, tried = _seeds(kinds, count), []
+    for _ in range(TRIAL_STEPS):
+        whole = [(old, new) for old, new in zip(starts, _regroup(kinds, starts)) if len(new.means) == len(old)]
+        tried += [(new.cost, old) for old, new in whole]
+        starts = [new.means for _, new in whole] or starts
+    return min(tried)[1]
+
+
+def _settle(kinds: DataFrame, centres: Centres, may_move: float) -> Centres:
     """Move each centre to its players' mean, until that would reassign hardly anyone or empty a segment."""
-
-    def regroup(old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, int]:
-        assigned = points.select(*_AXES, *named(earlier=_nearest(old), segment=_nearest(new)))
-        measures = named(moved="count_if(segment != earlier)", **{axis: f"avg({axis})" for axis in _AXES})
-        rows = sorted(assigned.groupBy("segment").agg(*measures).collect())
-        return np.array([[row[axis] for axis in _AXES] for row in rows]), sum(row.moved for row in rows)
-
-    means, _ = regroup(centres, centres)
+    (grouping,) = _regroup(kinds, [centres])
     while True:
-        next_means, moved = regroup(centres, means)
-        if moved <= may_move or len(next_means) < len(means):
+        (following,) = _regroup(kinds, [grouping.means], earlier=centres)
+        if following.moved <= may_move or len(following.means) < len(centres):
             return centres
-        centres, means = means, next_means
-
-
-def _summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points with weights that stand for all players: a priority sample, drawn by hash."""
-    luck = f"(shiftrightunsigned(xxhash64({', '.join(_HABITS)}), 11) + 1) / pow(2, 53)"
-    ranked = points.groupBy(*_HABITS, *_AXES).agg(*named(weight="count(*)", priority=f"count(*) / ({luck})"))
-    drawn = ranked.orderBy("priority", *_HABITS, ascending=False).limit(_SUMMARY_POINTS + 1)
-    rows = np.array(drawn.select("priority", "weight", *_AXES).collect())
-    threshold = rows[-1, 0] if len(rows) > _SUMMARY_POINTS else 0
-    return rows[:_SUMMARY_POINTS, 2:], np.maximum(rows[:_SUMMARY_POINTS, 1], threshold)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """The best centres that k-means++ finds for the summary in several tries, the nearest to 0 first."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(points[:, None] - centres).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres, odds = points[:0], weights
-        while len(centres) < min(count, len(points)):
-            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_STEPS_PER_START):
-            members = (distances(centres).argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-            if not members.any(axis=1).all():
-                return attempt()
-            settled, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-            if np.array_equal(settled, centres):
-                break
-        return settled
-
-    best = min((attempt() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-    return best[np.argsort(best.sum(axis=1))]
+        centres, grouping = grouping.means, following

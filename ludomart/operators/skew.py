@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import groupby
 from operator import itemgetter
 
@@ -25,18 +26,27 @@ def join_spread(
 
     ``counts`` saves a pass over ``rows``: one row per ``key``, with its ``count`` among them.
     """
-    if counts is None:
-        counts = rows.groupBy(key).count()
+    return spreading_join(key, spread_by, rows.groupBy(key).count() if counts is None else counts, how)(rows, table)
+
+
+def spreading_join(
+    key: str, spread_by: str, counts: DataFrame, how: str = "inner"
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """:func:`join_spread` as a function of the rows and the table, for rows that are joined many times."""
     total, most = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    share = max(total // (2 * shuffle_partitions(rows.sparkSession)) + 1, SMALLEST_SHARE)
+    share = max(total // (2 * shuffle_partitions(counts.sparkSession)) + 1, SMALLEST_SHARE)
     if most <= share:
-        return rows.join(table, key, how)
+        return lambda rows, table: rows.join(table, key, how)
     hot = counts.where(f"count > {share}").selectExpr(f"ceil(log2(count / {share}))", f"xxhash64({key})").collect()
     classes = (
         f"WHEN xxhash64({key}) IN ({', '.join(f'{hashed}L' for _, hashed in keys)}) THEN {1 << power}"
         for power, keys in groupby(sorted(hot), itemgetter(0))
     )
     salts = f"CASE {' '.join(classes)} ELSE 1 END"
-    dealt = rows.select("*", *named(_salt=f"int(pmod(xxhash64({spread_by}), {salts}))"))
-    repeated = table.select("*", *named(_salt=f"explode(sequence(0, {salts} - 1))"))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+
+    def join(rows: DataFrame, table: DataFrame) -> DataFrame:
+        dealt = rows.select("*", *named(_salt=f"int(pmod(xxhash64({spread_by}), {salts}))"))
+        repeated = table.select("*", *named(_salt=f"explode(sequence(0, {salts} - 1))"))
+        return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+
+    return join

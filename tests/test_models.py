@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from ludomart.cli import jobs as all_jobs
-from ludomart.models import bootstrap, jobs, purchase_paths, ratings, segments
+from ludomart.models import bootstrap, jobs, newcomers, outcomes, purchase_paths, ratings, recommendations, segments
 from ludomart.sources.event_log import read_events
 from tests.support import assert_same_rows, event, query, sample_dir, side_by_side, tuples, write_data_dir
 
@@ -31,8 +31,7 @@ def test_no_estimate_needs_any_data(spark, tmp_path):
     assert side_by_side(lambda job: job(spark, data_dir).collect(), estimates) == [[]] * len(estimates)
 
 
-@pytest.mark.parametrize("limits", [{}, {"teams_per_row": 8, "coupled": 12}])
-def test_ratings_equal_one_dense_regression(spark, dirty_dir, limits):
+def test_ratings_equal_one_dense_regression(spark, dirty_dir):
     battles = tuples(query(dirty_dir, "SELECT user_id, team, won FROM {{started_battles}} WHERE won IS NOT NULL"))
     takers = [{(user, None), *((None, heroine) for heroine in team)} for user, team, _ in battles]
     rated = list(set().union(*takers))
@@ -43,7 +42,7 @@ def test_ratings_equal_one_dense_regression(spark, dirty_dir, limits):
         curvature = design.T * (chance * (1 - chance)) @ design + np.eye(len(rated))
         best -= np.linalg.solve(curvature, design.T @ (chance - won) + best)
 
-    result = tuples(ratings.strength_ratings(read_events(spark, dirty_dir), **limits))
+    result = tuples(ratings.strength_ratings(read_events(spark, dirty_dir), tolerance=1e-8))
     assert len(result) == len(rated)
     assert {row[:2]: row[2] for row in result} == dict(zip(rated, design.sum(axis=0)))
     assert {row[:2]: row[3] for row in result} == pytest.approx(dict(zip(rated, np.exp(best))), rel=1e-7)
@@ -54,11 +53,13 @@ def test_players_are_rated_without_any_heroines(events_of):
     assert tuples(ratings.strength_ratings(events_of(rows))) == [(1, None, 2, 1.0)]
 
 
-@pytest.mark.parametrize("block_size", [purchase_paths.SCENES_PER_BLOCK, 3])
-def test_purchase_chances_solve_the_whole_chain(events_of, block_size):
+@pytest.mark.parametrize(("max_bypasses", "other_names"), [(purchase_paths.MAX_BYPASSES, 0), (12, 2000)])
+def test_purchase_chances_solve_the_whole_chain(events_of, max_bypasses, other_names):
     random = Random(7)
     names = ["login"] * 6 + ["battle_start"] * 6 + ["scene_unlock"] * 6 + ["", None, "payment_completed"]
     histories = [random.choices(names, k=random.randint(1, 40)) for _ in range(60)] + [["scene_unlock", "login"] * 20]
+    walks = [[f"custom_{random.randrange(other_names)}" for _ in range(30)] for _ in range(other_names // 10)]
+    histories += [walk + random.choice([[], ["scene_unlock"], ["payment_completed"]]) for walk in walks]
     rows = [event(user, 1000 * at, name) for user, history in enumerate(histories) for at, name in enumerate(history)]
 
     visits, moves = Counter(), Counter()
@@ -72,7 +73,7 @@ def test_purchase_chances_solve_the_whole_chain(events_of, block_size):
     chain = np.array([[moves[origin, target] / visits[origin] for target in states] for origin in states])
     exact = np.linalg.solve(np.eye(len(states)) - chain, [name == "payment_completed" for name, _ in states])
 
-    result = tuples(purchase_paths.purchase_reach(events_of(rows + rows[:50]), block_size=block_size))
+    result = tuples(purchase_paths.purchase_reach(events_of(rows + rows[:50]), max_bypasses=max_bypasses))
     assert [row[:3] for row in result] == [(*state, visits[state]) for state in states]
     assert [row[3] for row in result] == pytest.approx(exact, abs=1e-12)
     assert [row[3] == 0 for row in result] == [abs(chance) < 1e-14 for chance in exact]
@@ -185,7 +186,48 @@ def test_only_known_heroines_are_recommended_even_without_companions(spark, tmp_
     teams = {1: ["a", "b", "secret"], 2: ["c"], 3: ["d", None]}
     starts = [event(user, name="battle_start", heroines=team) for user, team in teams.items()]
     data_dir = write_data_dir(tmp_path, starts)
-    assert tuples(jobs.heroine_recommendation(spark, data_dir)) == [(1, 1, "c", "secret"), (1, 2, "d", "secret")]
+    result = jobs.heroine_recommendation(spark, data_dir).toArrow()
+    assert tuples(result, "user_id", "rank", "hidden_heroine") == [(1, 1, "secret"), (1, 2, "secret")]
+    assert tuples(result, "heroine") == [("c",), ("d",)]
+
+
+def test_a_companion_counts_however_far_down_a_long_roster_she_is(events_of):
+    clans = [[f"{clan}{number:02}" for number in range(30)] for clan in "xyz"]
+    rows = [event(user, 0, "battle_start", heroines=clans[user % 3]) for user in range(30)]
+    rows += [event(user, 1, "battle_start", heroines=["latest"]) for user in range(31)]
+    rows += [event(30, 0, "battle_start", heroines=clans[2][:27])]
+    suggested = recommendations.recommend_heroines(events_of(rows)).where("user_id = 30")
+    assert tuples(suggested, "heroine") == [("z27",), ("z28",), ("z29",)]
+
+
+def test_the_rarest_of_over_a_thousand_heroines_count_in_a_prediction(events_of):
+    fought = [(f"h{number}", number % 2) for number in range(1100)] * 4 + [("rare_loser", 0), ("rare_winner", 1)] * 3
+    battles = [("2026-03-01", *battle) for battle in fought] + [("2026-11-01", *battle) for battle in fought[-2:]]
+    rows = [
+        event(user, at, name, heroines=[heroine], result=["lose", "win"][won])
+        for user, (at, heroine, won) in enumerate(battles)
+        for name in ("battle_start", "battle_finish")
+    ]
+    (_, of_loser), (_, of_winner) = tuples(outcomes.predict_battles(events_of(rows)), "won", "probability")
+    assert of_loser < 1 / 3 and of_winner > 2 / 3
+
+
+def test_the_first_three_days_end_at_the_very_second(events_of):
+    install, hour = 3599, 3600
+    spent = {install: 0, install + 72 * hour - 1: 1, install + 72 * hour: 20, install + 720 * hour: 300}
+    months = newcomers.first_months(events_of([event(1, at, "payment_completed", amount=spent[at]) for at in spent]))
+    assert tuples(months, "payment_completed", "spent", "revenue", "churned") == [(2, 1, 20, True)]
+
+
+def test_a_small_far_group_among_thousands_of_kinds_of_player_gets_its_segment(spark):
+    crowd = [(n % 50, n // 50, 0) for n in range(2500)] + [(0, 0, 9)]
+    counts = spark.createDataFrame([(user, *own) for user, own in enumerate(crowd)], ["user_id", "a", "b", "c"])
+    kinds = {"a": "battle_finish", "b": "heroine_upgrade", "c": "payment_completed"}
+    names = " || ".join(f"array_repeat('{name}', int({count}))" for count, name in kinds.items())
+    when = "TIMESTAMP_NTZ '2026-03-01 00:00:00' AS event_time"
+    events = counts.selectExpr("user_id", when, "'0.31.0' AS app_version", f"explode({names}) AS event_name")
+    assigned = tuples(segments.player_segments(events), "payments", "segment")
+    assert Counter(segment for _, segment in assigned)[assigned[-1][1]] == 1
 
 
 def test_forecast_is_better_than_repeating_last_week(spark, large_sample):

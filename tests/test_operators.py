@@ -16,6 +16,8 @@ from ludomart.operators.funnel import ordered_funnel
 from ludomart.operators.itemsets import frequent_itemsets
 from ludomart.operators.joins import histories_of
 from ludomart.operators.percentiles import exact_percentiles
+from ludomart.operators.prefix import with_preceding, with_rank
+from ludomart.operators.skew import join_spread
 from ludomart.operators.slices import slice_seconds, with_overlapping_slices, with_quantile_slices
 from tests.support import assert_same_rows, event, tuples
 
@@ -128,3 +130,24 @@ def test_histories_are_whole_with_and_without_a_broadcast(spark, events_of, max_
     events = events_of(rows + rows[:2])
     picked = histories_of(frame(spark, user_id=[1, 3, 9]), events, max_broadcast)
     assert tuples(picked, "event_id") == tuples(events.where("user_id != 2"), "event_id")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_spread_join_equals_the_plain_one_and_splits_the_hot_key(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(6000).selectExpr("id", "CASE id % 6 WHEN 0 THEN NULL WHEN 1 THEN id ELSE 7 END AS key")
+    table = session.range(200).selectExpr("id DIV 2 AS key", "id AS value")
+    joined = join_spread(rows, table, "key", "id", how)
+    assert tuples(joined) == tuples(rows.join(table, "key", how))
+    tasks = Counter(tuples(joined.selectExpr("key", "spark_partition_id()")))
+    assert max(tasks.values()) < tasks.total() / 3
+
+
+def test_ranks_and_preceding_totals_equal_one_window(spark):
+    rows = spark.range(300).selectExpr("id", "nullif(id % 3, 0) AS team", "id * 7 % 11 AS amount")
+    totals = with_preceding(rows, "before", group=["team"], stretch="id DIV 16", order=["id"], amount="amount")
+    assert_same_rows(totals, rows.selectExpr("*", "sum(amount) OVER (PARTITION BY team ORDER BY id) - amount"))
+    ranked = with_rank(rows, "rank", ["amount", "-id"])
+    assert_same_rows(ranked, rows.selectExpr("*", "row_number() OVER (ORDER BY amount, id DESC) - 1"))
