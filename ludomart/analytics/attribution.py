@@ -9,7 +9,7 @@ from ludomart.functions.measures import IS_PAYMENT, is_one_of, money_sum
 from ludomart.functions.times import epoch_seconds, month_start
 from ludomart.operators.fence import fenced
 from ludomart.operators.running import event_steps, last_before, max_before, running_count, running_sum, with_running
-from ludomart.operators.slices import clock_slice, is_crowded
+from ludomart.operators.slices import Load, clock_slice, measure_load
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.scratch import materialize
 
@@ -36,12 +36,12 @@ def campaign_attribution(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Dat
         "earliest": max_before("IF(touch IS NULL, NULL, struct(seconds_back, id_back, touch))"),
         "latest": last_before("touch"),
     }
-    crowded = is_crowded(candidates)
+    load = measure_load(candidates)
     steps = fenced(candidates).where("touch IS NOT NULL OR paid IS NOT NULL")
-    steps = materialize(with_running(steps, history, distinct=True, crowded=crowded), "touches")
+    steps = materialize(with_running(steps, history, distinct=True, load=load), "touches")
 
     payments = steps.where("paid IS NOT NULL")
-    credits = _shared_credits(steps, crowded)
+    credits = _shared_credits(steps, load)
     for rows, credit in [
         (payments, named(utm_campaign="coalesce(earliest.touch, 'other')", first="paid")),
         (payments, named(utm_campaign="coalesce(latest, 'other')", last="paid")),
@@ -57,7 +57,7 @@ def campaign_attribution(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Dat
     return credits.groupBy(*_CELL).agg(*totals).where("payments > 0")
 
 
-def _shared_credits(steps: DataFrame, crowded: bool) -> DataFrame:
+def _shared_credits(steps: DataFrame, load: Load) -> DataFrame:
     """The ``payments`` that each user's campaigns touched and their ``shared`` revenue, per month.
 
     Touches are never paired with payments. A touch earns one share of each later payment: a sum
@@ -70,7 +70,7 @@ def _shared_credits(steps: DataFrame, crowded: bool) -> DataFrame:
         keys=["user_id", "month_start"],
         order=list(_NEWEST_FIRST),
         slice_by=f"-{clock_slice(steps)}",
-        crowded=crowded,
+        load=load,
     )
     touched = ahead.where("touch IS NOT NULL").groupBy("user_id", "month_start", *named(utm_campaign="touch"))
     own_month = touched.agg(*named(times="count(*)", payments="max(payments)", shared="sum(shares)"))

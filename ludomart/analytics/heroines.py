@@ -13,18 +13,18 @@ from ludomart.functions.times import seconds_between
 from ludomart.operators.fence import fenced
 from ludomart.operators.itemsets import frequent_itemsets
 from ludomart.operators.running import event_steps, last_before, next_value, with_running
-from ludomart.operators.slices import is_crowded
+from ludomart.operators.slices import Load, measure_load
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 MIN_LINEUP_SUPPORT = Fraction(1, 500)
 
 
-def started_battles(events: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None) -> DataFrame:
+def started_battles(events: DataFrame, scope: Scope = DEFAULT_SCOPE, load: Load | None = None) -> DataFrame:
     """Every battle start once, with its ``team``, ``finish_time`` and whether it was ``won``.
 
     A finish belongs to a start only if it is the user's very next battle event, however much
     later. For a start without one, ``finish_time`` and ``won`` are null. A caller that knows
-    whether the events are ``crowded`` saves measuring it again.
+    the events' ``load`` saves measuring it again.
     """
     rows = event_steps(
         scope.apply(events).where(is_one_of("battle_start", "battle_finish")),
@@ -34,13 +34,13 @@ def started_battles(events: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bo
         won=f"IF(event_name = 'battle_finish', {IS_WIN}, NULL)",
     )
     outcome = next_value("struct(IF(starts, NULL, event_time) AS finish_time, won)")
-    starts = with_running(rows, {"outcome": outcome}, distinct=True, crowded=crowded).where("starts")
+    starts = with_running(rows, {"outcome": outcome}, distinct=True, load=load).where("starts")
     return starts.select("user_id", "event_time", "event_id", "app_version", "team", "outcome.*")
 
 
-def fought_battles(events: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None) -> DataFrame:
+def fought_battles(events: DataFrame, scope: Scope = DEFAULT_SCOPE, load: Load | None = None) -> DataFrame:
     """The :func:`started_battles` that were finished."""
-    return started_battles(events, scope, crowded).where("won IS NOT NULL")
+    return started_battles(events, scope, load).where("won IS NOT NULL")
 
 
 def heroine_win_rates(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -65,11 +65,11 @@ def fielded_heroines(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFra
     """One row per battle and ``heroine`` of its team, with the ``level`` of her latest upgrade before it."""
     upgrades = scope.apply(events).where("event_name = 'heroine_upgrade'")
     upgrades = fenced(event_steps(upgrades, "final_level", heroine="item_id")).dropna()
-    crowded = is_crowded(scope.apply(events).where(is_one_of("battle_start", "battle_finish", "heroine_upgrade")))
-    picks = fought_battles(events, scope, crowded).selectExpr("*", "explode(team) AS heroine")
+    load = measure_load(scope.apply(events).where(is_one_of("battle_start", "battle_finish", "heroine_upgrade")))
+    picks = fought_battles(events, scope, load).selectExpr("*", "explode(team) AS heroine")
     timeline = event_steps(picks, "heroine", "won").unionByName(upgrades, allowMissingColumns=True)
     level = {"level": last_before("final_level")}
-    levelled = with_running(timeline, level, keys=["user_id", "heroine"], crowded=crowded)
+    levelled = with_running(timeline, level, keys=["user_id", "heroine"], load=load)
     return levelled.where("final_level IS NULL").drop("final_level")
 
 

@@ -12,7 +12,7 @@ from ludomart.marts.users import user_data
 from ludomart.operators.fence import fenced
 from ludomart.operators.funnel import ordered_funnel
 from ludomart.operators.running import event_steps, last_before, next_value, running_count, with_running
-from ludomart.operators.slices import is_crowded
+from ludomart.operators.slices import measure_load
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.payload import EVENT_COLUMNS
 
@@ -100,7 +100,7 @@ def repeat_purchases(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFra
     sequence = {"purchase_number": running_count(), "next_time": next_value("event_time")}
     positive = fenced(payments.select("event_id", *CONTENT, "amount")).where("amount > 0")
     once = positive.groupBy(*CONTENT, "amount").agg(*named(event_id="min(event_id)"))
-    purchases = with_running(event_steps(once, "amount"), sequence, crowded=is_crowded(payments))
+    purchases = with_running(event_steps(once, "amount"), sequence, load=measure_load(payments))
     measures = named(
         payers="count(*)",
         revenue=money_sum("amount"),

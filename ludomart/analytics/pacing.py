@@ -13,7 +13,7 @@ from ludomart.marts.users import user_data
 from ludomart.operators.fence import fenced
 from ludomart.operators.percentiles import exact_percentiles
 from ludomart.operators.running import event_steps, max_before, next_value, running_count, with_running
-from ludomart.operators.slices import is_crowded
+from ludomart.operators.slices import measure_load
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 # A player who does not finish another battle within this time has quit battling.
@@ -90,10 +90,10 @@ def losing_streak_quits(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Data
     Battles in the window's last week are not judged, since the next one may lie beyond the window.
     """
     battles = event_steps(scope.apply(events).where("event_name = 'battle_finish'"), won=IS_WIN)
-    crowded = is_crowded(battles)
+    load = measure_load(battles)
     sequence = {"number": running_count(), "next_time": next_value("event_time")}
-    numbered = with_running(battles, sequence, distinct=True, crowded=crowded)
-    with_last_win = with_running(numbered, {"last_win": max_before("IF(won, number, NULL)")}, crowded=crowded)
+    numbered = with_running(battles, sequence, distinct=True, load=load)
+    with_last_win = with_running(numbered, {"last_win": max_before("IF(won, number, NULL)")}, load=load)
     returns = f"{seconds_between('event_time', 'next_time')} <= {QUIT_AFTER_SECONDS}"
     return (
         with_last_win.where(f"event_time <= {moment(scope.end - timedelta(seconds=QUIT_AFTER_SECONDS))}")

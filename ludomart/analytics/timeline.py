@@ -17,7 +17,7 @@ from ludomart.operators.running import (
     running_sum,
     with_running,
 )
-from ludomart.operators.slices import is_crowded, with_quantile_slices
+from ludomart.operators.slices import Load, measure_load, with_quantile_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.session import shuffle_partitions
 
@@ -41,7 +41,7 @@ def player_timeline(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
         keys=[],
         order=["user_id"],
         slice_by="slice",
-        crowded=False,
+        load=Load(crowded=False),
     )
     numbered = with_running(
         rows,
@@ -66,12 +66,12 @@ def attribute_history(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFr
     """
     told = {f"told_{name}": f"nullif({name}, '')" for name in _PLACES}
     steps = event_steps(scope.apply(events), "app_version", **told)
-    crowded = is_crowded(steps)
+    load = measure_load(steps)
     earlier = {f"earlier_{name}": last_before(f"told_{name}") for name in _PLACES}
     counted = {"earlier_version": last_before("app_version"), "number": running_count(), "total": grand_total("1")}
     moved = " OR ".join(f"told_{name} != coalesce(earlier_{name}, 'other')" for name in _PLACES)
     openings = event_steps(
-        with_running(steps, earlier | counted, distinct=True, crowded=crowded).where(
+        with_running(steps, earlier | counted, distinct=True, load=load).where(
             f"app_version IS DISTINCT FROM earlier_version OR {moved}"
         ),
         "app_version",
@@ -82,5 +82,5 @@ def attribute_history(events: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFr
     sequence = {"period_number": running_count(), "following": next_value("struct(event_time, number)")}
     length = "coalesce(following.number, total + 1) - number"
     period = named(valid_from="event_time", valid_to="following.event_time", events=length)
-    periods = with_running(openings, sequence, crowded=crowded)
+    periods = with_running(openings, sequence, load=load)
     return periods.select("user_id", "period_number", *_PLACES, "app_version", *period)

@@ -11,7 +11,7 @@ from ludomart.marts.sessions import activity_spans, all_sessions
 from ludomart.marts.users import user_data
 from ludomart.operators.percentiles import exact_percentiles
 from ludomart.operators.running import event_steps, last_before, next_value, with_running
-from ludomart.operators.slices import each_once, is_crowded, slice_seconds, with_overlapping_slices
+from ludomart.operators.slices import each_once, measure_load, slice_seconds, with_overlapping_slices
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 LONGEST_PAUSE = 30 * MINUTE
@@ -72,11 +72,12 @@ def _with_neighbours(steps: DataFrame) -> DataFrame:
     Overlapping slices show these in one pass. Only if a burst overfills them are they carried across in two.
     """
     width = max(12 * slice_seconds(steps), 4 * LONGEST_PAUSE)
-    if is_crowded(steps, slice_by=period_number(width)):
+    load = measure_load(steps, slice_by=period_number(width))
+    if load.crowded:
         second = {"second_event": last_before("event_name"), "second_time": last_before("event_time")}
         first = {"first_event": last_before("second_event"), "first_time": last_before("second_time")}
-        paired = with_running(steps, second | {"next_time": next_value("event_time")}, distinct=True, crowded=True)
-        return with_running(paired, first, crowded=True)
+        paired = with_running(steps, second | {"next_time": next_value("event_time")}, distinct=True, load=load)
+        return with_running(paired, first, load=load)
 
     window = "PARTITION BY user_id, slice ORDER BY event_time, event_id"
     neighbours = named(

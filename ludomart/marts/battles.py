@@ -8,6 +8,7 @@ from ludomart.functions import named
 from ludomart.functions.measures import TEAM, or_nobody
 from ludomart.marts.users import DIMENSIONS, registered
 from ludomart.operators.running import event_steps, running_count, with_running
+from ludomart.operators.slices import Load
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 # From the third battle on, a battle runs until one side has taken ten rounds.
@@ -16,11 +17,11 @@ ROUNDS_TO_DECIDE = 10
 
 
 def heroines_by_battle(
-    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, load: Load | None = None
 ) -> DataFrame:
     """Users who fielded each heroine in their n-th started battle; no team counts as ``_none``."""
     starts = event_steps(scope.apply(events).where("event_name = 'battle_start'"), team=TEAM)
-    numbered = with_running(starts, {"battle_number": running_count()}, lookup=users, crowded=crowded)
+    numbered = with_running(starts, {"battle_number": running_count()}, lookup=users, load=load)
     return (
         numbered.selectExpr(*DIMENSIONS, "battle_number", f"explode({or_nobody('team')}) AS heroine")
         .groupBy(*DIMENSIONS, "battle_number", "heroine")
@@ -42,15 +43,15 @@ def heroines_upgrades(events: DataFrame, users: DataFrame, scope: Scope = DEFAUL
 
 
 def battle_stat(
-    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, load: Load | None = None
 ) -> DataFrame:
     """Registered users' battles by their number, their result and whether the player left early."""
-    finished = finished_battles(events, users, scope, crowded)
+    finished = finished_battles(events, users, scope, load)
     return finished.groupBy(*DIMENSIONS, "battle_number", "result", "leaved").agg(*named(battles="count(*)"))
 
 
 def finished_battles(
-    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, load: Load | None = None
 ) -> DataFrame:
     """Every finished battle of a registered user, with its number, its rounds and the user's columns.
 
@@ -64,6 +65,6 @@ def finished_battles(
         wins=f"size({results}) - size(array_remove({results}, true))",
         loses=f"size({results}) - size(array_remove({results}, false))",
     )
-    numbered = with_running(finishes, {"battle_number": running_count()}, lookup=registered(users), crowded=crowded)
+    numbered = with_running(finishes, {"battle_number": running_count()}, lookup=registered(users), load=load)
     left_early = f"battle_number >= {FIRST_FULL_BATTLE} AND greatest(wins, loses) < {ROUNDS_TO_DECIDE}"
     return numbered.selectExpr("*", f"CAST({left_early} AS INT) AS leaved")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ludomart.functions.measures import is_one_of
 from ludomart.marts import activity, battles, progression, retention, sessions, users
 from ludomart.marts.users import DIMENSIONS
-from ludomart.operators.slices import is_crowded
+from ludomart.operators.slices import Load, measure_load
 from ludomart.scope import Scope
 
 EVENTS = "typed_events"
@@ -34,7 +34,7 @@ class Mart:
         control_total: an expression whose sum a refresh reports, to spot a bad run at a glance.
         reads: the tables that must be stored first.
         events: the names of the events that it needs, unless it needs all.
-        sequential: whether it follows each user's events in order; ``build`` then takes ``crowded``.
+        sequential: whether it follows each user's events in order; ``build`` then takes ``load``.
         fields: the payload fields that it needs.
         attributes: the user attributes that it needs.
         order: the order of the stored rows; a leading minus means descending.
@@ -58,10 +58,10 @@ class Mart:
     cohort: tuple[str, ...] = ()
 
     def rows(
-        self, read: Callable[[str], DataFrame], scope: Scope, crowded: Callable[[], bool] | None = None
+        self, read: Callable[[str], DataFrame], scope: Scope, load: Callable[[], Load] | None = None
     ) -> DataFrame:
-        """The mart's rows, from the tables that ``read`` returns by name; see :func:`crowding_of` for ``crowded``."""
-        known = {"crowded": crowded()} if crowded and self.sequential else {}
+        """The mart's rows, from the tables that ``read`` returns by name; see :func:`shared_load` for ``load``."""
+        known = {"load": load()} if load and self.sequential else {}
         return self.build(*map(read, self.reads), scope, **known)
 
     def in_order(self, rows: DataFrame) -> DataFrame:
@@ -195,16 +195,16 @@ MARTS = (
 )
 
 
-def crowding_of(read_events: Callable[[Sequence[str]], DataFrame]) -> Callable[[], bool]:
-    """Tells whether the events of the sequential marts overfill a slice of time; measured once, when first asked."""
+def shared_load(read_events: Callable[[Sequence[str]], DataFrame]) -> Callable[[], Load]:
+    """Tells how the events of all sequential marts are spread over users and time; measured once, when first asked."""
     names, lock = sorted({name for mart in MARTS if mart.sequential for name in mart.events}), Lock()
-    measure = cache(lambda: is_crowded(read_events(names).where(is_one_of(*names))))
+    measure = cache(lambda: measure_load(read_events(names).where(is_one_of(*names))))
 
-    def crowded() -> bool:
+    def load() -> Load:
         with lock:
             return measure()
 
-    return crowded
+    return load
 
 
 def select_marts(*names: str) -> tuple[Mart, ...]:

@@ -12,7 +12,7 @@ from ludomart.functions.times import seconds_between
 from ludomart.marts.users import DIMENSIONS, profiles, registered
 from ludomart.operators.fence import fenced
 from ludomart.operators.running import event_steps, max_before, running_count, with_running
-from ludomart.operators.slices import is_crowded
+from ludomart.operators.slices import Load, measure_load
 from ludomart.scope import DEFAULT_SCOPE, Scope
 
 _CAMPAIGN_LAST = ("platform", "country", "app_version", "utm_campaign")
@@ -33,21 +33,21 @@ def tutorial(events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE)
 
 
 def scene_progression(
-    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, load: Load | None = None
 ) -> DataFrame:
     """Seconds spent and battles won by each user per unlocked scene."""
-    return _unlock_progression(scope.apply(events), users, "scene_unlock", "scene_number", _CAMPAIGN_LAST, crowded)
+    return _unlock_progression(scope.apply(events), users, "scene_unlock", "scene_number", _CAMPAIGN_LAST, load)
 
 
 def photo_progression(
-    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, load: Load | None = None
 ) -> DataFrame:
     """Seconds spent and battles won by each user per gained photo."""
-    return _unlock_progression(scope.apply(events), users, "new_photo", "photo_number", DIMENSIONS, crowded)
+    return _unlock_progression(scope.apply(events), users, "new_photo", "photo_number", DIMENSIONS, load)
 
 
 def _unlock_progression(
-    events: DataFrame, users: DataFrame, unlock_event: str, number: str, dimensions: Sequence[str], crowded: bool | None
+    events: DataFrame, users: DataFrame, unlock_event: str, number: str, dimensions: Sequence[str], load: Load | None
 ) -> DataFrame:
     """Cut each user's wins and unlocks into stages that begin with an unlock; earlier wins are stage 0."""
     candidates = event_steps(
@@ -57,7 +57,7 @@ def _unlock_progression(
         fenced(candidates).where("unlocks OR won"),
         {number: running_count("unlocks"), "previous_time": max_before("event_time")},
         lookup=profiles(users),
-        crowded=is_crowded(candidates) if crowded is None else crowded,
+        load=load or measure_load(candidates),
     )
     return staged.groupBy("user_id", "install_date", *dimensions, number).agg(
         *named(time_to_reach=f"sum({_SECONDS_SINCE_PREVIOUS})", battles="count_if(NOT unlocks)")
@@ -65,7 +65,7 @@ def _unlock_progression(
 
 
 def battles_progression(
-    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, crowded: bool | None = None
+    events: DataFrame, users: DataFrame, scope: Scope = DEFAULT_SCOPE, load: Load | None = None
 ) -> DataFrame:
     """Users who finished their n-th battle, and the seconds they took since the one before.
 
@@ -77,7 +77,7 @@ def battles_progression(
         {"battle_number": running_count(), "previous_time": max_before("event_time")},
         order=["event_time"],
         lookup=profiles(users),
-        crowded=crowded,
+        load=load,
     )
     return (
         battles.selectExpr(*cell, "battle_number", f"{_SECONDS_SINCE_PREVIOUS} AS seconds")

@@ -13,7 +13,7 @@ from ludomart.functions.times import moment
 from ludomart.models.regression import Regression
 from ludomart.operators.running import last_before, running_count, with_running
 from ludomart.operators.skew import join_spread
-from ludomart.operators.slices import is_crowded
+from ludomart.operators.slices import measure_load
 from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.scratch import materialize
 
@@ -51,9 +51,9 @@ def predict_battles(events: DataFrame, scope: Scope = DEFAULT_SCOPE, until: date
     A prediction rests on the team and on the results of the same player's earlier battles.
     """
     history = {"fought": running_count(), "wins": running_count("won"), "last_outcome": last_before("IF(won, 1, -1)")}
-    crowded = is_crowded(scope.apply(events).where(is_one_of("battle_start", "battle_finish")))
+    load = measure_load(scope.apply(events).where(is_one_of("battle_start", "battle_finish")))
     battles = materialize(
-        with_running(fought_battles(events, scope, crowded).drop("app_version"), history, crowded=crowded)
+        with_running(fought_battles(events, scope, load).drop("app_version"), history, load=load)
         .select("*", *named(earlier="fought - 1", earlier_wins="wins - IF(won, 1, 0)"))
         .drop("fought", "wins"),
         "battle-histories",

@@ -10,7 +10,7 @@ from ludomart.functions import named, quoted
 from ludomart.functions.measures import is_one_of
 from ludomart.functions.times import HOUR, period_number, seconds_between
 from ludomart.operators.running import event_steps
-from ludomart.operators.slices import is_crowded, with_rank_slices
+from ludomart.operators.slices import measure_load, with_rank_slices
 
 _IN_SLICE = "PARTITION BY user_id, slice ORDER BY event_time, event_id"
 
@@ -23,7 +23,7 @@ def ordered_funnel(events: DataFrame, stages: Sequence[str], within_seconds: int
     """
     stage = f"CAST(array_position(array({', '.join(map(quoted, stages))}), event_name) AS INT)"
     steps = event_steps(events.where(is_one_of(*stages)), stage=stage)
-    if is_crowded(steps, slice_by=period_number(HOUR)):
+    if measure_load(steps, slice_by=period_number(HOUR)).crowded:
         steps = with_rank_slices(steps.distinct(), ["user_id", "event_time", "event_id"], "slice")
     else:
         steps = steps.select("*", *named(slice=period_number(HOUR)))

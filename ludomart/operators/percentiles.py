@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 from ludomart.operators.running import grand_total, running_sum, with_running
+from ludomart.operators.slices import Load
 
 _VALUES_PER_SLICE = 1 << 16
 
@@ -28,7 +29,7 @@ def exact_percentiles(
         keys=keys,
         order=[value],
         slice_by=f"floor({value} / {_VALUES_PER_SLICE})",
-        crowded=False,
+        load=Load(crowded=False),
     )
     percentiles = {
         name: f"min(IF(last_rank * 100 >= {percent} * size, {value}, NULL))"

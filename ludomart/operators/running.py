@@ -1,8 +1,8 @@
 """Running values along each key's ordered rows, without putting a key into one task.
 
 ``Window.partitionBy("user_id")`` would sort the whole history of the shared guest account in a
-single task. :func:`with_running` cuts every history into slices that follow its order (by default
-an hour or less) and works in three steps:
+single task. :func:`with_running` cuts the history of each busy key into slices that follow its order
+(by default an hour or less), leaves every other key as one slice, and works in three steps:
 
 1. a window inside each slice gives the running value from the slice's start;
 2. an aggregate reduces each slice to one row, and a window over those rows gives what the other
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from ludomart.functions import named
 from ludomart.operators.fence import fenced
-from ludomart.operators.slices import clock_slice, each_once, is_crowded, with_rank_slices
+from ludomart.operators.slices import Load, clock_slice, each_once, measure_load, with_rank_slices
 
 _THROUGH = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -102,7 +102,7 @@ def with_running(
     slice_by: str | None = None,
     lookup: DataFrame | None = None,
     distinct: bool = False,
-    crowded: bool | None = None,
+    load: Load | None = None,
 ) -> DataFrame:
     """Add running values to ``rows``; by default along each user's events.
 
@@ -115,8 +115,8 @@ def with_running(
         lookup: one row per key, to be inner-joined. It is joined to the slices rather than to
             the rows, so a hot key does not skew that join either.
         distinct: whether to keep only one row per ``event_id``, which takes no further shuffle here.
-        crowded: whether some slice is too large for one task. Unless given it is measured, so
-            give it for rows that are dear to compute.
+        load: which keys are busy, and whether a slice is too large for one task. Unless given it
+            is measured, so give it for rows that are dear to compute.
     """
     slice_key = [*keys, "_slice"]
     ordering = ", ".join(order)
@@ -132,12 +132,11 @@ def with_running(
         combined[name] = recipe.combined.format(inside=own, carried=others)
 
     slice_by = slice_by or clock_slice(rows)
-    if crowded is None:
-        crowded = is_crowded(rows, keys, slice_by)
-    if crowded:
+    load = load or measure_load(rows, keys, slice_by)
+    if load.crowded:
         sliced = with_rank_slices(rows.distinct() if distinct else rows, [*keys, *order], "_slice")
     else:
-        sliced = rows.selectExpr("*", f"{slice_by} AS _slice")
+        sliced = rows.selectExpr("*", f"IF({load.busy}, {slice_by}, 0) AS _slice")
 
     # Both steps share one shuffle only if they ask the same of it: all columns, and no test for a null slice.
     shuffled = sliced.selectExpr(*rows.columns, "coalesce(_slice, 0) AS _slice").repartition(*slice_key)

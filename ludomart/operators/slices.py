@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from math import inf
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -30,20 +31,35 @@ def clock_slice(rows: DataFrame) -> str:
     return period_number(slice_seconds(rows))
 
 
-def is_crowded(rows: DataFrame, keys: Sequence[str] = ("user_id",), slice_by: str | None = None) -> bool:
-    """Whether one slice of one key holds over two tasks' share of ``rows``, as in a burst or a flood of copies.
+class Load(NamedTuple):
+    """How rows are spread over their keys and slices.
 
-    It takes a pass over a few narrow columns. As a rule not even all keys together fill a slice
-    that far, which is quicker to count.
+    Attributes:
+        crowded: whether one slice of one key holds over two tasks' share, as in a burst or a flood of copies.
+        busy: the condition that a row's key has over half a task's share, and so needs slicing at all.
     """
-    slices = named(_slice=slice_by or clock_slice(rows))
 
-    def overfull(*group: str) -> bool:
-        sizes = rows.groupBy(*group, *slices).count()
-        largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-        return largest > max(HARMLESS_ROWS, 2 * total / shuffle_partitions(rows.sparkSession))
+    crowded: bool
+    busy: str = "true"
 
-    return overfull() and overfull(*keys)
+
+def measure_load(rows: DataFrame, keys: Sequence[str] = ("user_id",), slice_by: str | None = None) -> Load:
+    """One pass over a few narrow columns counts the keys and the slices; under two per task of either can be large.
+
+    A second pass is needed only if both some key and some slice are overfull.
+    """
+    tasks, key = shuffle_partitions(rows.sparkSession), f"xxhash64({', '.join(keys)})"
+    placed = rows.select(*named(key=key, slice=slice_by or clock_slice(rows)))
+    sizes = placed.groupingSets([[], ["key"], ["slice"]], "key", "slice").agg(
+        *named(size="count(*)", of_all="grouping(key) = grouping(slice)")
+    )
+    largest = sizes.orderBy("of_all", "size", ascending=False).take(4 * tasks + 1)
+    total = largest.pop(0).size if largest else 0
+    busy = ", ".join(f"{group.key}L" for group in largest if group.key is not None and 2 * tasks * group.size > total)
+    limit = max(HARMLESS_ROWS, 2 * total // tasks)
+    suspect = {group.key is None for group in largest if group.size > limit} == {True, False}
+    crowded = suspect and not placed.groupBy("key", "slice").count().where(f"count > {limit}").isEmpty()
+    return Load(crowded, f"{key} IN ({busy})" if busy else "false")
 
 
 def with_rank_slices(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

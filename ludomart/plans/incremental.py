@@ -22,9 +22,10 @@ from ludomart.functions import named
 from ludomart.functions.measures import sums
 from ludomart.functions.times import month_start
 from ludomart.ingest.backlog import new_rows
-from ludomart.marts.catalog import EVENTS, MARTS, USERS, Mart, crowding_of
+from ludomart.marts.catalog import EVENTS, MARTS, USERS, Mart, shared_load
 from ludomart.marts.users import DIMENSIONS, user_data
 from ludomart.operators.joins import histories_of, rows_with_keys
+from ludomart.operators.slices import Load
 from ludomart.plans.refresh import Run, partitions_with
 from ludomart.plans.runs import DEFAULT_RETRIES, RetryPolicy, exclusive_run
 from ludomart.scope import Scope
@@ -65,7 +66,7 @@ class ChangedUsers:
     ids: DataFrame
     before: dict[str, DataFrame]
     after: dict[str, DataFrame]
-    crowded: Callable[[], bool]
+    load: Callable[[], Load]
 
     @classmethod
     def since(cls, version: int, events: Table, scope: Scope) -> ChangedUsers:
@@ -84,7 +85,7 @@ class ChangedUsers:
             ids,
             before={EVENTS: before, USERS: users.where("NOT is_new").drop("is_new")},
             after={EVENTS: after, USERS: users.where("is_new").drop("is_new")},
-            crowded=crowding_of(lambda names: history),
+            load=shared_load(lambda names: history),
         )
 
 
@@ -112,11 +113,11 @@ class Update(Run):
 
     def replace_users(self, mart: Mart, changed: ChangedUsers) -> None:
         """Bring a mart with rows per user up to date."""
-        rows = changed.after[USERS] if mart.name == USERS else mart.rows(changed.after.get, self.scope, changed.crowded)
+        rows = changed.after[USERS] if mart.name == USERS else mart.rows(changed.after.get, self.scope, changed.load)
         self.warehouse.table(mart.name).replace_keys(changed.ids, rows, **self.notes)
 
     def _patch_sums(self, mart: Mart, changed: ChangedUsers) -> None:
-        before, after = (mart.rows(side.get, self.scope, changed.crowded) for side in (changed.before, changed.after))
+        before, after = (mart.rows(side.get, self.scope, changed.load) for side in (changed.before, changed.after))
         key = [column for column in after.columns if column not in (*mart.additive, *mart.derived)]
         taken_out = before.select(*key, *named(**{column: f"-`{column}`" for column in mart.additive}))
         net = after.select(taken_out.columns).union(taken_out).groupBy(*key).agg(*named(**sums(*mart.additive)))

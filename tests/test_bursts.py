@@ -11,7 +11,7 @@ from ludomart.cli import jobs
 from ludomart.operators import slices
 from ludomart.sources.event_log import read_log
 from tests.dirty_data import HOT_USER, LOG
-from tests.support import assert_matches_definition, event, side_by_side, write_data_dir
+from tests.support import assert_matches_definition, event, side_by_side, tuples, write_data_dir
 
 SEQUENCE_JOBS = (
     "scene_progression",
@@ -44,8 +44,13 @@ def burst_dir(tmp_path_factory):
 
 
 def test_a_burst_is_noticed_but_a_hot_user_alone_is_not(spark, dirty_dir, burst_dir):
-    assert slices.is_crowded(DEFAULT_SCOPE.apply(read_log(spark, burst_dir)))
-    assert not slices.is_crowded(DEFAULT_SCOPE.apply(read_log(spark, dirty_dir)))
+    assert slices.measure_load(DEFAULT_SCOPE.apply(read_log(spark, burst_dir))).crowded
+    assert not slices.measure_load(DEFAULT_SCOPE.apply(read_log(spark, dirty_dir))).crowded
+
+
+def test_only_the_hot_user_is_sliced(spark, dirty_dir):
+    events = DEFAULT_SCOPE.apply(read_log(spark, dirty_dir))
+    assert set(tuples(events.where(slices.measure_load(events).busy), "user_id")) == {(HOT_USER,)}
 
 
 def test_equal_rows_are_sorted_by_several_tasks(spark, monkeypatch):

@@ -18,7 +18,7 @@ from ludomart.operators.joins import histories_of
 from ludomart.operators.percentiles import exact_percentiles
 from ludomart.operators.prefix import with_preceding, with_rank
 from ludomart.operators.skew import join_spread
-from ludomart.operators.slices import slice_seconds, with_overlapping_slices, with_quantile_slices
+from ludomart.operators.slices import Load, slice_seconds, with_overlapping_slices, with_quantile_slices
 from tests.support import assert_same_rows, event, tuples
 
 IN_ORDER = "PARTITION BY user_id ORDER BY event_time, event_id"
@@ -30,9 +30,9 @@ def frame(spark, **columns):
     return spark.createDataFrame(pa.table(columns))
 
 
-@pytest.mark.parametrize("crowded", [False, True])
+@pytest.mark.parametrize("load", [Load(crowded=True), Load(crowded=False), Load(False, busy="user_id = 1")])
 @pytest.mark.parametrize("distinct", [False, True])
-def test_running_values_equal_one_window_per_user(events_of, monkeypatch, distinct, crowded):
+def test_running_values_equal_one_window_per_user(events_of, monkeypatch, distinct, load):
     monkeypatch.setattr(slices, "ROWS_PER_RANK_SLICE", 4)
     random = Random(1)
     rows = [
@@ -55,7 +55,7 @@ def test_running_values_equal_one_window_per_user(events_of, monkeypatch, distin
         f"last(final_level, true) OVER ({EARLIER}) AS latest",
         f"lead(event_time) OVER ({IN_ORDER}) AS next_time",
     )
-    assert_same_rows(running.with_running(steps, recipes, distinct=distinct, crowded=crowded), plain)
+    assert_same_rows(running.with_running(steps, recipes, distinct=distinct, load=load), plain)
 
 
 @pytest.mark.parametrize(("partitions", "seconds"), [(8, 3600), (10_000, 394), (1_000_000, 60)])
