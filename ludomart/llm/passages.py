@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
@@ -237,22 +238,26 @@ def _verified(suspects: DataFrame, search: PassageSearch) -> DataFrame:
 def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int, float]]:
     """The passages among the shingles ``own`` that are similar to a part of ``theirs``: start, stop and similarity.
 
-    A passage begins and ends with a common shingle, so that no words of the text's own go with it.
+    A passage begins and ends with a common shingle, so that no words of the text's own go with it. Its
+    partner is sought where most of its shingles point, since a few may also occur elsewhere in ``theirs``.
     """
     if len(own) >= search.width and own.tobytes() in theirs.tobytes():
         yield 0, len(own), 1.0
         return
     mine, others = own.tolist(), theirs.tolist()
-    common, enough = list(map(set(others).__contains__, mine)), math.floor(search.width * search.similarity)
+    place_of = dict(zip(others, range(len(others))))
+    common, enough = list(map(place_of.__contains__, mine)), math.floor(search.width * search.similarity)
     if sum(common) < enough:
         return
     dense = np.flatnonzero(_moving_sums(common, search.width) >= enough)
     for start, stop in zip(*true_runs(coverage(dense, dense + search.width, len(own)) > 0)):
         start, stop = start + np.flatnonzero(common[start:stop])[[0, -1]] + [0, 1]
         if stop - start >= search.width:
+            shift = median_low(place_of[mine[place]] - place for place in range(start, stop) if common[place])
+            nearby = others[max(start + shift - search.width, 0) : stop + shift + search.width]
             passage = set(mine[start:stop])
-            places = [place for place, shingle in enumerate(others) if shingle in passage]
-            partner = set(others[places[0] : places[-1] + 1])
+            places = [place for place, shingle in enumerate(nearby) if shingle in passage]
+            partner = set(nearby[places[0] : places[-1] + 1])
             if (similarity := len(passage & partner) / len(passage | partner)) >= search.similarity:
                 yield start, stop, similarity
 

@@ -11,7 +11,7 @@ import pytest
 from ludomart.llm import jobs
 from ludomart.llm.batches import scrambled
 from ludomart.llm.compact_windows import compact_windows, shingle_hashes
-from ludomart.llm.passages import PassageSearch, remove_repeated_passages
+from ludomart.llm.passages import PassageSearch, remove_repeated_passages, similar_runs
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, words_of
 from tests.support import sample_dir
@@ -47,6 +47,19 @@ def test_windows_hold_the_min_hash_of_every_passage_once():
     assert len(windows.center) < len(starts) / 4
 
 
+def test_a_phrase_that_the_source_repeats_far_away_does_not_dilute_the_similarity():
+    theirs = np.concatenate([np.arange(1000), np.arange(110, 115)])
+    own = np.concatenate([[-1, -2], np.arange(100, 150), [-3], np.arange(151, 200), [-4]])
+    assert list(similar_runs(own, theirs, PassageSearch())) == [(2, 102, 99 / 101)]
+
+
+@pytest.mark.parametrize(("changed", "runs_found"), [(10, 1), (11, 0)])
+def test_a_similarity_of_exactly_the_threshold_is_enough(changed, runs_found):
+    own = np.arange(90)
+    own[4 : 8 * changed : 8] *= -1
+    assert len(list(similar_runs(own, np.arange(90), PassageSearch()))) == runs_found
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """Texts by id, and what became of them."""
