@@ -84,3 +84,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = judge_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *measures, "base_failed", "kept", "lost_share", "removed_lines", "clean_text")
+
+
+JOBS = (
+    document_quality,
+    document_languages,
+    near_duplicate_components,
+    deduplicated_passages,
+    mix_usage,
+    token_digests,
+    chat_examples,
+    shard_placements,
+)

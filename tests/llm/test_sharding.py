@@ -8,7 +8,7 @@ from zlib import crc32
 
 import pytest
 
-from ludomart.llm import jobs
+from ludomart.llm.__main__ import main
 from ludomart.llm.sharding import Shard, assign_shards, even_layout, with_slots, write_shards
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, records
@@ -44,7 +44,8 @@ def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
 def test_odd_documents_get_gapless_slots(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS * 30), (None, "no id"), (3, "x"), (3, "another")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    placed = records(jobs.shard_placements(spark, str(tmp_path)))
+    main(["shard_placements", "--data", str(tmp_path), "--output", f"{tmp_path}/placed"])
+    placed = records(spark.read.parquet(f"{tmp_path}/placed"))
     encoded = [(number, (text or "").encode()) for number, text in rows]
     measures = Counter((row["doc_id"], row["size"], row["text_crc32"]) for row in placed)
     assert measures == Counter((number, len(data) + 1, crc32(data)) for number, data in encoded)
