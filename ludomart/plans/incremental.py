@@ -53,10 +53,10 @@ def apply_backlog(
 
 
 def _extend_snapshot(backlog: DataFrame, warehouse: Warehouse) -> None:
-    """Append the backlog's new events to the warehouse's typed snapshot of the log."""
+    """Append the backlog's new events to the warehouse's snapshot, which then mirrors no version of a log."""
     events = warehouse.table(EVENTS)
     version = events.version()
-    events.append(typed_log(new_rows(backlog, events.read(version.number))), onto=version)
+    events.append(typed_log(new_rows(backlog, events.read(version.number))), onto=version, typed_log=None)
 
 
 @dataclass(frozen=True)

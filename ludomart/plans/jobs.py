@@ -26,7 +26,7 @@ from ludomart.scope import DEFAULT_SCOPE, Scope
 from ludomart.sources.event_log import log_path, read_backlog, read_erasure_requests, read_log, stored_log
 from ludomart.sources.payload import with_payload_fields
 from ludomart.sources.scratch import materialize
-from ludomart.sources.table import Warehouse
+from ludomart.sources.table import Table, Warehouse
 
 
 def refresh_all_marts(
@@ -53,10 +53,10 @@ def refresh_next_hour(
     """Append the backlog to the stored log, refresh in full, and report how much of each mart changed."""
     warehouse = Warehouse.at(spark, out_dir)
     log = stored_log(warehouse, data_dir)
-    _ensure_stored(MARTS, log.read(), warehouse, scope)
+    _ensure_stored(MARTS, log, warehouse, scope)
     before = {mart.name: warehouse.read(mart.name) for mart in MARTS}
     append_backlog(read_backlog(spark, data_dir), log)
-    refresh(log.read(), warehouse, scope)
+    refresh(log, warehouse, scope)
     return reports.restatement(before, {name: warehouse.read(name) for name in before})
 
 
@@ -159,7 +159,7 @@ def erase_users(
     return both.select("table_name", "rows_before", "rows_after", "total_before", "total_after")
 
 
-def _ensure_stored(marts: Sequence[Mart], log: DataFrame, warehouse: Warehouse, scope: Scope) -> None:
+def _ensure_stored(marts: Sequence[Mart], log: DataFrame | Table, warehouse: Warehouse, scope: Scope) -> None:
     if has_snapshot(warehouse, scope, marts):
         resume_refresh(warehouse, marts)
     else:

@@ -100,11 +100,11 @@ class Table:
         then, now = self.version(number), self.version()
         return not now.changes and now.folders[: len(then.folders)] == then.folders
 
-    def appended_since(self, number: int) -> DataFrame:
-        """The rows appended after that version."""
+    def appended_since(self, number: int, until: int | None = None) -> DataFrame:
+        """The rows appended after that version, up to the version ``until`` or the current one."""
         if not self.only_grew_since(number):
             raise ValueError(f"{self.path} has been rewritten since version {number}")
-        now = self.version()
+        now = self.version(until)
         return self._rows(replace(now, folders=now.folders[len(self.version(number).folders) :]))
 
     def last_merge(self) -> DataFrame | None:

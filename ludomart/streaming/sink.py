@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ludomart.functions import named
 from ludomart.functions.measures import sums
 from ludomart.functions.times import WEEK, period_number
+from ludomart.operators.joins import rows_with_keys
 from ludomart.session import default_settings
-from ludomart.sources.scratch import working_copies
+from ludomart.sources.scratch import materialize, working_copies
 from ludomart.sources.table import Table, Warehouse
 
 # State has a row per user or more, which is too much for the executors' heap.
@@ -107,10 +108,9 @@ def upserting(*key: str) -> Writer:
 
 
 def add_to_totals(table: Table, increments: DataFrame, key: Sequence[str], number: int) -> None:
-    """Add a batch's ``increments`` to the stored rows of their keys; other rows are not rewritten."""
-    terms = increments.selectExpr("*", "true AS changes")
+    """Add a batch's ``increments`` to the stored rows of their keys; other rows are neither shuffled nor rewritten."""
+    terms = materialize(increments, "increments")
     if table.exists():
-        terms = terms.unionByName(table.read(), allowMissingColumns=True)
+        terms = terms.unionByName(rows_with_keys(table.read(), terms.select(*key)))
     totals = sums(*(column for column in increments.columns if column not in key))
-    changed = terms.groupBy(*key).agg(*named(**totals, changes="bool_or(changes)")).where("changes")
-    table.merge(changed.select(increments.columns), key, batch=number)
+    table.merge(terms.groupBy(*key).agg(*named(**totals)).select(increments.columns), key, batch=number)

@@ -82,6 +82,17 @@ def test_nothing_of_an_earlier_refresh_survives(log, warehouse):
     assert tuples(warehouse.read("ids")) == tuples(december.apply(log), "event_id")
 
 
+def test_only_the_new_rows_of_a_stored_log_are_typed_again(log, warehouse):
+    marts, stored, folders = [copy_of(EVENTS, "ids")], warehouse.table("log"), []
+    for part in ("event_id < 500", "event_id >= 500", None):
+        if part:
+            stored.append(log.where(part))
+        refresh(stored, warehouse, marts=marts)
+        folders.append(warehouse.table(EVENTS).version().folders)
+    assert folders == [folders[-1][:1], folders[-1][:2], folders[-1][:3]]
+    assert tuples(warehouse.read("ids")) == tuples(Scope().apply(log), "event_id")
+
+
 def test_a_mart_is_tried_four_times_ten_seconds_apart(log, warehouse):
     assert DEFAULT_RETRIES == RetryPolicy(retries=3, pause_seconds=10)
     refresh(log, warehouse, marts=[copy_of(EVENTS, "flaky", failures=3)], retry=NO_PAUSE)
