@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ludomart.cli import jobs, main
+from ludomart.sources.event_log import stored_log
 from tests.support import event, tuples, write_data_dir, write_log
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -34,3 +35,11 @@ def test_a_followed_table_can_be_exported(tmp_path, warehouse):
     assert main(["follow", "live_sessions", "--inbox", str(tmp_path / "inbox"), "--warehouse", warehouse.path]) == 0
     assert main(["read", "live_sessions", "--warehouse", warehouse.path, "--output", str(tmp_path / "out")]) == 0
     assert tuples(pq.read_table(tmp_path / "out"), "session_duration_seconds") == [(45,)]
+
+
+def test_compaction_prints_the_folder_of_an_earlier_job_and_leaves_it(tmp_path, warehouse, capsys):
+    log = stored_log(warehouse, write_data_dir(tmp_path / "data", [event(1), event(2)]))
+    before = log.read()
+    assert main(["compact", "--log", log.path]) == 0
+    assert capsys.readouterr().out.split() == log.superseded_folders() != []
+    assert tuples(log.read()) == tuples(before)
