@@ -25,7 +25,8 @@ def ascii_lower(text: str) -> str:
 
 def identity(content_hash: str = "xxhash64(text)") -> str:
     """What tells documents apart, even if ids are repeated or null: the id together with a hash of the content."""
-    return f"named_struct('doc_id', bigint(doc_id), 'content', {content_hash})"
+    # Nullable fields, as in a stored key. Otherwise a join casts one side, and cannot reuse its partitioning.
+    return f"CAST(struct(doc_id, {content_hash}) AS struct<doc_id: bigint, content: bigint>)"
 
 
 def boxed(docs: DataFrame, key: str = identity()) -> DataFrame:
