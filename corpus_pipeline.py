@@ -7,8 +7,8 @@ return the columns that they were given, extra ones included. An empty table sta
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ludomart.functions import named
 from ludomart.llm.documents import read_table, unboxed
 from ludomart.llm.jobs import encoded_with_digests, weighted_mix
 from ludomart.llm.language import keep_languages, train_language_model
@@ -38,7 +38,8 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     A document of which nothing is left goes; one that was null or empty before stays.
     """
-    cut = remove_repeated_passages(docs.select("doc_id", "text", *named(row="struct(*)")))
+    other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", other_columns))
     left = cut.where("removed_words = 0 OR text != ''")
     recounted = {"n_chars": "if(removed_words = 0, row.n_chars, length(text))"} if "n_chars" in docs.columns else {}
     return unboxed(left, text="text", **recounted)
