@@ -26,6 +26,8 @@ from ludomart.sources.scratch import materialize
 # the larger balls of two segments do.
 MOST_FOR_THREE_SEGMENTS = 1 << 29
 COMPARISONS_AT_ONCE = 1 << 20
+# A bucket whose grid has more tiles than this each way holds a cloud of near copies.
+WIDEST_GRID = 4
 
 
 def near_duplicate_groups(
@@ -67,22 +69,64 @@ def hamming_links(values: DataFrame, max_distance: int, segments: int, tile_rows
     ``values`` has one row per ``fingerprint``, with its ``node``. A table's bucket with many entries
     or look-ups is cut into a grid of tiles, which go to different tasks. Each task reduces what it
     verifies to a forest, so a cloud of near copies never leaves it as pairs.
+
+    Nor is a large cloud compared pair by pair. It is first dealt into single tiles, whose links
+    unite nearly all of it. After that, only the pairs with an end outside its largest component remain.
     """
+    rows = _table_rows(values, max_distance, segments)
+    crowded = materialize(_grids(rows, tile_rows).where("across > 1 OR down > 1"), "crowded-buckets")
+    rows = join_spread(rows, crowded, "bucket", "node", "left", counts=crowded)
+    in_cloud = f"least(across, down) > {WIDEST_GRID}"
+    if crowded.where(in_cloud).isEmpty():
+        return _links_in_tiles(_tiled(rows), max_distance)
+
+    share = "xxhash64(bucket, pmod(xxhash64(bucket, fingerprint), greatest(across, down)))"
+    single = {side: f"if({in_cloud}, 1, {side})" for side in ("across", "down")}
+    dealt = rows.select("node", "fingerprint", "probe", *named(bucket=f"if({in_cloud}, {share}, bucket)", **single))
+    united = connected_components(_links_in_tiles(_tiled(dealt), max_distance))
+    clouds = rows.where(in_cloud).join(united, "node", "left")
+    clouds = materialize(clouds.select("bucket", "fingerprint", "probe", *named(node="coalesce(root, node)")), "clouds")
+    bridges = _links_in_tiles(_tiled(_beyond_largest(clouds, tile_rows)), max_distance)
+    return bridges.union(united.where("root < node").select("root", "node"))
+
+
+def _table_rows(values: DataFrame, max_distance: int, segments: int) -> DataFrame:
+    """Each ``node`` and ``fingerprint`` in each ``bucket`` that stores it, and as a ``probe`` in each it looks up."""
     masks, flips = zip(*segment_balls(max_distance, segments))
     stored = values.selectExpr("node", "fingerprint", f"explode({bit_masks(set(masks))}) AS mask", "0L AS flip")
     balls = f"inline(arrays_zip({bit_masks(masks)}, {bit_masks(flips)})) AS (mask, flip)"
     # A link needs finding from one of its ends only, so look-ups go down and never up.
     probing = values.selectExpr("node", "fingerprint", balls).where("(fingerprint ^ flip) <= fingerprint")
     rows = stored.selectExpr("*", "false AS probe").union(probing.selectExpr("*", "true"))
-    rows = rows.select("node", "fingerprint", "probe", *named(bucket="xxhash64(mask, (fingerprint & mask) ^ flip)"))
+    return rows.select("node", "fingerprint", "probe", *named(bucket="xxhash64(mask, (fingerprint & mask) ^ flip)"))
+
 
+def _grids(rows: DataFrame, tile_rows: int) -> DataFrame:
+    """Each ``bucket``'s ``count`` of rows, and the tiles that its entries fill ``across`` and its look-ups ``down``."""
     grid = named(across=f"ceil(count_if(NOT probe) / {tile_rows})", down=f"ceil(count_if(probe) / {tile_rows})")
-    sizes = rows.groupBy("bucket").agg(*named(count="count(*)"), *grid)
-    crowded = materialize(sizes.where("across > 1 OR down > 1"), "crowded-buckets")
+    return rows.groupBy("bucket").agg(*named(count="count(*)"), *grid)
+
+
+def _beyond_largest(rows: DataFrame, tile_rows: int) -> DataFrame:
+    """Each bucket as two, with their grids, in which all rows meet but those that both have its commonest ``node``."""
+    sizes = rows.groupBy("bucket", "node").count().groupBy("bucket")
+    largest = materialize(sizes.agg(*named(largest="max(struct(count, node)).node", count="sum(count)")), "largest")
+    # Look-ups from outside meet all entries, and those from inside only the entries outside.
+    halves = "if(probe, array(node = largest), if(node = largest, array(false), array(false, true)))"
+    halved = (
+        join_spread(rows, largest, "bucket", "fingerprint", counts=largest)
+        .select("*", *named(from_inside=f"explode({halves})"))
+        .select("node", "fingerprint", "probe", *named(bucket="xxhash64(bucket, from_inside)"))
+    )
+    grids = materialize(_grids(halved, tile_rows), "grids")
+    return join_spread(halved, grids.where("across > 0 AND down > 0"), "bucket", "fingerprint", counts=grids)
+
+
+def _tiled(rows: DataFrame) -> DataFrame:
+    """Each look-up in each ``tile`` of one row of its bucket's grid, and each entry in each of one column."""
     across, down = "greatest(across, 1)", "greatest(down, 1)"
-    tiles = (
-        join_spread(rows, crowded, "bucket", "node", "left", counts=crowded)
-        .selectExpr("*", f"explode(sequence(0L, if(probe, {across}, {down}) - 1)) AS each")
+    return (
+        rows.selectExpr("*", f"explode(sequence(0L, if(probe, {across}, {down}) - 1)) AS each")
         .selectExpr("*", f"pmod(xxhash64(fingerprint), if(probe, {down}, {across})) AS own")
         .select(
             *named(tile="xxhash64(bucket, if(probe, each, own), if(probe, own, each))", node="bigint(node)"),
@@ -91,6 +135,8 @@ def hamming_links(values: DataFrame, max_distance: int, segments: int, tile_rows
         )
     )
 
+
+def _links_in_tiles(tiles: DataFrame, max_distance: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_forest(batch, max_distance) for batch in _whole_tiles(batches))
 

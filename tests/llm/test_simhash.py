@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from ludomart.llm import jobs
+from ludomart.llm import jobs, near_duplicates
 from ludomart.llm.components import connected_components
 from ludomart.llm.fingerprints import fingerprint_documents, pairs_within, with_neighbours
 from ludomart.llm.near_duplicates import drop_near_duplicates, hamming_links, near_duplicate_groups
@@ -85,6 +85,27 @@ def test_segment_balls_lose_no_link(spark, distance, segments, tile_rows):
     assert roots(range(len(values)), links) == components(dict(enumerate(values)), distance)
 
 
+def test_a_cloud_that_is_dealt_into_tiny_tiles_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "WIDEST_GRID", 1)
+    values = clouds(7)
+    links = tuples(hamming_links(table_of(spark, values, "node"), 2, 2, 1))
+    assert roots(range(len(values)), links) == components(dict(enumerate(values)), 2)
+
+
+def test_the_work_on_a_cloud_grows_only_with_its_size(spark, monkeypatch):
+    compare, tile_rows = near_duplicates._links_in_tiles, []
+
+    def counting(tiles, distance):
+        tile_rows.append(tiles.count())
+        return compare(tiles, distance)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", counting)
+    values = [*range(1 << 12), 0b1111 << 12, 0b11111 << 16]
+    links = tuples(hamming_links(table_of(spark, values, "node"), 4, 3, 50))
+    assert set(links) == {(0, node) for node in range(1, len(values) - 1)}
+    assert sum(tile_rows) < 20 * len(values)
+
+
 def test_components_of_chains_stars_and_tangles(spark):
     random = Random(3)
     chain = random.sample(range(-100, 100), 200)
