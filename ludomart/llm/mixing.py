@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ludomart.functions import named
+from ludomart.functions import named, quoted
 from ludomart.llm.documents import boxed, identity, unboxed, words
 from ludomart.operators.prefix import hash_stretch, with_preceding, with_rank
 from ludomart.operators.skew import join_spread
@@ -62,6 +62,23 @@ class Mix:
         chosen = boxed(docs, _KEY).dropDuplicates(["key"]).join(uses.where("2 * taken >= size"), "key")
         return unboxed(chosen, **({slot_column: "slot"} if slot_column else {}))
 
+    def blocks(self, docs: DataFrame, separator: str = "\n\n") -> DataFrame:
+        """The mix itself, a row per block: its ``slot``, ``source``, ``n_words``, ``doc_ids`` and ``text``.
+
+        The parts of documents keep the white space within them, and ``separator`` stands between two.
+        """
+        listed = named(pieces="collect_list(struct(slot, offset, first_word, n_words))")
+        wanted = self.pieces.groupBy("key").agg(*listed)
+        texts = docs.select("source", "text", *named(key=_KEY)).dropDuplicates(["key"]).join(wanted, "key")
+        part = r"regexp_replace(array_join(slice(spaced, piece.first_word + 1, piece.n_words), ''), r'^\s+', '')"
+        # The lambda binds the split text, which would otherwise be split again for each piece.
+        parts = rf"""transform(array(regexp_extract_all(text, r'\G\s*+\S+', 0)), spaced -> transform(
+            pieces, piece -> struct(piece.slot, piece.offset, piece.n_words, {part} AS text)))[0]"""
+        in_order = named(n_words="sum(n_words)", parts="sort_array(collect_list(struct(offset, doc_id, text)))")
+        filled = texts.selectExpr("source", "key.doc_id", f"inline({parts})").groupBy("slot", "source").agg(*in_order)
+        content = named(doc_ids="parts.doc_id", text=f"array_join(parts.text, {quoted(separator)})")
+        return filled.select("slot", "source", "n_words", *content)
+
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> Mix:
     """Plan a mix of ``docs``, which have a ``source``, by a table of each ``source`` and its ``weight``.

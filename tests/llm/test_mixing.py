@@ -82,5 +82,20 @@ def test_whole_documents_come_as_often_as_they_are_taken(small_mix):
     corpus.assert_clashes_survive(rows)
 
 
+def test_the_blocks_of_a_source_spell_its_documents_in_turn(spark):
+    texts = [*ODD_TEXTS, *(" \n".join(corpus.prose(seed, 3 * seed)) for seed in range(30))]
+    docs = sourced(spark, [(number, text, ["a", None][number % 2]) for number, text in enumerate(texts)] * 2)
+    weights = spark.createDataFrame([("a", 1), (None, 1)], "source string, weight int")
+    mix = mix_sources(docs, weights, Recipe(budget=2, block_words=16))
+    spelled, blocks = defaultdict(list), records(mix.blocks(corpus.with_clashes(docs), separator=" ¶ "))
+    for block in sorted(blocks, key=lambda block: block["slot"]):
+        for number, part in zip(block["doc_ids"], block["text"].split(" ¶ "), strict=True):
+            assert part in texts[number]
+            spelled[number] += words_of(part)
+    assert spelled == {number: 2 * words_of(text) for number, text in enumerate(texts) if words_of(text)}
+    assert sum(block["n_words"] != 16 for block in blocks) <= 2
+
+
 def test_no_documents_give_no_mix(spark):
-    assert jobs.weighted_mix(sourced(spark, [])).usage().collect() == []
+    mix = jobs.weighted_mix(nothing := sourced(spark, []))
+    assert mix.usage().collect() == mix.blocks(nothing).collect() == []
