@@ -7,12 +7,14 @@ it. Every passage within that span that holds the node has it as its min-hash: t
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from ludomart.llm.batches import bounds_of, ranges, scrambled, utf8
+from ludomart.llm.batches import bounds_of, owners, ranges, scrambled, utf8
 
 _ODD_64, _ODD_32, _LOW_32 = 0x9E3779B97F4A7C15, 0x9E3779B9, (1 << 32) - 1
 _IS_LETTER = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -27,6 +29,10 @@ class Windows(NamedTuple):
     first_start: np.ndarray
     last_start: np.ndarray
 
+    def take(self, which: np.ndarray) -> Windows:
+        """The windows at some positions, or where a mask is true."""
+        return Windows(*(field[which] for field in self))
+
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all texts' shingles in a row, blind to the case of A to Z; and the bounds between the texts."""
@@ -52,20 +58,34 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 def compact_windows(shingles: np.ndarray, bounds: np.ndarray, width: int, hashes: int) -> Windows:
-    """The windows of at least ``width`` shingles of all texts, under each of ``hashes`` hash functions.
+    """The windows of at least ``width`` shingles of all texts, under all of ``hashes`` hash functions."""
+    return Windows(*map(np.concatenate, zip(*windows_by_function(shingles, bounds, width, hashes))))
+
 
-    Under one function, the ranges of starts cover each passage of ``width`` shingles exactly once.
-    """
+def windows_by_function(shingles: np.ndarray, bounds: np.ndarray, width: int, hashes: int) -> Iterator[Windows]:
+    """The windows under each hash function; their ranges of starts cover each passage of ``width`` exactly once."""
     places = np.arange(len(shingles)) - np.repeat(bounds[:-1], np.diff(bounds))
     # The low bits tell where a minimum stands. They are scattered, so that equal shingles make a balanced tree.
     scattered = (places.astype(np.uint64) * _ODD_32) & _LOW_32
-    found = []
     for seed in scrambled(np.arange(1, hashes + 1, dtype=np.uint64)):
         permuted = shingles * (seed | 1)
         left, center, right = _cartesian_nodes((permuted >> 32 << 32) | scattered, places, bounds, width)
         starts = np.maximum(left, center - width + 1), np.minimum(center, right - width)
-        found.append((permuted[center].view(np.int64), center, *starts))
-    return Windows(*map(np.concatenate, zip(*found)))
+        yield Windows(permuted[center].view(np.int64), center, *starts)
+
+
+def joint_signatures(by_function: Iterable[Windows], starts: np.ndarray, fewest: int) -> tuple[np.ndarray, np.ndarray]:
+    """One hash for each choice of ``fewest`` or more min-hashes of the passages at ``starts``, and where it stands."""
+    ordered = (windows.take(np.argsort(windows.first_start)) for windows in by_function)
+    covering = [windows.take(owners(windows.first_start, starts)) for windows in ordered]
+    signatures, centers = [], []
+    for size in range(fewest, len(covering) + 1):
+        for chosen in combinations(covering, size):
+            joint, center = sum(windows.signature for windows in chosen), chosen[0].center
+            is_new = (np.diff(joint, prepend=0) != 0) | (np.diff(center, prepend=-1) != 0)
+            signatures.append(joint[is_new])
+            centers.append(center[is_new])
+    return np.concatenate(signatures), np.concatenate(centers)
 
 
 def _cartesian_nodes(keys: np.ndarray, places: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:

@@ -7,8 +7,9 @@
 3. A suspect stretch is joined with the matching interval of each document that first held one of
    its signatures, and the similarity of the two is computed from their shingles. So a passage that
    millions of documents hold costs one comparison for each, and not one for each pair.
-4. A first holder may share a mere fragment and hide the true partner. What is suspect but not yet
-   cut is therefore also matched exactly, passage by passage.
+4. A first holder may share a mere fragment and hide the true partner. The suspect passages that are
+   not yet cut are therefore matched again, among themselves: by every combination of enough of
+   their min-hashes, which leads to the partner that agrees in the most, and word for word.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named
-from ludomart.llm.batches import bounds_of, coverage, lists, owners, scrambled, sliced, structs, true_runs
-from ludomart.llm.compact_windows import Windows, compact_windows, shingle_hashes
+from ludomart.llm.batches import bounds_of, coverage, lists, owners, ranges, scrambled, sliced, structs, true_runs
+from ludomart.llm.compact_windows import compact_windows, joint_signatures, shingle_hashes, windows_by_function
 from ludomart.llm.documents import boxed, identity, unboxed
 from ludomart.operators.skew import join_spread
 from ludomart.sources.scratch import materialize, materialized
@@ -33,6 +34,8 @@ _KEY = "key struct<doc_id: bigint, content: bigint>"
 _CLAIM = "struct<source: bigint, own_start: bigint, own_stop: bigint, source_start: bigint, source_stop: bigint>"
 _MATCH = "struct<start: bigint, stop: bigint, source: bigint, similarity: double>"
 _MATCHES = pa.list_(pa.struct(dict.fromkeys(("start", "stop", "source"), pa.int64()) | {"similarity": pa.float64()}))
+_STRETCH = "start bigint, shingles binary, borrowed binary"
+_STRETCHES = pa.struct({"start": pa.int64(), "shingles": pa.binary(), "borrowed": pa.binary()})
 _HASH_BYTES = 8
 
 
@@ -43,6 +46,7 @@ class PassageSearch:
     A passage has ``min_words`` or more, and its shingles have at least the Jaccard ``similarity``
     with the earlier one's. It is examined if ``votes`` of its ``hashes`` min-hashes occur elsewhere:
     always if it is verbatim, and by default 98 times in 100 if it is as short and unlike as it may be.
+    Each further hash doubles the combinations by which the passages left over are matched again.
     """
 
     min_words: int = 50
@@ -95,8 +99,11 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     with materialized(_signatures(texts, search), "signatures") as signatures:
         shared = materialize(_shared_signatures(signatures, search), "shared-signatures")
     with materialized(_suspects(texts, shared, search), "suspects") as suspects:
-        verified = materialize(_verified(suspects, search), "verified")
-    matches = verified.selectExpr("key", "inline(matches)").union(_verbatim(verified, search))
+        claims = suspects.selectExpr("key", "start", "inline(claims)")
+        verified = materialize(_verified(suspects.drop("claims"), claims, search), "verified")
+    unsettled = verified.where("unsettled IS NOT NULL").select("key", "unsettled.*")
+    rematched = _verified(unsettled, materialize(_joint_claims(unsettled, search), "claims"), search)
+    matches = verified.union(rematched).selectExpr("key", "inline(matches)").union(_verbatim(verified, search))
 
     in_words = matches.select("key", "start", "source", "similarity", *named(stop=f"stop + {search.shingle_words - 1}"))
     along = "PARTITION BY key ORDER BY start, stop"
@@ -142,7 +149,10 @@ def _shared_signatures(signatures: DataFrame, search: PassageSearch) -> DataFram
 
 
 def _suspects(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> DataFrame:
-    """The suspect stretches: ``key``, ``start``, packed ``shingles``, and ``claims`` on earlier documents."""
+    """The suspect stretches: ``key``, ``start``, packed ``shingles``, and ``claims`` on earlier documents.
+
+    ``borrowed`` has a byte for each shortest passage: whether earlier documents hold enough of its min-hashes.
+    """
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -152,7 +162,7 @@ def _suspects(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> Dat
             order = np.argsort(signatures)
             entry = order[np.searchsorted(signatures, windows.signature, sorter=order) % len(order)]
             is_shared = signatures[entry] == windows.signature
-            windows, entry = Windows(*(field[is_shared] for field in windows)), entry[is_shared]
+            windows, entry = windows.take(is_shared), entry[is_shared]
 
             votes = coverage(windows.first_start, windows.last_start + 1, len(shingles))
             starts, start_stops = true_runs(votes >= search.votes)
@@ -163,17 +173,20 @@ def _suspects(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> Dat
 
             later = sources[entry] < batch["key"].field("doc_id").to_numpy()[owners(bounds, windows.center)]
             anchors = windows.center[later], sources[entry[later]], source_places[entry[later]].astype(np.int64)
+            earlier_votes = coverage(windows.first_start[later], windows.last_start[later] + 1, len(shingles))
+            borrowed = (earlier_votes[a:b] >= search.votes for a, b in zip(starts, stops - search.width + 1))
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(owner),
                     "start": starts - bounds[owner],
                     "shingles": pa.array([shingles[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary()),
+                    "borrowed": pa.array([flags.tobytes() for flags in borrowed], pa.binary()),
                     "claims": _claims(starts, stops, *anchors, search.width),
                 }
             )
 
     joined = texts.join(shared, "doc_id").select("*", *named(key=identity())).dropDuplicates(["doc_id", "key"])
-    return joined.drop("doc_id").mapInArrow(examine, f"{_KEY}, start bigint, shingles binary, claims array<{_CLAIM}>")
+    return joined.drop("doc_id").mapInArrow(examine, f"{_KEY}, {_STRETCH}, claims array<{_CLAIM}>")
 
 
 def _claims(
@@ -198,9 +211,39 @@ def _claims(
     return lists(np.searchsorted(stretch[firsts], np.arange(len(starts) + 1)), claims)
 
 
-def _verified(suspects: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each suspect's ``key``, its ``matches``, and the ``rest``: a hash of each shortest passage outside them."""
-    claims = suspects.selectExpr("key", "start", "inline(claims)")
+def _joint_claims(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """The claims of borrowed passages on the first of these ``stretches`` with each combination of their min-hashes."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "shingles"):
+            shingles = [np.frombuffer(packed, np.uint64) for packed in batch["shingles"].to_pylist()]
+            bounds = bounds_of([len(each) for each in shingles])
+            borrowed = np.frombuffer(b"".join(batch["borrowed"].to_pylist()), bool)
+            starts = ranges(bounds[:-1], np.diff(bounds) - search.width + 1)[borrowed]
+            by_function = windows_by_function(np.concatenate(shingles), bounds, search.width, search.hashes)
+            signatures, centers = joint_signatures(by_function, starts, search.votes)
+            owner = owners(bounds, centers)
+            holders = {name: batch[name].take(owner) for name in ("key", "start")}
+            yield pa.record_batch(holders | {"signature": signatures, "offset": centers - bounds[owner]})
+
+    signed = stretches.mapInArrow(sign, f"{_KEY}, start bigint, signature bigint, offset bigint")
+    shared = _held_by_several(signed.select("*", "key.doc_id", *named(place="start + offset")), "signature")
+    # Signatures that keep their distance in both documents belong to one passage.
+    aligned = named(shift=f"floor((place - source_place) / {search.width})")
+    extents = named(
+        own_start=f"greatest(min(offset) - {search.width}, 0)",
+        own_stop=f"max(offset) + {search.width}",
+        source_start=f"min(source_place) - {search.width}",
+        source_stop=f"max(source_place) + {search.width}",
+    )
+    return shared.where("source < doc_id").groupBy("key", "start", "source", *aligned).agg(*extents).drop("shift")
+
+
+def _verified(suspects: DataFrame, claims: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each suspect's ``key``, its ``matches``, and the ``rest``: a hash of each shortest passage outside them.
+
+    ``unsettled`` holds the stretch again if one of its borrowed passages is left whole, or a match may go on.
+    """
     stop = f"start + length(shingles) DIV {_HASH_BYTES}"
     offered = suspects.select(*named(source="key.doc_id", offer_start="start", offer_stop=stop), "shingles")
     first, last = "greatest(source_start, offer_start)", "least(source_stop, offer_stop)"
@@ -215,24 +258,44 @@ def _verified(suspects: DataFrame, search: PassageSearch) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "shingles"):
-            matches, places, hashes = [], [], []
-            for start, packed, excerpts in zip(*batch.select(["start", "shingles", "excerpts"]).to_pydict().values()):
+            matches, places, hashes, unsettled = [], [], [], []
+            columns = batch.select(["start", "shingles", "borrowed", "excerpts"]).to_pydict()
+            for start, packed, borrowed, excerpts in zip(*columns.values()):
                 shingles = np.frombuffer(packed, np.int64)
-                found, uncovered = [], np.ones(len(shingles), bool)
-                for source, begin, end, theirs in map(dict.values, excerpts or []):
-                    for a, b, similarity in similar_runs(shingles[begin:end], np.frombuffer(theirs, np.int64), search):
-                        found.append((start + begin + a, start + begin + b, source, similarity))
-                        uncovered[begin + a : begin + b] = False
-                rest = np.flatnonzero(_moving_sums(uncovered, search.width))
-                matches.append(found)
+                found, uncut, cut_short = _compare(shingles, excerpts or [], search)
+                rest = np.flatnonzero(uncut)
+                doubtful = np.frombuffer(borrowed, bool) & (uncut >= (1 if cut_short else search.width))
+                unsettled.append((start, packed, doubtful.tobytes()) if doubtful.any() else None)
+                matches.append([(start + a, start + b, *about) for a, b, *about in found])
                 places.append(start + rest)
                 hashes.append(_moving_sums(shingles, search.width)[rest])
             rest = structs(place=np.concatenate(places), passage=np.concatenate(hashes))
             rest = lists(bounds_of([len(each) for each in places]), rest)
-            yield pa.record_batch({"key": batch["key"], "matches": pa.array(matches, _MATCHES), "rest": rest})
+            results = batch["key"], pa.array(matches, _MATCHES), rest, pa.array(unsettled, _STRETCHES)
+            yield pa.record_batch(list(results), ["key", "matches", "rest", "unsettled"])
+
+    left_over = f"rest array<struct<place: bigint, passage: bigint>>, unsettled struct<{_STRETCH}>"
+    with_evidence = suspects.join(evidence, ["key", "start"], "left")
+    return with_evidence.mapInArrow(verify, f"{_KEY}, matches array<{_MATCH}>, {left_over}")
 
-    schema = f"{_KEY}, matches array<{_MATCH}>, rest array<struct<place: bigint, passage: bigint>>"
-    return suspects.drop("claims").join(evidence, ["key", "start"], "left").mapInArrow(verify, schema)
+
+def _compare(shingles: np.ndarray, excerpts: list[dict], search: PassageSearch) -> tuple[list[tuple], np.ndarray, bool]:
+    """A stretch's matches, the shingles that they leave of each shortest passage, and whether one was cut short.
+
+    That is the case if it ends near the end of what was compared, and no other match takes over.
+    """
+    found, loose_ends, uncovered = [], [], np.ones(len(shingles), bool)
+    near = search.width * (1 - search.similarity) + 1
+    for source, begin, end, theirs in map(dict.values, excerpts):
+        for a, b, similarity in similar_runs(shingles[begin:end], np.frombuffer(theirs, np.int64), search):
+            start, stop = begin + a, begin + b
+            found.append((start, stop, source, similarity))
+            uncovered[start:stop] = False
+            if begin > 0 and start - begin < near:
+                loose_ends.append(start - 1)
+            if end < len(shingles) and end - stop < near:
+                loose_ends.append(stop)
+    return found, _moving_sums(uncovered, search.width), uncovered[loose_ends].any()
 
 
 def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int, float]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from ludomart.llm import jobs
 from ludomart.llm.batches import scrambled
-from ludomart.llm.compact_windows import compact_windows, shingle_hashes
+from ludomart.llm.compact_windows import compact_windows, joint_signatures, shingle_hashes, windows_by_function
 from ludomart.llm.passages import PassageSearch, remove_repeated_passages, similar_runs
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, words_of
@@ -47,6 +48,17 @@ def test_windows_hold_the_min_hash_of_every_passage_once():
     assert len(windows.center) < len(starts) / 4
 
 
+def test_joint_signatures_are_those_of_all_large_enough_sets_of_min_hashes():
+    shingles, bounds = shingle_hashes(pa.array([" ".join(prose(0, 40))] * 2), 5)
+    starts, expected = np.array([0, 1, 2, 20, 26, bounds[1] + 26]), set()
+    for start in starts:
+        permuted = [shingles[start : start + 10] * (seed | 1) for seed in scrambled(np.arange(1, 4, dtype=np.uint64))]
+        for chosen in [*combinations(permuted, 2), permuted]:
+            expected.add((sum(int(each.min()) for each in chosen) % 2**64, start + chosen[0].argmin()))
+    signatures, centers = joint_signatures(windows_by_function(shingles, bounds, 10, 3), starts, 2)
+    assert set(zip(signatures.view(np.uint64).tolist(), centers)) == expected
+
+
 def test_a_phrase_that_the_source_repeats_far_away_does_not_dilute_the_similarity():
     theirs = np.concatenate([np.arange(1000), np.arange(110, 115)])
     own = np.concatenate([[-1, -2], np.arange(100, 150), [-3], np.arange(151, 200), [-4]])
@@ -103,6 +115,21 @@ def test_holders_of_fragments_do_not_hide_a_repeat(planted):
     assert all(cuts_of(by_id[number]) == [(60, 52, number - 1)] for number in range(103, 160, 4))
 
 
+@pytest.mark.parametrize("holders", [1, 5])
+def test_holders_of_fragments_do_not_hide_a_near_repeat(spark, holders):
+    rows, expected = [], {}
+    for seed in range(30):
+        hidden = prose(5000 + seed, 90)
+        fragments = [hidden[start : start + 30] for start in range(0, 80, 20)]
+        for part in [*fragments * holders, hidden, [*hidden[:45], "inserted", *hidden[45:]]]:
+            number = len(rows)
+            words = [*prose(number, 59), f"own{number}", *part, f"end{number}", *prose(7000 + number, 60)]
+            rows.append((number, " ".join(words)))
+        expected[number] = [(60, 91, number - 1)]
+    result = records(remove_repeated_passages(documents(spark, rows)))
+    assert {row["doc_id"]: cuts_of(row) for row in result if row["passages"]} == expected
+
+
 def test_everything_else_is_left_alone(planted):
     texts, rows = planted
     changed = {21, 22, 25, *range(1001, 1300), *range(103, 160, 4)}
