@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomart.functions import named
+from ludomart.operators.skew import join_spread
 from ludomart.operators.slices import clock_slice
 
 # Rows of a few numbers each, so some hundred megabytes at the most.
@@ -26,6 +27,15 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_key"), "left_semi")
 
 
+def without_users(user_ids: DataFrame, rows: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The ``rows`` of all but the users in ``user_ids``. If these are too many to broadcast, hot users are salted."""
+    if user_ids.count() <= max_broadcast:
+        return rows.join(F.broadcast(user_ids), "user_id", "left_anti").select(rows.columns)
+    listed = user_ids.select("user_id", *named(_listed="true"))
+    whole_row = ", ".join(f"`{column}`" for column in rows.columns)
+    return join_spread(rows, listed, "user_id", whole_row, "left").where("_listed IS NULL").select(rows.columns)
+
+
 def histories_of(user_ids: DataFrame, events: DataFrame, max_broadcast: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """The ``events`` of the users in ``user_ids``; all events must have a time.
 

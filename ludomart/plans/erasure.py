@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ludomart.marts.catalog import EVENTS, MARTS, Mart
-from ludomart.operators.joins import broadcast_if_few, histories_of
+from ludomart.operators.joins import histories_of, without_users
 from ludomart.plans.incremental import ChangedUsers, Update
 from ludomart.plans.refresh import partitions_with
 from ludomart.plans.runs import DEFAULT_RETRIES, RetryPolicy, exclusive_run
@@ -37,11 +37,11 @@ def erase_accounts(
     snapshot = warehouse.table(EVENTS)
     with exclusive_run(warehouse) as number:
         ids = materialize(requests.select("user_id").dropna().distinct(), "erased-ids")
-        erased, version_before = broadcast_if_few(ids), snapshot.version().number
+        version_before = snapshot.version().number
         history = histories_of(ids, snapshot.read(version_before, partitions_with()))
         for table in (log, snapshot):
-            retry.run(table.path, lambda: _rewrite_without(erased, table))
-        run = _Erasure(warehouse, number, retry, erased)
+            retry.run(table.path, lambda: _rewrite_without(ids, table))
+        run = _Erasure(warehouse, number, retry, ids)
         run.changed_since[version_before] = ChangedUsers.of(ids, history, history.limit(0), run.scope, keep_old=False)
         run.catch_up(marts)
         tables = [log, snapshot, *(warehouse.table(mart.name) for mart in marts)]
@@ -55,11 +55,7 @@ def erase_accounts(
 
 def _rewrite_without(erased: DataFrame, table: Table) -> None:
     version = table.version()
-    table.replace(_without(erased, table.read(version.number)), version, version.layout, **version.notes)
-
-
-def _without(erased: DataFrame, rows: DataFrame) -> DataFrame:
-    return rows.join(erased, "user_id", "left_anti").select(rows.columns)
+    table.replace(without_users(erased, table.read(version.number)), version, version.layout, **version.notes)
 
 
 class _Erasure(Update):
@@ -71,4 +67,4 @@ class _Erasure(Update):
 
     def replace_users(self, mart: Mart, changed: ChangedUsers) -> None:
         table = self.warehouse.table(mart.name)
-        table.replace(mart.in_order(_without(self._erased, table.read())), **self.notes)
+        table.replace(mart.in_order(without_users(self._erased, table.read())), **self.notes)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ludomart.functions import named
+from ludomart.operators.skew import join_spread
 from ludomart.sources.files import Folder, Journal
 from ludomart.sources.scratch import new_folder
 
@@ -27,6 +28,8 @@ DELETED = "_deleted"
 
 # Reading resolves the pending changes with a join, so they are combined once there are this many.
 MAX_PENDING_CHANGES = 8
+# Spark broadcasts changes of up to this size by itself. Larger ones may take a shuffle, so hot keys are salted.
+SMALL_CHANGE_BYTES = 10 << 20
 
 
 @dataclass(frozen=True)
@@ -240,14 +243,13 @@ class Table:
             self._scan(version, folders, with_flag=True).selectExpr("*", f"{number} AS _layer")
             for number, folders in enumerate(layers)
         )
-        rows = reduce(DataFrame.union, scans)
-        newest = (
-            rows.where("_layer > 0")
-            .groupBy(*named(**{f"_{column}": column for column in version.key}))
-            .agg(*named(_newest="max(_layer)"))
-        )
-        same_key = F.expr(" AND ".join(f"{column} <=> _{column}" for column in version.key))
-        return rows.join(newest, same_key, "left").where("_layer = coalesce(_newest, 0)")
+        rows = reduce(DataFrame.union, scans).withColumn("_key", F.struct(*version.key))
+        newest = rows.where("_layer > 0").groupBy("_key").agg(*named(_newest="max(_layer)"))
+        if sum(self._data().size(folder) for folders in layers[1:] for folder in folders) <= SMALL_CHANGE_BYTES:
+            joined = rows.join(newest, "_key", "left")
+        else:
+            joined = join_spread(rows, newest, "_key", ", ".join(f"`{name}`" for name in _columns(version)), "left")
+        return joined.where("_layer = coalesce(_newest, 0)")
 
     def _serve(self, version: Version) -> None:
         """A permanent view in plain SQL over the version's files, which any session of the catalog can read."""

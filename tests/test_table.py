@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from ludomart.operators.joins import without_users
 from ludomart.sources import table as tables
 from ludomart.sources.files import Journal
 from ludomart.sources.scratch import new_folder
@@ -49,6 +50,22 @@ def test_changes_replace_all_rows_of_their_keys_and_leave_old_files_alone(table,
     assert table.version().folders == folders
 
 
+def test_large_changes_are_applied_with_hot_keys_salted(spark, table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_CHANGE_BYTES", 0)
+    stored = spark.range(3000).selectExpr("INT(nullif(id % 3, 0)) AS key", "STRING(id) AS value")
+    table.replace(stored)
+    table.merge(change := rows("(NULL, 'a'), (1, 'b'), (7, 'c')"), ["key"])
+    assert tuples(table.read()) == tuples(stored.where("key = 2").union(change))
+    assert "_salt" in table.read()._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_users_are_left_out_however_many_they_are(spark, max_broadcast):
+    log = spark.range(3000).selectExpr("id", "nullif(id % 3, 0) AS user_id")
+    left = without_users(spark.range(2, 5).toDF("user_id"), log, max_broadcast)
+    assert tuples(left) == tuples(log.where("user_id IS DISTINCT FROM 2"))
+
+
 def test_pending_changes_are_folded_in(table, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 2)
     pending = []
