@@ -74,14 +74,21 @@ def windows_by_function(shingles: np.ndarray, bounds: np.ndarray, width: int, ha
         yield Windows(permuted[center].view(np.int64), center, *starts)
 
 
-def joint_signatures(by_function: Iterable[Windows], starts: np.ndarray, fewest: int) -> tuple[np.ndarray, np.ndarray]:
-    """One hash for each choice of ``fewest`` or more min-hashes of the passages at ``starts``, and where it stands."""
+def joint_signatures(
+    by_function: Iterable[Windows], starts: np.ndarray, eligible: np.ndarray, fewest: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One hash for each choice of ``fewest`` or more min-hashes of the passages at ``starts``, and where it stands.
+
+    Only the min-hashes of ``eligible`` shingles are chosen.
+    """
     ordered = (windows.take(np.argsort(windows.first_start)) for windows in by_function)
     covering = [windows.take(owners(windows.first_start, starts)) for windows in ordered]
     signatures, centers = [], []
     for size in range(fewest, len(covering) + 1):
         for chosen in combinations(covering, size):
             joint, center = sum(windows.signature for windows in chosen), chosen[0].center
+            usable = np.all([eligible[windows.center] for windows in chosen], axis=0)
+            joint, center = joint[usable], center[usable]
             is_new = (np.diff(joint, prepend=0) != 0) | (np.diff(center, prepend=-1) != 0)
             signatures.append(joint[is_new])
             centers.append(center[is_new])

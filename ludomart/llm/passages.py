@@ -151,7 +151,7 @@ def _shared_signatures(signatures: DataFrame, search: PassageSearch) -> DataFram
 def _suspects(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> DataFrame:
     """The suspect stretches: ``key``, ``start``, packed ``shingles``, and ``claims`` on earlier documents.
 
-    ``borrowed`` has a byte for each shortest passage: whether earlier documents hold enough of its min-hashes.
+    ``borrowed`` has a byte for each shingle: how many of its signatures an earlier document holds.
     """
 
     def examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,14 +173,13 @@ def _suspects(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> Dat
 
             later = sources[entry] < batch["key"].field("doc_id").to_numpy()[owners(bounds, windows.center)]
             anchors = windows.center[later], sources[entry[later]], source_places[entry[later]].astype(np.int64)
-            earlier_votes = coverage(windows.first_start[later], windows.last_start[later] + 1, len(shingles))
-            borrowed = (earlier_votes[a:b] >= search.votes for a, b in zip(starts, stops - search.width + 1))
+            borrowed = np.bincount(windows.center[later], minlength=len(shingles)).astype(np.uint8)
             yield pa.record_batch(
                 {
                     "key": batch["key"].take(owner),
                     "start": starts - bounds[owner],
                     "shingles": pa.array([shingles[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary()),
-                    "borrowed": pa.array([flags.tobytes() for flags in borrowed], pa.binary()),
+                    "borrowed": pa.array([borrowed[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary()),
                     "claims": _claims(starts, stops, *anchors, search.width),
                 }
             )
@@ -218,16 +217,18 @@ def _joint_claims(stretches: DataFrame, search: PassageSearch) -> DataFrame:
         for batch in sliced(batches, "shingles"):
             shingles = [np.frombuffer(packed, np.uint64) for packed in batch["shingles"].to_pylist()]
             bounds = bounds_of([len(each) for each in shingles])
-            borrowed = np.frombuffer(b"".join(batch["borrowed"].to_pylist()), bool)
-            starts = ranges(bounds[:-1], np.diff(bounds) - search.width + 1)[borrowed]
+            borrowed = np.frombuffer(b"".join(batch["borrowed"].to_pylist()), np.uint8)
+            starts = ranges(bounds[:-1], np.diff(bounds) - search.width + 1)
+            starts = starts[_moving_sums(borrowed, search.width)[starts] >= search.votes]
             by_function = windows_by_function(np.concatenate(shingles), bounds, search.width, search.hashes)
-            signatures, centers = joint_signatures(by_function, starts, search.votes)
+            signatures, centers = joint_signatures(by_function, starts, borrowed > 0, search.votes)
             owner = owners(bounds, centers)
             holders = {name: batch[name].take(owner) for name in ("key", "start")}
             yield pa.record_batch(holders | {"signature": signatures, "offset": centers - bounds[owner]})
 
     signed = stretches.mapInArrow(sign, f"{_KEY}, start bigint, signature bigint, offset bigint")
-    shared = _held_by_several(signed.select("*", "key.doc_id", *named(place="start + offset")), "signature")
+    placed = materialize(signed, "joint-signatures").select("*", "key.doc_id", *named(place="start + offset"))
+    shared = _held_by_several(placed, "signature")
     # Signatures that keep their distance in both documents belong to one passage.
     aligned = named(shift=f"floor((place - source_place) / {search.width})")
     extents = named(
@@ -264,7 +265,7 @@ def _verified(suspects: DataFrame, claims: DataFrame, search: PassageSearch) ->
                 shingles = np.frombuffer(packed, np.int64)
                 found, uncut, cut_short = _compare(shingles, excerpts or [], search)
                 rest = np.flatnonzero(uncut)
-                doubtful = np.frombuffer(borrowed, bool) & (uncut >= (1 if cut_short else search.width))
+                doubtful = _borrowed_within(uncut >= (1 if cut_short else search.width), borrowed, search)
                 unsettled.append((start, packed, doubtful.tobytes()) if doubtful.any() else None)
                 matches.append([(start + a, start + b, *about) for a, b, *about in found])
                 places.append(start + rest)
@@ -298,6 +299,13 @@ def _compare(shingles: np.ndarray, excerpts: list[dict], search: PassageSearch)
     return found, _moving_sums(uncovered, search.width), uncovered[loose_ends].any()
 
 
+def _borrowed_within(passages: np.ndarray, borrowed: bytes, search: PassageSearch) -> np.ndarray:
+    """``borrowed``, but 0 outside those of the marked shortest ``passages`` in which it adds up to enough votes."""
+    counts = np.frombuffer(borrowed, np.uint8)
+    starts = np.flatnonzero(passages & (_moving_sums(counts, search.width) >= search.votes))
+    return counts * (coverage(starts, starts + search.width, len(counts)) > 0)
+
+
 def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int, float]]:
     """The passages among the shingles ``own`` that are similar to a part of ``theirs``: start, stop and similarity.
 

@@ -48,14 +48,17 @@ def test_windows_hold_the_min_hash_of_every_passage_once():
     assert len(windows.center) < len(starts) / 4
 
 
-def test_joint_signatures_are_those_of_all_large_enough_sets_of_min_hashes():
+@pytest.mark.parametrize("first_eligible", [0, 24])
+def test_joint_signatures_are_those_of_all_large_enough_sets_of_min_hashes(first_eligible):
     shingles, bounds = shingle_hashes(pa.array([" ".join(prose(0, 40))] * 2), 5)
     starts, expected = np.array([0, 1, 2, 20, 26, bounds[1] + 26]), set()
+    eligible = np.arange(len(shingles)) >= first_eligible
     for start in starts:
         permuted = [shingles[start : start + 10] * (seed | 1) for seed in scrambled(np.arange(1, 4, dtype=np.uint64))]
         for chosen in [*combinations(permuted, 2), permuted]:
-            expected.add((sum(int(each.min()) for each in chosen) % 2**64, start + chosen[0].argmin()))
-    signatures, centers = joint_signatures(windows_by_function(shingles, bounds, 10, 3), starts, 2)
+            if all(eligible[start + each.argmin()] for each in chosen):
+                expected.add((sum(int(each.min()) for each in chosen) % 2**64, start + chosen[0].argmin()))
+    signatures, centers = joint_signatures(windows_by_function(shingles, bounds, 10, 3), starts, eligible, 2)
     assert set(zip(signatures.view(np.uint64).tolist(), centers)) == expected
 
 
