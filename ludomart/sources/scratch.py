@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
@@ -52,9 +52,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a cache, the written copy outlives any executor. It also gives Spark the rows' true
     size, by which it decides whether they are small enough to broadcast.
     """
-    spark = rows.sparkSession
+    return _written(rows, _copy_path(rows.sparkSession, label))
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """:func:`materialize` what ``step`` returns, and remove the working copies that it made on the way."""
+    path = _copy_path(spark, label)
+    with working_copies(spark):
+        return _written(step(), path)
+
+
+def _copy_path(spark: SparkSession, label: str) -> str:
     parent = spark.sparkContext.getLocalProperty(_WORKING_FOLDER)
-    return _written(rows, f"{parent}/{label}-{uuid4().hex}" if parent else new_folder(spark, label))
+    return f"{parent}/{label}-{uuid4().hex}" if parent else new_folder(spark, label)
 
 
 @contextmanager

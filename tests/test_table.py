@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from ludomart.operators.joins import without_users
 from ludomart.sources import table as tables
 from ludomart.sources.files import Journal
-from ludomart.sources.scratch import new_folder
+from ludomart.sources.scratch import materialize, materialize_step, new_folder
 from tests.support import tuples
 
 
@@ -126,3 +127,18 @@ def test_a_cluster_works_in_its_shared_folder_and_nowhere_else():
     assert new_folder(configured, "work").startswith("hdfs:///shared/ludomart/work-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_folder(SimpleNamespace(sparkContext=cluster, conf={}), "work")
+
+
+def test_a_step_keeps_its_input_and_result_but_no_working_copies_even_if_it_fails(spark):
+    given, copies = materialize(spark.range(3), "given"), []
+
+    def step(expression):
+        copy = materialize(given, "copy")
+        copies.extend(Path(urlparse(file).path) for file in copy.inputFiles())
+        return copy.selectExpr(f"{expression} AS id")
+
+    doubled = materialize_step(spark, lambda: step("2 * id"), "doubled")
+    with pytest.raises(PySparkException):
+        materialize_step(spark, lambda: step("no_such_column"), "failed")
+    assert copies and not any(path.exists() for path in copies)
+    assert sorted(given.collect()) == [(0,), (1,), (2,)] and sorted(doubled.collect()) == [(0,), (2,), (4,)]
