@@ -6,6 +6,8 @@ return the columns that they were given, extra ones included. An empty table sta
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ludomart.llm.jobs import encoded_with_digests, weighted_mix
 from ludomart.llm.language import keep_languages, train_language_model
 from ludomart.llm.near_duplicates import drop_near_duplicates
 from ludomart.llm.passages import remove_repeated_passages
-from ludomart.sources.scratch import materialize
+from ludomart.sources.scratch import materialize_step
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +70,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a data folder's documents; each is written to the shared folder and read back by the next."""
+    """Apply all stages to a data folder's documents; each is written to the shared folder and read back by the next.
+
+    Only the stages' results stay there. A stage's working copies go as soon as it has ended or failed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_step(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
