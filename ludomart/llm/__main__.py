@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 
 from ludomart.llm.jobs import JOBS
 from ludomart.session import build_session
+from ludomart.sources.scratch import working_copies
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run the job that the arguments name, and remove its working copies from the shared folder."""
     parser = ArgumentParser(prog="python -m ludomart.llm", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -23,7 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.set_defaults(job=job)
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    options.job(spark, options.data).write.parquet(options.output)
+    with working_copies(spark):
+        options.job(spark, options.data).write.parquet(options.output)
 
 
 if __name__ == "__main__":

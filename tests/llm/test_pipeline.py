@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 
 import corpus_pipeline
 from ludomart.llm.documents import read_table
-from ludomart.sources.scratch import materialize
+from ludomart.sources.scratch import materialize, new_folder
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, records
 from tests.support import sample_dir
@@ -40,6 +42,10 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     corpus.assert_clashes_survive(results[3])
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_leaves_only_the_results_of_its_stages(spark, tmp_path):
     read_table(spark, sample_dir("sf0.001"), "documents").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    shared = Path(urlparse(new_folder(spark, "unused")).path).parent
+    before = set(shared.glob("*"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    left = [path.name.rpartition("-")[0] for path in set(shared.glob("*")) - before]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
