@@ -37,6 +37,7 @@ _MATCHES = pa.list_(pa.struct(dict.fromkeys(("start", "stop", "source"), pa.int6
 _STRETCH = "start bigint, shingles binary, borrowed binary"
 _STRETCHES = pa.struct({"start": pa.int64(), "shingles": pa.binary(), "borrowed": pa.binary()})
 _HASH_BYTES = 8
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -311,6 +312,7 @@ def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) ->
 
     A passage begins and ends with a common shingle, so that no words of the text's own go with it. Its
     partner is sought where most of its shingles point, since a few may also occur elsewhere in ``theirs``.
+    Of a run that is too unlike as a whole, the parts that are similar enough count.
     """
     if len(own) >= search.width and own.tobytes() in theirs.tobytes():
         yield 0, len(own), 1.0
@@ -320,17 +322,46 @@ def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) ->
     common, enough = list(map(place_of.__contains__, mine)), math.floor(search.width * search.similarity)
     if sum(common) < enough:
         return
+
+    def similarity_of(start: int, stop: int) -> float:
+        shift = median_low(place_of[mine[place]] - place for place in range(start, stop) if common[place])
+        nearby = others[max(start + shift - search.width, 0) : stop + shift + search.width]
+        passage = set(mine[start:stop])
+        places = [place for place, shingle in enumerate(nearby) if shingle in passage]
+        partner = set(nearby[places[0] : places[-1] + 1])
+        return len(passage & partner) / len(passage | partner)
+
     dense = np.flatnonzero(_moving_sums(common, search.width) >= enough)
     for start, stop in zip(*true_runs(coverage(dense, dense + search.width, len(own)) > 0)):
         start, stop = start + np.flatnonzero(common[start:stop])[[0, -1]] + [0, 1]
-        if stop - start >= search.width:
-            shift = median_low(place_of[mine[place]] - place for place in range(start, stop) if common[place])
-            nearby = others[max(start + shift - search.width, 0) : stop + shift + search.width]
-            passage = set(mine[start:stop])
-            places = [place for place, shingle in enumerate(nearby) if shingle in passage]
-            partner = set(nearby[places[0] : places[-1] + 1])
-            if (similarity := len(passage & partner) / len(passage | partner)) >= search.similarity:
-                yield start, stop, similarity
+        if stop - start < search.width:
+            continue
+        if (similarity := similarity_of(start, stop)) >= search.similarity:
+            yield start, stop, similarity
+            continue
+        for begin, end in _close_parts(np.array([place_of.get(shingle, -1) for shingle in mine[start:stop]]), search):
+            if (similarity := similarity_of(start + begin, start + end)) >= search.similarity:
+                yield start + begin, start + end, similarity
+
+
+def _close_parts(places: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
+    """From left to right, the longest parts of a run whose edits are few enough for a passage.
+
+    ``places`` tells where each of the run's shingles stands in the partner, or is -1.
+    """
+    common = np.flatnonzero(places >= 0)
+    unmatched = np.diff(common) - 1 + np.abs(np.diff(places[common]) - 1)
+    # Common shingles earn what the unmatched ones of both sides cost; a part must break even.
+    gain = 1 - search.similarity
+    balance = gain * np.arange(len(common)) - search.similarity * bounds_of(unmatched)
+    best_ahead = np.maximum.accumulate(balance[::-1])[::-1]
+    stops = common[np.searchsorted(-best_ahead, gain - balance + _ROUNDING, "right") - 1] + 1
+    possible = np.append(True, unmatched > 0) & (stops - common >= search.width)
+    reached = 0
+    for start, stop in zip(common[possible], stops[possible]):
+        if start >= reached:
+            yield start, stop
+            reached = stop
 
 
 def _moving_sums(values: np.ndarray | list[bool], width: int) -> np.ndarray:

@@ -68,11 +68,18 @@ def test_a_phrase_that_the_source_repeats_far_away_does_not_dilute_the_similarit
     assert list(similar_runs(own, theirs, PassageSearch())) == [(2, 102, 99 / 101)]
 
 
-@pytest.mark.parametrize(("changed", "runs_found"), [(10, 1), (11, 0)])
-def test_a_similarity_of_exactly_the_threshold_is_enough(changed, runs_found):
+@pytest.mark.parametrize(("changed", "run"), [(10, (0, 90, 80 / 100)), (11, (5, 68, 56 / 70))])
+def test_a_similarity_of_exactly_the_threshold_is_enough(changed, run):
     own = np.arange(90)
     own[4 : 8 * changed : 8] *= -1
-    assert len(list(similar_runs(own, np.arange(90), PassageSearch()))) == runs_found
+    assert list(similar_runs(own, np.arange(90), PassageSearch())) == [run]
+
+
+@pytest.mark.parametrize(("length", "found"), [(54, [(0, 54, 48 / 60)]), (53, [])])
+def test_one_common_shingle_less_than_the_threshold_needs_is_not_enough(length, found):
+    own = np.arange(length)
+    own[24:30] *= -1
+    assert list(similar_runs(own, np.arange(length), PassageSearch())) == found
 
 
 @pytest.fixture(scope="module")
@@ -168,3 +175,32 @@ def test_no_documents_give_no_rows(spark):
 def test_a_search_that_can_find_nothing_is_refused():
     with pytest.raises(ValueError):
         PassageSearch(hashes=2, votes=3)
+
+
+def edited_at(words, places):
+    return [f"edit{place}" if place in places else word for place, word in enumerate(words)]
+
+
+def test_no_similar_passage_is_left_between_the_runs_that_are_found():
+    search = PassageSearch()
+    for seed in range(200):
+        words = prose(seed, 400)
+        edited = edited_at(words, set(np.cumsum(Random(seed).choices(range(15, 50), k=30)).tolist()))
+        own, theirs = np.split(shingle_hashes(pa.array([" ".join(edited), " ".join(words)]), 5)[0], 2)
+        cut = np.zeros(len(own), bool)
+        for start, stop, similarity in similar_runs(own, theirs, search):
+            ours, others = set(own[start:stop]), set(theirs[start:stop])
+            assert stop - start >= search.width and similarity == len(ours & others) / len(ours | others) >= 0.8
+            cut[start:stop] = True
+        common = np.flatnonzero(own == theirs)
+        first, last = np.triu_indices(len(common))
+        shared, length, cut_before = last - first + 1, common[last] - common[first] + 1, np.append(0, cut.cumsum())
+        whole = cut_before[common[last] + 1] == cut_before[common[first]]
+        assert not (whole & (length >= search.width) & (shared / (2 * length - shared) >= 0.8)).any(), seed
+
+
+def test_a_near_repeat_is_cut_although_a_looser_rewrite_follows_it(spark):
+    words = prose(0, 500)
+    edited = edited_at(words, {48, 96, *range(144, 500, 24)})
+    rows = records(remove_repeated_passages(documents(spark, [(1, " ".join(words)), (2, " ".join(edited))])))
+    assert {row["doc_id"]: cuts_of(row) for row in rows} == {1: [], 2: [(0, 192, 1)]}
