@@ -10,6 +10,8 @@
 4. A first holder may share a mere fragment and hide the true partner. The suspect passages that are
    not yet cut are therefore matched again, among themselves: by every combination of enough of
    their min-hashes, which leads to the partner that agrees in the most, and word for word.
+5. What is still whole is compared with every earlier suspect stretch that could be similar: all that
+   hold one of its rarest shingles, at each place where they do. Steps 3 and 4 only make this one small.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ludomart.functions import named
-from ludomart.llm.batches import bounds_of, coverage, lists, owners, ranges, scrambled, sliced, structs, true_runs
+from ludomart.llm.batches import bounds_of, coverage, lists, owners, ranges, scrambled, sliced, structs, true_runs, utf8
 from ludomart.llm.compact_windows import compact_windows, joint_signatures, shingle_hashes, windows_by_function
 from ludomart.llm.documents import boxed, identity, unboxed
 from ludomart.operators.skew import join_spread
@@ -32,10 +34,16 @@ from ludomart.sources.scratch import materialize, materialized
 
 _KEY = "key struct<doc_id: bigint, content: bigint>"
 _CLAIM = "struct<source: bigint, own_start: bigint, own_stop: bigint, source_start: bigint, source_stop: bigint>"
-_MATCH = "struct<start: bigint, stop: bigint, source: bigint, similarity: double>"
-_MATCHES = pa.list_(pa.struct(dict.fromkeys(("start", "stop", "source"), pa.int64()) | {"similarity": pa.float64()}))
+_MATCH = "struct<start: bigint, stop: bigint, source: bigint, similarity: double, loose_ends: array<bigint>>"
+_EXTENT = dict.fromkeys(("start", "stop", "source"), pa.int64())
+_MATCHES = pa.list_(pa.struct(_EXTENT | {"similarity": pa.float64(), "loose_ends": pa.list_(pa.int64())}))
 _STRETCH = "start bigint, shingles binary, borrowed binary"
 _STRETCHES = pa.struct({"start": pa.int64(), "shingles": pa.binary(), "borrowed": pa.binary()})
+_GAP = "start bigint, shingles binary"
+_GAPS = pa.list_(pa.struct({"start": pa.int64(), "shingles": pa.binary()}))
+_RUN = f"struct<{_GAP}, probes array<struct<offset: bigint, shingle: bigint>>>"
+_PROBES = pa.list_(pa.struct({"offset": pa.int64(), "shingle": pa.int64()}))
+_RUNS = pa.list_(pa.struct({"start": pa.int64(), "shingles": pa.binary(), "probes": _PROBES}))
 _HASH_BYTES = 8
 _ROUNDING = 1e-6
 
@@ -66,6 +74,11 @@ class PassageSearch:
         """The shingles in the shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def fewest_common(self) -> int:
+        """The shingles that the shortest passage shares with its partner at least."""
+        return math.floor(self.width * self.similarity)
+
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Every row of ``docs``, with the repeated passages cut from its ``text``, and ``removed_words`` and ``passages``.
@@ -101,10 +114,15 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
         shared = materialize(_shared_signatures(signatures, search), "shared-signatures")
     with materialized(_suspects(texts, shared, search), "suspects") as suspects:
         claims = suspects.selectExpr("key", "start", "inline(claims)")
-        verified = materialize(_verified(suspects.drop("claims"), claims, search), "verified")
-    unsettled = verified.where("unsettled IS NOT NULL").select("key", "unsettled.*")
-    rematched = _verified(unsettled, materialize(_joint_claims(unsettled, search), "claims"), search)
-    matches = verified.union(rematched).selectExpr("key", "inline(matches)").union(_verbatim(verified, search))
+        unmatched = suspects.drop("claims").select("*", *named(matches=f"CAST(array() AS array<{_MATCH}>)"))
+        verified = materialize(_verified(unmatched, claims, search), "verified")
+        offers = materialize(_distinct_stretches(suspects), "offers")
+    unsettled = _unsettled(verified)
+    claims = materialize(_joint_claims(unsettled.drop("matches"), search), "claims")
+    rematched = materialize(_verified(unsettled, claims, search), "rematched")
+    matches = verified.where("unsettled IS NULL").union(rematched).selectExpr("key", "inline(matches)")
+    matches = matches.union(_exhaustive(_unsettled(rematched), offers, search))
+    matches = matches.drop("loose_ends").union(_verbatim(verified, search))
 
     in_words = matches.select("key", "start", "source", "similarity", *named(stop=f"stop + {search.shingle_words - 1}"))
     along = "PARTITION BY key ORDER BY start, stop"
@@ -168,6 +186,9 @@ def _suspects(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> Dat
             votes = coverage(windows.first_start, windows.last_start + 1, len(shingles))
             starts, start_stops = true_runs(votes >= search.votes)
             owner, stops = owners(bounds, starts), start_stops + search.width - 1
+            # A repeat may go on where its votes end, so a stretch takes in every passage that overlaps a suspect one.
+            starts = np.maximum(starts - search.width + 1, bounds[owner])
+            stops = np.minimum(stops + search.width - 1, bounds[owner + 1])
             # Stretches that overlap are one; those of different texts never do.
             opens = starts >= np.append(0, stops)[:-1]
             owner, starts, stops = owner[opens], starts[opens], stops[np.roll(opens, -1)]
@@ -244,6 +265,7 @@ def _joint_claims(stretches: DataFrame, search: PassageSearch) -> DataFrame:
 def _verified(suspects: DataFrame, claims: DataFrame, search: PassageSearch) -> DataFrame:
     """Each suspect's ``key``, its ``matches``, and the ``rest``: a hash of each shortest passage outside them.
 
+    The ``matches`` that a suspect came with are kept.
     ``unsettled`` holds the stretch again if one of its borrowed passages is left whole, or a match may go on.
     """
     stop = f"start + length(shingles) DIV {_HASH_BYTES}"
@@ -261,14 +283,15 @@ def _verified(suspects: DataFrame, claims: DataFrame, search: PassageSearch) ->
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "shingles"):
             matches, places, hashes, unsettled = [], [], [], []
-            columns = batch.select(["start", "shingles", "borrowed", "excerpts"]).to_pydict()
-            for start, packed, borrowed, excerpts in zip(*columns.values()):
+            columns = batch.select(["start", "shingles", "borrowed", "matches", "excerpts"]).to_pydict()
+            for start, packed, borrowed, known, excerpts in zip(*columns.values()):
                 shingles = np.frombuffer(packed, np.int64)
                 found, uncut, cut_short = _compare(shingles, excerpts or [], search)
                 rest = np.flatnonzero(uncut)
                 doubtful = _borrowed_within(uncut >= (1 if cut_short else search.width), borrowed, search)
                 unsettled.append((start, packed, doubtful.tobytes()) if doubtful.any() else None)
-                matches.append([(start + a, start + b, *about) for a, b, *about in found])
+                found = [(start + a, start + b, *about) for a, b, *about in found]
+                matches.append([tuple(match.values()) for match in known] + found)
                 places.append(start + rest)
                 hashes.append(_moving_sums(shingles, search.width)[rest])
             rest = structs(place=np.concatenate(places), passage=np.concatenate(hashes))
@@ -281,22 +304,29 @@ def _verified(suspects: DataFrame, claims: DataFrame, search: PassageSearch) ->
     return with_evidence.mapInArrow(verify, f"{_KEY}, matches array<{_MATCH}>, {left_over}")
 
 
+def _unsettled(verified: DataFrame) -> DataFrame:
+    return verified.where("unsettled IS NOT NULL").select("key", "unsettled.*", "matches")
+
+
 def _compare(shingles: np.ndarray, excerpts: list[dict], search: PassageSearch) -> tuple[list[tuple], np.ndarray, bool]:
     """A stretch's matches, the shingles that they leave of each shortest passage, and whether one was cut short.
 
     That is the case if it ends near the end of what was compared, and no other match takes over.
+    Each match lists such loose ends, as the places in the stretch where it may go on.
     """
     found, loose_ends, uncovered = [], [], np.ones(len(shingles), bool)
     near = search.width * (1 - search.similarity) + 1
     for source, begin, end, theirs in map(dict.values, excerpts):
         for a, b, similarity in similar_runs(shingles[begin:end], np.frombuffer(theirs, np.int64), search):
             start, stop = begin + a, begin + b
-            found.append((start, stop, source, similarity))
             uncovered[start:stop] = False
+            loose = []
             if begin > 0 and start - begin < near:
-                loose_ends.append(start - 1)
+                loose.append(start - 1)
             if end < len(shingles) and end - stop < near:
-                loose_ends.append(stop)
+                loose.append(stop)
+            found.append((start, stop, source, similarity, loose))
+            loose_ends += loose
     return found, _moving_sums(uncovered, search.width), uncovered[loose_ends].any()
 
 
@@ -319,8 +349,8 @@ def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) ->
         return
     mine, others = own.tolist(), theirs.tolist()
     place_of = dict(zip(others, range(len(others))))
-    common, enough = list(map(place_of.__contains__, mine)), math.floor(search.width * search.similarity)
-    if sum(common) < enough:
+    common = list(map(place_of.__contains__, mine))
+    if sum(common) < search.fewest_common:
         return
 
     def similarity_of(start: int, stop: int) -> float:
@@ -331,11 +361,7 @@ def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) ->
         partner = set(nearby[places[0] : places[-1] + 1])
         return len(passage & partner) / len(passage | partner)
 
-    dense = np.flatnonzero(_moving_sums(common, search.width) >= enough)
-    for start, stop in zip(*true_runs(coverage(dense, dense + search.width, len(own)) > 0)):
-        start, stop = start + np.flatnonzero(common[start:stop])[[0, -1]] + [0, 1]
-        if stop - start < search.width:
-            continue
+    for start, stop in _dense_runs(common, search):
         if (similarity := similarity_of(start, stop)) >= search.similarity:
             yield start, stop, similarity
             continue
@@ -344,6 +370,15 @@ def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) ->
                 yield start + begin, start + end, similarity
 
 
+def _dense_runs(common: np.ndarray | list[bool], search: PassageSearch) -> Iterator[tuple[int, int]]:
+    """The runs in which the ``common`` shingles are dense enough for a passage. Fewer of them never give more."""
+    dense = np.flatnonzero(_moving_sums(common, search.width) >= search.fewest_common)
+    for start, stop in zip(*true_runs(coverage(dense, dense + search.width, len(common)) > 0)):
+        start, stop = start + np.flatnonzero(common[start:stop])[[0, -1]] + [0, 1]
+        if stop - start >= search.width:
+            yield start, stop
+
+
 def _close_parts(places: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
     """From left to right, the longest parts of a run whose edits are few enough for a passage.
 
@@ -374,3 +409,137 @@ def _verbatim(verified: DataFrame, search: PassageSearch) -> DataFrame:
     rest = verified.selectExpr("key", "key.doc_id", "inline(rest)")
     later = _held_by_several(rest, "passage").where("source < doc_id")
     return later.selectExpr("key", "place", f"place + {search.width}", "source", "1D")
+
+
+def _distinct_stretches(suspects: DataFrame) -> DataFrame:
+    """Equal ``shingles`` as one ``offer``, with the first and last document that hold them: ``source``, ``last``."""
+    holders = suspects.groupBy("shingles").agg(*named(source="min(key.doc_id)", last="max(key.doc_id)"))
+    return holders.select("*", *named(offer="xxhash64(shingles)"))
+
+
+def _exhaustive(stretches: DataFrame, offers: DataFrame, search: PassageSearch) -> DataFrame:
+    """Matches for the passages that are still whole in ``stretches``, with any place of the earlier ``offers``."""
+    runs = materialize(_borrowed_runs(materialize(_gaps(stretches, search), "gaps"), offers, search), "runs")
+    probes = runs.selectExpr("run", "key.doc_id", f"length(shingles) DIV {_HASH_BYTES} AS size", "inline(probes)")
+    places = _each_shingle(offers.drop("last")).join(probes.select("shingle").distinct(), "shingle", "semi")
+    places = materialize(places, "probed-places")
+    # A partner is longer than its passage by no more than the similarity allows.
+    slack = f"ceil(size * {1 / search.similarity - 1})"
+    claims = (
+        join_spread(places, probes, "shingle", "offer, place")
+        .where("source < doc_id")
+        .groupBy("run", "offer", *named(shift=f"floor((place - offset) / {search.width})"))
+        .agg(*named(first=f"greatest(min(place - offset - {slack}), 0)", stop=f"max(place - offset + size + {slack})"))
+    )
+    claims = materialize(claims, "all-claims")
+    excerpt = named(theirs=f"substring(shingles, {_HASH_BYTES} * first + 1, {_HASH_BYTES} * (stop - first))")
+    evidence = join_spread(claims, offers, "offer", "run").select("run", "source", *excerpt)
+    pairs = join_spread(evidence, runs.drop("probes"), "run", "source", counts=claims.groupBy("run").count())
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "theirs"):
+            matches, columns = [], batch.select(["start", "source", "shingles", "theirs"]).to_pydict()
+            for start, source, own, theirs in zip(*columns.values()):
+                found = similar_runs(np.frombuffer(own, np.int64), np.frombuffer(theirs, np.int64), search)
+                matches.append([(start + a, start + b, source, similarity, []) for a, b, similarity in found])
+            yield pa.record_batch({"key": batch["key"], "matches": pa.array(matches, _MATCHES)})
+
+    return pairs.mapInArrow(verify, f"{_KEY}, matches array<{_MATCH}>").selectExpr("key", "inline(matches)")
+
+
+def _each_shingle(stretches: DataFrame) -> DataFrame:
+    """A row for each ``shingle`` of the packed ``shingles``, with its ``place`` among them and the other columns."""
+    others = stretches.drop("shingles").schema
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "shingles"):
+            data, bounds = utf8(batch["shingles"])
+            sizes = np.diff(bounds) // _HASH_BYTES
+            owner, place = np.repeat(np.arange(len(sizes)), sizes), ranges(np.zeros_like(sizes), sizes)
+            repeated = {name: batch[name].take(owner) for name in others.names}
+            yield pa.record_batch(repeated | {"shingle": np.frombuffer(data.tobytes(), np.int64), "place": place})
+
+    return stretches.mapInArrow(unpack, f"{others.toDDL()}, shingle bigint, place bigint")
+
+
+def _gaps(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """The parts of ``stretches`` outside their ``matches`` that have room for a passage.
+
+    A match that was cut short is part of its gap, so that it is compared again at full length.
+    """
+
+    def outside(matches: list[dict], start: int, size: int) -> np.ndarray:
+        uncut = np.ones(size, bool)
+        for match in matches:
+            uncut[match["start"] - start : match["stop"] - start] = False
+        return uncut
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "shingles"):
+            gaps = []
+            for start, packed, matches in zip(*batch.select(["start", "shingles", "matches"]).to_pydict().values()):
+                shingles = np.frombuffer(packed, np.int64)
+                uncut = outside(matches, start, len(shingles))
+                cut_short = [match for match in matches if uncut[match["loose_ends"]].any()]
+                parts = zip(*true_runs(uncut | ~outside(cut_short, start, len(shingles))))
+                gaps.append([(start + a, shingles[a:b].tobytes()) for a, b in parts if b - a >= search.width])
+            yield pa.record_batch({"key": batch["key"], "gaps": pa.array(gaps, _GAPS)})
+
+    listed = stretches.mapInArrow(split, f"{_KEY}, gaps array<struct<{_GAP}>>").selectExpr("key", "inline(gaps)")
+    return listed.select("*", *named(gap="xxhash64(key, start)"))
+
+
+def _borrowed_runs(gaps: DataFrame, offers: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each ``run`` in the ``gaps`` of which all earlier ``offers`` together hold enough, and its ``probes``.
+
+    Of equal runs only those of the first document are listed; the others repeat them word for word.
+    """
+    holders = (
+        _each_shingle(offers.drop("offer"))
+        .groupBy("shingle")
+        .agg(*named(source="min(source)", last="max(last)", count="count(*)"))
+    )
+    several = materialize(holders.where("source < last").drop("last"), "shingle-holders")
+    wanted = _each_shingle(gaps.select("gap", "key.doc_id", "shingles"))
+    held = (
+        join_spread(wanted, several, "shingle", "gap")
+        .where("source < doc_id")
+        .groupBy("gap")
+        .agg(*named(held="collect_list(struct(place, count))"))
+        .where(f"size(held) >= {search.fewest_common}")
+    )
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "shingles"):
+            runs = []
+            for start, packed, known in zip(batch["start"].to_pylist(), batch["shingles"].to_pylist(), batch["held"]):
+                shingles = np.frombuffer(packed, np.int64)
+                places, counts = (field.to_numpy() for field in known.values.flatten())
+                counts = np.bincount(places, counts, len(shingles))
+                runs.append([])
+                for a, b in _dense_runs(counts > 0, search):
+                    probes = [(offset, shingles[a + offset]) for offset in rarest_places(counts[a:b], search)]
+                    runs[-1].append((start + a, shingles[a:b].tobytes(), probes))
+            yield pa.record_batch({"key": batch["key"], "runs": pa.array(runs, _RUNS)})
+
+    runs = gaps.join(held, "gap").mapInArrow(choose, f"{_KEY}, runs array<{_RUN}>").selectExpr("key", "inline(runs)")
+    runs = materialize(runs.select("*", *named(run="xxhash64(key, start)", copy="xxhash64(shingles)")), "all-runs")
+    copies = runs.groupBy("copy").agg(*named(first="min(key.doc_id)", count="count(*)"))
+    firsts = join_spread(runs, copies, "copy", "run", counts=copies).where("key.doc_id = first")
+    return firsts.drop("copy", "first", "count")
+
+
+def rarest_places(counts: np.ndarray, search: PassageSearch) -> Iterator[int]:
+    """Places of a run such that every partner holds the shingle at one of them.
+
+    ``counts`` tells how frequent each shingle is, and is 0 if no partner can hold it. The rarest are
+    taken until the others make no passage, so a frequent line that is too short for one is not looked up.
+    """
+    left = counts > 0
+    # Ties are scattered, which breaks up a run sooner than taking it from one end.
+    rarity = counts + scrambled(np.arange(len(counts), dtype=np.uint64)) / 2.0**65
+    while runs := list(_dense_runs(left, search)):
+        for start, stop in runs:
+            place = start + np.where(left[start:stop], rarity[start:stop], np.inf).argmin()
+            left[place] = False
+            yield place

@@ -12,7 +12,7 @@ import pytest
 from ludomart.llm import jobs
 from ludomart.llm.batches import scrambled
 from ludomart.llm.compact_windows import compact_windows, joint_signatures, shingle_hashes, windows_by_function
-from ludomart.llm.passages import PassageSearch, remove_repeated_passages, similar_runs
+from ludomart.llm.passages import PassageSearch, rarest_places, remove_repeated_passages, similar_runs
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, words_of
 from tests.support import sample_dir
@@ -26,6 +26,11 @@ def cuts_of(row):
     return [(cut["first_word"], cut["n_words"], cut["source_id"]) for cut in row["passages"]]
 
 
+def cuts_by_number(spark, texts):
+    rows = records(remove_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))))
+    return {row["doc_id"]: cuts_of(row) for row in rows if row["passages"]}
+
+
 def test_shingle_hashes_are_equal_exactly_for_equal_words():
     random, few = Random(0), ["a", "B", "b", "é", "ab"]
     texts = [*ODD_TEXTS, *(random.choice(" \n\t").join(random.choices(few, k=60)) for _ in range(40))]
@@ -140,6 +145,51 @@ def test_holders_of_fragments_do_not_hide_a_near_repeat(spark, holders):
     assert {row["doc_id"]: cuts_of(row) for row in result if row["passages"]} == expected
 
 
+def test_hundreds_of_holders_of_a_short_notice_do_not_hide_a_near_repeat(spark):
+    # The notice and its edited repeats are made up for the test.
+    notice, expected = prose(9000, 45), {}
+    texts = [[*prose(number, 20), f"own{number}", *notice, f"end{number}"] for number in range(300)]
+    for seed in range(40):
+        passage = [*notice, f"more{seed}", *prose(5000 + seed, 14)]
+        texts += [passage, edited_at(passage, {48})]
+        expected[len(texts) - 1] = [(0, 60, len(texts) - 2)]
+    assert cuts_by_number(spark, texts) == expected
+
+
+@pytest.fixture(scope="module")
+def chains(spark):
+    # Made-up edits: each text is similar to the one before it, but the third is not to the first.
+    texts = [edited_at(prose(seed, 70), places) for seed in range(20) for places in ((), {30}, {30, 40})]
+    return cuts_by_number(spark, texts)
+
+
+UNSUSPECTED = pytest.mark.xfail(strict=True, reason="none of its passages shares three min-hashes, so none is examined")
+
+
+@pytest.mark.parametrize("number", [*range(23), pytest.param(23, marks=UNSUSPECTED), *range(24, 60)])
+def test_a_partner_counts_although_it_is_cut_itself(chains, number):
+    assert chains.get(number) == ([(0, 70, number - 1)] if number % 3 else None)
+
+
+def test_every_partner_holds_one_of_the_rarest_shingles():
+    search, random, partners = PassageSearch(), np.random.default_rng(0), 0
+    for size in random.integers(46, 120, 100):
+        own = np.arange(size)
+        probed = list(rarest_places(random.integers(1, 50, size), search))
+        assert not list(similar_runs(own, np.delete(own, probed), search))
+        for _ in range(20):
+            theirs = np.delete(own, random.integers(0, size, size // 5))
+            if list(similar_runs(own, theirs, search)):
+                partners += 1
+                assert np.isin(probed, theirs).any()
+    assert partners > 500
+
+
+def test_a_frequent_line_that_is_too_short_for_a_passage_is_not_looked_up():
+    counts = np.array([1000] * 41 + [2] * 3 + [0] * 5 + [2] * 7)
+    assert set(counts[list(rarest_places(counts, PassageSearch()))]) == {2}
+
+
 def test_everything_else_is_left_alone(planted):
     texts, rows = planted
     changed = {21, 22, 25, *range(1001, 1300), *range(103, 160, 4)}
