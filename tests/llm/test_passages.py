@@ -171,6 +171,18 @@ def test_a_partner_counts_although_it_is_cut_itself(chains, number):
     assert chains.get(number) == ([(0, 70, number - 1)] if number % 3 else None)
 
 
+def test_fragments_elsewhere_in_the_source_do_not_hide_a_near_repeat(spark):
+    # Made-up sources that quote each part of a passage several times, before and after the passage itself.
+    texts = []
+    for seed in range(20):
+        passage, quotes = prose(6000 + seed, 90), []
+        for number, start in enumerate([*range(0, 80, 20)] * 4):
+            quotes.append([*passage[start : start + 30], *prose(10_000 + 100 * seed + number, 120)])
+        source = [*sum(quotes[:12], []), *passage, *prose(8000 + seed, 120), *sum(quotes[12:], [])]
+        texts += [source, [*passage[:45], "inserted", *passage[45:]]]
+    assert cuts_by_number(spark, texts) == {number: [(0, 91, number - 1)] for number in range(1, 40, 2)}
+
+
 def test_every_partner_holds_one_of_the_rarest_shingles():
     search, random, partners = PassageSearch(), np.random.default_rng(0), 0
     for size in random.integers(46, 120, 100):
