@@ -18,6 +18,7 @@ from ludomart.functions import named, quoted
 from ludomart.llm.batches import bounds_of, lists, runs_within, structs
 from ludomart.llm.documents import with_fields
 from ludomart.llm.vocabulary import Codec, read_vocabulary
+from ludomart.operators.prefix import with_preceding
 from ludomart.operators.skew import join_spread
 from ludomart.sources.scratch import materialize
 
@@ -51,28 +52,61 @@ def rotate_perspectives(
 
     Turns go by number and ties by speaker and text; those without a number close the first part.
     Repeated rows count once. A null text is empty, a null role is the speaker ``unknown``, and a
-    null id names one dialogue. A part with only system turns has no participant and so no example.
+    null id names one dialogue. A dialogue with only system turns has no participant and so no example.
 
-    No example grows without bound. A dialogue is cut into parts of ``part_turns`` turn numbers. Over
-    ``most_ties`` different rows with one number have no order to keep, and are dealt into parts of their own.
+    A dialogue is cut into parts after every ``part_turns`` turns of its participants, however they are numbered.
+    Over ``most_ties`` different ones with one number have no order to keep, and are dealt into parts of their own.
+    Each part repeats all system turns that came before it; its ``first_turn`` is the first that is its own.
     """
-    rows = turns.select(
-        *named(place="struct(conv_id, turn)", speaker=f"coalesce(role, '{UNKNOWN_SPEAKER}')", text="coalesce(text, '')")
-    )
-    ties = rows.groupBy("place").agg(*named(count="count(DISTINCT xxhash64(speaker, text))"))
-    crowded = materialize(ties.where(f"count > {most_ties}"), "crowded-turns")
-    overflow = f"nvl2(count, struct(place.turn, pmod(xxhash64(speaker, text), ceil(count / {part_turns}))), NULL)"
+    said = named(speaker=f"coalesce(role, '{UNKNOWN_SPEAKER}')", text="coalesce(text, '')")
+    rows = turns.select(*named(dialogue="struct(conv_id)", place="struct(conv_id, turn)"), *said)
+    layout = materialize(_layout(rows, part_turns, most_ties), "turn-layout")
+    hand = f"struct(place.turn, pmod(xxhash64(speaker, text), ceil(spoken / {part_turns})))"
+    part = f"struct(coalesce(number, 0), if(spoken > {most_ties} AND speaker != '{SYSTEM}', {hand}, NULL))"
+    dealt = join_spread(rows, layout, "place", "text, speaker", "left", counts=layout).select("*", *named(part=part))
+    own = dealt.select("part", "place", "speaker", "text", *named(own_turn="place.turn"))
+    in_order = "sort_array(collect_set(struct(place.turn IS NULL, place.turn, speaker, text)))"
     parts = (
-        join_spread(rows, crowded, "place", "text, speaker", "left", counts=crowded)
-        .groupBy("place.conv_id", *named(part=f"floor(coalesce(place.turn, 0) / {part_turns})", overflow=overflow))
-        .agg(*named(turns="sort_array(collect_set(struct(place.turn IS NULL, place.turn, speaker, text)))"))
+        own.unionByName(_carried(dealt.where("number IS NOT NULL")), allowMissingColumns=True)
+        .groupBy("place.conv_id", "part")
+        .agg(*named(first_turn="min(own_turn)", turns=in_order))
     )
     views = parts.select("*", *named(speaker=f"explode(array_remove(array_distinct(turns.speaker), '{SYSTEM}'))"))
-    examples = views.select("*", *named(first_turn="turns[0].turn", segments=_segments(template)))
+    examples = views.select("*", *named(segments=_segments(template)))
     rendered = named(n_turns="size(turns)", text="array_join(segments.text, '')", loss_spans=_loss_spans())
     return examples.select("conv_id", "first_turn", "speaker", *rendered, "segments")
 
 
+def _layout(rows: DataFrame, part_turns: int, most_ties: int) -> DataFrame:
+    """Each ``place`` of the dialogues that may need several parts, and the ``number`` of its part.
+
+    ``count`` is that of its rows, and ``spoken`` that of the participants' different turns among them.
+    """
+    sizes = rows.groupBy("dialogue", "place").count().groupBy("dialogue")
+    sizes = sizes.agg(*named(count="sum(count)", ties="max(count)"))
+    large = materialize(sizes.where(f"count > {part_turns} OR ties > {most_ties}"), "large-dialogues")
+    spoken = f"count(DISTINCT if(speaker = '{SYSTEM}', NULL, xxhash64(speaker, text)))"
+    places = (
+        join_spread(rows, large.select("dialogue"), "dialogue", "place, text, speaker", counts=large)
+        .groupBy("place")
+        .agg(*named(count="count(*)", spoken=spoken))
+    )
+    ordered = named(ordered=f"if(place.turn IS NULL OR spoken > {most_ties}, 0, spoken)", range="spark_partition_id()")
+    ranged = materialize(places.repartitionByRange("place").select("*", *ordered), "turn-ranges")
+    ranked = with_preceding(ranged, "rank", stretch="range", order=["place"], group=["place.conv_id"], amount="ordered")
+    # A system turn stays with the turn before it, so that it never makes a part by itself.
+    number = named(number=f"greatest(rank - int(ordered = 0), 0) DIV {part_turns}")
+    return ranked.select("place", "count", "spoken", *number)
+
+
+def _carried(dealt: DataFrame) -> DataFrame:
+    """Each system turn again for every ``part`` of its dialogue that does not begin before it."""
+    parts = dealt.where(f"speaker != '{SYSTEM}'").groupBy("dialogue", "part").agg(*named(begins="min(place.turn)"))
+    system = dealt.where(f"speaker = '{SYSTEM}'").select("dialogue", "place", "speaker", "text").distinct()
+    paired = join_spread(parts, system, "dialogue", "part")
+    return paired.where("(begins < place.turn) IS NOT TRUE").select("part", "place", "speaker", "text")
+
+
 def _segments(template: Template) -> str:
     """The header, body and line end of each of ``turns``, as ``speaker`` sees them."""
     name = template.defused(r"regexp_replace(said.speaker, r'\s+', '_')")

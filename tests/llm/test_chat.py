@@ -56,6 +56,29 @@ def test_endless_dialogues_come_in_parts_that_lose_no_turn(spark):
     assert Counter(span for row in examples for span in learned(row)) == Counter(f"{row[3]}<|im_end|>" for row in rows)
 
 
+def test_a_short_dialogue_stays_whole_however_it_is_numbered(spark):
+    # Made-up turns, numbered from 0, across a multiple of 1,024, and by time.
+    said = [("system", "Be brief."), ("a", "Hi"), ("b", "Hello"), ("a", "Bye")]
+    numberings = [range(4), range(1023, 1027), range(1_700_000_000, 1_700_020_000, 5000)]
+    rows = [(conv_id, turn, *each) for conv_id, turns in enumerate(numberings) for turn, each in zip(turns, said)]
+    examples = records(rotate_perspectives(turns_of(spark, rows)))
+    assert [row["n_turns"] for row in examples] == [4] * 6
+    assert list(Counter(row["text"] for row in examples).values()) == [3, 3]
+
+
+def test_every_part_has_the_system_turns_that_came_before_it(spark):
+    # Made-up turns; those in capitals are the system's.
+    said = ["RULE", "t1", "t2", "t3", "NEW", "t4", "t5", "t6", "END"]
+    rows = [(1, 7 * turn, "system" if text.isupper() else "a", text) for turn, text in enumerate(said)]
+    rows += [(None, 0, "system", "TIES"), *((None, 1, "a", f"u{number}") for number in range(10))]
+    parts = {1: [], None: []}
+    for row in records(rotate_perspectives(turns_of(spark, rows), part_turns=2)):
+        bodies = [segment["text"].removesuffix("<|im_end|>") for segment in row["segments"][1::3]]
+        parts[row["conv_id"]].append((row["first_turn"], " ".join(bodies)))
+    assert sorted(parts[1]) == [(0, "RULE t1 t2"), (21, "RULE t3 NEW t4"), (42, "RULE NEW t5 t6 END")]
+    assert len(parts[None]) > 1 and all(text.startswith("TIES u") for _, text in parts[None])
+
+
 def test_token_masks_of_the_sample_cover_exactly_the_speakers_turns(spark):
     codec, spoken = Codec(read_vocabulary()), {}
     for row in sorted(sample_rows("conversations"), key=lambda row: row["turn"]):
