@@ -10,27 +10,43 @@
 4. A first holder may share a mere fragment and hide the true partner. The suspect passages that are
    not yet cut are therefore matched again, among themselves: by every combination of enough of
    their min-hashes, which leads to the partner that agrees in the most, and word for word.
-5. What is still whole is compared with every earlier suspect stretch that could be similar: all that
-   hold one of its rarest shingles, at each place where they do. Steps 3 and 4 only make this one small.
+5. What is still whole is compared with the earlier suspect stretches that could be similar: those that
+   hold one of its rarest shingles, the earliest first. It is done when no other holder could cut a
+   further word of it, or when it has met them all. Steps 3 and 4 only make this one small.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial, reduce
+from itertools import groupby
 from statistics import median_low
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ludomart.functions import named
-from ludomart.llm.batches import bounds_of, coverage, lists, owners, ranges, scrambled, sliced, structs, true_runs, utf8
+from ludomart.llm.batches import (
+    bounds_of,
+    coverage,
+    lists,
+    owners,
+    ranges,
+    runs_within,
+    scrambled,
+    sliced,
+    structs,
+    true_runs,
+    utf8,
+)
 from ludomart.llm.compact_windows import compact_windows, joint_signatures, shingle_hashes, windows_by_function
 from ludomart.llm.documents import boxed, identity, unboxed
 from ludomart.operators.skew import join_spread
-from ludomart.sources.scratch import materialize, materialized
+from ludomart.sources.scratch import materialize, materialize_step, materialized
 
 _KEY = "key struct<doc_id: bigint, content: bigint>"
 _CLAIM = "struct<source: bigint, own_start: bigint, own_stop: bigint, source_start: bigint, source_stop: bigint>"
@@ -41,9 +57,14 @@ _STRETCH = "start bigint, shingles binary, borrowed binary"
 _STRETCHES = pa.struct({"start": pa.int64(), "shingles": pa.binary(), "borrowed": pa.binary()})
 _GAP = "start bigint, shingles binary"
 _GAPS = pa.list_(pa.struct({"start": pa.int64(), "shingles": pa.binary()}))
-_RUN = f"struct<{_GAP}, probes array<struct<offset: bigint, shingle: bigint>>>"
-_PROBES = pa.list_(pa.struct({"offset": pa.int64(), "shingle": pa.int64()}))
-_RUNS = pa.list_(pa.struct({"start": pa.int64(), "shingles": pa.binary(), "probes": _PROBES}))
+_RUN = f"{_GAP}, counts binary, uncut binary"
+_RUNS = pa.list_(pa.struct({"start": pa.int64()} | dict.fromkeys(("shingles", "counts", "uncut"), pa.binary())))
+_PROBE = "struct<shingle: bigint, offset: bigint, last_offset: bigint>"
+_PROBES = pa.list_(pa.struct(dict.fromkeys(("shingle", "offset", "last_offset"), pa.int64())))
+# How many of a shingle's holders a run meets in the passes before the last, in which it meets them all.
+_HOLDERS_BY_PASS = (8, 64)
+_TILE_BYTES = 1 << 20
+_CELLS_AT_ONCE = 1 << 16
 _HASH_BYTES = 8
 _ROUNDING = 1e-6
 
@@ -79,6 +100,11 @@ class PassageSearch:
         """The shingles that the shortest passage shares with its partner at least."""
         return math.floor(self.width * self.similarity)
 
+    @property
+    def slack(self) -> float:
+        """By what share a partner can be longer than its passage."""
+        return 1 / self.similarity - 1
+
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Every row of ``docs``, with the repeated passages cut from its ``text``, and ``removed_words`` and ``passages``.
@@ -110,20 +136,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Each stretch to cut: its document's ``key``, ``first_word``, ``n_words``, ``source_id``, ``similarity``."""
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(*named(doc_id="bigint(doc_id)"), "text")
-    with materialized(_signatures(texts, search), "signatures") as signatures:
-        shared = materialize(_shared_signatures(signatures, search), "shared-signatures")
-    with materialized(_suspects(texts, shared, search), "suspects") as suspects:
-        claims = suspects.selectExpr("key", "start", "inline(claims)")
-        unmatched = suspects.drop("claims").select("*", *named(matches=f"CAST(array() AS array<{_MATCH}>)"))
-        verified = materialize(_verified(unmatched, claims, search), "verified")
-        offers = materialize(_distinct_stretches(suspects), "offers")
-    unsettled = _unsettled(verified)
-    claims = materialize(_joint_claims(unsettled.drop("matches"), search), "claims")
-    rematched = materialize(_verified(unsettled, claims, search), "rematched")
-    matches = verified.where("unsettled IS NULL").union(rematched).selectExpr("key", "inline(matches)")
-    matches = matches.union(_exhaustive(_unsettled(rematched), offers, search))
-    matches = matches.drop("loose_ends").union(_verbatim(verified, search))
-
+    matches = _stored(_matches, texts, search)
     in_words = matches.select("key", "start", "source", "similarity", *named(stop=f"stop + {search.shingle_words - 1}"))
     along = "PARTITION BY key ORDER BY start, stop"
     reached = f"max(stop) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -133,6 +146,25 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     return merged.agg(*extent, *named(source_id="min(source)", similarity="min(similarity)")).drop("stretch")
 
 
+def _stored(step: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:
+    """What ``step`` makes of ``rows``, written out; the working copies that led to it take up no more room."""
+    return materialize_step(rows.sparkSession, partial(step, rows, *arguments), step.__name__.strip("_"))
+
+
+def _matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """All matches: ``key``, ``start``, ``stop``, ``source`` and ``similarity``."""
+    with materialized(_suspects(texts, _stored(_shared_signatures, texts, search), search), "suspects") as suspects:
+        claims = suspects.selectExpr("key", "start", "inline(claims)")
+        unmatched = suspects.drop("claims").select("*", *named(matches=f"CAST(array() AS array<{_MATCH}>)"))
+        verified = materialize(_verified(unmatched, claims, search), "verified")
+        offers = materialize(_distinct_stretches(suspects), "offers")
+    verbatim = _stored(_verbatim, verified, search)
+    rematched = _stored(_rematched, _unsettled(verified), search)
+    settled = verified.where("unsettled IS NULL").drop("rest")
+    matches = settled.union(rematched).selectExpr("key", "inline(matches)").drop("loose_ends")
+    return reduce(DataFrame.union, _exhaustive(_unsettled(rematched), offers, search), matches.union(verbatim))
+
+
 def _signatures(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Each ``signature`` of each ``doc_id`` once, with a ``place`` where it stands."""
 
@@ -160,8 +192,9 @@ def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
     return join_spread(rows, several.drop("count"), key, "doc_id", counts=several)
 
 
-def _shared_signatures(signatures: DataFrame, search: PassageSearch) -> DataFrame:
+def _shared_signatures(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """Each ``doc_id`` with the list of its ``shared`` signatures, if they are enough to make any of it suspect."""
+    signatures = materialize(_signatures(texts, search), "signatures")
     shared = named(shared="collect_set(struct(signature, source, source_place))")
     listed = _held_by_several(signatures, "signature").groupBy("doc_id").agg(*shared)
     return listed.where(f"size(shared) >= {search.votes}")
@@ -232,6 +265,12 @@ def _claims(
     return lists(np.searchsorted(stretch[firsts], np.arange(len(starts) + 1)), claims)
 
 
+def _rematched(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """The ``stretches`` after a second matching, among themselves: ``key``, ``matches`` and ``unsettled``."""
+    claims = materialize(_joint_claims(stretches.drop("matches"), search), "claims")
+    return _verified(stretches, claims, search).drop("rest")
+
+
 def _joint_claims(stretches: DataFrame, search: PassageSearch) -> DataFrame:
     """The claims of borrowed passages on the first of these ``stretches`` with each combination of their min-hashes."""
 
@@ -271,7 +310,7 @@ def _verified(suspects: DataFrame, claims: DataFrame, search: PassageSearch) ->
     stop = f"start + length(shingles) DIV {_HASH_BYTES}"
     offered = suspects.select(*named(source="key.doc_id", offer_start="start", offer_stop=stop), "shingles")
     first, last = "greatest(source_start, offer_start)", "least(source_stop, offer_stop)"
-    excerpt = f"substring(shingles, {_HASH_BYTES} * ({first} - offer_start) + 1, {_HASH_BYTES} * ({last} - {first}))"
+    excerpt = _excerpt(f"({first} - offer_start)", f"({last} - offer_start)")
     evidence = (
         join_spread(claims, offered, "source", "key, start")
         .where(f"{last} - {first} >= {search.width * search.similarity}")
@@ -408,7 +447,7 @@ def _verbatim(verified: DataFrame, search: PassageSearch) -> DataFrame:
     """Matches for the passages left over that an earlier document has left over too."""
     rest = verified.selectExpr("key", "key.doc_id", "inline(rest)")
     later = _held_by_several(rest, "passage").where("source < doc_id")
-    return later.selectExpr("key", "place", f"place + {search.width}", "source", "1D")
+    return later.select("key", *named(start="place", stop=f"place + {search.width}", source="source", similarity="1D"))
 
 
 def _distinct_stretches(suspects: DataFrame) -> DataFrame:
@@ -417,49 +456,226 @@ def _distinct_stretches(suspects: DataFrame) -> DataFrame:
     return holders.select("*", *named(offer="xxhash64(shingles)"))
 
 
-def _exhaustive(stretches: DataFrame, offers: DataFrame, search: PassageSearch) -> DataFrame:
-    """Matches for the passages that are still whole in ``stretches``, with any place of the earlier ``offers``."""
-    runs = materialize(_borrowed_runs(materialize(_gaps(stretches, search), "gaps"), offers, search), "runs")
-    probes = runs.selectExpr("run", "key.doc_id", f"length(shingles) DIV {_HASH_BYTES} AS size", "inline(probes)")
-    places = _each_shingle(offers.drop("last")).join(probes.select("shingle").distinct(), "shingle", "semi")
-    places = materialize(places, "probed-places")
-    # A partner is longer than its passage by no more than the similarity allows.
-    slack = f"ceil(size * {1 / search.similarity - 1})"
+def _exhaustive(stretches: DataFrame, offers: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
+    """Matches for the passages that are still whole in ``stretches``, with any place of the earlier ``offers``.
+
+    One partner is enough to cut a word, so a passage that has thousands meets only the earliest few.
+    """
+    runs = _stored(_borrowed_runs, stretches, offers, search)
+    if runs.isEmpty():
+        return
+    wanted = _shingle_spans(runs.select("shingles"), search.width).select("shingle").distinct()
+    places = materialize(_shingle_spans(offers.drop("last"), search.width).join(wanted, "shingle", "semi"), "places")
+    for holders in _HOLDERS_BY_PASS:
+        runs = materialize(_with_probes(runs, search, holders), "runs")
+        if runs.isEmpty():
+            return
+        matches = _stored(_earliest_matches, runs, places, offers, holders, search)
+        yield matches.drop("run")
+        cuts = matches.groupBy("run").agg(*named(cuts="collect_set(array(start, stop))"))
+        runs = runs.drop("probes").join(cuts, "run", "left")
+    runs = materialize(_with_probes(runs, search), "runs")
+    if not runs.isEmpty():
+        yield _stored(_all_matches, runs, places, offers, search)
+
+
+def _probes(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr("run", "key.doc_id", f"length(shingles) DIV {_HASH_BYTES} AS size", "inline(probes)")
+
+
+def _excerpt(start: str, stop: str) -> str:
+    return f"substring(shingles, {_HASH_BYTES} * {start} + 1, {_HASH_BYTES} * ({stop} - {start}))"
+
+
+def _earliest_matches(
+    runs: DataFrame, places: DataFrame, offers: DataFrame, holders: int, search: PassageSearch
+) -> DataFrame:
+    """The matches of each ``run`` with the first ``holders`` of each of its probes."""
+    # Spark applies such a limit before the shuffle too, so no task gets all places of a frequent shingle.
+    rank = named(rank="row_number() OVER (PARTITION BY shingle ORDER BY source, offer, place)")
+    earliest = places.select("*", *rank).where(f"rank <= {holders}")
+    slack = f"bigint(ceil(size * {search.slack}D))"
+    extent = named(first=f"greatest(lowest - {slack}, 0)", stop=f"highest + size + {slack}")
     claims = (
-        join_spread(places, probes, "shingle", "offer, place")
+        join_spread(_probes(runs), earliest, "shingle", "run")
         .where("source < doc_id")
-        .groupBy("run", "offer", *named(shift=f"floor((place - offset) / {search.width})"))
-        .agg(*named(first=f"greatest(min(place - offset - {slack}), 0)", stop=f"max(place - offset + size + {slack})"))
+        .groupBy("run", "size", "offer", *named(shift=f"floor((place - offset) / {search.width})"))
+        .agg(*named(lowest="min(place - last_offset)", highest="max(last_place - offset)"))
     )
-    claims = materialize(claims, "all-claims")
-    excerpt = named(theirs=f"substring(shingles, {_HASH_BYTES} * first + 1, {_HASH_BYTES} * (stop - first))")
-    evidence = join_spread(claims, offers, "offer", "run").select("run", "source", *excerpt)
-    pairs = join_spread(evidence, runs.drop("probes"), "run", "source", counts=claims.groupBy("run").count())
+    claims = materialize(claims.select("run", "offer", "lowest", "highest", *extent), "earliest-claims")
+    excerpt = named(theirs=_excerpt("first", "stop"))
+    evidence = join_spread(claims, offers, "offer", "run").select(*claims.columns, "source", *excerpt)
+    own_side = runs.select("run", "key", "start", "shingles")
+    pairs = join_spread(evidence, own_side, "run", "source", counts=claims.groupBy("run").count())
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "theirs"):
-            matches, columns = [], batch.select(["start", "source", "shingles", "theirs"]).to_pydict()
-            for start, source, own, theirs in zip(*columns.values()):
-                found = similar_runs(np.frombuffer(own, np.int64), np.frombuffer(theirs, np.int64), search)
+            matches, columns = [], batch.select(["start", "source", "shingles", "theirs", "first", "lowest", "highest"])
+            for start, source, own, theirs, first, lowest, highest in zip(*columns.to_pydict().values()):
+                sides = np.frombuffer(own, np.int64), np.frombuffer(theirs, np.int64)
+                found = _aligned_runs(*sides, first, range(lowest, highest + 1), search)
                 matches.append([(start + a, start + b, source, similarity, []) for a, b, similarity in found])
-            yield pa.record_batch({"key": batch["key"], "matches": pa.array(matches, _MATCHES)})
+            yield batch.select(["run", "key"]).append_column("matches", pa.array(matches, _MATCHES))
+
+    verified = pairs.mapInArrow(verify, f"run bigint, {_KEY}, matches array<{_MATCH}>")
+    return verified.selectExpr("run", "key", "inline(matches)").drop("loose_ends")
 
-    return pairs.mapInArrow(verify, f"{_KEY}, matches array<{_MATCH}>").selectExpr("key", "inline(matches)")
 
+def _aligned_runs(
+    own: np.ndarray, theirs: np.ndarray, first: int, shifts: Iterable[int], search: PassageSearch
+) -> set[tuple[int, int, float]]:
+    """The :func:`similar_runs` of ``own`` if it starts at one of the rising ``shifts`` in an offer.
 
-def _each_shingle(stretches: DataFrame) -> DataFrame:
-    """A row for each ``shingle`` of the packed ``shingles``, with its ``place`` among them and the other columns."""
+    ``theirs`` is that offer from its place ``first`` on.
+    """
+    found, excerpts, slack = set(), set(), math.ceil(len(own) * search.slack)
+    for _, near in groupby(shifts, lambda shift: shift // search.width):
+        near = list(near)
+        excerpts.add((max(near[0] - first - slack, 0), min(near[-1] - first + len(own) + slack, len(theirs))))
+    for begin, end in sorted(excerpts):
+        found.update(similar_runs(own, theirs[begin:end], search))
+        if any(stop - start == len(own) for start, stop, _ in found):
+            break
+    return found
+
+
+def _all_matches(runs: DataFrame, places: DataFrame, offers: DataFrame, search: PassageSearch) -> DataFrame:
+    """The matches of ``runs`` with all holders of their probes, without a row for each pair.
+
+    Probes that have the same first holder form a ``family``, as those of a text's many variants do.
+    A family's runs and offers are dealt into tiles of a bounded size, in one of which each pair meets.
+    """
+    reaches = _probes(runs).groupBy("shingle").agg(*named(reach=f"bigint(max(size) / {search.similarity}D) + 2"))
+    places = materialize(join_spread(places, reaches, "shingle", "offer, place"), "probed-places")
+    families = materialize(places.groupBy("shingle").agg(*named(family="min(source)", count="count(*)")), "families")
+    their_side = (
+        join_spread(places, families, "shingle", "offer, place", counts=families)
+        .groupBy("family", "offer")
+        .agg(*named(start="greatest(min(place - reach), 0)", stop="max(last_place + reach)"))
+        .join(offers, "offer")
+        .select("family", "source", "start", *named(member="offer", shingles=_excerpt("start", "stop")))
+    )
+    own_side = (
+        join_spread(_probes(runs), families, "shingle", "run")
+        .groupBy("family", "run")
+        .agg(*named(probes="collect_list(struct(shingle, offset, last_offset))"))
+        .join(runs.drop("probes", "counts"), "run")
+        .withColumnRenamed("run", "member")
+    )
+    members = materialize(own_side.unionByName(their_side, allowMissingColumns=True), "members")
+    blocks = f"bigint(ceil(sum(length(shingles)) FILTER (WHERE {{}}) / {_TILE_BYTES}))".format
+    sizes = named(high=blocks("source IS NULL"), wide=blocks("source IS NOT NULL"), count="count(*)")
+    grids = members.groupBy("family").agg(*sizes)
+    in_row = "transform(sequence(0, wide - 1), across -> pmod(member, high) * wide + across)"
+    in_column = "transform(sequence(0, high - 1), down -> down * wide + pmod(member, wide))"
+    tile = named(tile=f"explode(IF(source IS NULL, {in_row}, {in_column}))")
+    tiles = join_spread(members, grids, "family", "member", counts=grids).select(*members.columns, *tile)
+
+    def compare(rows: pa.Table) -> pa.Table:
+        own, theirs = rows.filter(rows["source"].is_null()), rows.filter(rows["source"].is_valid())
+        if not len(own) or not len(theirs):
+            return pa.table({"key": own["key"][:0], "matches": pa.array([], _MATCHES)})
+        holders = _Holders(theirs, search)
+        matches = [list(holders.matches(run)) for run in own.to_pylist()]
+        return pa.table({"key": own["key"], "matches": pa.array(matches, _MATCHES)})
+
+    compared = tiles.groupBy("family", "tile").applyInArrow(compare, f"{_KEY}, matches array<{_MATCH}>")
+    return compared.selectExpr("key", "inline(matches)").drop("loose_ends")
+
+
+class _Holders:
+    """The offers of a tile. A run is screened against all at once, and compared only with those that could match."""
+
+    def __init__(self, offers: pa.Table, search: PassageSearch) -> None:
+        offers = offers.sort_by([("source", "ascending"), ("member", "ascending")])
+        self.search, self.sources, self.starts = search, offers["source"].to_numpy(), offers["start"].to_pylist()
+        self.shingles = [np.frombuffer(packed, np.int64) for packed in offers["shingles"].to_pylist()]
+        owner = np.repeat(np.arange(len(offers)), [len(each) for each in self.shingles])
+        self.kinds, kind = np.unique_inverse(np.concatenate(self.shingles))
+        self.entries, self.places, entry, times = np.unique_all(kind * len(offers) + owner)
+        self.repeats_before = bounds_of(times[entry] > 1)
+
+    def matches(self, run: dict) -> Iterator[tuple]:
+        """The matches of a run with the earlier holders of its probes that could cut more of it."""
+        own, start, count = np.frombuffer(run["shingles"], np.int64), run["start"], len(self.sources)
+        limits = _previous_places(own), _nearest_ends(np.frombuffer(run["uncut"], bool), self.search)
+        firsts = _positions(self.kinds, own) * count
+        probed = _positions(self.kinds, np.array([probe["shingle"] for probe in run["probes"]])) * count
+        low, high = np.searchsorted(self.entries, [probed, probed + count])
+        holders = np.unique(self.entries[ranges(low, high - low)] % count)
+        holders = holders[self.sources[holders] < run["key"]["doc_id"]]
+        for begin, end in runs_within(np.full(len(holders), len(own)), _CELLS_AT_ONCE):
+            entry = _positions(self.entries, firsts[:, None] + holders[begin:end])
+            for holder in holders[begin:end][self._promising(np.where(entry >= 0, self.places[entry], -1), *limits)]:
+                theirs, first = self.shingles[holder], self.starts[holder]
+                shifts = (first + _shifts(run["probes"], len(own), theirs)).tolist()
+                for a, b, similarity in _aligned_runs(own, theirs, first, shifts, self.search):
+                    yield start + a, start + b, self.sources[holder], similarity, []
+
+    def _promising(self, places: np.ndarray, previous: np.ndarray, nearest_ends: np.ndarray) -> list[int]:
+        """The columns worth comparing; each has the ``places`` of the run's shingles in one holder, or -1."""
+        search, held, offsets = self.search, places >= 0, np.arange(len(places))[:, None]
+
+        def extremes(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return values.min(0, initial=values.max(), where=held), values.max(0, initial=values.min(), where=held)
+
+        (first, last), (behind, ahead) = extremes(places), extremes(places - offsets)
+        # Where no shingle recurs or strays, a part's similarity follows from its ends and its common shingles.
+        plain = (self.repeats_before[first] == self.repeats_before[last + 1]) & (ahead - behind <= search.width)
+        plain &= (previous < 0).all()
+        balance = (1 + search.similarity) * held.cumsum(0) - search.similarity * (offsets + places)
+        best_ahead = np.maximum.accumulate(np.where(held, balance, -np.inf)[::-1])[::-1]
+        starts = nearest_ends < len(places)
+        surplus = best_ahead[nearest_ends[starts]] - balance[starts] + 1 - search.similarity
+        similar = np.flatnonzero(plain & (held[starts] & (surplus >= -_ROUNDING)).any(0))
+        # Holders that have the same shingles at the same distances give the same matches, so the earliest will do.
+        layouts = np.where(held[:, similar], places[:, similar] - first[similar], -1).T
+        earliest = {layout.tobytes(): column for layout, column in zip(layouts[::-1], similar[::-1])}
+
+        @cache
+        def possible(flags: bytes) -> bool:
+            return any(_possible_passages(np.frombuffer(flags, bool), previous, nearest_ends, search))
+
+        others = [column for column in np.flatnonzero(~plain) if possible(held[:, column].tobytes())]
+        return [*earliest.values(), *others]
+
+
+def _positions(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each of ``values`` stands in ``ordered``, or -1."""
+    positions = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return np.where(ordered[positions] == values, positions, -1)
+
+
+def _shifts(probes: list[dict], size: int, theirs: np.ndarray) -> np.ndarray:
+    """The places in ``theirs``, or before it, at which a run of that ``size`` may start, going by its ``probes``."""
+    found = [(size + np.flatnonzero(theirs == probe["shingle"]), probe) for probe in probes]
+    lowest = np.concatenate([places - probe["last_offset"] for places, probe in found])
+    highest = np.concatenate([places - probe["offset"] for places, probe in found])
+    return np.flatnonzero(coverage(lowest, highest + 1, size + len(theirs))) - size
+
+
+def _shingle_spans(stretches: DataFrame, width: int) -> DataFrame:
+    """Each ``shingle`` of the packed ``shingles``, with its ``place`` among them and the other columns.
+
+    One that keeps recurring within ``width`` places has a single row, which reaches to its ``last_place``.
+    """
     others = stretches.drop("shingles").schema
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "shingles"):
             data, bounds = utf8(batch["shingles"])
-            sizes = np.diff(bounds) // _HASH_BYTES
+            shingles, sizes = np.frombuffer(data.tobytes(), np.int64), np.diff(bounds) // _HASH_BYTES
             owner, place = np.repeat(np.arange(len(sizes)), sizes), ranges(np.zeros_like(sizes), sizes)
-            repeated = {name: batch[name].take(owner) for name in others.names}
-            yield pa.record_batch(repeated | {"shingle": np.frombuffer(data.tobytes(), np.int64), "place": place})
+            order = np.argsort(shingles, kind="stable")
+            apart = (np.diff(shingles[order]) != 0) | (np.diff(owner[order]) != 0) | (np.diff(order) > width)
+            last_place = np.full(len(order), -1)
+            last_place[order[np.append(True, apart)]] = place[order[np.append(apart, True)]]
+            opens = last_place >= 0
+            spans = {"shingle": shingles[opens], "place": place[opens], "last_place": last_place[opens]}
+            yield pa.record_batch(spans | {name: batch[name].take(owner[opens]) for name in others.names})
 
-    return stretches.mapInArrow(unpack, f"{others.toDDL()}, shingle bigint, place bigint")
+    spans = StructType.fromDDL("shingle bigint, place bigint, last_place bigint")
+    return stretches.mapInArrow(unpack, StructType([*spans, *others]))
 
 
 def _gaps(stretches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -489,24 +705,26 @@ def _gaps(stretches: DataFrame, search: PassageSearch) -> DataFrame:
     return listed.select("*", *named(gap="xxhash64(key, start)"))
 
 
-def _borrowed_runs(gaps: DataFrame, offers: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each ``run`` in the ``gaps`` of which all earlier ``offers`` together hold enough, and its ``probes``.
+def _borrowed_runs(stretches: DataFrame, offers: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each ``run`` in the gaps of ``stretches`` of which all earlier ``offers`` together hold enough.
 
+    ``counts`` has the number of holders of each of its shingles, and ``uncut`` a flag for each of its words.
     Of equal runs only those of the first document are listed; the others repeat them word for word.
     """
+    gaps = materialize(_gaps(stretches, search), "gaps")
     holders = (
-        _each_shingle(offers.drop("offer"))
+        _shingle_spans(offers.drop("offer"), search.width)
         .groupBy("shingle")
         .agg(*named(source="min(source)", last="max(last)", count="count(*)"))
     )
     several = materialize(holders.where("source < last").drop("last"), "shingle-holders")
-    wanted = _each_shingle(gaps.select("gap", "key.doc_id", "shingles"))
+    wanted = _shingle_spans(gaps.select("gap", "key.doc_id", "shingles"), search.width)
     held = (
         join_spread(wanted, several, "shingle", "gap")
         .where("source < doc_id")
         .groupBy("gap")
-        .agg(*named(held="collect_list(struct(place, count))"))
-        .where(f"size(held) >= {search.fewest_common}")
+        .agg(*named(held="collect_list(struct(place, count))", reach="sum(last_place - place + 1)"))
+        .where(f"reach >= {search.fewest_common}")
     )
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -514,32 +732,113 @@ def _borrowed_runs(gaps: DataFrame, offers: DataFrame, search: PassageSearch) ->
             runs = []
             for start, packed, known in zip(batch["start"].to_pylist(), batch["shingles"].to_pylist(), batch["held"]):
                 shingles = np.frombuffer(packed, np.int64)
-                places, counts = (field.to_numpy() for field in known.values.flatten())
-                counts = np.bincount(places, counts, len(shingles))
+                places, numbers = (field.to_numpy() for field in known.values.flatten())
+                kinds, by_kind = np.unique_inverse(shingles).inverse_indices, np.zeros(len(shingles), np.int64)
+                by_kind[kinds[places]] = numbers
+                counts = by_kind[kinds]
                 runs.append([])
                 for a, b in _dense_runs(counts > 0, search):
-                    probes = [(offset, shingles[a + offset]) for offset in rarest_places(counts[a:b], search)]
-                    runs[-1].append((start + a, shingles[a:b].tobytes(), probes))
+                    uncut = np.ones(b - a + search.shingle_words - 1, bool)
+                    runs[-1].append((start + a, shingles[a:b].tobytes(), counts[a:b].tobytes(), uncut.tobytes()))
             yield pa.record_batch({"key": batch["key"], "runs": pa.array(runs, _RUNS)})
 
-    runs = gaps.join(held, "gap").mapInArrow(choose, f"{_KEY}, runs array<{_RUN}>").selectExpr("key", "inline(runs)")
+    runs = gaps.join(held, "gap").mapInArrow(choose, f"{_KEY}, runs array<struct<{_RUN}>>")
+    runs = runs.selectExpr("key", "inline(runs)")
     runs = materialize(runs.select("*", *named(run="xxhash64(key, start)", copy="xxhash64(shingles)")), "all-runs")
     copies = runs.groupBy("copy").agg(*named(first="min(key.doc_id)", count="count(*)"))
     firsts = join_spread(runs, copies, "copy", "run", counts=copies).where("key.doc_id = first")
-    return firsts.drop("copy", "first", "count")
+    return firsts.drop("copy", "first", "count").select("*", *named(cuts="CAST(NULL AS array<array<bigint>>)"))
 
 
-def rarest_places(counts: np.ndarray, search: PassageSearch) -> Iterator[int]:
+def _with_probes(runs: DataFrame, search: PassageSearch, holders: int = 0) -> DataFrame:
+    """The ``runs`` of which a partner could cut more than their ``cuts``, with ``probes`` that lead to all such.
+
+    A probe with no more than ``holders`` holders is used up by one pass, so later ones take it to have none.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "shingles"):
+            states, columns = [], batch.select(["start", "shingles", "counts", "uncut", "cuts"]).to_pydict()
+            for start, packed, counts, uncut, cuts in zip(*columns.values()):
+                shingles = np.frombuffer(packed, np.int64)
+                counts, uncut = np.frombuffer(counts, np.int64).copy(), np.frombuffer(uncut, bool).copy()
+                for first, stop in cuts or []:
+                    uncut[first - start : stop - start + search.shingle_words - 1] = False
+                # A partner need not repeat a shingle as often as the run does, so it may lie further to either side.
+                probes, play = [], min(len(shingles) - len(np.unique(shingles)), search.width)
+                for place in list(rarest_places(counts, search, shingles, uncut)):
+                    offsets = np.flatnonzero(shingles == shingles[place])
+                    span = max(offsets[0] - play, 0), min(offsets[-1] + play, len(shingles) - 1)
+                    probes.append((shingles[place], *span))
+                    counts[offsets] *= counts[place] > holders
+                states.append((counts.tobytes(), uncut.tobytes(), probes))
+            counts, uncut, probes = zip(*states)
+            same = {name: batch[name] for name in ("run", "key", "start", "shingles")}
+            yield pa.record_batch(same | {"counts": counts, "uncut": uncut, "probes": pa.array(probes, _PROBES)})
+
+    return runs.mapInArrow(choose, f"run bigint, {_KEY}, {_RUN}, probes array<{_PROBE}>").where("size(probes) > 0")
+
+
+def rarest_places(
+    counts: np.ndarray, search: PassageSearch, shingles: np.ndarray | None = None, uncut: np.ndarray | None = None
+) -> Iterator[int]:
     """Places of a run such that every partner holds the shingle at one of them.
 
     ``counts`` tells how frequent each shingle is, and is 0 if no partner can hold it. The rarest are
     taken until the others make no passage, so a frequent line that is too short for one is not looked up.
+    Equal ``shingles`` count as one, as they do for the similarity; by default all differ.
+    With ``uncut``, a flag for each word, only the passages with such a word matter.
     """
-    left = counts > 0
+    shingles = np.arange(len(counts)) if shingles is None else shingles
+    uncut = np.ones(len(counts) + search.shingle_words - 1, bool) if uncut is None else uncut
+    if not uncut.any():
+        return
+    left, previous, nearest_ends = counts > 0, _previous_places(shingles), _nearest_ends(uncut, search)
     # Ties are scattered, which breaks up a run sooner than taking it from one end.
     rarity = counts + scrambled(np.arange(len(counts), dtype=np.uint64)) / 2.0**65
-    while runs := list(_dense_runs(left, search)):
-        for start, stop in runs:
+    while passages := list(_possible_passages(left, previous, nearest_ends, search)):
+        for start, stop in passages:
             place = start + np.where(left[start:stop], rarity[start:stop], np.inf).argmin()
-            left[place] = False
-            yield place
+            if left[place]:
+                left &= shingles != shingles[place]
+                yield place
+
+
+def _previous_places(shingles: np.ndarray) -> np.ndarray:
+    """Where each shingle stood last, or -1."""
+    order, previous = np.argsort(shingles, kind="stable"), np.full(len(shingles), -1)
+    previous[order[1:]] = np.where(np.diff(shingles[order]) == 0, order[:-1], -1)
+    return previous
+
+
+def _nearest_ends(uncut: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """For each start, the last shingle of the shortest passage with an ``uncut`` word, or one beyond the run."""
+    wanted = _moving_sums(uncut, search.shingle_words) > 0
+    places = np.arange(len(wanted))
+    next_wanted = np.minimum.accumulate(np.where(wanted, places, len(wanted))[::-1])[::-1]
+    return np.maximum(places + search.width - 1, next_wanted)
+
+
+def _possible_passages(
+    held: np.ndarray, previous: np.ndarray, nearest_ends: np.ndarray, search: PassageSearch
+) -> Iterator[tuple[int, int]]:
+    """From left to right, the longest parts of a run in which enough distinct shingles are ``held`` for a match.
+
+    ``previous`` tells where each shingle stood last, or is -1. A part reaches its start's ``nearest_ends`` at least.
+    """
+    size = len(held)
+    dense = np.flatnonzero(_moving_sums(held, search.width) >= search.fewest_common)
+    ends = held & (coverage(dense, dense + search.width, size) > 0)
+    # A part must break even. A shingle that recurs after a long way may be new to it: it earns, but costs nothing.
+    worth, recurs = held - search.similarity, (previous >= 0) & (np.arange(size) - previous <= search.width)
+    earned = np.where((previous < 0) | (held & ~recurs), worth, 0)
+    balance = np.cumsum(earned)
+    # One that recurs soon is new to just the parts that start between its two places.
+    again = np.flatnonzero(recurs)
+    credit = np.cumsum(np.bincount(previous[again] + 1, worth[again], size + 1) - np.append(0, worth * recurs))[:size]
+    best_ahead = np.maximum.accumulate(np.where(ends, balance, -np.inf)[::-1])[::-1]
+    stops = np.searchsorted(-best_ahead, earned - balance + credit + _ROUNDING, "right")
+    starts = np.flatnonzero(ends & (stops > nearest_ends))
+    while len(starts):
+        yield starts[0], stops[starts[0]]
+        starts = starts[np.searchsorted(starts, stops[starts[0]]) :]
