@@ -1,19 +1,26 @@
 """Heroine strength and player skill, rated together.
 
 A battle's log-odds are the player's rating plus those of the team, and the ratings minimise the
-log loss plus half their sum of squares. Players and heroines are rated alike, as rows of one table.
-A pass joins that table to the line-ups, and adds each line-up's surprise up for all who were in it.
+log loss plus half their sum of squares.
 
-Stepping each rating by its own slope and curvature would take hundreds of passes, as players and
-heroines can stand in for each other. So each row remembers its last few steps, and the next one is
-the blend of them that L-BFGS prescribes (in the compact form of Byrd, Nocedal and Schnabel, 1994).
-The blend's weights come from a few sums over the table; no rating ever leaves it.
+Players meet only through the heroines. So each player's line-ups are stored once, in one row. A pass
+reads these rows, finds each player's best rating for the heroines' present ones, and adds up the
+sums for one Newton step of the heroines. That takes a handful of passes however many players there
+are, and none of them shuffles or writes a line-up.
+
+Those sums grow with the square of the heroines. Where these are very many, players and heroines are
+rated alike instead, as rows of one table that each pass joins to the line-ups. Each row remembers its
+last few steps, and the next one is the blend of them that L-BFGS prescribes (in the compact form of
+Byrd, Nocedal and Schnabel, 1994). The blend's weights come from a few sums over the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ludomart.analytics.heroines import fought_battles
@@ -26,23 +33,148 @@ from ludomart.sources.scratch import materialize
 TOLERANCE = 1e-7
 MAX_PASSES = 500
 REMEMBERED_STEPS = 5
+# The most ratings that one Newton step solves for, and the most line-ups in a player's row.
+MAX_SHARED_RATINGS = 512
+MAX_LINEUPS_IN_ROW = 50_000
 
 _ROUNDING = 1e-12
+_SETTLED = 1e-9
+_CELLS_AT_ONCE = 1 << 20
 _PAST = range(REMEMBERED_STEPS)
 
 
 def strength_ratings(events: DataFrame, scope: Scope = DEFAULT_SCOPE, tolerance: float = TOLERANCE) -> DataFrame:
     """The ``battles`` and the ``odds`` (e to the rating) of every user and every heroine in a finished battle.
 
-    It ends when no rating, moved by itself, would change by more than ``tolerance``.
+    It ends when no rating would change by more than ``tolerance``.
+    """
+    teams = fought_battles(events, scope).groupBy("user_id", *named(team="sort_array(team)"))
+    lineups = materialize(teams.agg(*named(battles="count(*)", wins="count_if(won)")), "line-ups")
+    # A player with too many line-ups for one row is rated like a heroine, by sums over many rows.
+    busy = lineups.groupBy("user_id").agg(*named(battles="sum(battles)", count="count(*)"))
+    busy = busy.where(f"count > {MAX_LINEUPS_IN_ROW}").select("user_id", *named(heroine="string(NULL)"), "battles")
+    fielded = lineups.select(*named(user_id="bigint(NULL)", heroine="explode(team)"), "battles")
+    heroines = fielded.groupBy("user_id", "heroine").agg(*named(battles="sum(battles)"))
+    shared = heroines.union(busy).orderBy("user_id", "heroine").take(MAX_SHARED_RATINGS + 1)
+    if len(shared) > MAX_SHARED_RATINGS:
+        return _rated_in_one_table(lineups, tolerance)
+
+    players = materialize(_players(lineups, shared), "players")
+    ratings = _shared_ratings(players, len(shared), tolerance)
+
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fit = _Fit(batch, ratings)
+            battles = fit.by_player(fit.battles).astype(np.int64)
+            yield pa.record_batch({"user_id": batch["user_id"], "battles": battles, "odds": np.exp(fit.own)})
+
+    of_players = players.where("user_id IS NOT NULL").mapInArrow(rate, "user_id bigint, battles bigint, odds double")
+    of_shared = events.sparkSession.createDataFrame(
+        [(*row, odds) for row, odds in zip(shared, np.exp(ratings).tolist())],
+        "user_id bigint, heroine string, battles bigint, odds double",
+    )
+    return of_shared.unionByName(of_players, allowMissingColumns=True)
+
+
+def _players(lineups: DataFrame, shared: list[Row]) -> DataFrame:
+    """Each ``user_id`` with its ``lineups``, whose ``takers`` are places in ``shared``.
+
+    The line-ups of a user who is in ``shared`` have a row each, without an id.
     """
-    lineups = fought_battles(events, scope).groupBy("user_id", *named(team="sort_array(team)"))
+    names = F.array(*(F.lit(row.heroine) for row in shared)).cast("array<string>")
+    ids = F.array(*(F.lit(row.user_id) for row in shared)).cast("array<bigint>")
+    team = F.transform("team", lambda heroine: F.array_position(names, heroine) - 1)
+    placed = lineups.withColumns({"team": team, "place": F.array_position(ids, F.col("user_id")) - 1})
+    lineup = "struct(IF(place < 0, team, array_append(team, place)) AS takers, battles, wins)"
+    together = placed.where("place < 0").repartition("user_id").groupBy("user_id")
+    apart = placed.where("place >= 0").select(*named(user_id="bigint(NULL)", lineups=f"array({lineup})"))
+    return together.agg(*named(lineups=f"collect_list({lineup})")).union(apart)
+
+
+def _shared_ratings(players: DataFrame, count: int, tolerance: float) -> np.ndarray:
+    """The best ``count`` shared ratings, by Newton steps that are halved if they overshoot."""
+
+    def evaluated(ratings: np.ndarray) -> tuple[float, np.ndarray]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = sum((_Fit(batch, ratings).sums() for batch in batches), np.zeros(1))
+            cells = np.flatnonzero(totals)
+            yield pa.record_batch({"cell": cells, "total": totals[cells]})
+
+        parts = players.mapInArrow(add_up, "cell bigint, total double")
+        cells, totals = parts.groupBy("cell").sum("total").toArrow().columns
+        totals = np.bincount(cells.to_numpy(), totals.to_numpy(), 1 + count + count * count)
+        (loss,), slope, curvature = np.split(totals, [1, 1 + count])
+        step = -np.linalg.solve(curvature.reshape(count, count) + np.eye(count), slope + ratings)
+        return loss + ratings @ ratings / 2, step
+
+    ratings = np.zeros(count)
+    loss, step = evaluated(ratings)
+    for _ in range(MAX_PASSES):
+        if np.abs(step).max(initial=0) <= tolerance:
+            return ratings + step
+        trial_loss, next_step = evaluated(ratings + step)
+        if trial_loss <= loss * (1 + _ROUNDING):
+            ratings, loss, step = ratings + step, trial_loss, next_step
+        else:
+            step = step / 2
+    raise ArithmeticError(f"the ratings did not settle in {MAX_PASSES} passes")
+
+
+class _Fit:
+    """A batch of players, each at the ``own`` rating that is best beside the ``shared`` ones."""
+
+    def __init__(self, players: pa.RecordBatch, shared: np.ndarray) -> None:
+        takers, battles, wins = players["lineups"].flatten().flatten()
+        self.taker, self.battles, self.wins = takers.flatten().to_numpy(), battles.to_numpy(), wins.to_numpy()
+        self.player, self.lineup = _parents(players["lineups"]), _parents(takers)
+        self.has_own = players["user_id"].is_valid().to_numpy(zero_copy_only=False)
+        self.own, self.count = np.zeros(len(players)), len(shared)
+        of_team = np.bincount(self.lineup, shared[self.taker], len(takers))
+        for _ in range(MAX_PASSES):
+            self.z = self.own[self.player] + of_team
+            chance = (1 + np.tanh(self.z / 2)) / 2
+            self.surprise, self.variance = self.battles * chance - self.wins, self.battles * chance * (1 - chance)
+            step = -(self.by_player(self.surprise) + self.own) / (self.by_player(self.variance) + 1) * self.has_own
+            if np.abs(step).max(initial=0) <= _SETTLED:
+                return
+            # The curvature grows by no more than e to the step, so the logarithm of a Newton step never overshoots.
+            self.own += np.sign(step) * np.log1p(np.abs(step))
+        raise ArithmeticError(f"the players' ratings did not settle in {MAX_PASSES} steps")
+
+    def by_player(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the line-ups' ``values`` for each player."""
+        return np.bincount(self.player, values, len(self.own))
+
+    def sums(self) -> np.ndarray:
+        """The loss, then its slope and its curvature in the shared ratings, which the players' own ones follow."""
+        loss = (self.battles * np.logaddexp(0, self.z) - self.wins * self.z).sum() + (self.own**2).sum() / 2
+        slope = np.bincount(self.taker, self.surprise[self.lineup], self.count)
+        variance, player = self.variance[self.lineup], self.player[self.lineup]
+        give = self.has_own / np.sqrt(self.by_player(self.variance) + 1)
+        curvature = self._products(self.lineup, np.sqrt(variance)) - self._products(player, variance * give[player])
+        return np.concatenate([[loss], slope, curvature.ravel()])
+
+    def _products(self, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The products of each two columns of the matrix with ``values`` in rising ``rows``, by taker."""
+        products, height = np.zeros((self.count, self.count)), _CELLS_AT_ONCE // max(self.count, 1)
+        for first in range(0, rows.max(initial=-1) + 1, height):
+            part, size = slice(*np.searchsorted(rows, [first, first + height])), min(height, rows[-1] + 1 - first)
+            cells = (rows[part] - first) * self.count + self.taker[part]
+            block = np.bincount(cells, values[part], size * self.count).reshape(size, self.count)
+            products += block.T @ block
+        return products
+
+
+def _parents(lists: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def _rated_in_one_table(lineups: DataFrame, tolerance: float) -> DataFrame:
+    """The ratings for any number of heroines; no rating ever leaves the table."""
     heroines = "transform(team, heroine -> struct(bigint(NULL) AS user_id, heroine))"
     takers = f"array_prepend({heroines}, struct(user_id, string(NULL) AS heroine))"
-    members = lineups.agg(*named(battles="count(*)", wins="count_if(won)")).select(
-        *named(lineup="struct(user_id, team)", rated=f"explode({takers})"), "battles", "wins"
-    )
-    members = materialize(members, "line-ups")
+    members = lineups.select(*named(lineup="struct(user_id, team)", rated=f"explode({takers})"), "battles", "wins")
+    members = materialize(members, "members")
     rated = materialize(members.groupBy("rated").agg(*named(count="count(*)", battles="sum(battles)")), "rated")
     join = spreading_join("rated", "lineup", rated)
 

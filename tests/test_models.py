@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -48,6 +49,24 @@ def test_ratings_equal_one_dense_regression(spark, dirty_dir):
     assert {row[:2]: row[3] for row in result} == pytest.approx(dict(zip(rated, np.exp(best))), rel=1e-7)
 
 
+def test_passes_over_the_line_ups_write_nothing(spark, dirty_dir, monkeypatch):
+    written = Mock(wraps=ratings.materialize)
+    monkeypatch.setattr(ratings, "materialize", written)
+    assert ratings.strength_ratings(read_events(spark, dirty_dir)).count() > 10
+    assert written.call_count == 2
+
+
+@pytest.mark.parametrize("limit", ["MAX_SHARED_RATINGS", "MAX_LINEUPS_IN_ROW"])
+def test_ratings_are_the_same_with_very_many_heroines_or_line_ups_of_one_player(spark, dirty_dir, monkeypatch, limit):
+    def rated():
+        rows = tuples(ratings.strength_ratings(read_events(spark, dirty_dir), tolerance=1e-8))
+        return {row[:3]: row[3] for row in rows}
+
+    usual = rated()
+    monkeypatch.setattr(ratings, limit, 2)
+    assert rated() == pytest.approx(usual, rel=1e-7)
+
+
 def test_players_are_rated_without_any_heroines(events_of):
     rows = [event(1, 0, f"battle_{step}", result=result) for result in ("win", "lose") for step in ("start", "finish")]
     assert tuples(ratings.strength_ratings(events_of(rows))) == [(1, None, 2, 1.0)]
