@@ -14,17 +14,17 @@ def stored_ids(backlog: DataFrame, log: DataFrame) -> DataFrame:
 
     An anti join against the log itself would shuffle all its ids. Ids rise with time of receipt,
     so the backlog's id range skips most of the log's row groups, and the semi join leaves no more
-    rows than the backlog has.
+    rows than the backlog has. A backlog can be of any size, so its ids are merged and never broadcast.
     """
     offered = backlog.select("event_id")
     lowest, highest = offered.selectExpr("min(event_id)", "max(event_id)").first()
     in_range = "false" if lowest is None else f"event_id >= {lowest} AND event_id <= {highest}"
-    return log.select("event_id").where(in_range).join(offered, "event_id", "left_semi").distinct()
+    return log.select("event_id").where(in_range).join(offered.hint("merge"), "event_id", "left_semi").distinct()
 
 
 def new_rows(backlog: DataFrame, log: DataFrame) -> DataFrame:
     """The backlog's rows whose event id the log lacks, each once."""
-    return backlog.dropDuplicates(["event_id"]).join(stored_ids(backlog, log), "event_id", "left_anti")
+    return backlog.dropDuplicates(["event_id"]).join(stored_ids(backlog, log).hint("merge"), "event_id", "left_anti")
 
 
 def append_backlog(backlog: DataFrame, log: Table) -> None:

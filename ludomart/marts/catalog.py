@@ -62,7 +62,9 @@ class Mart:
     ) -> DataFrame:
         """The mart's rows, from the tables that ``read`` returns by name; see :func:`shared_load` for ``load``."""
         known = {"load": load()} if load and self.sequential else {}
-        return self.build(*map(read, self.reads), scope, **known)
+        # Users and marts grow with the log. Broadcast, they would pass through one process again for every mart.
+        tables = (read(name) if name == EVENTS else read(name).hint("merge") for name in self.reads)
+        return self.build(*tables, scope, **known)
 
     def in_order(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the order in which the mart is stored."""

@@ -8,11 +8,12 @@ import pytest
 
 from ludomart import DEFAULT_SCOPE
 from ludomart.analytics import audience, heroines, monetization
+from ludomart.ingest.backlog import new_rows
 from ludomart.marts.catalog import EVENTS, MARTS, USERS
 from ludomart.marts.users import user_data
 from ludomart.operators.running import event_steps, running_count, with_running
 from ludomart.session import default_settings
-from ludomart.sources.event_log import read_events
+from ludomart.sources.event_log import read_backlog, read_events, read_log
 from ludomart.sources.payload import IS_PLAIN
 from ludomart.sources.scratch import materialize
 from tests.dirty_data import HOT_USER
@@ -76,3 +77,13 @@ def test_a_hot_users_sequence_is_spread_over_all_tasks(tables):
     placed = numbered.selectExpr("user_id", "number", "spark_partition_id() AS task").toPandas()
     shares = placed.task[placed.user_id == HOT_USER].value_counts(normalize=True)
     assert len(shares) == 8 and shares.max() < 0.3
+
+
+@pytest.mark.parametrize("mart", [mart for mart in MARTS if USERS in mart.reads], ids=lambda mart: mart.name)
+def test_the_user_table_is_not_broadcast_for_each_mart(spark, dirty_dir, plan_of, mart):
+    events = read_events(spark, dirty_dir)
+    assert "Broadcast" not in plan_of(mart.rows({EVENTS: events, USERS: user_data(events)}.get, DEFAULT_SCOPE))
+
+
+def test_a_backlogs_ids_are_not_broadcast(spark, dirty_dir, plan_of):
+    assert "Broadcast" not in plan_of(new_rows(read_backlog(spark, dirty_dir), read_log(spark, dirty_dir)))
