@@ -21,9 +21,9 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that agree with one of ``keys`` in its columns, nulls included, and very rarely one more.
 
-    Keys are compared by hash, so that a broadcast has a known size however long their texts are.
+    Keys are compared by hash, and each is sent once, so a broadcast has a known size however long their texts are.
     """
-    hashes = broadcast_if_few(keys.select(F.xxhash64(*keys.columns).alias("_key")))
+    hashes = broadcast_if_few(keys.select(F.xxhash64(*keys.columns).alias("_key")).distinct())
     return rows.join(hashes, F.xxhash64(*keys.columns) == F.col("_key"), "left_semi")
 
 
