@@ -256,11 +256,13 @@ class Table:
         if not (view := self._view or version.view):
             return
         names = ", ".join(f"`{column}`" for column in _columns(version))
+        key = ", ".join(f"`{column}`" for column in version.key)
         same_key = " AND ".join(f"old.`{column}` <=> new.`{column}`" for column in version.key)
         rows = f"SELECT {names} FROM parquet.`{self.path}/data/{{{','.join(version.folders)}}}`"
         for folder in version.changes:
             change = f"parquet.`{self.path}/data/{folder}`"
-            rows = f"""SELECT {names} FROM ({rows}) AS old LEFT ANTI JOIN {change} AS new ON {same_key}
+            keys = f"(SELECT DISTINCT {key} FROM {change})"
+            rows = f"""SELECT {names} FROM ({rows}) AS old LEFT ANTI JOIN {keys} AS new ON {same_key}
                 UNION ALL SELECT {names} FROM {change} WHERE {DELETED} IS NOT TRUE"""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {view.rpartition('.')[0]}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")

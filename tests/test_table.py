@@ -142,3 +142,13 @@ def test_a_step_keeps_its_input_and_result_but_no_working_copies_even_if_it_fail
         materialize_step(spark, lambda: step("no_such_column"), "failed")
     assert copies and not any(path.exists() for path in copies)
     assert sorted(given.collect()) == [(0,), (1,), (2,)] and sorted(doubled.collect()) == [(0,), (2,), (4,)]
+
+
+def test_a_view_looks_up_each_changed_key_once(spark, tmp_path, capsys):
+    table = tables.Table(spark, str(tmp_path / "visits"), view="changed_keys.visits")
+    table.replace(spark.range(4).selectExpr("nullif(id, 0) AS user_id", "-1L AS visit"))
+    table.merge(spark.range(1000).selectExpr("nullif(id % 2, 0) AS user_id", "id AS visit"), ["user_id"])
+    served = spark.table("changed_keys.visits")
+    served.explain()
+    assert "HashAggregate(keys=[user_id" in capsys.readouterr().out.partition("BroadcastExchange")[2]
+    assert tuple(served.selectExpr("count(*)", "count_if(visit < 0)").first()) == (1002, 2)
