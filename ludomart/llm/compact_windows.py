@@ -8,13 +8,14 @@ it. Every passage within that span that holds the node has it as its min-hash: t
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from ludomart.llm.batches import bounds_of, owners, ranges, scrambled, utf8
+from ludomart.llm.batches import SLICE_BYTES, bounds_of, owners, ranges, scrambled, utf8
 
 _ODD_64, _ODD_32, _LOW_32 = 0x9E3779B97F4A7C15, 0x9E3779B9, (1 << 32) - 1
 _IS_LETTER = np.array([not bytes([byte]).isspace() for byte in range(256)])
@@ -37,12 +38,13 @@ class Windows(NamedTuple):
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all texts' shingles in a row, blind to the case of A to Z; and the bounds between the texts."""
     data, byte_bounds = utf8(texts)
-    in_word = _IS_LETTER[data]
+    in_word = np.frombuffer(data.tobytes().translate(_IS_LETTER.tobytes()), bool)
     after_word = np.concatenate([[False], in_word])
     after_word[byte_bounds] = False
     starts = np.flatnonzero(in_word & ~after_word[:-1])
     # A polynomial over each word's bytes, moved back to position 0. White space adds nothing.
-    terms = _BYTE_VALUES[data] * _powers(_ODD_64, len(data))
+    terms = _BYTE_VALUES.take(data)
+    terms *= _powers(_ODD_64, len(data))
     words = scrambled(np.add.reduceat(terms, starts) * _powers(pow(_ODD_64, -1, 1 << 64), len(data))[starts])
 
     rolled = words
@@ -54,6 +56,11 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
 
 
 def _powers(base: int, count: int) -> np.ndarray:
+    return _power_table(base, 1 << max(count, SLICE_BYTES).bit_length())[:count]
+
+
+@lru_cache(maxsize=2)
+def _power_table(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.broadcast_to(np.uint64(base), count))
 
 

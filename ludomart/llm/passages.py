@@ -21,8 +21,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial, reduce
-from itertools import groupby
-from statistics import median_low
+from itertools import groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +64,7 @@ _PROBES = pa.list_(pa.struct(dict.fromkeys(("shingle", "offset", "last_offset"),
 _HOLDERS_BY_PASS = (8, 64)
 _TILE_BYTES = 1 << 20
 _CELLS_AT_ONCE = 1 << 16
+_LOW_BITS = (1 << 18) - 1
 _HASH_BYTES = 8
 _ROUNDING = 1e-6
 
@@ -388,32 +388,39 @@ def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) ->
         return
     mine, others = own.tolist(), theirs.tolist()
     place_of = dict(zip(others, range(len(others))))
-    common = list(map(place_of.__contains__, mine))
-    if sum(common) < search.fewest_common:
+    places = np.fromiter(map(place_of.get, mine, repeat(-1)), np.int64, len(mine))
+    common = places >= 0
+    if np.count_nonzero(common) < search.fewest_common:
         return
+    shifts = places - np.arange(len(mine))
 
     def similarity_of(start: int, stop: int) -> float:
-        shift = median_low(place_of[mine[place]] - place for place in range(start, stop) if common[place])
+        ordered = np.sort(shifts[start:stop][common[start:stop]])
+        shift = int(ordered[(len(ordered) - 1) // 2])
         nearby = others[max(start + shift - search.width, 0) : stop + shift + search.width]
         passage = set(mine[start:stop])
-        places = [place for place, shingle in enumerate(nearby) if shingle in passage]
-        partner = set(nearby[places[0] : places[-1] + 1])
-        return len(passage & partner) / len(passage | partner)
+        shared = bytes(map(passage.__contains__, nearby))
+        partner = set(nearby[shared.find(1) : shared.rfind(1) + 1])
+        in_both = len(passage & partner)
+        return in_both / (len(passage) + len(partner) - in_both)
 
     for start, stop in _dense_runs(common, search):
         if (similarity := similarity_of(start, stop)) >= search.similarity:
             yield start, stop, similarity
             continue
-        for begin, end in _close_parts(np.array([place_of.get(shingle, -1) for shingle in mine[start:stop]]), search):
+        for begin, end in _close_parts(places[start:stop], search):
             if (similarity := similarity_of(start + begin, start + end)) >= search.similarity:
                 yield start + begin, start + end, similarity
 
 
-def _dense_runs(common: np.ndarray | list[bool], search: PassageSearch) -> Iterator[tuple[int, int]]:
+def _dense_runs(common: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
     """The runs in which the ``common`` shingles are dense enough for a passage. Fewer of them never give more."""
-    dense = np.flatnonzero(_moving_sums(common, search.width) >= search.fewest_common)
-    for start, stop in zip(*true_runs(coverage(dense, dense + search.width, len(common)) > 0)):
-        start, stop = start + np.flatnonzero(common[start:stop])[[0, -1]] + [0, 1]
+    (dense,) = (_moving_sums(common, search.width) >= search.fewest_common).nonzero()
+    if not len(dense):
+        return
+    flags, apart = common.tobytes(), dense[1:] - dense[:-1] > search.width
+    for first, last in zip([dense[0], *dense[1:][apart]], [*dense[:-1][apart], dense[-1]]):
+        start, stop = flags.find(1, first), flags.rfind(1, first, last + search.width) + 1
         if stop - start >= search.width:
             yield start, stop
 
@@ -438,8 +445,9 @@ def _close_parts(places: np.ndarray, search: PassageSearch) -> Iterator[tuple[in
             reached = stop
 
 
-def _moving_sums(values: np.ndarray | list[bool], width: int) -> np.ndarray:
-    sums = bounds_of(values)
+def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
+    sums = np.zeros(len(values) + 1, np.int64)
+    values.cumsum(dtype=np.int64, out=sums[1:])
     return sums[width:] - sums[: max(len(sums) - width, 0)]
 
 
@@ -466,11 +474,14 @@ def _exhaustive(stretches: DataFrame, offers: DataFrame, search: PassageSearch)
         return
     wanted = _shingle_spans(runs.select("shingles"), search.width).select("shingle").distinct()
     places = materialize(_shingle_spans(offers.drop("last"), search.width).join(wanted, "shingle", "semi"), "places")
+    # Spark applies a limit on the rank before the shuffle too, so no task gets all places of a frequent shingle.
+    ranked = places.select("*", *named(rank="row_number() OVER (PARTITION BY shingle ORDER BY source, offer, place)"))
+    ranked = materialize(ranked.where(f"rank <= {max(_HOLDERS_BY_PASS)}"), "earliest-places")
     for holders in _HOLDERS_BY_PASS:
         runs = materialize(_with_probes(runs, search, holders), "runs")
         if runs.isEmpty():
             return
-        matches = _stored(_earliest_matches, runs, places, offers, holders, search)
+        matches = _stored(_earliest_matches, runs, ranked, offers, holders, search)
         yield matches.drop("run")
         cuts = matches.groupBy("run").agg(*named(cuts="collect_set(array(start, stop))"))
         runs = runs.drop("probes").join(cuts, "run", "left")
@@ -488,12 +499,10 @@ def _excerpt(start: str, stop: str) -> str:
 
 
 def _earliest_matches(
-    runs: DataFrame, places: DataFrame, offers: DataFrame, holders: int, search: PassageSearch
+    runs: DataFrame, ranked: DataFrame, offers: DataFrame, holders: int, search: PassageSearch
 ) -> DataFrame:
     """The matches of each ``run`` with the first ``holders`` of each of its probes."""
-    # Spark applies such a limit before the shuffle too, so no task gets all places of a frequent shingle.
-    rank = named(rank="row_number() OVER (PARTITION BY shingle ORDER BY source, offer, place)")
-    earliest = places.select("*", *rank).where(f"rank <= {holders}")
+    earliest = ranked.where(f"rank <= {holders}")
     slack = f"bigint(ceil(size * {search.slack}D))"
     extent = named(first=f"greatest(lowest - {slack}, 0)", stop=f"highest + size + {slack}")
     claims = (
@@ -528,11 +537,15 @@ def _aligned_runs(
 
     ``theirs`` is that offer from its place ``first`` on.
     """
-    found, excerpts, slack = set(), set(), math.ceil(len(own) * search.slack)
+    found, slack, extents = set(), math.ceil(len(own) * search.slack), []
     for _, near in groupby(shifts, lambda shift: shift // search.width):
         near = list(near)
-        excerpts.add((max(near[0] - first - slack, 0), min(near[-1] - first + len(own) + slack, len(theirs))))
-    for begin, end in sorted(excerpts):
+        extents.append((max(near[0] - first - slack, 0), near[-1] - first + len(own) + slack))
+    if len(extents) > 1:
+        # Excerpts that differ only beyond their first and last common shingle give the same runs.
+        common = np.flatnonzero(_positions(np.sort(own), theirs) >= 0)
+        extents = sorted({(common[a], common[b - 1] + 1) for a, b in np.searchsorted(common, extents) if a < b})
+    for begin, end in extents:
         found.update(similar_runs(own, theirs[begin:end], search))
         if any(stop - start == len(own) for start, stop, _ in found):
             break
@@ -666,10 +679,13 @@ def _shingle_spans(stretches: DataFrame, width: int) -> DataFrame:
             data, bounds = utf8(batch["shingles"])
             shingles, sizes = np.frombuffer(data.tobytes(), np.int64), np.diff(bounds) // _HASH_BYTES
             owner, place = np.repeat(np.arange(len(sizes)), sizes), ranges(np.zeros_like(sizes), sizes)
-            order = np.argsort(shingles, kind="stable")
-            apart = (np.diff(shingles[order]) != 0) | (np.diff(owner[order]) != 0) | (np.diff(order) > width)
-            last_place = np.full(len(order), -1)
-            last_place[order[np.append(True, apart)]] = place[order[np.append(apart, True)]]
+            # Few shingles share their low bits with another, and only those have to be sorted.
+            low_bits = (shingles + owner) & _LOW_BITS
+            order = np.flatnonzero(np.bincount(low_bits)[low_bits] > 1)
+            order, last_place = order[np.argsort(shingles[order], kind="stable")], place.copy()
+            goes_on = (np.diff(shingles[order]) == 0) & (np.diff(owner[order]) == 0) & (np.diff(order) <= width)
+            firsts, lasts = true_runs(goes_on)
+            last_place[order[1:][goes_on]], last_place[order[firsts]] = -1, place[order[lasts]]
             opens = last_place >= 0
             spans = {"shingle": shingles[opens], "place": place[opens], "last_place": last_place[opens]}
             yield pa.record_batch(spans | {name: batch[name].take(owner[opens]) for name in others.names})
