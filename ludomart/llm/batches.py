@@ -76,6 +76,19 @@ def lists(bounds: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def tuple_lists(column: pa.ListArray) -> list[list[tuple]]:
+    """An Arrow column of lists of structs as lists of tuples; a null is empty."""
+    rows = list(zip(*(field.to_pylist() for field in column.flatten().flatten())))
+    bounds = bounds_of(column.value_lengths().fill_null(0).to_numpy())
+    return [rows[start:stop] for start, stop in pairwise(bounds.tolist())]
+
+
+def binaries(bounds: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """An Arrow column of bytes: those of the ``values`` between each two ``bounds``."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.view(np.uint8))])
+
+
 def structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """An Arrow column of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

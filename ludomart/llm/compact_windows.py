@@ -3,6 +3,7 @@
 In the Cartesian tree of a text's shingle hashes, each node is the smallest hash of the span below
 it. Every passage within that span that holds the node has it as its min-hash: the span is a
 *compact window*. Only nodes that span a whole passage matter, about two per passage length.
+They are just the minima of the shortest passages, so they are found without growing the rest of the tree.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ import pyarrow as pa
 from ludomart.llm.batches import SLICE_BYTES, bounds_of, owners, ranges, scrambled, utf8
 
 _ODD_64, _ODD_32, _LOW_32 = 0x9E3779B97F4A7C15, 0x9E3779B9, (1 << 32) - 1
+# The terms of this many bytes fit into a processor's cache.
+_CACHED_BYTES = 1 << 14
 _IS_LETTER = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _BYTE_VALUES = scrambled(np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64) + 1) * _IS_LETTER
 
@@ -43,8 +46,10 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     after_word[byte_bounds] = False
     starts = np.flatnonzero(in_word & ~after_word[:-1])
     # A polynomial over each word's bytes, moved back to position 0. White space adds nothing.
-    terms = _BYTE_VALUES.take(data)
-    terms *= _powers(_ODD_64, len(data))
+    terms, powers = np.empty(len(data), np.uint64), _powers(_ODD_64, len(data))
+    for start in range(0, len(data), _CACHED_BYTES):
+        part = slice(start, start + _CACHED_BYTES)
+        np.multiply(_BYTE_VALUES.take(data[part]), powers[part], out=terms[part])
     words = scrambled(np.add.reduceat(terms, starts) * _powers(pow(_ODD_64, -1, 1 << 64), len(data))[starts])
 
     rolled = words
@@ -71,14 +76,32 @@ def compact_windows(shingles: np.ndarray, bounds: np.ndarray, width: int, hashes
 
 def windows_by_function(shingles: np.ndarray, bounds: np.ndarray, width: int, hashes: int) -> Iterator[Windows]:
     """The windows under each hash function; their ranges of starts cover each passage of ``width`` exactly once."""
-    places = np.arange(len(shingles)) - np.repeat(bounds[:-1], np.diff(bounds))
-    # The low bits tell where a minimum stands. They are scattered, so that equal shingles make a balanced tree.
-    scattered = (places.astype(np.uint64) * _ODD_32) & _LOW_32
-    for seed in scrambled(np.arange(1, hashes + 1, dtype=np.uint64)):
-        permuted = shingles * (seed | 1)
-        left, center, right = _cartesian_nodes((permuted >> 32 << 32) | scattered, places, bounds, width)
-        starts = np.maximum(left, center - width + 1), np.minimum(center, right - width)
-        yield Windows(permuted[center].view(np.int64), center, *starts)
+    sizes = np.diff(bounds)
+    places = np.arange(len(shingles)) - np.repeat(bounds[:-1], sizes)
+    room = (np.repeat(sizes - width, sizes) - places)[: max(len(shingles) - width + 1, 0)]
+    fits, opens_text, scattered = room >= 0, places[: len(room)] == 0, _scattered(places)
+    for seed in scrambled(np.arange(1, hashes + 1, dtype=np.uint64)) | 1:
+        smallest = _moving_minima(_as_keys(shingles * seed, scattered), width)
+        opens = opens_text.copy()
+        opens[1:] |= smallest[1:] != smallest[:-1]
+        first = np.flatnonzero(opens & fits)
+        last = np.minimum(np.append(first, len(room))[1:] - 1, first + room[first])
+        center = first - places[first] + ((smallest[first] * pow(_ODD_32, -1, 1 << 32)) & _LOW_32).astype(np.int64)
+        yield Windows((shingles[center] * seed).view(np.int64), center, first, last)
+
+
+def distinct_windows(windows: Windows, bounds: np.ndarray) -> Windows:
+    """Of the :func:`compact_windows` of a text that have one signature, the first among the highest in their tree."""
+    owner = owners(bounds, windows.center)
+    kinds = windows.signature.view(np.uint64) + scrambled(owner.astype(np.uint64))
+    opens_tree, order = windows.first_start == bounds[owner], np.argsort(kinds)
+    tree = np.cumsum(opens_tree)
+    tied = np.isin(tree, tree[order[1:][np.diff(kinds[order]) == 0]], kind="table")
+    nodes = np.flatnonzero(tied)
+    keys = _as_keys(windows.signature[nodes].view(np.uint64), _scattered(windows.center[nodes] - bounds[owner[nodes]]))
+    nodes = nodes[_level_order(keys, np.append(np.flatnonzero(opens_tree[nodes]), len(nodes)))]
+    _, once = np.unique(kinds[nodes], True)
+    return windows.take(np.append(np.flatnonzero(~tied), nodes[once]))
 
 
 def joint_signatures(
@@ -102,14 +125,33 @@ def joint_signatures(
     return np.concatenate(signatures), np.concatenate(centers)
 
 
-def _cartesian_nodes(keys: np.ndarray, places: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
-    """Start, minimum and end of the nodes that span ``width`` keys or more; all trees grow together, level by level."""
-    keys = np.append(keys, np.uint64(0))
-    spans, nodes = np.column_stack([bounds[:-1], bounds[1:]]), [np.empty((3, 0), np.int64)]
-    while len(spans := spans[spans[:, 1] - spans[:, 0] >= width]):
+def _scattered(places: np.ndarray) -> np.ndarray:
+    return (places.astype(np.uint64) * _ODD_32) & _LOW_32
+
+
+def _as_keys(hashes: np.ndarray, scattered: np.ndarray) -> np.ndarray:
+    """Overwrite the low bits with the places. Those are ``scattered``, so that equal shingles make a balanced tree."""
+    hashes &= _LOW_32 << 32
+    hashes |= scattered
+    return hashes
+
+
+def _moving_minima(keys: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each ``width`` keys in a row, from runs that double in length."""
+    covered = 1
+    while step := min(covered, width - covered):
+        keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
+    return keys
+
+
+def _level_order(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The nodes of the Cartesian trees of the keys between each two ``bounds``; all grow together, level by level."""
+    order, ranks = np.argsort(keys), np.zeros(len(keys) + 1, np.int64)
+    ranks[order] = np.arange(len(keys))
+    spans, levels = np.column_stack([bounds[:-1], bounds[1:]]), [order[:0]]
+    while len(spans := spans[spans[:, 1] > spans[:, 0]]):
         left, right = spans.T
-        smallest = np.minimum.reduceat(keys[: right[-1] + 1], spans.ravel())[::2]
-        center = left - places[left] + ((smallest * pow(_ODD_32, -1, 1 << 32)) & _LOW_32).astype(np.int64)
-        nodes.append(np.array([left, center, right]))
+        center = order[np.minimum.reduceat(ranks[: right[-1] + 1], spans.ravel())[::2]]
+        levels.append(center)
         spans = np.column_stack([left, center, center + 1, right]).reshape(-1, 2)
-    return np.concatenate(nodes, axis=1)
+    return np.concatenate(levels)

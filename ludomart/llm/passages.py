@@ -26,7 +26,6 @@ from itertools import groupby, repeat
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from ludomart.functions import named
 from ludomart.llm.batches import (
@@ -40,10 +39,18 @@ from ludomart.llm.batches import (
     sliced,
     structs,
     true_runs,
+    tuple_lists,
     utf8,
 )
-from ludomart.llm.compact_windows import compact_windows, joint_signatures, shingle_hashes, windows_by_function
+from ludomart.llm.compact_windows import (
+    compact_windows,
+    distinct_windows,
+    joint_signatures,
+    shingle_hashes,
+    windows_by_function,
+)
 from ludomart.llm.documents import boxed, identity, unboxed
+from ludomart.llm.holders import Entries, HolderLookup, buckets_for
 from ludomart.operators.skew import join_spread
 from ludomart.sources.scratch import materialize, materialize_step, materialized
 
@@ -54,6 +61,8 @@ _EXTENT = dict.fromkeys(("start", "stop", "source"), pa.int64())
 _MATCHES = pa.list_(pa.struct(_EXTENT | {"similarity": pa.float64(), "loose_ends": pa.list_(pa.int64())}))
 _STRETCH = "start bigint, shingles binary, borrowed binary"
 _STRETCHES = pa.struct({"start": pa.int64(), "shingles": pa.binary(), "borrowed": pa.binary()})
+_REST = "start bigint, left binary, passages binary"
+_RESTS = pa.struct({"start": pa.int64(), "left": pa.binary(), "passages": pa.binary()})
 _GAP = "start bigint, shingles binary"
 _GAPS = pa.list_(pa.struct({"start": pa.int64(), "shingles": pa.binary()}))
 _RUN = f"{_GAP}, counts binary, uncut binary"
@@ -153,51 +162,47 @@ def _stored(step: Callable[..., DataFrame], rows: DataFrame, *arguments) -> Data
 
 def _matches(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """All matches: ``key``, ``start``, ``stop``, ``source`` and ``similarity``."""
-    with materialized(_suspects(texts, _stored(_shared_signatures, texts, search), search), "suspects") as suspects:
+    buckets = buckets_for(texts)
+    shared = _stored(_shared_signatures, texts, search, buckets)
+    with materialized(_suspects(texts, shared, search), "suspects") as suspects:
         claims = suspects.selectExpr("key", "start", "inline(claims)")
         unmatched = suspects.drop("claims").select("*", *named(matches=f"CAST(array() AS array<{_MATCH}>)"))
         verified = materialize(_verified(unmatched, claims, search), "verified")
         offers = materialize(_distinct_stretches(suspects), "offers")
-    verbatim = _stored(_verbatim, verified, search)
-    rematched = _stored(_rematched, _unsettled(verified), search)
+    verbatim = _stored(_verbatim, verified, search, buckets)
+    rematched = _stored(_rematched, _unsettled(verified), search, buckets)
     settled = verified.where("unsettled IS NULL").drop("rest")
     matches = settled.union(rematched).selectExpr("key", "inline(matches)").drop("loose_ends")
-    return reduce(DataFrame.union, _exhaustive(_unsettled(rematched), offers, search), matches.union(verbatim))
+    return reduce(DataFrame.union, _exhaustive(_unsettled(rematched), offers, search, buckets), matches.union(verbatim))
 
 
-def _signatures(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each ``signature`` of each ``doc_id`` once, with a ``place`` where it stands."""
+def _signatures(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[Entries]:
+    """Each signature of each ``doc_id`` once, as a ``hash`` with a ``place`` where it stands."""
+    for batch in sliced(batches):
+        shingles, bounds = shingle_hashes(batch["text"], search.shingle_words)
+        windows = distinct_windows(compact_windows(shingles, bounds, search.width, search.hashes), bounds)
+        owner = owners(bounds, windows.center)
+        place = windows.center - bounds[owner]
+        yield {"hash": windows.signature, "doc_id": batch["doc_id"].to_numpy()[owner], "place": place}
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            shingles, bounds = shingle_hashes(batch["text"], search.shingle_words)
-            windows = compact_windows(shingles, bounds, search.width, search.hashes)
-            owner = owners(bounds, windows.center)
-            _, once = np.unique(windows.signature.view(np.uint64) + scrambled(owner.astype(np.uint64)), True)
-            once = once[np.argsort(windows.center[once])]
-            place = (windows.center - bounds[owner])[once].astype(np.int32)
-            yield pa.record_batch(
-                {"doc_id": batch["doc_id"].take(owner[once]), "signature": windows.signature[once], "place": place}
-            )
 
-    return texts.mapInArrow(sign, "doc_id bigint, signature bigint, place int")
+def _held_earlier(found: Entries) -> np.ndarray:
+    return found["source"] < found["doc_id"]
 
 
-def _held_by_several(rows: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` another document has too, and where it first stands: ``source``, ``source_place``."""
-    holders = rows.groupBy(key).agg(
-        *named(source="min(doc_id)", source_place="min_by(place, doc_id)", last="max(doc_id)", count="count(*)")
-    )
-    several = materialize(holders.where("source < last").drop("last"), "holders")
-    return join_spread(rows, several.drop("count"), key, "doc_id", counts=several)
+def _held_by_several(found: Entries) -> np.ndarray:
+    return found["source"] < found["last"]
+
 
+def _shared_signatures(texts: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
+    """Each ``doc_id`` with its ``shared`` signatures, if they are enough to make any of it suspect.
 
-def _shared_signatures(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each ``doc_id`` with the list of its ``shared`` signatures, if they are enough to make any of it suspect."""
-    signatures = materialize(_signatures(texts, search), "signatures")
-    shared = named(shared="collect_set(struct(signature, source, source_place))")
-    listed = _held_by_several(signatures, "signature").groupBy("doc_id").agg(*shared)
-    return listed.where(f"size(shared) >= {search.votes}")
+    They are packed as triples: a signature, the document that first holds it, and its place there.
+    """
+    lookup = HolderLookup(buckets)
+    signatures = lookup.packs(texts, partial(_signatures, search=search))
+    listed = lookup.answers_by_document(signatures, _held_by_several, "hash", "source", "source_place")
+    return listed.where(f"length(entries) >= {3 * _HASH_BYTES * search.votes}").withColumnRenamed("entries", "shared")
 
 
 def _suspects(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> DataFrame:
@@ -210,9 +215,9 @@ def _suspects(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> Dat
         for batch in sliced(batches):
             shingles, bounds = shingle_hashes(batch["text"], search.shingle_words)
             windows = compact_windows(shingles, bounds, search.width, search.hashes)
-            signatures, sources, source_places = (field.to_numpy() for field in batch["shared"].flatten().flatten())
+            signatures, sources, source_places = utf8(batch["shared"])[0].view(np.int64).reshape(-1, 3).T
             order = np.argsort(signatures)
-            entry = order[np.searchsorted(signatures, windows.signature, sorter=order) % len(order)]
+            entry = order.take(np.searchsorted(signatures[order], windows.signature), mode="clip")
             is_shared = signatures[entry] == windows.signature
             windows, entry = windows.take(is_shared), entry[is_shared]
 
@@ -227,7 +232,7 @@ def _suspects(texts: DataFrame, shared: DataFrame, search: PassageSearch) -> Dat
             owner, starts, stops = owner[opens], starts[opens], stops[np.roll(opens, -1)]
 
             later = sources[entry] < batch["key"].field("doc_id").to_numpy()[owners(bounds, windows.center)]
-            anchors = windows.center[later], sources[entry[later]], source_places[entry[later]].astype(np.int64)
+            anchors = windows.center[later], sources[entry[later]], source_places[entry[later]]
             borrowed = np.bincount(windows.center[later], minlength=len(shingles)).astype(np.uint8)
             yield pa.record_batch(
                 {
@@ -265,16 +270,16 @@ def _claims(
     return lists(np.searchsorted(stretch[firsts], np.arange(len(starts) + 1)), claims)
 
 
-def _rematched(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+def _rematched(stretches: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
     """The ``stretches`` after a second matching, among themselves: ``key``, ``matches`` and ``unsettled``."""
-    claims = materialize(_joint_claims(stretches.drop("matches"), search), "claims")
+    claims = materialize(_joint_claims(stretches.drop("matches"), search, buckets), "claims")
     return _verified(stretches, claims, search).drop("rest")
 
 
-def _joint_claims(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+def _joint_claims(stretches: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
     """The claims of borrowed passages on the first of these ``stretches`` with each combination of their min-hashes."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
         for batch in sliced(batches, "shingles"):
             shingles = [np.frombuffer(packed, np.uint64) for packed in batch["shingles"].to_pylist()]
             bounds = bounds_of([len(each) for each in shingles])
@@ -284,12 +289,14 @@ def _joint_claims(stretches: DataFrame, search: PassageSearch) -> DataFrame:
             by_function = windows_by_function(np.concatenate(shingles), bounds, search.width, search.hashes)
             signatures, centers = joint_signatures(by_function, starts, borrowed > 0, search.votes)
             owner = owners(bounds, centers)
-            holders = {name: batch[name].take(owner) for name in ("key", "start")}
-            yield pa.record_batch(holders | {"signature": signatures, "offset": centers - bounds[owner]})
-
-    signed = stretches.mapInArrow(sign, f"{_KEY}, start bigint, signature bigint, offset bigint")
-    placed = materialize(signed, "joint-signatures").select("*", "key.doc_id", *named(place="start + offset"))
-    shared = _held_by_several(placed, "signature")
+            key = {name: batch["key"].field(name).to_numpy()[owner] for name in ("doc_id", "content")}
+            start = batch["start"].to_numpy()[owner]
+            yield key | {"hash": signatures, "start": start, "place": start + centers - bounds[owner]}
+
+    lookup = HolderLookup(buckets, content=np.int64, start=np.int32)
+    placed = named(key=identity("content"), start="bigint(start)", offset="bigint(place - start)")
+    later = lookup.answers(lookup.packs(stretches, sign), _held_earlier)
+    later = later.select(*placed, "place", "source", *named(source_place="bigint(source_place)"))
     # Signatures that keep their distance in both documents belong to one passage.
     aligned = named(shift=f"floor((place - source_place) / {search.width})")
     extents = named(
@@ -298,12 +305,13 @@ def _joint_claims(stretches: DataFrame, search: PassageSearch) -> DataFrame:
         source_start=f"min(source_place) - {search.width}",
         source_stop=f"max(source_place) + {search.width}",
     )
-    return shared.where("source < doc_id").groupBy("key", "start", "source", *aligned).agg(*extents).drop("shift")
+    return later.groupBy("key", "start", "source", *aligned).agg(*extents).drop("shift")
 
 
 def _verified(suspects: DataFrame, claims: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each suspect's ``key``, its ``matches``, and the ``rest``: a hash of each shortest passage outside them.
+    """Each suspect's ``key``, its ``matches``, and the ``rest``: the shortest passages outside them.
 
+    Of those, ``passages`` has the hashes, and ``left`` marks the places, with a flag for each from ``start`` on.
     The ``matches`` that a suspect came with are kept.
     ``unsettled`` holds the stretch again if one of its borrowed passages is left whole, or a match may go on.
     """
@@ -321,24 +329,22 @@ def _verified(suspects: DataFrame, claims: DataFrame, search: PassageSearch) ->
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "shingles"):
-            matches, places, hashes, unsettled = [], [], [], []
-            columns = batch.select(["start", "shingles", "borrowed", "matches", "excerpts"]).to_pydict()
-            for start, packed, borrowed, known, excerpts in zip(*columns.values()):
+            matches, rest, unsettled = [], [], []
+            columns = batch.select(["start", "shingles", "borrowed"]).to_pydict().values()
+            listed = tuple_lists(batch["matches"]), tuple_lists(batch["excerpts"])
+            for start, packed, borrowed, known, excerpts in zip(*columns, *listed):
                 shingles = np.frombuffer(packed, np.int64)
-                found, uncut, cut_short = _compare(shingles, excerpts or [], search)
-                rest = np.flatnonzero(uncut)
+                found, uncut, cut_short = _compare(shingles, excerpts, search)
                 doubtful = _borrowed_within(uncut >= (1 if cut_short else search.width), borrowed, search)
                 unsettled.append((start, packed, doubtful.tobytes()) if doubtful.any() else None)
                 found = [(start + a, start + b, *about) for a, b, *about in found]
-                matches.append([tuple(match.values()) for match in known] + found)
-                places.append(start + rest)
-                hashes.append(_moving_sums(shingles, search.width)[rest])
-            rest = structs(place=np.concatenate(places), passage=np.concatenate(hashes))
-            rest = lists(bounds_of([len(each) for each in places]), rest)
-            results = batch["key"], pa.array(matches, _MATCHES), rest, pa.array(unsettled, _STRETCHES)
+                matches.append(known + found)
+                left = uncut > 0
+                rest.append((start, left.tobytes(), _moving_sums(shingles, search.width)[left].tobytes()))
+            results = batch["key"], pa.array(matches, _MATCHES), pa.array(rest, _RESTS), pa.array(unsettled, _STRETCHES)
             yield pa.record_batch(list(results), ["key", "matches", "rest", "unsettled"])
 
-    left_over = f"rest array<struct<place: bigint, passage: bigint>>, unsettled struct<{_STRETCH}>"
+    left_over = f"rest struct<{_REST}>, unsettled struct<{_STRETCH}>"
     with_evidence = suspects.join(evidence, ["key", "start"], "left")
     return with_evidence.mapInArrow(verify, f"{_KEY}, matches array<{_MATCH}>, {left_over}")
 
@@ -347,7 +353,7 @@ def _unsettled(verified: DataFrame) -> DataFrame:
     return verified.where("unsettled IS NOT NULL").select("key", "unsettled.*", "matches")
 
 
-def _compare(shingles: np.ndarray, excerpts: list[dict], search: PassageSearch) -> tuple[list[tuple], np.ndarray, bool]:
+def _compare(shingles: np.ndarray, excerpts: list[tuple], search: PassageSearch) -> tuple[list, np.ndarray, bool]:
     """A stretch's matches, the shingles that they leave of each shortest passage, and whether one was cut short.
 
     That is the case if it ends near the end of what was compared, and no other match takes over.
@@ -355,7 +361,7 @@ def _compare(shingles: np.ndarray, excerpts: list[dict], search: PassageSearch)
     """
     found, loose_ends, uncovered = [], [], np.ones(len(shingles), bool)
     near = search.width * (1 - search.similarity) + 1
-    for source, begin, end, theirs in map(dict.values, excerpts):
+    for source, begin, end, theirs in excerpts:
         for a, b, similarity in similar_runs(shingles[begin:end], np.frombuffer(theirs, np.int64), search):
             start, stop = begin + a, begin + b
             uncovered[start:stop] = False
@@ -372,6 +378,8 @@ def _compare(shingles: np.ndarray, excerpts: list[dict], search: PassageSearch)
 def _borrowed_within(passages: np.ndarray, borrowed: bytes, search: PassageSearch) -> np.ndarray:
     """``borrowed``, but 0 outside those of the marked shortest ``passages`` in which it adds up to enough votes."""
     counts = np.frombuffer(borrowed, np.uint8)
+    if not np.count_nonzero(counts) or not np.count_nonzero(passages):
+        return np.zeros(len(counts), np.uint8)
     starts = np.flatnonzero(passages & (_moving_sums(counts, search.width) >= search.votes))
     return counts * (coverage(starts, starts + search.width, len(counts)) > 0)
 
@@ -386,19 +394,27 @@ def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) ->
     if len(own) >= search.width and own.tobytes() in theirs.tobytes():
         yield 0, len(own), 1.0
         return
-    mine, others = own.tolist(), theirs.tolist()
-    place_of = dict(zip(others, range(len(others))))
-    places = np.fromiter(map(place_of.get, mine, repeat(-1)), np.int64, len(mine))
-    common = places >= 0
+    if not len(theirs):
+        return
+    order = theirs.argsort(kind="stable")
+    ordered = theirs[order]
+    nearest = ordered.searchsorted(own, "right") - 1
+    common = ordered[nearest] == own
     if np.count_nonzero(common) < search.fewest_common:
         return
-    shifts = places - np.arange(len(mine))
+    places, recurring = np.where(common, order[nearest], -1), _has_repeats(ordered) or _has_repeats(np.sort(own))
 
     def similarity_of(start: int, stop: int) -> float:
-        ordered = np.sort(shifts[start:stop][common[start:stop]])
-        shift = int(ordered[(len(ordered) - 1) // 2])
-        nearby = others[max(start + shift - search.width, 0) : stop + shift + search.width]
-        passage = set(mine[start:stop])
+        (offsets,) = common[start:stop].nonzero()
+        held = places[start:stop][offsets]
+        first = int(np.sort(held - offsets)[(len(held) - 1) // 2])
+        low, high = max(first - search.width, 0), first + stop - start + search.width
+        if not recurring:
+            # Where no shingle recurs, the sizes of both sets follow from their ends.
+            held.sort()
+            held = held[slice(*held.searchsorted((low, high)))]
+            return len(held) / int(stop - start + held[-1] - held[0] + 1 - len(held))
+        passage, nearby = set(own[start:stop].tolist()), theirs[low:high].tolist()
         shared = bytes(map(passage.__contains__, nearby))
         partner = set(nearby[shared.find(1) : shared.rfind(1) + 1])
         in_both = len(passage & partner)
@@ -413,6 +429,10 @@ def similar_runs(own: np.ndarray, theirs: np.ndarray, search: PassageSearch) ->
                 yield start + begin, start + end, similarity
 
 
+def _has_repeats(ordered: np.ndarray) -> bool:
+    return np.count_nonzero(ordered[1:] == ordered[:-1]) > 0
+
+
 def _dense_runs(common: np.ndarray, search: PassageSearch) -> Iterator[tuple[int, int]]:
     """The runs in which the ``common`` shingles are dense enough for a passage. Fewer of them never give more."""
     (dense,) = (_moving_sums(common, search.width) >= search.fewest_common).nonzero()
@@ -451,11 +471,22 @@ def _moving_sums(values: np.ndarray, width: int) -> np.ndarray:
     return sums[width:] - sums[: max(len(sums) - width, 0)]
 
 
-def _verbatim(verified: DataFrame, search: PassageSearch) -> DataFrame:
+def _verbatim(verified: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
     """Matches for the passages left over that an earlier document has left over too."""
-    rest = verified.selectExpr("key", "key.doc_id", "inline(rest)")
-    later = _held_by_several(rest, "passage").where("source < doc_id")
-    return later.select("key", *named(start="place", stop=f"place + {search.width}", source="source", similarity="1D"))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        for batch in sliced(batches, "passages"):
+            left, bounds = utf8(batch["left"])
+            hashes, byte_bounds = utf8(batch["passages"])
+            each = partial(np.repeat, repeats=np.diff(byte_bounds) // _HASH_BYTES)
+            place = np.flatnonzero(left) + each(batch["start"].to_numpy() - bounds[:-1])
+            key = {name: each(batch[name].to_numpy()) for name in ("doc_id", "content")}
+            yield key | {"hash": hashes.view(np.int64), "place": place}
+
+    lookup = HolderLookup(buckets, content=np.int64)
+    later = lookup.answers(lookup.packs(verified.select("key.*", "rest.*"), unpack), _held_earlier)
+    extent = named(start="bigint(place)", stop=f"bigint(place) + {search.width}")
+    return later.select(*named(key=identity("content")), *extent, "source", *named(similarity="1D"))
 
 
 def _distinct_stretches(suspects: DataFrame) -> DataFrame:
@@ -464,16 +495,15 @@ def _distinct_stretches(suspects: DataFrame) -> DataFrame:
     return holders.select("*", *named(offer="xxhash64(shingles)"))
 
 
-def _exhaustive(stretches: DataFrame, offers: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
+def _exhaustive(stretches: DataFrame, offers: DataFrame, search: PassageSearch, buckets: int) -> Iterator[DataFrame]:
     """Matches for the passages that are still whole in ``stretches``, with any place of the earlier ``offers``.
 
     One partner is enough to cut a word, so a passage that has thousands meets only the earliest few.
     """
-    runs = _stored(_borrowed_runs, stretches, offers, search)
+    runs = _stored(_borrowed_runs, stretches, offers, search, buckets)
     if runs.isEmpty():
         return
-    wanted = _shingle_spans(runs.select("shingles"), search.width).select("shingle").distinct()
-    places = materialize(_shingle_spans(offers.drop("last"), search.width).join(wanted, "shingle", "semi"), "places")
+    places = _stored(_places, runs, offers, search, buckets)
     # Spark applies a limit on the rank before the shuffle too, so no task gets all places of a frequent shingle.
     ranked = places.select("*", *named(rank="row_number() OVER (PARTITION BY shingle ORDER BY source, offer, place)"))
     ranked = materialize(ranked.where(f"rank <= {max(_HOLDERS_BY_PASS)}"), "earliest-places")
@@ -490,6 +520,17 @@ def _exhaustive(stretches: DataFrame, offers: DataFrame, search: PassageSearch)
         yield _stored(_all_matches, runs, places, offers, search)
 
 
+def _places(runs: DataFrame, offers: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
+    """Where each ``shingle`` of the ``runs`` stands: ``offer``, ``source``, ``place`` and ``last_place``."""
+    lookup = HolderLookup(buckets, last_place=np.int32, offer=np.int64)
+    spans = partial(_shingle_spans, width=search.width)
+    wanted = lookup.packs(runs.select("shingles"), spans, asks=False)
+    offered = lookup.packs(offers.selectExpr("source AS doc_id", "offer", "shingles"), spans, holds=False)
+    places = lookup.answers(wanted.union(offered), lambda found: found["count"] > 0)
+    extent = named(place="bigint(place)", last_place="bigint(last_place)")
+    return places.select(*named(shingle="hash", source="doc_id"), "offer", *extent)
+
+
 def _probes(runs: DataFrame) -> DataFrame:
     return runs.selectExpr("run", "key.doc_id", f"length(shingles) DIV {_HASH_BYTES} AS size", "inline(probes)")
 
@@ -537,8 +578,8 @@ def _aligned_runs(
 
     ``theirs`` is that offer from its place ``first`` on.
     """
-    found, slack, extents = set(), math.ceil(len(own) * search.slack), []
-    for _, near in groupby(shifts, lambda shift: shift // search.width):
+    found, slack, width, extents = set(), math.ceil(len(own) * search.slack), search.width, []
+    for _, near in groupby(shifts, lambda shift: shift // width):
         near = list(near)
         extents.append((max(near[0] - first - slack, 0), near[-1] - first + len(own) + slack))
     if len(extents) > 1:
@@ -667,31 +708,25 @@ def _shifts(probes: list[dict], size: int, theirs: np.ndarray) -> np.ndarray:
     return np.flatnonzero(coverage(lowest, highest + 1, size + len(theirs))) - size
 
 
-def _shingle_spans(stretches: DataFrame, width: int) -> DataFrame:
-    """Each ``shingle`` of the packed ``shingles``, with its ``place`` among them and the other columns.
+def _shingle_spans(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Entries]:
+    """The ``hash`` of each of the packed ``shingles``, with its ``place`` among them and the other columns.
 
-    One that keeps recurring within ``width`` places has a single row, which reaches to its ``last_place``.
+    One that keeps recurring within ``width`` places has a single entry, which reaches to its ``last_place``.
     """
-    others = stretches.drop("shingles").schema
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "shingles"):
-            data, bounds = utf8(batch["shingles"])
-            shingles, sizes = np.frombuffer(data.tobytes(), np.int64), np.diff(bounds) // _HASH_BYTES
-            owner, place = np.repeat(np.arange(len(sizes)), sizes), ranges(np.zeros_like(sizes), sizes)
-            # Few shingles share their low bits with another, and only those have to be sorted.
-            low_bits = (shingles + owner) & _LOW_BITS
-            order = np.flatnonzero(np.bincount(low_bits)[low_bits] > 1)
-            order, last_place = order[np.argsort(shingles[order], kind="stable")], place.copy()
-            goes_on = (np.diff(shingles[order]) == 0) & (np.diff(owner[order]) == 0) & (np.diff(order) <= width)
-            firsts, lasts = true_runs(goes_on)
-            last_place[order[1:][goes_on]], last_place[order[firsts]] = -1, place[order[lasts]]
-            opens = last_place >= 0
-            spans = {"shingle": shingles[opens], "place": place[opens], "last_place": last_place[opens]}
-            yield pa.record_batch(spans | {name: batch[name].take(owner[opens]) for name in others.names})
-
-    spans = StructType.fromDDL("shingle bigint, place bigint, last_place bigint")
-    return stretches.mapInArrow(unpack, StructType([*spans, *others]))
+    for batch in sliced(batches, "shingles"):
+        data, bounds = utf8(batch["shingles"])
+        shingles, sizes = np.frombuffer(data.tobytes(), np.int64), np.diff(bounds) // _HASH_BYTES
+        owner, place = np.repeat(np.arange(len(sizes)), sizes), ranges(np.zeros_like(sizes), sizes)
+        # Few shingles share their low bits with another, and only those have to be sorted.
+        low_bits = (shingles + owner) & _LOW_BITS
+        order = np.flatnonzero(np.bincount(low_bits)[low_bits] > 1)
+        order, last_place = order[np.argsort(shingles[order], kind="stable")], place.copy()
+        goes_on = (np.diff(shingles[order]) == 0) & (np.diff(owner[order]) == 0) & (np.diff(order) <= width)
+        firsts, lasts = true_runs(goes_on)
+        last_place[order[1:][goes_on]], last_place[order[firsts]] = -1, place[order[lasts]]
+        opens = last_place >= 0
+        others = {name: batch[name].to_numpy()[owner[opens]] for name in batch.schema.names if name != "shingles"}
+        yield others | {"hash": shingles[opens], "place": place[opens], "last_place": last_place[opens]}
 
 
 def _gaps(stretches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -721,23 +756,24 @@ def _gaps(stretches: DataFrame, search: PassageSearch) -> DataFrame:
     return listed.select("*", *named(gap="xxhash64(key, start)"))
 
 
-def _borrowed_runs(stretches: DataFrame, offers: DataFrame, search: PassageSearch) -> DataFrame:
+def _borrowed_runs(stretches: DataFrame, offers: DataFrame, search: PassageSearch, buckets: int) -> DataFrame:
     """Each ``run`` in the gaps of ``stretches`` of which all earlier ``offers`` together hold enough.
 
     ``counts`` has the number of holders of each of its shingles, and ``uncut`` a flag for each of its words.
     Of equal runs only those of the first document are listed; the others repeat them word for word.
     """
     gaps = materialize(_gaps(stretches, search), "gaps")
-    holders = (
-        _shingle_spans(offers.drop("offer"), search.width)
-        .groupBy("shingle")
-        .agg(*named(source="min(source)", last="max(last)", count="count(*)"))
-    )
-    several = materialize(holders.where("source < last").drop("last"), "shingle-holders")
-    wanted = _shingle_spans(gaps.select("gap", "key.doc_id", "shingles"), search.width)
+    lookup = HolderLookup(buckets, last_place=np.int32, gap=np.int64)
+    spans = partial(_shingle_spans, width=search.width)
+
+    def without_places(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        return ({name: entries[name] for name in ("hash", "doc_id")} for entries in spans(batches))
+
+    offered = lookup.packs(offers.selectExpr("source AS doc_id", "shingles"), without_places, asks=False)
+    wanted = lookup.packs(gaps.select("gap", "key.doc_id", "shingles"), spans, holds=False)
     held = (
-        join_spread(wanted, several, "shingle", "gap")
-        .where("source < doc_id")
+        lookup.answers(offered.union(wanted), _held_earlier)
+        .repartition("gap")
         .groupBy("gap")
         .agg(*named(held="collect_list(struct(place, count))", reach="sum(last_place - place + 1)"))
         .where(f"reach >= {search.fewest_common}")

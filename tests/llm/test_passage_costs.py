@@ -1,4 +1,4 @@
-"""What substring dedup spends on a long stutter, and what it keeps on disk."""
+"""What substring dedup spends on a long stutter and on unique texts, and what it keeps on disk."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import numpy as np
 
 from ludomart.llm import passages
+from ludomart.sources import scratch
 from ludomart.sources.scratch import new_folder
 from tests.llm.corpus import documents, prose
 
@@ -21,6 +22,21 @@ def test_a_long_stutter_is_not_compared_again_at_every_shift(monkeypatch):
     assert compared.call_count == 1
 
 
+def test_hashes_that_only_one_document_holds_are_not_stored(spark, monkeypatch):
+    written, stored = scratch._written, []
+
+    def counted(rows, path):
+        copy = written(rows, path)
+        stored.append(copy.count())
+        return copy
+
+    monkeypatch.setattr(scratch, "_written", counted)
+    texts = [[f"word{number}x{place}" for place in range(1000)] for number in range(100)]
+    cut = passages.remove_repeated_passages(documents(spark, enumerate(map(" ".join, [*texts, texts[0][:60]]))))
+    assert {row.doc_id: row.removed_words for row in cut.collect() if row.passages} == {100: 60}
+    assert sum(stored) < 5 * len(texts)
+
+
 def test_only_the_matches_stay_on_disk(spark):
     shared = Path(urlparse(new_folder(spark, "unused")).path).parent
     before = set(shared.glob("*"))

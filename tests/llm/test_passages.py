@@ -10,8 +10,14 @@ import pyarrow as pa
 import pytest
 
 from ludomart.llm import jobs
-from ludomart.llm.batches import scrambled
-from ludomart.llm.compact_windows import compact_windows, joint_signatures, shingle_hashes, windows_by_function
+from ludomart.llm.batches import owners, scrambled
+from ludomart.llm.compact_windows import (
+    compact_windows,
+    distinct_windows,
+    joint_signatures,
+    shingle_hashes,
+    windows_by_function,
+)
 from ludomart.llm.passages import PassageSearch, rarest_places, remove_repeated_passages, similar_runs
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, words_of
@@ -53,6 +59,16 @@ def test_windows_hold_the_min_hash_of_every_passage_once():
     assert len(windows.center) < len(starts) / 4
 
 
+def test_each_signature_of_a_text_keeps_one_of_its_windows():
+    texts = [" ".join(prose(0, 40) * 5), None, "tie " * 200, "tie " * 100, " ".join(prose(0, 40)), "too short"]
+    shingles, bounds = shingle_hashes(pa.array(texts), 5)
+    windows = compact_windows(shingles, bounds, width=10, hashes=3)
+    kept = distinct_windows(windows, bounds)
+    assert set(zip(*kept)) < set(zip(*windows))
+    expected = set(zip(owners(bounds, windows.center), windows.signature))
+    assert sorted(zip(owners(bounds, kept.center), kept.signature)) == sorted(expected)
+
+
 @pytest.mark.parametrize("first_eligible", [0, 24])
 def test_joint_signatures_are_those_of_all_large_enough_sets_of_min_hashes(first_eligible):
     shingles, bounds = shingle_hashes(pa.array([" ".join(prose(0, 40))] * 2), 5)
